@@ -20,6 +20,18 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def parse_utc(text: Column) -> Column:
+    """The UTC time in a text such as ``2019-09-01 08:00:00-04``; without an offset it is UTC."""
+    offset = F.regexp_extract(text, r":[0-9.]+ ?([+-][0-9:]+)$", 1)
+    zone = F.coalesce(F.nullif(offset, F.lit("")), F.lit("UTC"))
+    return F.convert_timezone(zone, F.lit("UTC"), text.cast("timestamp_ntz"))
+
+
+def seconds(count: int) -> Column:
+    """An interval literal."""
+    return F.make_dt_interval(secs=F.lit(count))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Completed seconds from ``start`` to ``end``."""
     return (end - start).cast("long")

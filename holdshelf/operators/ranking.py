@@ -59,3 +59,12 @@ def rank_in_groups(
         (F.col("_place") + F.col("_shift")).alias(rank),
         *([F.col("_size").alias(size)] if size else []),
     )
+
+
+def count_up_to(rows: DataFrame, last: str, number: str, stretch: int = 10_000) -> DataFrame:
+    """Repeat each row with ``number`` from 1 to its ``last``, spreading long runs over tasks."""
+    stretches = rows.where(F.col(last) >= 1).withColumn(
+        "_start", F.explode(F.sequence(F.lit(1), last, F.lit(stretch)))
+    )
+    numbers = F.sequence("_start", F.least(F.col("_start") + stretch - 1, last))
+    return stretches.hint("rebalance").select(*rows.columns, F.explode(numbers).alias(number))

@@ -43,9 +43,9 @@ def lacks_active_copy() -> Column:
     return (F.col("count_active_holds") > 0) & (F.col("count_active_copies") == 0)
 
 
-def over_threshold(counts: DataFrame, policy: HoldsPolicy) -> DataFrame:
-    """The counts rows with too many holds per copy, with their total copies and their ratio."""
-    return counts.where(is_over_threshold(policy)).withColumns(
+def with_ratio(counts: DataFrame) -> DataFrame:
+    """Add the total copies and the holds per copy to counts rows; no orders now read as 0."""
+    return counts.withColumns(
         {
             "count_copies_on_order": or_zero("count_copies_on_order"),
             "total_count_copies": total_copies(),
@@ -54,6 +54,11 @@ def over_threshold(counts: DataFrame, policy: HoldsPolicy) -> DataFrame:
     )
 
 
+def over_threshold(counts: DataFrame, policy: HoldsPolicy) -> DataFrame:
+    """The counts rows with too many holds per copy, with their ratio."""
+    return with_ratio(counts.where(is_over_threshold(policy)))
+
+
 def reported_titles(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     """The titles of the ratio report with their counts, unsorted, for other jobs to build on."""
     return over_threshold(build_counts(tables, policy, [TITLE]), policy)

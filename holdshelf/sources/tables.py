@@ -62,6 +62,11 @@ class SourceTables:
             self._opened[name] = check_columns(name, table)
         return self._opened[name]
 
+    def check_all(self) -> None:
+        """Open all tables now, so that a job with several steps fails before the first."""
+        for name in SCHEMAS:
+            self[name]
+
     def fields(self, tag: str) -> DataFrame:
         """``record_id`` and ``field_content`` of the text fields with exactly this tag."""
         tagged = self["varfield"].where(F.col("varfield_type_code") == tag)

@@ -1,0 +1,79 @@
+"""The baseline and the ratio alerts, kept current as holds arrive.
+
+The other tables are resolved once, when a job is set up, rather than for every batch.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from holdshelf.functions.rules import is_local_unfrozen, is_over_threshold
+from holdshelf.operators.joins import lookup
+from holdshelf.plans.baseline import active_patrons, build_baseline, enrich_holds
+from holdshelf.plans.counts import with_supply
+from holdshelf.plans.records import drop_uncatalogued, resolve_records
+from holdshelf.plans.reports import with_ratio
+from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
+from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.workspace import materialize, new_folder
+from holdshelf.streaming.feeds import replay
+from holdshelf.streaming.keyed_table import KeyedTable
+
+
+def track_baseline(holds: DataFrame, tables: SourceTables, target: str) -> DataStreamWriter:
+    """Append each qualifying hold, exactly once, to the Parquet table ``<target>/rows``."""
+    records = materialize(resolve_records(tables), "records")
+    return (
+        enrich_holds(holds, records, tables.patrons)
+        .writeStream.format("parquet")
+        .options(path=f"{target}/rows", checkpointLocation=f"{target}/checkpoint")
+    )
+
+
+def alerts_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The titles and volumes that are over their threshold, given all holds so far."""
+    schema = (
+        "record_id bigint, record_type_code string, bib_record_id bigint,"
+        " count_active_holds bigint, total_count_copies bigint, ratio_holds_to_copies double"
+    )
+    return KeyedTable(spark, target, schema, ["record_id"])
+
+
+def track_ratio_alerts(
+    holds: DataFrame, tables: SourceTables, target: str, policy: HoldsPolicy
+) -> DataStreamWriter:
+    """Count active holds per record in the stream's state, and test each count that changes."""
+    alerts = alerts_table(holds.sparkSession, target)
+    records = drop_uncatalogued(resolve_records(tables)).drop("record_num")
+    supply = materialize(with_supply(records, tables, policy), "supply")
+    demand = (
+        holds.where(is_local_unfrozen())
+        .transform(lookup, active_patrons(tables, policy), "patron_record_id")
+        .groupBy("record_id")
+        .agg(F.count("*").alias("count_active_holds"))
+    )
+
+    def apply_batch(changed: DataFrame, batch: int) -> None:
+        counts = with_ratio(changed.join(supply, "record_id", "left"))
+        alerts.update(counts, batch, removed=~is_over_threshold(policy))
+
+    return alerts.fed_by(demand, apply_batch)
+
+
+def stream_baseline_holds(spark: SparkSession, source: str) -> DataFrame:
+    """Replay an extract's holds into a stored baseline and return it."""
+    tables, target = SourceTables.from_folder(spark, source), new_folder(spark, "baseline")
+    replay(partial(track_baseline, tables=tables, target=target), {"holds": tables.holds})
+    return spark.read.schema(build_baseline(tables).schema).parquet(f"{target}/rows")
+
+
+def stream_ratio_alerts(
+    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Replay an extract's holds and return the records that they push over their threshold."""
+    tables, target = SourceTables.from_folder(spark, source), new_folder(spark, "alerts")
+    job = partial(track_ratio_alerts, tables=tables, target=target, policy=policy)
+    replay(job, {"holds": tables.holds})
+    return alerts_table(spark, target).read()

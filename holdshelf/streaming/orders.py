@@ -1,0 +1,55 @@
+"""Each title's copies on order, kept current from the streams of order lines and receipts."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from holdshelf.operators.joins import lookup
+from holdshelf.plans.supply import order_states, total_open_orders
+from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
+from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.workspace import new_folder
+from holdshelf.streaming.feeds import replay
+from holdshelf.streaming.keyed_table import KeyedTable
+
+
+def on_order_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The copies on order of each title that has an open order line."""
+    schema = "bib_record_id bigint, count_copies_on_order bigint"
+    return KeyedTable(spark, target, schema, ["bib_record_id"])
+
+
+def track_copies_on_order(
+    lines: DataFrame, receipts: DataFrame, tables: SourceTables, target: str, policy: HoldsPolicy
+) -> DataStreamWriter:
+    """Keep each order's state in the stream, and total anew the titles whose orders change.
+
+    A receipt closes its order whether it arrives before or after the order's lines.
+    """
+    spark = lines.sparkSession
+    totals = on_order_table(spark, target)
+    order_schema = "order_record_id bigint, copies bigint, is_received boolean"
+    orders = KeyedTable(spark, f"{target}/orders", order_schema, ["order_record_id"])
+    links = tables.title_orders.select("bib_record_id", "order_record_id").dropna()
+
+    def apply_batch(changed_orders: DataFrame, batch: int) -> None:
+        changed = lookup(links, orders.update(changed_orders, batch), "order_record_id")
+        titles = changed.select("bib_record_id").distinct()
+        their_links = lookup(links, titles, "bib_record_id")
+        still_open = total_open_orders(their_links, orders.read_before(batch + 1))
+        changes = titles.join(still_open.withColumn("is_open", F.lit(True)), "bib_record_id", "left")
+        totals.update(changes, batch, removed=F.isnull("is_open"))
+
+    return totals.fed_by(order_states(lines, receipts, policy), apply_batch)
+
+
+def stream_copies_on_order(
+    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Replay an extract's order lines and receipts and return each title's copies on order."""
+    tables, target = SourceTables.from_folder(spark, source), new_folder(spark, "on-order")
+    job = partial(track_copies_on_order, tables=tables, target=target, policy=policy)
+    replay(job, {"lines": tables.order_lines, "receipts": tables.receipts})
+    return on_order_table(spark, target).read()
