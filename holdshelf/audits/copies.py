@@ -17,6 +17,7 @@ from holdshelf.plans.counts import count_title_holds
 from holdshelf.plans.records import distinct_links, parent_titles, title_details
 from holdshelf.plans.supply import known_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
+from holdshelf.sources.schemas import COPY
 from holdshelf.sources.tables import SourceTables
 
 
@@ -28,7 +29,7 @@ def find_stale_transits(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
         .select("item_record_id", "location_code", days_since_update(policy).alias("age_days"))
         .where(~is_true(F.col("age_days") < policy.transit_grace_days))
     )
-    titles = parent_titles(tables.title_copies, "item_record_id")
+    titles = parent_titles(tables, COPY)
     titled = stale.join(titles.toDF("item_record_id", "bib_record_id"), "item_record_id", "left")
     waited_for = lookup(titled, count_title_holds(tables), "bib_record_id", "left")
     return waited_for.withColumn("waiting_holds", or_zero("waiting_holds"))
@@ -42,15 +43,17 @@ def count_copy_states(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
         "stale_transit": is_in_transit(policy),
         "other_status": F.lit(True),
     }
-    copies = known_copies(tables).select("item_record_id", first_that_applies(**states).alias("state"))
+    copies = known_copies(tables).withColumn("state", first_that_applies(**states))
     pairs = distinct_links(tables.title_copies, "bib_record_id", "item_record_id")
-    per_title = lookup(pairs, copies, "item_record_id", "left").groupBy("bib_record_id").agg(
-        F.count("*").alias("copies"),
-        F.count_if(F.col("state").isNull()).alias("no_record"),
-        *[F.count_if(F.col("state") == state).alias(state) for state in states],
-    )
     return (
-        per_title.join(title_details(tables), "bib_record_id")
+        lookup(pairs, copies, "item_record_id", "left")
+        .groupBy("bib_record_id")
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_if(F.col("state").isNull()).alias("no_record"),
+            *[F.count_if(F.col("state") == state).alias(state) for state in states],
+        )
+        .join(title_details(tables), "bib_record_id")
         .groupBy("bcode2")
         .agg(*[F.sum(count).alias(count) for count in ("copies", "no_record", *states)])
     )

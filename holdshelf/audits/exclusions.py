@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from holdshelf.functions.arithmetic import or_zero
 from holdshelf.functions.rules import (
-    at_level,
     first_that_applies,
     is_false,
     is_local,
@@ -34,7 +33,7 @@ def explain_titles(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
             F.count_if(is_local_unfrozen() & F.col("is_active")).alias("count_active_holds"),
         )
     )
-    titles = per_record.join(resolve_records(tables).where(at_level(TITLE)), "record_id")
+    titles = per_record.join(resolve_records(tables, [TITLE]), "record_id")
     supplied = with_ordered_copies(with_title_copies(titles, tables, policy), tables, policy)
     holds, copies = F.col("count_active_holds"), F.col("count_active_copies")
     verdict = first_that_applies(

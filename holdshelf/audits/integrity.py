@@ -33,11 +33,11 @@ def profile_tables(tables: SourceTables) -> DataFrame:
     """Per source table: its rows, null and distinct values of its first column, and repeats."""
 
     def distinct_rows(subject: int, name: str) -> DataFrame:
-        table = tables[name]
+        table, key = tables[name], F.col(SCHEMAS[name][0].name)
         return (
             table.groupBy(*[f"`{column}`" for column in table.columns])
             .agg(F.count("*").alias("_rows"))
-            .select(F.lit(subject).alias("subject"), F.col(SCHEMAS[name][0].name).alias("key"), "_rows")
+            .select(F.lit(subject).alias("subject"), key.alias("key"), "_rows")
         )
 
     counts = (

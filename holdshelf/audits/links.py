@@ -69,10 +69,11 @@ def find_unlinked_volume_copies(tables: SourceTables, policy: HoldsPolicy) -> Da
         distinct_links(tables.volume_copies, "volume_record_id", "item_record_id"),
         "volume_record_id",
     )
+    active = active_copies(tables, policy).withColumn("is_active", F.lit(True))
     copies = (
         direct.groupBy("item_record_id")
         .agg(F.count("*").alias("linked_titles"))
-        .join(active_copies(tables, policy).withColumn("is_active", F.lit(True)), "item_record_id", "full")
+        .join(active, "item_record_id", "full")
     )
     missing = lookup(through_volumes, direct, ["item_record_id", "bib_record_id"], "left_anti")
     return lookup(missing, copies, "item_record_id", "left").select(

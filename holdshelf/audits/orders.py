@@ -11,7 +11,7 @@ from holdshelf.plans.records import distinct_links, title_details
 from holdshelf.plans.reports import lacks_active_copy
 from holdshelf.plans.supply import count_ordered_copies, with_title_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.schemas import TITLE
+from holdshelf.sources.schemas import HOLDABLE, TITLE
 from holdshelf.sources.tables import SourceTables
 
 
@@ -83,7 +83,7 @@ def find_received_without_copies(tables: SourceTables, policy: HoldsPolicy) -> D
 def find_unwanted_orders(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     """The catalogued titles with copies on order and no baseline hold at any level."""
     held = tables.holds.where(is_local_unfrozen()).select("record_id").distinct()
-    wanted = on_baseline_records(held, tables, all_levels=True).select("bib_record_id").distinct()
+    wanted = on_baseline_records(held, tables, HOLDABLE).select("bib_record_id").distinct()
     unwanted = (
         count_ordered_copies(tables, policy)
         .where(F.col("count_copies_on_order") > 0)

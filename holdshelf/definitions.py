@@ -5,26 +5,33 @@ name, and other statements too if it lists them in a line ``-- uses: name, name`
 """
 
 import re
+from functools import cache
 from graphlib import TopologicalSorter
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def _statement(name: str) -> str:
-    for path in Path(__file__).parent.glob(f"*/sql/{name}.sql"):
-        return path.read_text(encoding="utf-8")
-    raise KeyError(f"No SQL definition is named {name}")
+@cache
+def _statements() -> dict[str, str]:
+    paths = Path(__file__).parent.glob("*/sql/*.sql")
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
+
+
+def definition_names() -> list[str]:
+    """The names of all statements."""
+    return sorted(_statements())
 
 
 def sql_definition(name: str) -> str:
     """The statement called ``name`` as one query, with all that it uses put in front of it."""
+    statements = _statements()
     uses: dict[str, list[str]] = {}
     pending = [name]
     while pending:
         part = pending.pop()
-        uses[part] = [used for line in _USES.findall(_statement(part)) for used in line.split(", ")]
+        uses[part] = [used for line in _USES.findall(statements[part]) for used in line.split(", ")]
         pending += [used for used in uses[part] if used not in uses]
     parts = TopologicalSorter(uses).static_order()
-    clauses = ",\n".join(f"{part} AS (\n{_statement(part)})" for part in parts)
+    clauses = ",\n".join(f"{part} AS (\n{statements[part]})" for part in parts)
     return f"WITH {clauses}\nSELECT * FROM {name}"

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshelf.functions.arithmetic import or_zero
-from holdshelf.functions.rules import at_level, is_local_unfrozen
+from holdshelf.functions.rules import is_local_unfrozen
 from holdshelf.operators.joins import lookup
 from holdshelf.operators.matching import serve_in_order
 from holdshelf.plans.baseline import active_holds
 from holdshelf.plans.records import distinct_links, drop_uncatalogued, resolve_records
 from holdshelf.plans.supply import active_copies, copy_links, shelved_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.schemas import COPY, TITLE, VOLUME
+from holdshelf.sources.schemas import COPY, HOLDABLE
 from holdshelf.sources.tables import SourceTables
 
 
@@ -36,10 +36,8 @@ def build_pull_list(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     Title, volume and copy holds compete for the same copies, and each takes the free one with
     the smallest id.
     """
-    requests = (
-        active_holds(tables, policy, all_levels=True)
-        .where(at_level(TITLE, VOLUME, COPY))
-        .select("id", F.col("record_id").alias("queue"), "record_type_code", "placed_gmt")
+    requests = active_holds(tables, policy, HOLDABLE).select(
+        "id", F.col("record_id").alias("queue"), "record_type_code", "placed_gmt"
     )
     served = serve_in_order(requests, _suitable_copies(tables, policy), ["placed_gmt", "id"])
     return served.select(
@@ -66,8 +64,7 @@ def suggest_other_copies(tables: SourceTables, policy: HoldsPolicy) -> DataFrame
         F.sum("copies").alias("other_active_copies"), F.min("nearby_copy").alias("any_copy")
     )
     unusable = (
-        drop_uncatalogued(resolve_records(tables, all_levels=True))
-        .where(at_level(COPY))
+        drop_uncatalogued(resolve_records(tables, [COPY]))
         .join(active, F.col("record_id") == F.col("item_record_id"), "left_anti")
         .join(tables.copies.select("record_id", "item_status_code"), "record_id", "left")
     )

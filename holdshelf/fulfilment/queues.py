@@ -8,7 +8,7 @@ from holdshelf.functions.dates import days_between, moment
 from holdshelf.functions.rules import is_local_unfrozen, queue_order, ratio_threshold
 from holdshelf.operators.joins import lookup
 from holdshelf.operators.ranking import rank_in_groups
-from holdshelf.plans.baseline import active_holds, active_patrons
+from holdshelf.plans.baseline import active_holds, of_active_patrons
 from holdshelf.plans.reports import reported_titles
 from holdshelf.plans.supply import count_active_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
@@ -35,8 +35,7 @@ def find_breaching_holds(tables: SourceTables, policy: HoldsPolicy) -> DataFrame
     limits = reported_titles(tables, policy).select(
         "record_id", (F.col("total_count_copies") * ratio_threshold(policy)).alias("allowed_holds")
     )
-    holds = tables.holds.where(is_local_unfrozen())
-    holds = lookup(holds, active_patrons(tables, policy), "patron_record_id", "left_semi")
+    holds = of_active_patrons(tables.holds.where(is_local_unfrozen()), tables, policy)
     days = days_between(F.col("placed_gmt"), moment(policy.as_of))
     return (
         line_up(lookup(holds.select("id", "record_id", "placed_gmt"), limits, "record_id"))

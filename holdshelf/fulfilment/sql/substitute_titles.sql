@@ -1,7 +1,8 @@
 -- The best stocked title of the same name, for each held title without an active copy.
 -- uses: bib_hold_counts, active_copies_by_bib
 WITH names AS (
-    SELECT record_id, trim(regexp_replace(lower(field_content), '[ \t\r\n]+', ' ', 'g'), ' ') AS name
+    SELECT record_id,
+           trim(regexp_replace(lower(field_content), '[ \t\r\n]+', ' ', 'g'), ' ') AS name
     FROM varfield
     WHERE varfield_type_code = 't' AND name <> ''
 ), matches AS (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshelf.functions.arithmetic import or_zero
-from holdshelf.functions.rules import at_level, is_reportable_material
+from holdshelf.functions.rules import is_reportable_material
 from holdshelf.functions.text import title_name
 from holdshelf.operators.joins import lookup
 from holdshelf.plans.counts import count_demand
@@ -23,8 +23,8 @@ _MAIN_NAME = ["main_name_hash", "main_name"]
 def _named_titles(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     """The distinct names of the titles that have active copies or reportable active holds."""
     demand = (
-        count_demand(tables, policy)
-        .where(at_level(TITLE) & is_reportable_material(policy))
+        count_demand(tables, policy, [TITLE])
+        .where(is_reportable_material(policy))
         .select("bib_record_id", "count_active_holds")
     )
     titles = (
@@ -46,11 +46,12 @@ def _count_further_candidates(wants: DataFrame, offers: DataFrame) -> DataFrame:
     """
     side_names = wants.where(F.col("name") != F.col("main_name"))
     offers = offers.select(F.col("bib_record_id").alias("candidate"), *_NAME)
+    main_offers = offers.toDF("candidate", *_MAIN_NAME)
     further = (
         side_names.select(*_NAME, *_MAIN_NAME)
         .distinct()
         .transform(lookup, offers, _NAME)
-        .transform(lookup, offers.toDF("candidate", *_MAIN_NAME), ["candidate", *_MAIN_NAME], "left_anti")
+        .transform(lookup, main_offers, ["candidate", *_MAIN_NAME], "left_anti")
     )
     return (
         lookup(side_names, further, _NAME + _MAIN_NAME)

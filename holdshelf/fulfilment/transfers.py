@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdshelf.functions.rules import at_level
 from holdshelf.operators.joins import lookup
 from holdshelf.plans.baseline import active_holds
 from holdshelf.plans.records import distinct_links
@@ -18,7 +17,7 @@ def measure_gaps(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
 
     The window sees one row per branch of a title, however many holds the title has.
     """
-    holds = active_holds(tables, policy).where(at_level(TITLE)).select(
+    holds = active_holds(tables, policy, [TITLE]).select(
         "bib_record_id",
         F.col("pickup_location_code").alias("location_code"),
         F.lit(True).alias("is_hold"),
@@ -31,7 +30,9 @@ def measure_gaps(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
         holds.unionByName(copies)
         .where(F.col("location_code").isNotNull())
         .groupBy("bib_record_id", "location_code")
-        .agg(F.count_if("is_hold").alias("wanted"), F.count_if(~F.col("is_hold")).alias("available"))
+        .agg(
+            F.count_if("is_hold").alias("wanted"), F.count_if(~F.col("is_hold")).alias("available")
+        )
         .withColumn("title_holds", F.sum("wanted").over(Window.partitionBy("bib_record_id")))
         .where(F.col("title_holds") > 0)
         .drop("title_holds")
@@ -46,16 +47,16 @@ def plan_transfers(gaps: DataFrame) -> DataFrame:
     point where a branch ends on either line closes one transfer, between the donor and the
     receiver that end next. Donors and receivers are thus merged, never paired off.
     """
-    size, is_donor = F.abs("gap"), F.col("gap") < 0
+    size, sides = F.abs("gap"), (F.col("gap") < 0, F.col("gap") > 0)
     title = Window.partitionBy("bib_record_id")
     laid_out = title.orderBy(size.desc(), "location_code")
-    ends = [F.when(side, F.sum(F.when(side, size)).over(laid_out)) for side in (is_donor, ~is_donor)]
+    ends = [F.when(side, F.sum(F.when(side, size)).over(laid_out)) for side in sides]
 
     # Branches that end at the same point see each other; the second has the whole stretch.
     backwards = title.orderBy(F.desc("end"))
     donor, receiver = (
         F.last(F.when(side, F.col("location_code")), ignorenulls=True).over(backwards)
-        for side in (is_donor, ~is_donor)
+        for side in sides
     )
     return (
         gaps.where(F.col("gap") != 0)

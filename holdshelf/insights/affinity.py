@@ -11,7 +11,8 @@ from holdshelf.sources.tables import SourceTables
 
 
 def _baskets(holds: DataFrame) -> DataFrame:
-    return holds.select("patron_record_id", "bib_record_id").dropna().distinct().toDF("basket", "item")
+    interests = holds.select("patron_record_id", "bib_record_id").dropna().distinct()
+    return interests.toDF("basket", "item")
 
 
 def find_similar_titles(holds: DataFrame, neighbours: int = 5, min_patrons: int = 3) -> DataFrame:

@@ -73,13 +73,14 @@ def accumulate_by_day(holds: DataFrame, policy: HoldsPolicy) -> DataFrame:
     branch = Window.partitionBy("pickup_location_code")
     days = branch.orderBy("placed_date")
     last_quiet_day = F.coalesce(F.date_sub(F.lead("day").over(branch.orderBy("day")), 1), today)
+    placed = F.when(F.col("placed_date") == F.col("day"), F.col("count")).otherwise(0)
     return (
         holds.groupBy("pickup_location_code", F.col("placed_gmt").cast("date").alias("day"))
         .count()
         .where(F.col("pickup_location_code").isNotNull() & (F.col("day") <= today))
         .withColumn("until", last_quiet_day)
         .withColumn("placed_date", F.explode(F.sequence("day", "until")))
-        .withColumn("placed", F.when(F.col("placed_date") == F.col("day"), F.col("count")).otherwise(0))
+        .withColumn("placed", placed)
         .select(
             "pickup_location_code",
             "placed_date",

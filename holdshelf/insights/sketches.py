@@ -83,13 +83,16 @@ def estimate_most_held(holds: DataFrame, one_in: int = 5000) -> DataFrame:
             F.count("*").alias("holds"),
             F.call_function("approx_top_k_accumulate", "record_id", tracked).alias("sketch"),
         )
+        # Without a grouping key, Spark would try to combine no sketches at all for an empty table.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("holds").alias("total_holds"),
             F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         )
     )
+    estimates = F.call_function("approx_top_k_estimate", "sketch", listed)
     return (
-        merged.select(F.inline(F.call_function("approx_top_k_estimate", "sketch", listed)), "total_holds")
+        merged.select(F.inline(estimates), "total_holds")
         .toDF("record_id", "approx_holds", "total_holds")
         .where(F.col("approx_holds") * one_in > F.col("total_holds"))
     )
@@ -124,7 +127,9 @@ def estimate_branch_overlap(holds: DataFrame) -> DataFrame:
     )
 
 
-def approx_waiting_patrons(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def approx_waiting_patrons(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Store a summary per pickup branch and month, and estimate distinct patrons from those."""
     target = target or new_folder(spark, "waiting-patrons")
     summaries = summarize_patrons(SourceTables.from_folder(spark, source).holds)

@@ -51,7 +51,8 @@ def read_branch_files(spark: SparkSession, target: str) -> DataFrame:
     """The rows of all branches' files."""
     columns = {"branch": "string", **_FILE_COLUMNS}
     schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
-    return spark.read.options(**_CSV_OPTIONS).csv(f"{target}/unfilled_holds", schema).select(*columns)
+    rows = spark.read.options(**_CSV_OPTIONS).csv(f"{target}/unfilled_holds", schema)
+    return rows.select(*columns)
 
 
 def branch_worklist_files(

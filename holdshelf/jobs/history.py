@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from holdshelf.functions.dates import moment
 from holdshelf.functions.rules import (
-    at_level,
     is_active_copy,
     is_branch_line,
     is_local_unfrozen,
@@ -18,7 +17,7 @@ from holdshelf.functions.rules import (
     is_true,
 )
 from holdshelf.operators.joins import lookup
-from holdshelf.plans.baseline import active_patrons
+from holdshelf.plans.baseline import of_active_patrons
 from holdshelf.plans.counts import on_baseline_records
 from holdshelf.plans.reports import over_threshold
 from holdshelf.plans.supply import copy_links, known_copies
@@ -35,7 +34,8 @@ _DATES_PER_PASS = 12
 def month_starts(as_of: datetime, months: int = 4) -> list[date]:
     """The first days of the last ``months`` months, oldest first, ending with the clock's."""
     newest = as_of.year * 12 + as_of.month - 1
-    return [date(month // 12, month % 12 + 1, 1) for month in range(newest - months + 1, newest + 1)]
+    numbers = range(newest - months + 1, newest + 1)
+    return [date(number // 12, number % 12 + 1, 1) for number in numbers]
 
 
 def _existed(dated_by: str, clock: HoldsPolicy) -> Column:
@@ -50,11 +50,12 @@ def report_at_dates(tables: SourceTables, dates: Sequence[date], policy: HoldsPo
     """
     clocks = [policy.at(datetime.combine(day, policy.as_of.time())) for day in dates]
 
+    was_placed = [_existed("placed_gmt", clock) for clock in clocks]
     holds = (
         tables.holds.where(is_local_unfrozen())
-        .transform(lookup, active_patrons(tables, policy), "patron_record_id", "left_semi")
+        .transform(of_active_patrons, tables, policy)
         .groupBy("record_id")
-        .agg(F.array([F.count_if(_existed("placed_gmt", clock)) for clock in clocks]).alias("holds"))
+        .agg(F.array([F.count_if(placed) for placed in was_placed]).alias("holds"))
     )
     was_active = [is_active_copy(clock) & _existed("creation_date_gmt", clock) for clock in clocks]
     copies = (
@@ -79,8 +80,8 @@ def report_at_dates(tables: SourceTables, dates: Sequence[date], policy: HoldsPo
     )
 
     counts = (
-        on_baseline_records(holds, tables)
-        .where(at_level(TITLE) & is_reportable_material(policy))
+        on_baseline_records(holds, tables, [TITLE])
+        .where(is_reportable_material(policy))
         .join(copies, "record_id")
         .join(ordered, "record_id", "left")
         .select("*", F.posexplode(F.lit(list(dates))).alias("clock", "report_date"))

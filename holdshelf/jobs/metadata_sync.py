@@ -2,10 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshelf.functions.dates import moment
+from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
+from holdshelf.sources.tables import SourceTables
 from holdshelf.sources.versioned import VersionedFolder
 
 _TABLE = "record_metadata"
@@ -66,3 +68,11 @@ def sync_copy(metadata: DataFrame, copy: VersionedFolder, as_of: datetime) -> Da
     with copy.replacement() as draft:
         draft.notes["synced_until"] = min(latest_change or last_sync, as_of).isoformat()
         return draft.store(merge_changes(copy.current().read(_TABLE), changes), _TABLE)
+
+
+def sync_metadata(
+    spark: SparkSession, source: str, target: str, policy: HoldsPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Merge the records that changed since the last sync into the local copy at ``target``."""
+    metadata = SourceTables.from_folder(spark, source).metadata
+    return sync_copy(metadata, VersionedFolder(spark, target), policy.as_of)

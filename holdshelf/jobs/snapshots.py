@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdshelf.policy import DEFAULT_POLICY
+from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources import files
 from holdshelf.sources.schemas import SCHEMAS
 from holdshelf.sources.tables import SourceTables
@@ -82,10 +82,11 @@ def export_holds_snapshot(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    day: date = DEFAULT_POLICY.as_of.date(),
+    day: date | None = None,
     batch_size: int | None = None,
+    policy: HoldsPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Export all holds under the date ``day`` and return the store's content.
+    """Export all holds under a date, by default the clock's, and return the store's content.
 
     The export runs in sittings, each resuming from the store's own record. The first commits a
     single batch, so that an unusable target shows early; the second copies the rest; and the
@@ -93,5 +94,6 @@ def export_holds_snapshot(
     """
     store = SnapshotStore(spark, target or new_folder(spark, "snapshots"))
     for max_batches in (1, None, None):
-        store.export(SourceTables.from_folder(spark, source).holds, day, batch_size, max_batches)
+        holds = SourceTables.from_folder(spark, source).holds
+        store.export(holds, day or policy.as_of.date(), batch_size, max_batches)
     return store.read()

@@ -14,7 +14,9 @@ from holdshelf.sources.versioned import Version, VersionedFolder
 from holdshelf.sources.workspace import materialize, new_folder
 
 
-def store_ratio_reports(tables: SourceTables, results: VersionedFolder, policy: HoldsPolicy) -> None:
+def store_ratio_reports(
+    tables: SourceTables, results: VersionedFolder, policy: HoldsPolicy
+) -> None:
     """Replace the baseline, both counts tables and both ratio reports, all five together."""
     tables.check_all()
     with results.replacement() as draft:

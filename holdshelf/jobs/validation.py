@@ -7,7 +7,7 @@ from holdshelf.functions.dates import moment
 from holdshelf.functions.rules import at_level, first_that_applies, is_true
 from holdshelf.operators.joins import lookup
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.schemas import COPY, TITLE, VOLUME
+from holdshelf.sources.schemas import HOLDABLE
 from holdshelf.sources.tables import SourceTables
 from holdshelf.sources.versioned import Version, VersionedFolder
 from holdshelf.sources.workspace import new_folder
@@ -18,7 +18,7 @@ def find_faults(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     records = tables.metadata.select(
         F.col("id").alias("record_id"),
         F.isnotnull("deletion_date_gmt").alias("_is_deleted"),
-        is_true(at_level(TITLE, VOLUME, COPY)).alias("_can_be_held"),
+        is_true(at_level(*HOLDABLE)).alias("_can_be_held"),
     )
     patrons = tables.patrons.select(
         F.col("record_id").alias("patron_record_id"), F.lit(True).alias("_has_patron")
@@ -42,8 +42,9 @@ def find_faults(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
 def store_validated(tables: SourceTables, results: VersionedFolder, policy: HoldsPolicy) -> None:
     """Replace the clean table and the quarantine together, in one pass over the holds."""
     destination = F.when(F.isnull("reason"), "clean").otherwise("quarantine")
+    checked = find_faults(tables, policy).withColumn("table", destination)
     with results.replacement() as draft:
-        draft.store(find_faults(tables, policy).withColumn("table", destination), "holds", ["table"])
+        draft.store(checked, "holds", partition_by=["table"])
 
 
 def read_clean(stored: Version) -> DataFrame:
@@ -65,4 +66,5 @@ def validate_holds(
     """Store the sound holds, quarantine the others, and return those with their reasons."""
     results = VersionedFolder(spark, target or new_folder(spark, "validated"))
     store_validated(SourceTables.from_folder(spark, source), results, policy)
-    return read_quarantine(results.current()).select("id", "record_id", "patron_record_id", "reason")
+    quarantine = read_quarantine(results.current())
+    return quarantine.select("id", "record_id", "patron_record_id", "reason")

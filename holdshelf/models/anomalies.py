@@ -14,6 +14,10 @@ UNUSUAL_SCORE = 6.0
 
 _QUIET_HOURS = 5
 
+# The signals and their columns: those judged by size, and those judged as a part of all holds.
+_SIZES = {"volume": "holds", "bursts": "busiest_hour_holds", "branches": "pickup_branches"}
+_PARTS = {"repeats": "repeated_holds", "parking": "frozen_holds", "odd_hours": "quiet_hour_holds"}
+
 
 def _measure_activity(holds: DataFrame) -> DataFrame:
     """Per patron, the counts behind the signals.
@@ -57,19 +61,18 @@ def score_patrons(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     in holds within one hour, in pickup branches, and in the shares of holds that are repeated,
     frozen or placed in the quiet hours. The score is the length of that vector.
     """
-    parts = {"repeats": "repeated_holds", "parking": "frozen_holds", "odd_hours": "quiet_hour_holds"}
     activity, *usual_shares = materialize_measured(
         _measure_activity(tables.holds),
         "activity",
-        *[F.sum(part) / F.sum("holds") for part in parts.values()],
+        *[F.sum(part) / F.sum("holds") for part in _PARTS.values()],
     )
-    sizes = {"volume": "holds", "bursts": "busiest_hour_holds", "branches": "pickup_branches"}
-    signals = standardized(activity, {name: F.log1p(size) for name, size in sizes.items()})
-    for (name, part), share in zip(parts.items(), usual_shares, strict=True):
+    signals = standardized(activity, {name: F.log1p(size) for name, size in _SIZES.items()})
+    for (name, part), share in zip(_PARTS.items(), usual_shares, strict=True):
         signals[name] = _excess(part, share or 0)
 
     score = F.sqrt(sum(F.greatest(name, F.lit(0)) ** 2 for name in signals))
-    strongest = {name: (F.col(name) > 0) & (F.col(name) == F.greatest(*signals)) for name in signals}
+    highest = F.greatest(*signals)
+    strongest = {name: (highest > 0) & (F.col(name) == highest) for name in signals}
     types = tables.patrons.select(F.col("record_id").alias("patron_record_id"), "ptype_code")
     return (
         activity.withColumns(signals)

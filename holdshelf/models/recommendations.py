@@ -47,7 +47,7 @@ def split_interests(holds: DataFrame) -> DataFrame:
 
 
 def learn_rules(pairs: DataFrame) -> DataFrame:
-    """The ``confidence`` that a patron who holds ``bib_record_id`` wants the title ``suggested``."""
+    """The ``confidence`` that a patron who holds ``bib_record_id`` also wants ``suggested``."""
     confidence = F.col("shared") / (F.col("support") + _DOUBTING_PATRONS)
     return (
         frequent_pairs(pairs.select(*_PAIR).toDF("basket", "item"), MIN_SHARED_PATRONS)
@@ -72,9 +72,7 @@ def recommend(pairs: DataFrame, titles: int = 10) -> DataFrame:
     depths = pairs.groupBy("patron_record_id").agg((F.count("*") + titles).alias("depth"))
     by_popularity = lookup(count_up_to(depths, "depth", "popularity"), popular, "popularity")
 
-    score = F.coalesce(
-        F.round(F.sum("confidence"), 9), MIN_CONFIDENCE / (F.min("popularity") + 1)
-    )
+    score = F.coalesce(F.round(F.sum("confidence"), 9), MIN_CONFIDENCE / (F.min("popularity") + 1))
     candidates = (
         by_rule.unionByName(by_popularity.select(*_PAIR, "popularity"), allowMissingColumns=True)
         .unionByName(pairs.withColumn("is_own", F.lit(True)), allowMissingColumns=True)
@@ -82,9 +80,9 @@ def recommend(pairs: DataFrame, titles: int = 10) -> DataFrame:
         .agg(score.alias("score"), F.count("is_own").alias("own"))
         .where(F.col("own") == 0)
     )
-    best_first = [F.desc("score"), "bib_record_id"]
-    best = top_in_groups(candidates, ["patron_record_id"], best_first, titles, "recommendation_rank")
-    return best.select("patron_record_id", "recommendation_rank", "bib_record_id", "score")
+    best_first, rank = [F.desc("score"), "bib_record_id"], "recommendation_rank"
+    best = top_in_groups(candidates, ["patron_record_id"], best_first, titles, rank)
+    return best.select("patron_record_id", rank, "bib_record_id", "score")
 
 
 def title_recommendations(

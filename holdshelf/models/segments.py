@@ -25,26 +25,29 @@ def segment_patrons(holds: DataFrame, policy: HoldsPolicy, segments: int = 6) ->
         f"{habit}_share": F.count_if(applies) / F.count("*")
         for habit, applies in hold_habits(policy).items()
     }
-    patrons, patron_count = materialize_measured(
+    patrons = materialize(
         holds.where(F.col("patron_record_id").isNotNull())
         .groupBy("patron_record_id")
         .agg(F.count("*").alias("holds"), *[share.alias(name) for name, share in shares.items()]),
         "patron-habits",
-        F.count("*"),
     )
-    if not patron_count:
+    measures = {"holds": F.log1p("holds")} | {name: F.col(name) for name in shares}
+    profiles, profile_count, patron_count = materialize_measured(
+        patrons.groupBy(*measures).count(), "profiles", F.count("*"), F.sum("count")
+    )
+    if profile_count < 2:
         return patrons.withColumn("segment", F.lit(0))
 
-    measures = {"holds": F.log1p("holds")} | {name: F.col(name) for name in shares}
     features = feature_vector(standardized(patrons, measures).values())
-    profiles = materialize(patrons.groupBy(*measures).count(), "profiles").select(features, "count")
+    profiles = profiles.select(features, "count")
     models = []
     for seed in range(_MOST_STARTS):
         models.append(KMeans(k=segments, weightCol="count", seed=seed, tol=0.01).fit(profiles))
         if models[-1].summary.trainingCost <= _GOOD_ENOUGH_VARIANCE * patron_count * len(measures):
             break
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.setPredictionCol("segment").transform(patrons.select("*", features)).drop("features")
+    best.setPredictionCol("segment")
+    return best.transform(patrons.select("*", features)).drop("features")
 
 
 def patron_segments(

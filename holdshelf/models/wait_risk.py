@@ -71,8 +71,9 @@ def train_risk_model(records: DataFrame, path: str, policy: HoldsPolicy) -> None
     """
     unfilled, dated = F.col("unfilled_holds"), F.col("dated_holds")
     features = _features(policy)
+    by_label = F.posexplode(F.array(dated - unfilled, unfilled)).alias("label", "alike")
     examples = (
-        records.select("*", F.posexplode(F.array(dated - unfilled, unfilled)).alias("label", "alike"))
+        records.select("*", by_label)
         .where(F.col("alike") > 0)
         .select(feature_vector(features), "label", (F.col("alike") / F.sqrt(dated)).alias("weight"))
     )

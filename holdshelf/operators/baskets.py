@@ -166,8 +166,8 @@ def nearest_items(
 
     members, largest = _frequent_members(members, min_shared)
     pairs = _both_ways(_frequent_pairs(members, largest, min_shared, small_basket, rarest_of_alike))
-    in_either = F.col("support") + F.col("other_support") - F.col("shared")
-    scored = pairs.select("item", "other", "shared", (F.col("shared") / in_either).alias("similarity"))
+    similarity = F.col("shared") / (F.col("support") + F.col("other_support") - F.col("shared"))
+    scored = pairs.select("item", "other", "shared", similarity.alias("similarity"))
     best_first = [F.desc("similarity"), F.desc("shared"), "other"]
     return top_in_groups(scored, ["item"], best_first, neighbours, "rank")
 
@@ -192,9 +192,8 @@ def frequent_sets(
     def extend(occurrences: DataFrame) -> DataFrame:
         tried = lookup(occurrences, followers, "last")
         found = lookup(tried, members.select("item", "basket"), ["item", "basket"], "left_semi")
-        return found.select(
-            "basket", F.array_append("items", F.col("item")).alias("items"), F.col("item").alias("last")
-        )
+        longer = F.array_append("items", F.col("item"))
+        return found.select("basket", longer.alias("items"), F.col("item").alias("last"))
 
     singles = members.select("basket", F.array("item").alias("items"), F.col("item").alias("last"))
     occurrences, levels = extend(singles), []

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from holdshelf.functions.rules import is_active_patron, is_local_unfrozen
 from holdshelf.operators.joins import lookup
-from holdshelf.plans.records import drop_uncatalogued, resolve_records
+from holdshelf.plans.records import (
+    ALL_LEVELS,
+    MAIN_LEVELS,
+    Levels,
+    drop_uncatalogued,
+    resolve_records,
+)
 from holdshelf.policy import HoldsPolicy
 from holdshelf.sources.schemas import SCHEMAS
 from holdshelf.sources.tables import SourceTables
@@ -22,25 +28,31 @@ def active_patrons(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     return active.select(F.col("record_id").alias("patron_record_id"))
 
 
-def _qualifying(holds: DataFrame, records: DataFrame, all_levels: bool) -> DataFrame:
-    how = "left" if all_levels else "inner"
+def of_active_patrons(holds: DataFrame, tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
+    """The holds whose patron counts as demand."""
+    return lookup(holds, active_patrons(tables, policy), "patron_record_id", "left_semi")
+
+
+def _qualifying(holds: DataFrame, records: DataFrame, levels: Levels) -> DataFrame:
+    how = "left" if levels is ALL_LEVELS else "inner"
     return drop_uncatalogued(lookup(holds.where(is_local_unfrozen()), records, "record_id", how))
 
 
-def waiting_holds(tables: SourceTables, all_levels: bool = False) -> DataFrame:
+def waiting_holds(tables: SourceTables, levels: Levels = MAIN_LEVELS) -> DataFrame:
     """The baseline's holds with their title and its ``bcode2``, without the cost of patron data."""
     holds = tables.holds.select(*SCHEMAS["hold_request"].names)
-    return _qualifying(holds, resolve_records(tables, all_levels), all_levels)
+    return _qualifying(holds, resolve_records(tables, levels), levels)
 
 
-def active_holds(tables: SourceTables, policy: HoldsPolicy, all_levels: bool = False) -> DataFrame:
+def active_holds(
+    tables: SourceTables, policy: HoldsPolicy, levels: Levels = MAIN_LEVELS
+) -> DataFrame:
     """The waiting holds that count as demand. Delays, blocks and debts make no difference."""
-    holds = waiting_holds(tables, all_levels)
-    return lookup(holds, active_patrons(tables, policy), "patron_record_id", "left_semi")
+    return of_active_patrons(waiting_holds(tables, levels), tables, policy)
 
 
 def enrich_holds(
-    holds: DataFrame, records: DataFrame, patrons: DataFrame, all_levels: bool = False
+    holds: DataFrame, records: DataFrame, patrons: DataFrame, levels: Levels = MAIN_LEVELS
 ) -> DataFrame:
     """The baseline rows of ``holds``, a table or a stream, given resolved ``records``.
 
@@ -48,7 +60,7 @@ def enrich_holds(
     """
     details = {name: f"patron_{name}" for name in SCHEMAS["patron_record"].names}
     patrons = patrons.select(*details).withColumnsRenamed(details)
-    qualifying = _qualifying(holds, records.drop("bcode2"), all_levels)
+    qualifying = _qualifying(holds, records.drop("bcode2"), levels)
     return lookup(qualifying, patrons, "patron_record_id", "left").select(
         *[f"`{name}`" for name in holds.columns],
         *patrons.drop("patron_record_id").columns,
@@ -58,10 +70,10 @@ def enrich_holds(
     )
 
 
-def build_baseline(tables: SourceTables, all_levels: bool = False) -> DataFrame:
+def build_baseline(tables: SourceTables, levels: Levels = MAIN_LEVELS) -> DataFrame:
     """One row per baseline hold, with its patron's data, its record's type and its title."""
-    records = resolve_records(tables, all_levels)
-    return enrich_holds(tables.holds, records, tables.patrons, all_levels)
+    records = resolve_records(tables, levels)
+    return enrich_holds(tables.holds, records, tables.patrons, levels)
 
 
 def baseline_holds(spark: SparkSession, source: str) -> DataFrame:
@@ -71,11 +83,11 @@ def baseline_holds(spark: SparkSession, source: str) -> DataFrame:
 
 def baseline_holds_all_levels(spark: SparkSession, source: str) -> DataFrame:
     """Build the baseline of holds on records of any type as the session's table of this name."""
-    baseline = build_baseline(SourceTables.from_folder(spark, source), all_levels=True)
+    baseline = build_baseline(SourceTables.from_folder(spark, source), ALL_LEVELS)
     return stage(baseline, "baseline_holds_all_levels")
 
 
 def preview_holds(spark: SparkSession, source: str, rows: int = 100) -> DataFrame:
     """Show the holds of the all-levels baseline with the smallest ids, as a spot check."""
-    baseline = build_baseline(SourceTables.from_folder(spark, source), all_levels=True)
+    baseline = build_baseline(SourceTables.from_folder(spark, source), ALL_LEVELS)
     return baseline.orderBy("id").limit(rows)

@@ -17,7 +17,13 @@ from holdshelf.functions.rules import (
 )
 from holdshelf.operators.joins import lookup
 from holdshelf.plans.baseline import active_patrons
-from holdshelf.plans.records import drop_uncatalogued, resolve_records, title_details
+from holdshelf.plans.records import (
+    MAIN_LEVELS,
+    Levels,
+    drop_uncatalogued,
+    resolve_records,
+    title_details,
+)
 from holdshelf.plans.supply import count_active_copies, with_ordered_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import TITLE, VOLUME
@@ -32,14 +38,16 @@ def flag_active(holds: DataFrame, tables: SourceTables, policy: HoldsPolicy) ->
 
 
 def on_baseline_records(
-    per_record: DataFrame, tables: SourceTables, all_levels: bool = False
+    per_record: DataFrame, tables: SourceTables, levels: Levels = MAIN_LEVELS
 ) -> DataFrame:
     """Add type, title and material to one row per ``record_id``, as far as the baseline goes."""
-    records = drop_uncatalogued(resolve_records(tables, all_levels))
+    records = drop_uncatalogued(resolve_records(tables, levels))
     return per_record.join(records.drop("record_num"), "record_id")
 
 
-def count_demand(tables: SourceTables, policy: HoldsPolicy, all_levels: bool = False) -> DataFrame:
+def count_demand(
+    tables: SourceTables, policy: HoldsPolicy, levels: Levels = MAIN_LEVELS
+) -> DataFrame:
     """``count_holds`` and ``count_active_holds`` of each record with a baseline hold.
 
     Holds are counted first and resolved afterwards, so they are never shuffled by record.
@@ -49,7 +57,7 @@ def count_demand(tables: SourceTables, policy: HoldsPolicy, all_levels: bool = F
         .groupBy("record_id")
         .agg(F.count("*").alias("count_holds"), F.count("is_active").alias("count_active_holds"))
     )
-    return on_baseline_records(per_record, tables, all_levels)
+    return on_baseline_records(per_record, tables, levels)
 
 
 def count_baseline_demand(
@@ -78,7 +86,7 @@ def with_supply(
     demand: DataFrame,
     tables: SourceTables,
     policy: HoldsPolicy,
-    levels: Sequence[str] = (TITLE, VOLUME),
+    levels: Sequence[str] = MAIN_LEVELS,
 ) -> DataFrame:
     """Keep the records that the ratio reports cover and add their active and ordered copies.
 
@@ -97,7 +105,7 @@ def with_supply(
 def build_counts(
     tables: SourceTables,
     policy: HoldsPolicy,
-    levels: Sequence[str] = (TITLE, VOLUME),
+    levels: Sequence[str] = MAIN_LEVELS,
     baseline: DataFrame | None = None,
 ) -> DataFrame:
     """Active holds, active copies and copies on order per held record of the given levels.
@@ -106,7 +114,7 @@ def build_counts(
     volumes. Pass a stored ``baseline`` to count its holds instead of the source table's.
     """
     if baseline is None:
-        demand = count_demand(tables, policy)
+        demand = count_demand(tables, policy, levels)
     else:
         demand = count_baseline_demand(baseline, tables, policy)
     return with_supply(demand, tables, policy, levels).select(

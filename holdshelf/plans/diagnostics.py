@@ -10,7 +10,12 @@ from holdshelf.functions.rules import at_level, is_true, is_local_unfrozen, not_
 from holdshelf.operators.joins import lookup
 from holdshelf.plans.baseline import waiting_holds
 from holdshelf.plans.counts import build_counts, on_baseline_records
-from holdshelf.plans.records import drop_uncatalogued, resolve_records, with_volume_labels
+from holdshelf.plans.records import (
+    ALL_LEVELS,
+    drop_uncatalogued,
+    resolve_records,
+    with_volume_labels,
+)
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import TITLE, TYPED_KEY_TAG, VOLUME
 from holdshelf.sources.tables import SourceTables
@@ -70,7 +75,7 @@ def total_by_record_type(tables: SourceTables) -> DataFrame:
     ``count_holds`` counts every hold and ``count`` those whose record's type is known.
     """
     per_record = tables.holds.where(is_local_unfrozen()).groupBy("record_id").count()
-    resolved = per_record.join(resolve_records(tables, all_levels=True), "record_id", "left")
+    resolved = per_record.join(resolve_records(tables, ALL_LEVELS), "record_id", "left")
     baselines = F.when(at_level(TITLE, VOLUME), F.lit(["main", "all_levels"]))
     return (
         drop_uncatalogued(resolved)
@@ -119,7 +124,7 @@ def label_volume_holds(tables: SourceTables) -> DataFrame:
     title_keys = tables.metadata.select(
         F.col("id").alias("bib_record_id"), metadata_key().alias("bib_record_num")
     )
-    volumes = drop_uncatalogued(resolve_records(tables)).where(at_level(VOLUME))
+    volumes = drop_uncatalogued(resolve_records(tables, [VOLUME]))
     labelled = with_volume_labels(lookup(volumes, title_keys, "bib_record_id"), tables)
     holds = tables.holds.where(is_local_unfrozen()).select("id", "record_id")
     return lookup(holds, labelled, "record_id").select(

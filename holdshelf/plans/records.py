@@ -3,6 +3,8 @@
 All of it is worked out per record, so that the far larger holds table is joined only once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,16 @@ from holdshelf.operators.joins import lookup
 from holdshelf.sources.schemas import COPY, TITLE, VOLUME, VOLUME_LABEL_TAG
 from holdshelf.sources.tables import SourceTables
 
+# The types of the records whose holds are wanted. All levels include unknown records too.
+Levels = Sequence[str] | None
+MAIN_LEVELS = (TITLE, VOLUME)
+ALL_LEVELS = None
+
+_TITLE_LINKS = {
+    VOLUME: ("bib_record_volume_record_link", "volume_record_id"),
+    COPY: ("bib_record_item_record_link", "item_record_id"),
+}
+
 
 def title_details(tables: SourceTables) -> DataFrame:
     """``bib_record_id``, ``bcode2`` (the material) and ``is_catalogued`` of every title."""
@@ -26,16 +38,22 @@ def distinct_links(links: DataFrame, parent: str, child: str) -> DataFrame:
     return links.select(parent, child).dropna().distinct()
 
 
-def parent_titles(links: DataFrame, child: str, title: str = "bib_record_id") -> DataFrame:
-    """One ``title`` for each linked volume or copy (``record_id``): the smallest of its titles."""
-    return links.groupBy(F.col(child).alias("record_id")).agg(F.min("bib_record_id").alias(title))
+def _title_links(tables: SourceTables, level: str) -> DataFrame:
+    table, child = _TITLE_LINKS[level]
+    return tables[table].select(F.col(child).alias("record_id"), "bib_record_id")
+
+
+def parent_titles(tables: SourceTables, level: str) -> DataFrame:
+    """The title of each linked volume or copy (``record_id``): of several, the smallest id."""
+    links = _title_links(tables, level)
+    return links.groupBy("record_id").agg(F.min("bib_record_id").alias("bib_record_id"))
 
 
 def further_titles(tables: SourceTables) -> DataFrame:
     """The links from a volume or copy (``level``, ``record_id``) to any but its chosen title."""
 
-    def of_level(level: str, links: DataFrame, child: str) -> DataFrame:
-        links = links.select(F.col(child).alias("record_id"), "bib_record_id")
+    def of_level(level: str, name: str) -> DataFrame:
+        links = _title_links(tables, level)
         shared = (
             links.groupBy("record_id")
             .agg(
@@ -47,34 +65,33 @@ def further_titles(tables: SourceTables) -> DataFrame:
         return (
             lookup(links, shared, "record_id")
             .where(F.col("bib_record_id") != F.col("chosen_bib_record_id"))
-            .select(F.lit(level).alias("level"), *links.columns, "chosen_bib_record_id")
+            .select(F.lit(name).alias("level"), *links.columns, "chosen_bib_record_id")
         )
 
-    volumes = of_level("volume", tables.title_volumes, "volume_record_id")
-    return volumes.unionByName(of_level("item", tables.title_copies, "item_record_id"))
+    return of_level(VOLUME, "volume").unionByName(of_level(COPY, "item"))
 
 
-def resolve_records(tables: SourceTables, all_levels: bool = False) -> DataFrame:
-    """One row per title and volume, or per record of any type with ``all_levels``.
+def resolve_records(tables: SourceTables, levels: Levels = MAIN_LEVELS) -> DataFrame:
+    """One row per record of the given levels. Only the link tables that they need are read.
 
     ``bib_record_id`` is the record's title, or null if it has none. ``bcode2`` and
     ``is_catalogued`` describe that title, and are null if it has no row of its own.
     """
-    of_volume = parent_titles(tables.title_volumes, "volume_record_id", "of_volume")
     records = tables.metadata.select(
-        F.col("id").alias("record_id"), "record_type_code", "record_num"
-    ).join(of_volume, "record_id", "left")
-    title = F.when(at_level(TITLE), F.col("record_id")).when(at_level(VOLUME), F.col("of_volume"))
-    if all_levels:
-        of_copy = parent_titles(tables.title_copies, "item_record_id", "of_copy")
-        records = records.join(of_copy, "record_id", "left")
-        title = title.when(at_level(COPY), F.col("of_copy"))
-    else:
-        records = records.where(at_level(TITLE, VOLUME))
-    titled = records.select(
-        "record_id", "record_type_code", "record_num", title.alias("bib_record_id")
+        F.col("id").alias("record_id"),
+        "record_type_code",
+        "record_num",
+        F.when(at_level(TITLE), F.col("id")).alias("bib_record_id"),
     )
-    return lookup(titled, title_details(tables), "bib_record_id", "left")
+    if levels is not ALL_LEVELS:
+        records = records.where(at_level(*levels))
+    for level in _TITLE_LINKS:
+        if levels is ALL_LEVELS or level in levels:
+            parents = parent_titles(tables, level).toDF("record_id", "parent")
+            title = F.when(at_level(level), F.col("parent")).otherwise(F.col("bib_record_id"))
+            records = records.join(parents, "record_id", "left")
+            records = records.withColumn("bib_record_id", title).drop("parent")
+    return lookup(records, title_details(tables), "bib_record_id", "left")
 
 
 def drop_uncatalogued(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from holdshelf.functions.arithmetic import or_zero
 from holdshelf.functions.rules import is_active_copy, is_branch_line
 from holdshelf.operators.joins import lookup
+from holdshelf.plans.records import MAIN_LEVELS
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import TITLE, VOLUME
 from holdshelf.sources.tables import SourceTables
@@ -49,7 +50,7 @@ def shelved_copies(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     return active_copies(tables, policy).where(on_shelf).drop("item_status_code")
 
 
-def copy_links(tables: SourceTables, levels: Sequence[str] = (TITLE, VOLUME)) -> DataFrame:
+def copy_links(tables: SourceTables, levels: Sequence[str] = MAIN_LEVELS) -> DataFrame:
     """The links from titles, volumes or both (``record_id``, ``record_type_code``) to copies."""
 
     def of_level(level: str) -> DataFrame:
@@ -65,7 +66,7 @@ def copy_links(tables: SourceTables, levels: Sequence[str] = (TITLE, VOLUME)) ->
 
 
 def active_copy_links(
-    tables: SourceTables, policy: HoldsPolicy, levels: Sequence[str] = (TITLE, VOLUME)
+    tables: SourceTables, policy: HoldsPolicy, levels: Sequence[str] = MAIN_LEVELS
 ) -> DataFrame:
     """The rows of :func:`copy_links` that lead to an active copy."""
     links = copy_links(tables, levels)
@@ -73,7 +74,7 @@ def active_copy_links(
 
 
 def count_active_copies(
-    tables: SourceTables, policy: HoldsPolicy, levels: Sequence[str] = (TITLE, VOLUME)
+    tables: SourceTables, policy: HoldsPolicy, levels: Sequence[str] = MAIN_LEVELS
 ) -> DataFrame:
     """``count_active_copies`` of each title or volume that has any, held or not."""
     return (

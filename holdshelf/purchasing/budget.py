@@ -55,8 +55,9 @@ def spread_budget(needs: DataFrame, budget: int | None = None) -> DataFrame:
     aggregate per pass. Once the next level would cost no title more than one copy, the rest of
     the budget goes to the least covered titles, compared as exact fractions and then by id.
     """
-    needs, needed, most_holds = materialize_measured(
-        needs, "needs", F.sum("copies_to_buy"), F.max(F.col("count_active_holds") / F.col("threshold"))
+    full_stock = F.col("total_count_copies") + F.col("copies_to_buy")
+    needs, needed, largest_stock = materialize_measured(
+        needs, "needs", F.sum("copies_to_buy"), F.max(full_stock)
     )
     budget = (needed or 0) // 2 if budget is None else budget
     if budget < 0:
@@ -64,7 +65,7 @@ def spread_budget(needs: DataFrame, budget: int | None = None) -> DataFrame:
 
     # The budget pays for the coverage steps * step, which costs `spent`, but not for one step more.
     steps, step, spent = 0, Fraction(1 if budget < (needed or 0) else budget + 2), 0
-    while step * (most_holds or 0) >= 1:
+    while step * (largest_stock or 0) > 1:
         steps, step = steps * _LEVELS_PER_PASS, step / _LEVELS_PER_PASS
         levels = F.sequence(F.lit(steps), F.lit(steps + _LEVELS_PER_PASS - 1))
         steps, spent = (

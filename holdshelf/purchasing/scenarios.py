@@ -13,12 +13,12 @@ from holdshelf.functions.rules import (
     is_still_delayed,
     total_copies,
 )
-from holdshelf.operators.joins import lookup
-from holdshelf.plans.baseline import active_patrons
+from holdshelf.plans.baseline import of_active_patrons
 from holdshelf.plans.counts import build_counts, count_demand, on_baseline_records, with_supply
+from holdshelf.plans.reports import over_threshold
 from holdshelf.plans.supply import with_ordered_copies, with_title_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.schemas import COPY, TITLE, VOLUME
+from holdshelf.sources.schemas import COPY, HOLDABLE, TITLE, VOLUME
 from holdshelf.sources.tables import SourceTables
 
 
@@ -50,24 +50,21 @@ def compare_demand_rules(tables: SourceTables, policy: HoldsPolicy) -> DataFrame
         "ready_only": is_false("is_frozen") & ~is_still_delayed(policy),
     }
     per_record = (
-        lookup(tables.holds, active_patrons(tables, policy), "patron_record_id", "left_semi")
-        .where(is_local())
+        of_active_patrons(tables.holds.where(is_local()), tables, policy)
         .groupBy("record_id")
         .agg(*[F.count_if(counts).alias(rule) for rule, counts in rules.items()])
     )
-    titles = with_supply(on_baseline_records(per_record, tables), tables, policy, [TITLE])
+    titles = with_supply(on_baseline_records(per_record, tables, [TITLE]), tables, policy, [TITLE])
     titles = titles.withColumn("in_standard_report", is_over_threshold(policy, "standard"))
-    return (
-        titles.unpivot(titles.drop(*rules).columns, list(rules), "demand_rule", "count_active_holds")
-        .where(is_over_threshold(policy))
-        .select(
-            "demand_rule",
-            "bib_record_id",
-            "count_active_holds",
-            total_copies().alias("total_count_copies"),
-            holds_per_copy(F.col("count_active_holds"), total_copies()).alias("ratio_holds_to_copies"),
-            "in_standard_report",
-        )
+    unchanged = titles.drop(*rules).columns
+    counts = titles.unpivot(unchanged, list(rules), "demand_rule", "count_active_holds")
+    return over_threshold(counts, policy).select(
+        "demand_rule",
+        "bib_record_id",
+        "count_active_holds",
+        "total_count_copies",
+        "ratio_holds_to_copies",
+        "in_standard_report",
     )
 
 
@@ -78,7 +75,7 @@ def combine_hold_levels(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     """
     levels = {"title_holds": TITLE, "volume_holds": VOLUME, "item_holds": COPY}
     demand = (
-        count_demand(tables, policy, all_levels=True)
+        count_demand(tables, policy, HOLDABLE)
         .where((F.col("count_active_holds") > 0) & is_reportable_material(policy))
         .groupBy("bib_record_id", "bcode2")
         .agg(

@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 TITLE = "b"
 VOLUME = "j"
 COPY = "i"
+HOLDABLE = (TITLE, VOLUME, COPY)
 
 # Values of varfield.varfield_type_code.
 VOLUME_LABEL_TAG = "v"

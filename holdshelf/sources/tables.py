@@ -1,15 +1,28 @@
 """The source tables of one run, wherever they are kept."""
 
 from collections.abc import Callable
+from functools import lru_cache
 from typing import Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdshelf.sources import files
 from holdshelf.sources.schemas import SCHEMAS, SourceError, check_columns
 
 
+@lru_cache(maxsize=64)
+def _open_file(spark: SparkSession, path: str, stamp: tuple[int, int]) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+def _open_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Finding a table's columns takes a Spark job, which is not repeated for an unchanged file."""
+    stamp = files.file_stamp(spark, path)
+    return _open_file(spark, path, stamp) if stamp else spark.read.parquet(path)
+
+
 def _source_table(name: str) -> property:
     return property(lambda tables: tables[name], doc=f"The table ``{name}``.")
 
@@ -40,7 +53,7 @@ class SourceTables:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
         """Tables kept as Parquet files or folders named ``<folder>/<table>.parquet``."""
-        return cls(lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+        return cls(lambda name: _open_parquet(spark, f"{folder}/{name}.parquet"))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Self:

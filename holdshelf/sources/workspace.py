@@ -11,7 +11,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from holdshelf.sources import files
+
 _RUN = f"holdshelf-{uuid.uuid4().hex}"
+_made_run_folders: set[str] = set()
 
 
 @cache
@@ -29,8 +32,16 @@ def _run_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this run's part of the shared folder."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in this run's own part of the shared folder."""
+    _made_run_folders.add(run_folder := _run_folder(spark))
+    return f"{run_folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_run_folders(spark: SparkSession) -> None:
+    """Remove what this run made in the shared folder. Its tables cannot be read afterwards."""
+    while _made_run_folders:
+        file_system, location = files.locate(spark, _made_run_folders.pop())
+        file_system.delete(location, True)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdshelf.functions.rules import is_local_unfrozen, is_over_threshold
-from holdshelf.operators.joins import lookup
-from holdshelf.plans.baseline import active_patrons, build_baseline, enrich_holds
+from holdshelf.plans.baseline import build_baseline, enrich_holds, of_active_patrons
 from holdshelf.plans.counts import with_supply
 from holdshelf.plans.records import drop_uncatalogued, resolve_records
 from holdshelf.plans.reports import with_ratio
@@ -50,7 +49,7 @@ def track_ratio_alerts(
     supply = materialize(with_supply(records, tables, policy), "supply")
     demand = (
         holds.where(is_local_unfrozen())
-        .transform(lookup, active_patrons(tables, policy), "patron_record_id")
+        .transform(of_active_patrons, tables, policy)
         .groupBy("record_id")
         .agg(F.count("*").alias("count_active_holds"))
     )

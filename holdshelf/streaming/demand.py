@@ -47,13 +47,12 @@ def queue_heads_table(spark: SparkSession, target: str) -> KeyedTable:
 
 def track_queue_heads(holds: DataFrame, target: str) -> DataStreamWriter:
     """Keep the queue heads current. The state is one row per record, however long its queue."""
+    shown = ("id", "patron_record_id", "placed_gmt")
     heads = (
         holds.where(F.col("record_id").isNotNull() & is_local_unfrozen())
         .groupBy("record_id")
         .agg(F.count("*").alias("queue_length"), first_in_queue("patron_record_id").alias("head"))
-        .withColumns(
-            {f"head_{name}": F.col("head")[name] for name in ("id", "patron_record_id", "placed_gmt")}
-        )
+        .withColumns({f"head_{name}": F.col("head")[name] for name in shown})
     )
     return queue_heads_table(holds.sparkSession, target).fed_by(heads)
 

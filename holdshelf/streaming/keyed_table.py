@@ -60,7 +60,7 @@ class KeyedTable:
         return self._merge(self._versions_before(batch), narrow).drop("is_removed")
 
     def update(self, changes: DataFrame, batch: int, removed: Column | bool = False) -> DataFrame:
-        """Insert or replace one row per key, or delete it where ``removed``; return what is stored."""
+        """Insert or replace one row per key, or delete it if ``removed``; return the version."""
         rows = changes.withColumn("is_removed", F.lit(removed)).select(self._schema.names)
         if batch and batch % self._full_every == 0:
             rows = self._merge([*self._versions_before(batch), rows])

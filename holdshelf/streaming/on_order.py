@@ -38,8 +38,8 @@ def track_copies_on_order(
         changed = lookup(links, orders.update(changed_orders, batch), "order_record_id")
         titles = changed.select("bib_record_id").distinct()
         their_links = lookup(links, titles, "bib_record_id")
-        still_open = total_open_orders(their_links, orders.read_before(batch + 1))
-        changes = titles.join(still_open.withColumn("is_open", F.lit(True)), "bib_record_id", "left")
+        sums = total_open_orders(their_links, orders.read_before(batch + 1))
+        changes = titles.join(sums.withColumn("is_open", F.lit(True)), "bib_record_id", "left")
         totals.update(changes, batch, removed=F.isnull("is_open"))
 
     return totals.fed_by(order_states(lines, receipts, policy), apply_batch)

@@ -78,7 +78,8 @@ def track_repeats(
         )
         seen = spark.read.schema(arrived.schema).parquet(f"{target}/seen", recursiveFileLookup=True)
         is_near = F.col("placed_gmt").between(F.col("since"), F.col("until"))
-        repeats.update(find_repeats(lookup(seen, spans, _REQUEST).where(is_near), within_seconds), batch)
+        nearby = lookup(seen, spans, _REQUEST).where(is_near)
+        repeats.update(find_repeats(nearby, within_seconds), batch)
 
     return repeats.fed_by(holds.select("id", *_REQUEST, "placed_gmt").dropna(), apply_batch)
 

@@ -32,8 +32,9 @@ def sessions_table(spark: SparkSession, target: str) -> KeyedTable:
 
 def _bursts(holds: DataFrame, pause_seconds: int) -> DataFrame:
     """One piece of a session per patron and time slot; no pause within a slot is long enough."""
+    slot = time_slot(F.col("placed_gmt"), pause_seconds).alias("slot")
     return (
-        holds.groupBy("patron_record_id", time_slot(F.col("placed_gmt"), pause_seconds).alias("slot"))
+        holds.groupBy("patron_record_id", slot)
         .agg(
             F.min("placed_gmt").alias("first_placed_gmt"),
             F.max("placed_gmt").alias("last_placed_gmt"),
@@ -86,7 +87,8 @@ def track_sessions(
         changes = _changed_sessions(stored, _bursts(arrived, pause_seconds), pause_seconds)
         sessions.update(changes, batch, removed=F.col("absorbed"))
 
-    return sessions.fed_by(holds.select("id", "patron_record_id", "placed_gmt").dropna(), apply_batch)
+    placements = holds.select("id", "patron_record_id", "placed_gmt").dropna()
+    return sessions.fed_by(placements, apply_batch)
 
 
 def stream_patron_sessions(spark: SparkSession, source: str) -> DataFrame:
