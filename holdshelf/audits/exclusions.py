@@ -13,7 +13,7 @@ from holdshelf.functions.rules import (
     is_reportable_material,
     ratio_threshold,
 )
-from holdshelf.operators.joins import lookup
+from holdshelf.plans.baseline import holds_on
 from holdshelf.plans.counts import flag_active
 from holdshelf.plans.records import resolve_records
 from holdshelf.plans.supply import with_ordered_copies, with_title_copies
@@ -91,10 +91,8 @@ def count_exclusions(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
 
 def count_uncatalogued_demand(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     """Per uncatalogued title, the holds that only its missing cataloguing date keeps out."""
-    records = resolve_records(tables).where(~F.col("is_catalogued"))
-    holds = tables.holds.where(is_local_unfrozen())
     demand = (
-        lookup(holds.select("record_id", "patron_record_id", "placed_gmt"), records, "record_id")
+        holds_on(resolve_records(tables).where(~F.col("is_catalogued")), tables)
         .groupBy("bib_record_id", "bcode2")
         .agg(
             F.count("*").alias("holds"),

@@ -4,9 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshelf.functions.dates import moment, seconds_between
-from holdshelf.functions.rules import first_in_queue, is_active_patron, is_true
+from holdshelf.functions.rules import (
+    first_in_queue,
+    is_active_patron,
+    is_local_unfrozen,
+    is_over_threshold,
+    is_true,
+)
 from holdshelf.operators.joins import lookup
-from holdshelf.plans.baseline import waiting_holds
+from holdshelf.plans.baseline import of_active_patrons, waiting_holds
+from holdshelf.plans.counts import with_supply
+from holdshelf.plans.records import baseline_records
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.tables import SourceTables
 
@@ -50,6 +58,32 @@ def find_lapsed_patrons(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     )
 
 
+def count_expired_demand(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
+    """The counted records with active holds whose last wanted day lies before the clock's.
+
+    ``is_false_alarm`` marks those that are on a ratio report only because of such holds.
+    """
+    has_expired = F.col("expires_gmt").cast("date") < policy.as_of.date()
+    demand = (
+        of_active_patrons(tables.holds.where(is_local_unfrozen()), tables, policy)
+        .groupBy("record_id")
+        .agg(F.count("*").alias("count_active_holds"), F.count_if(has_expired).alias("expired"))
+        .where(F.col("expired") > 0)
+        .withColumn("still_wanted", F.col("count_active_holds") - F.col("expired"))
+        .join(baseline_records(tables), "record_id")
+    )
+    is_reported = is_over_threshold(policy)
+    return with_supply(demand, tables, policy).select(
+        "record_id",
+        "record_type_code",
+        "bib_record_id",
+        "count_active_holds",
+        F.col("expired").alias("expired_holds"),
+        is_reported.alias("is_reported"),
+        (is_reported & ~is_over_threshold(policy, "still_wanted")).alias("is_false_alarm"),
+    )
+
+
 def duplicate_patron_holds(spark: SparkSession, source: str) -> DataFrame:
     """Find the surplus holds of patrons on records that they already wait for."""
     return find_surplus_holds(SourceTables.from_folder(spark, source).holds)
@@ -60,3 +94,10 @@ def holds_of_lapsed_patrons(
 ) -> DataFrame:
     """Find patrons whose holds count as demand although their card has lapsed."""
     return find_lapsed_patrons(SourceTables.from_folder(spark, source), policy)
+
+
+def expired_hold_demand(
+    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find records whose demand includes expired holds, and the reports that these cause."""
+    return count_expired_demand(SourceTables.from_folder(spark, source), policy)

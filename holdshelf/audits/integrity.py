@@ -2,11 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdshelf.sources.schemas import SCHEMAS
 from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.workspace import materialize_measured
 
 # Every column that refers to a record, by table.
 _RECORD_COLUMNS = [
@@ -16,6 +17,13 @@ _RECORD_COLUMNS = [
     if column.endswith("record_id")
 ]
 
+_LOCATION_COLUMNS = {
+    "hold_request": "pickup_location_code",
+    "patron_record": "home_library_code",
+    "item_record": "location_code",
+    "order_record_cmf": "location_code",
+}
+
 
 def _named(counts: DataFrame, names: list[tuple[str, ...]], *columns: str) -> DataFrame:
     """Swap the column ``subject``, an index into ``names``, for the names; absent ones get 0."""
@@ -30,27 +38,38 @@ def _named(counts: DataFrame, names: list[tuple[str, ...]], *columns: str) -> Da
 
 
 def profile_tables(tables: SourceTables) -> DataFrame:
-    """Per source table: its rows, null and distinct values of its first column, and repeats."""
-
-    def distinct_rows(subject: int, name: str) -> DataFrame:
-        table, key = tables[name], F.col(SCHEMAS[name][0].name)
-        return (
-            table.groupBy(*[f"`{column}`" for column in table.columns])
-            .agg(F.count("*").alias("_rows"))
-            .select(F.lit(subject).alias("subject"), key.alias("key"), "_rows")
-        )
+    """Per source table: its rows, null and distinct values of its first column, and repeats.
 
-    counts = (
-        reduce(DataFrame.unionByName, [distinct_rows(*table) for table in enumerate(SCHEMAS)])
+    Rows can only repeat where that column does, so the other tables, which are the large ones,
+    are never shuffled whole.
+    """
+    names = list(SCHEMAS)
+    keys = [
+        tables[name].select(F.lit(subject), SCHEMAS[name][0].name).toDF("subject", "key")
+        for subject, name in enumerate(names)
+    ]
+    sizes, with_repeated_keys = materialize_measured(
+        reduce(DataFrame.unionByName, keys)
         .groupBy("subject")
         .agg(
-            F.sum("_rows").alias("row_count"),
-            F.sum(F.when(F.col("key").isNull(), F.col("_rows"))).alias("null_keys"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("key")).alias("null_keys"),
             F.count_distinct("key").alias("distinct_keys"),
-            F.sum(F.col("_rows") - 1).alias("repeated_rows"),
-        )
+        ),
+        "table-sizes",
+        F.collect_list(F.when(F.col("distinct_keys") < F.col("row_count"), F.col("subject"))),
+    )
+    distinct_rows = [
+        tables[names[subject]].distinct().select(F.lit(subject).alias("subject"))
+        for subject in with_repeated_keys
+    ]
+    distinct = reduce(DataFrame.unionByName, distinct_rows, sizes.select("subject").limit(0))
+    counts = (
+        sizes.join(distinct.groupBy("subject").count(), "subject", "left")
+        .withColumn("repeated_rows", F.col("row_count") - F.col("count"))
+        .drop("count")
     )
-    return _named(counts, [(name,) for name in SCHEMAS], "table_name")
+    return _named(counts, [(name,) for name in names], "table_name")
 
 
 def count_orphans(tables: SourceTables) -> DataFrame:
@@ -86,6 +105,27 @@ def count_orphans(tables: SourceTables) -> DataFrame:
     return _named(counts, _RECORD_COLUMNS, "table_name", "column_name")
 
 
+def find_location_variants(tables: SourceTables) -> DataFrame:
+    """The location codes that differ from a more usual spelling only in case or outer spaces.
+
+    Reports match codes exactly, so each variant splits a branch in two, and a variant of the
+    code on an order's total line doubles that order.
+    """
+    codes = [
+        tables[table].select(F.lit(table).alias("table_name"), F.col(column).alias("code"))
+        for table, column in _LOCATION_COLUMNS.items()
+    ]
+    alike = Window.partitionBy(F.lower(F.trim("code"))).orderBy(F.desc("uses"), "code")
+    return (
+        reduce(DataFrame.unionByName, codes)
+        .groupBy("table_name", "code")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("uses", F.sum("row_count").over(Window.partitionBy("code")))
+        .select("table_name", "code", "row_count", F.first("code").over(alike).alias("usual_code"))
+        .where(F.col("code") != F.col("usual_code"))
+    )
+
+
 def load_source_tables(spark: SparkSession, source: str) -> DataFrame:
     """Check all source tables against their schemas and report their sizes, keys and repeats."""
     return profile_tables(SourceTables.from_folder(spark, source))
@@ -94,3 +134,8 @@ def load_source_tables(spark: SparkSession, source: str) -> DataFrame:
 def orphan_reference_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count the null, unknown and deleted record ids that the reports silently drop or keep."""
     return count_orphans(SourceTables.from_folder(spark, source))
+
+
+def location_code_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Find misspelt location codes and the usual code that each should be corrected to."""
+    return find_location_variants(SourceTables.from_folder(spark, source))

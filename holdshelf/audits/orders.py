@@ -1,15 +1,16 @@
-"""Purchase orders that do not add up, brought no copies, or serve nobody."""
+"""Purchase orders that do not add up, never arrive, brought no copies, or serve nobody."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshelf.functions.arithmetic import or_zero
-from holdshelf.functions.rules import is_branch_line, is_local_unfrozen
+from holdshelf.functions.dates import moment
+from holdshelf.functions.rules import is_branch_line, is_local_unfrozen, is_over_threshold
 from holdshelf.operators.joins import lookup
-from holdshelf.plans.counts import build_counts, on_baseline_records
-from holdshelf.plans.records import distinct_links, title_details
+from holdshelf.plans.counts import build_counts
+from holdshelf.plans.records import baseline_records, distinct_links, title_details
 from holdshelf.plans.reports import lacks_active_copy
-from holdshelf.plans.supply import count_ordered_copies, with_title_copies
+from holdshelf.plans.supply import count_ordered_copies, order_states, with_title_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import HOLDABLE, TITLE
 from holdshelf.sources.tables import SourceTables
@@ -83,17 +84,55 @@ def find_received_without_copies(tables: SourceTables, policy: HoldsPolicy) -> D
 def find_unwanted_orders(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     """The catalogued titles with copies on order and no baseline hold at any level."""
     held = tables.holds.where(is_local_unfrozen()).select("record_id").distinct()
-    wanted = on_baseline_records(held, tables, HOLDABLE).select("bib_record_id").distinct()
+    wanted = held.join(baseline_records(tables, HOLDABLE), "record_id").select("bib_record_id")
     unwanted = (
         count_ordered_copies(tables, policy)
         .where(F.col("count_copies_on_order") > 0)
         .join(title_details(tables).where("is_catalogued"), "bib_record_id")
-        .join(wanted, "bib_record_id", "left_anti")
+        .join(wanted.distinct(), "bib_record_id", "left_anti")
         .select("bib_record_id", "bcode2", "count_copies_on_order")
     )
     return with_title_copies(unwanted, tables, policy)
 
 
+def find_overdue_orders(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
+    """The counted titles with copies on orders that have been open for too long.
+
+    An order counts as supply until it is received, however old it is. ``hides_shortage`` marks
+    the titles that would be on the ratio report without the overdue copies.
+    """
+    created, limit = F.col("creation_date_gmt"), policy.days_ago(policy.overdue_order_days)
+    old_records = tables.metadata.where(created < moment(limit))
+    old_orders = (
+        order_states(tables.order_lines, tables.receipts, policy)
+        .where(~F.col("is_received"))
+        .join(old_records.select(F.col("id").alias("order_record_id"), created), "order_record_id")
+    )
+    overdue = (
+        lookup(tables.title_orders, old_orders, "order_record_id")
+        .groupBy("bib_record_id")
+        .agg(
+            F.count_distinct("order_record_id").alias("overdue_orders"),
+            F.sum("copies").alias("overdue_copies"),
+            F.min(created).alias("oldest_order_gmt"),
+        )
+        .where(F.col("overdue_copies") > 0)
+    )
+    still_expected = F.col("count_copies_on_order") - F.col("overdue_copies")
+    return (
+        build_counts(tables, policy, [TITLE])
+        .join(overdue, "bib_record_id")
+        .withColumn("is_reported", is_over_threshold(policy))
+        .withColumn("count_copies_on_order", still_expected)
+        .select(
+            *overdue.columns,
+            "count_active_holds",
+            "count_active_copies",
+            (is_over_threshold(policy) & ~F.col("is_reported")).alias("hides_shortage"),
+        )
+    )
+
+
 def multi_order_reconciliation(
     spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -113,3 +152,10 @@ def orders_without_demand(
 ) -> DataFrame:
     """Find titles with copies on order although nobody waits for them."""
     return find_unwanted_orders(SourceTables.from_folder(spark, source), policy)
+
+
+def overdue_orders(
+    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find held titles whose supply includes orders that should have arrived long ago."""
+    return find_overdue_orders(SourceTables.from_folder(spark, source), policy)

@@ -55,6 +55,7 @@ REPORTS = _by_name(
     diagnostics.volume_hold_labels,
     integrity.load_source_tables,
     integrity.orphan_reference_audit,
+    integrity.location_code_variants,
     exclusions.explain_unreported_titles,
     exclusions.baseline_exclusion_funnel,
     exclusions.uncatalogued_title_demand,
@@ -66,8 +67,10 @@ REPORTS = _by_name(
     orders.multi_order_reconciliation,
     orders.received_without_copies,
     orders.orders_without_demand,
+    orders.overdue_orders,
     holds.duplicate_patron_holds,
     holds.holds_of_lapsed_patrons,
+    holds.expired_hold_demand,
     budget.copies_to_buy,
     budget.allocate_purchase_budget,
     scenarios.threshold_sensitivity,

@@ -11,11 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdshelf.functions.arithmetic import divide_down
+from holdshelf.functions.arithmetic import divide_down, or_zero
 from holdshelf.functions.rules import first_that_applies, is_true, not_wanted_before
 from holdshelf.fulfilment.queues import line_up
 from holdshelf.operators.joins import lookup
-from holdshelf.plans.baseline import active_holds
+from holdshelf.plans.baseline import active_holds_on
+from holdshelf.plans.records import baseline_records
 from holdshelf.plans.supply import active_copies, copy_links, with_ordered_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.tables import SourceTables
@@ -104,26 +105,24 @@ def estimate_fill_dates(
             F.count_if(~is_shelved).alias("in_circulation"),
         )
     )
-    holds = active_holds(tables, policy).select(
-        "id",
+    records = (
+        baseline_records(tables)
+        .join(stock, ["record_id", "record_type_code"], "left")
+        .transform(with_ordered_copies, tables, policy)
+    )
+    queued = line_up(
+        active_holds_on(records, tables, policy),
         "patron_record_id",
-        "record_id",
-        "record_type_code",
-        "bib_record_id",
-        "placed_gmt",
+        or_zero("on_shelf"),
+        or_zero("in_circulation"),
+        F.greatest("count_copies_on_order", F.lit(0)).alias("on_order"),
         not_wanted_before().cast("date").alias("wanted_from"),
         F.col("expires_gmt").cast("date").alias("wanted_until"),
     )
-    stocked = lookup(line_up(holds), stock, ["record_id", "record_type_code"], "left")
-    supplied = (
-        with_ordered_copies(stocked, tables, policy)
-        .withColumn("on_order", F.greatest("count_copies_on_order", F.lit(0)))
-        .fillna(0, ["on_shelf", "in_circulation"])
-    )
 
     order_days = usual_order_days(tables)
     turns = schedule_turns(
-        supplied, times, times.fallback_order_days if order_days is None else order_days
+        queued, times, times.fallback_order_days if order_days is None else order_days
     )
     today = policy.as_of.date()
     fill_date = F.when(

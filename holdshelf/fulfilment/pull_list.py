@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshelf.functions.arithmetic import or_zero
-from holdshelf.functions.rules import is_local_unfrozen
 from holdshelf.operators.joins import lookup
 from holdshelf.operators.matching import serve_in_order
-from holdshelf.plans.baseline import active_holds
-from holdshelf.plans.records import distinct_links, drop_uncatalogued, resolve_records
+from holdshelf.plans.baseline import active_holds, holds_on
+from holdshelf.plans.records import baseline_records, distinct_links
 from holdshelf.plans.supply import active_copies, copy_links, shelved_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import COPY, HOLDABLE
@@ -64,14 +63,12 @@ def suggest_other_copies(tables: SourceTables, policy: HoldsPolicy) -> DataFrame
         F.sum("copies").alias("other_active_copies"), F.min("nearby_copy").alias("any_copy")
     )
     unusable = (
-        drop_uncatalogued(resolve_records(tables, [COPY]))
+        baseline_records(tables, [COPY])
         .join(active, F.col("record_id") == F.col("item_record_id"), "left_anti")
         .join(tables.copies.select("record_id", "item_status_code"), "record_id", "left")
     )
     return (
-        tables.holds.where(is_local_unfrozen())
-        .select("id", "record_id", "pickup_location_code")
-        .transform(lookup, unusable, "record_id")
+        holds_on(unusable, tables)
         .transform(lookup, anywhere, "bib_record_id", "left")
         .transform(lookup, at_branch, ["bib_record_id", "pickup_location_code"], "left")
         .select(

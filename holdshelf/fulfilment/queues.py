@@ -1,31 +1,36 @@
 """The queue of active holds on each title or volume."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshelf.functions.arithmetic import divide_down
 from holdshelf.functions.dates import days_between, moment
-from holdshelf.functions.rules import is_local_unfrozen, queue_order, ratio_threshold
-from holdshelf.operators.joins import lookup
+from holdshelf.functions.rules import queue_order, ratio_threshold
 from holdshelf.operators.ranking import rank_in_groups
-from holdshelf.plans.baseline import active_holds, of_active_patrons
+from holdshelf.plans.baseline import active_holds_on
+from holdshelf.plans.records import baseline_records
 from holdshelf.plans.reports import reported_titles
-from holdshelf.plans.supply import count_active_copies
+from holdshelf.plans.supply import with_active_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.tables import SourceTables
 
 
-def line_up(holds: DataFrame) -> DataFrame:
-    """Add each hold's ``queue_position``, from 1, and the ``queue_length`` of its record."""
+def line_up(holds: DataFrame, *carried: Column | str) -> DataFrame:
+    """Each hold's ``queue_position``, from 1, and the ``queue_length`` of its record.
+
+    Only the id, record and time of a hold and the ``carried`` columns go through the sort.
+    """
+    holds = holds.select("id", "record_id", "placed_gmt", *carried)
     return rank_in_groups(holds, ["record_id"], queue_order(), "queue_position", "queue_length")
 
 
 def place_in_queues(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     """Each active hold's place, and how often every copy must be lent before its turn comes."""
-    holds = active_holds(tables, policy).select("id", "record_id", "record_type_code", "placed_gmt")
-    copies = count_active_copies(tables, policy)
-    loans_ahead = divide_down(F.col("queue_position") - 1, F.col("count_active_copies"))
-    return lookup(line_up(holds), copies, ["record_id", "record_type_code"], "left").select(
+    records = with_active_copies(baseline_records(tables), tables, policy)
+    holds = active_holds_on(records, tables, policy)
+    copies = F.nullif("count_active_copies", F.lit(0))
+    loans_ahead = divide_down(F.col("queue_position") - 1, copies)
+    return line_up(holds, "count_active_copies").select(
         "id", "record_id", "queue_position", "queue_length", loans_ahead.alias("rounds_to_wait")
     )
 
@@ -35,10 +40,9 @@ def find_breaching_holds(tables: SourceTables, policy: HoldsPolicy) -> DataFrame
     limits = reported_titles(tables, policy).select(
         "record_id", (F.col("total_count_copies") * ratio_threshold(policy)).alias("allowed_holds")
     )
-    holds = of_active_patrons(tables.holds.where(is_local_unfrozen()), tables, policy)
     days = days_between(F.col("placed_gmt"), moment(policy.as_of))
     return (
-        line_up(lookup(holds.select("id", "record_id", "placed_gmt"), limits, "record_id"))
+        line_up(active_holds_on(limits, tables, policy), "allowed_holds")
         .where(F.col("queue_position") == F.col("allowed_holds") + 1)
         .select(
             F.col("record_id").alias("bib_record_id"),

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +17,14 @@ from holdshelf.functions.rules import (
 )
 from holdshelf.operators.joins import lookup
 from holdshelf.plans.baseline import of_active_patrons
-from holdshelf.plans.counts import on_baseline_records
+from holdshelf.plans.records import baseline_records
 from holdshelf.plans.reports import over_threshold
 from holdshelf.plans.supply import copy_links, known_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources import files
 from holdshelf.sources.schemas import TITLE
 from holdshelf.sources.tables import SourceTables
-from holdshelf.sources.versioned import VersionedFolder
+from holdshelf.sources.versioned import VersionedFolder, read_together
 from holdshelf.sources.workspace import materialize, new_folder
 
 _DATES_PER_PASS = 12
@@ -80,7 +79,7 @@ def report_at_dates(tables: SourceTables, dates: Sequence[date], policy: HoldsPo
     )
 
     counts = (
-        on_baseline_records(holds, tables, [TITLE])
+        holds.join(baseline_records(tables, [TITLE]), "record_id")
         .where(is_reportable_material(policy))
         .join(copies, "record_id")
         .join(ordered, "record_id", "left")
@@ -121,10 +120,10 @@ class RatioHistory:
 
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """The reports of the given dates, or of all."""
-        reports = [self._folder(day).current().read("report") for day in dates or self.dates()]
-        if not reports:
+        versions = [self._folder(day).current() for day in dates or self.dates()]
+        if not versions:
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
-        return reduce(DataFrame.unionByName, reports)
+        return read_together(versions, "report")
 
     def fill(
         self, tables: SourceTables, dates: Sequence[date], policy: HoldsPolicy, again: bool = False

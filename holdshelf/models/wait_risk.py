@@ -5,7 +5,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdshelf.functions.arithmetic import or_zero
 from holdshelf.functions.rules import (
     at_level,
     is_local_unfrozen,
@@ -15,8 +14,9 @@ from holdshelf.functions.rules import (
 )
 from holdshelf.models.features import feature_vector, with_prior
 from holdshelf.operators.joins import lookup
-from holdshelf.plans.counts import on_baseline_records
-from holdshelf.plans.supply import count_active_copies, with_ordered_copies
+from holdshelf.plans.baseline import holds_on
+from holdshelf.plans.records import baseline_records
+from holdshelf.plans.supply import with_active_copies, with_ordered_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import VOLUME
 from holdshelf.sources.tables import SourceTables
@@ -27,7 +27,7 @@ _SATURATED_RATIO = 20
 
 
 def _features(policy: HoldsPolicy) -> list[Column]:
-    holds, copies = F.col("holds"), or_zero("count_active_copies")
+    holds, copies = F.col("holds"), F.col("count_active_copies")
     title_days = F.datediff(F.lit(policy.as_of.date()), F.col("cataloging_date_gmt").cast("date"))
     return [
         F.log1p(F.least(holds / (copies + 1), F.lit(_SATURATED_RATIO))),
@@ -55,9 +55,9 @@ def describe_held_records(tables: SourceTables, policy: HoldsPolicy) -> DataFram
     )
     titles = tables.titles.select(F.col("record_id").alias("bib_record_id"), "cataloging_date_gmt")
     return (
-        on_baseline_records(holds, tables)
+        holds.join(baseline_records(tables), "record_id")
         .where(F.col("bib_record_id").isNotNull())
-        .join(count_active_copies(tables, policy), ["record_id", "record_type_code"], "left")
+        .transform(with_active_copies, tables, policy)
         .transform(lookup, titles, "bib_record_id", "left")
         .transform(with_ordered_copies, tables, policy)
     )
@@ -81,17 +81,17 @@ def train_risk_model(records: DataFrame, path: str, policy: HoldsPolicy) -> None
     learner.fit(with_prior(examples, len(features))).write().overwrite().save(path)
 
 
-def score_holds(holds: DataFrame, records: DataFrame, path: str, policy: HoldsPolicy) -> DataFrame:
+def score_holds(
+    records: DataFrame, tables: SourceTables, path: str, policy: HoldsPolicy
+) -> DataFrame:
     """The dated baseline holds on ``records`` with the ``risk`` that the stored model gives."""
     risks = (
         LogisticRegressionModel.load(path)
         .transform(records.select("record_id", "bib_record_id", feature_vector(_features(policy))))
         .select("record_id", "bib_record_id", vector_to_array("probability")[1].alias("risk"))
     )
-    dated = holds.where(is_local_unfrozen() & F.isnotnull("placed_gmt"))
-    return lookup(dated.select("id", "record_id", "placed_gmt"), risks, "record_id").select(
-        "id", "bib_record_id", is_unfilled(policy).alias("is_unfilled"), "risk"
-    )
+    dated = holds_on(risks, tables).where(F.isnotnull("placed_gmt"))
+    return dated.select("id", "bib_record_id", is_unfilled(policy).alias("is_unfilled"), "risk")
 
 
 def long_wait_risk(
@@ -106,4 +106,4 @@ def long_wait_risk(
     records = materialize(describe_held_records(tables, policy), "held-records")
     is_unseen = F.col("bib_record_id") % 5 == 0
     train_risk_model(records.where(~is_unseen), path, policy)
-    return score_holds(tables.holds, records.where(is_unseen), path, policy)
+    return score_holds(records.where(is_unseen), tables, path, policy)

@@ -1,5 +1,6 @@
 """Joins from a large table with hot keys to a table with one row, or few rows, per key."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,15 @@ def lookup(
     Adaptive execution splits an oversized join partition only if both sides come straight from
     a shuffle and no later step relies on the join's partitioning. A plain join breaks that
     whenever a neighbouring aggregate or join has the same key, and a bestseller's holds then
-    all go through one task. Comparing the bitwise complements of the key matches the same rows
-    but gives the join a partitioning of its own. Small ``entries`` are broadcast as usual.
+    all go through one task. Flipping the same bits of the key on both sides matches the same
+    rows but gives the join a partitioning of its own. Small ``entries`` are broadcast as usual.
 
     The columns of ``rows`` keep their order; the other columns of ``entries`` follow.
     """
     first, *others = [on] if isinstance(on, str) else on
     theirs = {key: f"_entry_{key}" for key in (first, *others)}
-    matches = [F.bitwise_not(first) == F.bitwise_not(theirs[first])]
+    # The bits differ between neighbouring lookups, but not between runs, which share their code.
+    bits = zlib.crc32(repr((rows.columns, entries.columns, how)).encode())
+    matches = [F.col(first).bitwiseXOR(bits) == F.col(theirs[first]).bitwiseXOR(bits)]
     matches += [F.col(key) == F.col(theirs[key]) for key in others]
     return rows.join(entries.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())

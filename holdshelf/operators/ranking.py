@@ -34,12 +34,10 @@ def rank_in_groups(
     in earlier slices. ``order`` must leave no ties, so that a retried task numbers alike.
     """
     in_order = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    placed = materialize(
-        in_order.withColumns(
-            {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        ),
-        "ranked",
-    )
+    marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    if not groups:
+        groups, marks["_whole"] = ["_whole"], F.lit(True)
+    placed = materialize(in_order.withColumns(marks), "ranked")
 
     group = Window.partitionBy(*groups)
     rows_before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")

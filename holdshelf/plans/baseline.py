@@ -4,6 +4,8 @@ A hold is in the baseline if it is local, not frozen, on a title or volume, and
 that still awaits cataloguing. The all-levels baseline keeps holds on any other record too.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,16 @@ from holdshelf.plans.records import (
     ALL_LEVELS,
     MAIN_LEVELS,
     Levels,
+    baseline_records,
     drop_uncatalogued,
     resolve_records,
 )
 from holdshelf.policy import HoldsPolicy
 from holdshelf.sources.schemas import SCHEMAS
 from holdshelf.sources.tables import SourceTables
-from holdshelf.sources.workspace import stage
+from holdshelf.sources.workspace import materialize_measured, stage
+
+_RECORD_COLUMNS = ("record_type_code", "record_num", "bib_record_id")
 
 
 def active_patrons(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
@@ -33,47 +38,71 @@ def of_active_patrons(holds: DataFrame, tables: SourceTables, policy: HoldsPolic
     return lookup(holds, active_patrons(tables, policy), "patron_record_id", "left_semi")
 
 
-def _qualifying(holds: DataFrame, records: DataFrame, levels: Levels) -> DataFrame:
-    how = "left" if levels is ALL_LEVELS else "inner"
-    return drop_uncatalogued(lookup(holds.where(is_local_unfrozen()), records, "record_id", how))
+def holds_on(records: DataFrame, tables: SourceTables) -> DataFrame:
+    """The local, unfrozen holds on ``records``, each with its record's columns."""
+    holds = tables.holds.select(*SCHEMAS["hold_request"].names).where(is_local_unfrozen())
+    return lookup(holds, records, "record_id")
+
+
+def active_holds_on(records: DataFrame, tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
+    """Those of them that count as demand. Delays, expiry, blocks and debts make no difference."""
+    holds = of_active_patrons(tables.holds, tables, policy)
+    return holds_on(records, tables.replacing(hold_request=holds))
 
 
-def waiting_holds(tables: SourceTables, levels: Levels = MAIN_LEVELS) -> DataFrame:
+def waiting_holds(tables: SourceTables) -> DataFrame:
     """The baseline's holds with their title and its ``bcode2``, without the cost of patron data."""
-    holds = tables.holds.select(*SCHEMAS["hold_request"].names)
-    return _qualifying(holds, resolve_records(tables, levels), levels)
+    return holds_on(baseline_records(tables), tables)
 
 
 def active_holds(
-    tables: SourceTables, policy: HoldsPolicy, levels: Levels = MAIN_LEVELS
+    tables: SourceTables, policy: HoldsPolicy, levels: Sequence[str] = MAIN_LEVELS
 ) -> DataFrame:
-    """The waiting holds that count as demand. Delays, blocks and debts make no difference."""
-    return of_active_patrons(waiting_holds(tables, levels), tables, policy)
+    """The waiting holds of the given levels that count as demand."""
+    return active_holds_on(baseline_records(tables, levels), tables, policy)
 
 
-def enrich_holds(
-    holds: DataFrame, records: DataFrame, patrons: DataFrame, levels: Levels = MAIN_LEVELS
-) -> DataFrame:
-    """The baseline rows of ``holds``, a table or a stream, given resolved ``records``.
+def qualifying_holds(holds: DataFrame, records: DataFrame, keep_unknown: bool = False) -> DataFrame:
+    """The ``holds``, a table or a stream, that belong in the baseline of resolved ``records``."""
+    how = "left" if keep_unknown else "inner"
+    resolved = lookup(holds.where(is_local_unfrozen()), records.drop("bcode2"), "record_id", how)
+    return drop_uncatalogued(resolved)
 
-    Every hold column passes through, declared or not. A hold without a patron row stays.
-    """
+
+def with_patron_data(qualifying: DataFrame, patrons: DataFrame) -> DataFrame:
+    """Complete baseline rows. Every hold column passes, and a hold without a patron row stays."""
     details = {name: f"patron_{name}" for name in SCHEMAS["patron_record"].names}
     patrons = patrons.select(*details).withColumnsRenamed(details)
-    qualifying = _qualifying(holds, records.drop("bcode2"), levels)
-    return lookup(qualifying, patrons, "patron_record_id", "left").select(
-        *[f"`{name}`" for name in holds.columns],
-        *patrons.drop("patron_record_id").columns,
-        "record_type_code",
-        "record_num",
-        "bib_record_id",
-    )
+    rows = lookup(qualifying, patrons, "patron_record_id", "left")
+    leading = [f"`{name}`" for name in rows.columns if name not in _RECORD_COLUMNS]
+    return rows.select(*leading, *_RECORD_COLUMNS)
 
 
 def build_baseline(tables: SourceTables, levels: Levels = MAIN_LEVELS) -> DataFrame:
     """One row per baseline hold, with its patron's data, its record's type and its title."""
     records = resolve_records(tables, levels)
-    return enrich_holds(tables.holds, records, tables.patrons, levels)
+    holds = qualifying_holds(tables.holds, records, keep_unknown=levels is ALL_LEVELS)
+    return with_patron_data(holds, tables.patrons)
+
+
+def preview_baseline(tables: SourceTables, rows: int) -> DataFrame:
+    """The first ``rows`` of the all-levels baseline by id.
+
+    They are chosen from the ids alone; whole rows are fetched only for them and their patrons.
+    """
+    records = resolve_records(tables, ALL_LEVELS)
+    first, last_id = materialize_measured(
+        qualifying_holds(tables.holds, records, keep_unknown=True)
+        .select("id", "patron_record_id", *_RECORD_COLUMNS)
+        .orderBy("id")
+        .limit(rows),
+        "first-holds",
+        F.max("id"),
+    )
+    holds = lookup(tables.holds.where(F.col("id") <= last_id), first.drop("patron_record_id"), "id")
+    their_patrons = first.select(F.col("patron_record_id").alias("record_id"))
+    patrons = tables.patrons.join(their_patrons, "record_id", "left_semi")
+    return with_patron_data(holds, patrons).orderBy("id").limit(rows)
 
 
 def baseline_holds(spark: SparkSession, source: str) -> DataFrame:
@@ -89,5 +118,4 @@ def baseline_holds_all_levels(spark: SparkSession, source: str) -> DataFrame:
 
 def preview_holds(spark: SparkSession, source: str, rows: int = 100) -> DataFrame:
     """Show the holds of the all-levels baseline with the smallest ids, as a spot check."""
-    baseline = build_baseline(SourceTables.from_folder(spark, source), ALL_LEVELS)
-    return baseline.orderBy("id").limit(rows)
+    return preview_baseline(SourceTables.from_folder(spark, source), rows)

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdshelf.functions.arithmetic import or_zero
 from holdshelf.functions.rules import (
     at_level,
     is_active_patron,
@@ -17,14 +16,8 @@ from holdshelf.functions.rules import (
 )
 from holdshelf.operators.joins import lookup
 from holdshelf.plans.baseline import active_patrons
-from holdshelf.plans.records import (
-    MAIN_LEVELS,
-    Levels,
-    drop_uncatalogued,
-    resolve_records,
-    title_details,
-)
-from holdshelf.plans.supply import count_active_copies, with_ordered_copies
+from holdshelf.plans.records import MAIN_LEVELS, baseline_records, title_details
+from holdshelf.plans.supply import with_active_copies, with_ordered_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import TITLE, VOLUME
 from holdshelf.sources.tables import SourceTables
@@ -37,16 +30,8 @@ def flag_active(holds: DataFrame, tables: SourceTables, policy: HoldsPolicy) ->
     return lookup(holds, patrons, "patron_record_id", "left")
 
 
-def on_baseline_records(
-    per_record: DataFrame, tables: SourceTables, levels: Levels = MAIN_LEVELS
-) -> DataFrame:
-    """Add type, title and material to one row per ``record_id``, as far as the baseline goes."""
-    records = drop_uncatalogued(resolve_records(tables, levels))
-    return per_record.join(records.drop("record_num"), "record_id")
-
-
 def count_demand(
-    tables: SourceTables, policy: HoldsPolicy, levels: Levels = MAIN_LEVELS
+    tables: SourceTables, policy: HoldsPolicy, levels: Sequence[str] = MAIN_LEVELS
 ) -> DataFrame:
     """``count_holds`` and ``count_active_holds`` of each record with a baseline hold.
 
@@ -57,7 +42,7 @@ def count_demand(
         .groupBy("record_id")
         .agg(F.count("*").alias("count_holds"), F.count("is_active").alias("count_active_holds"))
     )
-    return on_baseline_records(per_record, tables, levels)
+    return per_record.join(baseline_records(tables, levels), "record_id")
 
 
 def count_baseline_demand(
@@ -76,7 +61,7 @@ def count_title_holds(tables: SourceTables) -> DataFrame:
     """``waiting_holds`` by ``bib_record_id``: all baseline holds on a title or its volumes."""
     per_record = tables.holds.where(is_local_unfrozen()).groupBy("record_id").count()
     return (
-        on_baseline_records(per_record, tables)
+        per_record.join(baseline_records(tables), "record_id")
         .groupBy("bib_record_id")
         .agg(F.sum("count").alias("waiting_holds"))
     )
@@ -93,13 +78,8 @@ def with_supply(
     Orders belong to titles, so each volume is credited with all of its title's. Where there are
     none, ``count_copies_on_order`` is null.
     """
-    copies = count_active_copies(tables, policy, levels)
-    covered = (
-        demand.where(at_level(*levels) & is_reportable_material(policy))
-        .join(copies, ["record_id", "record_type_code"], "left")
-        .withColumn("count_active_copies", or_zero("count_active_copies"))
-    )
-    return with_ordered_copies(covered, tables, policy)
+    covered = demand.where(at_level(*levels) & is_reportable_material(policy))
+    return with_ordered_copies(with_active_copies(covered, tables, policy, levels), tables, policy)
 
 
 def build_counts(

@@ -8,10 +8,11 @@ from holdshelf.functions.dates import moment
 from holdshelf.functions.keys import display_key, key_to_id, metadata_key, record_key
 from holdshelf.functions.rules import at_level, is_true, is_local_unfrozen, not_wanted_before
 from holdshelf.operators.joins import lookup
-from holdshelf.plans.baseline import waiting_holds
-from holdshelf.plans.counts import build_counts, on_baseline_records
+from holdshelf.plans.baseline import holds_on, waiting_holds
+from holdshelf.plans.counts import build_counts
 from holdshelf.plans.records import (
     ALL_LEVELS,
+    baseline_records,
     drop_uncatalogued,
     resolve_records,
     with_volume_labels,
@@ -100,7 +101,7 @@ def count_linked_records(tables: SourceTables) -> DataFrame:
         F.count("volume_record_id").alias("count_volumes_linked")
     )
     return (
-        on_baseline_records(held, tables)
+        held.join(baseline_records(tables), "record_id")
         .select("bib_record_id", "record_type_code")
         .distinct()
         .join(copies, "bib_record_id", "left")
@@ -124,10 +125,8 @@ def label_volume_holds(tables: SourceTables) -> DataFrame:
     title_keys = tables.metadata.select(
         F.col("id").alias("bib_record_id"), metadata_key().alias("bib_record_num")
     )
-    volumes = drop_uncatalogued(resolve_records(tables, [VOLUME]))
-    labelled = with_volume_labels(lookup(volumes, title_keys, "bib_record_id"), tables)
-    holds = tables.holds.where(is_local_unfrozen()).select("id", "record_id")
-    return lookup(holds, labelled, "record_id").select(
+    volumes = lookup(baseline_records(tables, [VOLUME]), title_keys, "bib_record_id")
+    return holds_on(with_volume_labels(volumes, tables), tables).select(
         "id", "record_id", "bib_record_num", F.col("label").alias("volume_number")
     )
 

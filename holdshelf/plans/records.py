@@ -99,6 +99,11 @@ def drop_uncatalogued(rows: DataFrame) -> DataFrame:
     return rows.where(~is_true(~F.col("is_catalogued"))).drop("is_catalogued")
 
 
+def baseline_records(tables: SourceTables, levels: Sequence[str] = MAIN_LEVELS) -> DataFrame:
+    """The records whose holds can be in the baseline, with their type, title and material."""
+    return drop_uncatalogued(resolve_records(tables, levels)).drop("record_num")
+
+
 def with_volume_labels(volumes: DataFrame, tables: SourceTables) -> DataFrame:
     """Repeat each volume's row once per ``label``, or keep it with a null label if it has none.
 

@@ -133,6 +133,18 @@ def with_ordered_copies(rows: DataFrame, tables: SourceTables, policy: HoldsPoli
     return lookup(rows, count_ordered_copies(tables, policy), "bib_record_id", "left")
 
 
+def with_active_copies(
+    records: DataFrame,
+    tables: SourceTables,
+    policy: HoldsPolicy,
+    levels: Sequence[str] = MAIN_LEVELS,
+) -> DataFrame:
+    """Add ``count_active_copies``, or 0, to a table of one row per title or volume."""
+    copies = count_active_copies(tables, policy, levels)
+    stocked = records.join(copies, ["record_id", "record_type_code"], "left")
+    return stocked.withColumn("count_active_copies", or_zero("count_active_copies"))
+
+
 def with_title_copies(titles: DataFrame, tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     """Add ``count_active_copies``, or 0, to a table of one row per ``bib_record_id``."""
     stocked = titles.join(count_title_copies(tables, policy), "bib_record_id", "left")

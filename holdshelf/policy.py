@@ -41,8 +41,9 @@ class HoldsPolicy:
     )
     default_threshold: int = 3
 
-    # Days after which a waiting hold is overdue, and after which an unused card is dormant.
+    # Days after which a waiting hold and an open order are overdue, and an unused card dormant.
     unfilled_days: int = 90
+    overdue_order_days: int = 90
     dormant_days: int = 365
 
     def __post_init__(self) -> None:

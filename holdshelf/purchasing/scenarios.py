@@ -14,7 +14,8 @@ from holdshelf.functions.rules import (
     total_copies,
 )
 from holdshelf.plans.baseline import of_active_patrons
-from holdshelf.plans.counts import build_counts, count_demand, on_baseline_records, with_supply
+from holdshelf.plans.counts import build_counts, count_demand, with_supply
+from holdshelf.plans.records import baseline_records
 from holdshelf.plans.reports import over_threshold
 from holdshelf.plans.supply import with_ordered_copies, with_title_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
@@ -54,7 +55,8 @@ def compare_demand_rules(tables: SourceTables, policy: HoldsPolicy) -> DataFrame
         .groupBy("record_id")
         .agg(*[F.count_if(counts).alias(rule) for rule, counts in rules.items()])
     )
-    titles = with_supply(on_baseline_records(per_record, tables, [TITLE]), tables, policy, [TITLE])
+    demand = per_record.join(baseline_records(tables, [TITLE]), "record_id")
+    titles = with_supply(demand, tables, policy, [TITLE])
     titles = titles.withColumn("in_standard_report", is_over_threshold(policy, "standard"))
     unchanged = titles.drop(*rules).columns
     counts = titles.unpivot(unchanged, list(rules), "demand_rule", "count_active_holds")

@@ -38,8 +38,13 @@ class Version:
 
     def read(self, name: str) -> DataFrame:
         """The table ``name``; it has its columns even if it is empty."""
-        schema = StructType.fromJson(self.schemas[name])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+        return read_together([self], name)
+
+
+def read_together(versions: Sequence[Version], name: str) -> DataFrame:
+    """The like-named tables of several folders' versions as one table."""
+    reader = versions[0].spark.read.schema(StructType.fromJson(versions[0].schemas[name]))
+    return reader.parquet(*[f"{version.path}/{name}" for version in versions])
 
 
 @dataclass(frozen=True)

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdshelf.functions.rules import is_local_unfrozen, is_over_threshold
-from holdshelf.plans.baseline import build_baseline, enrich_holds, of_active_patrons
+from holdshelf.plans.baseline import (
+    build_baseline,
+    of_active_patrons,
+    qualifying_holds,
+    with_patron_data,
+)
 from holdshelf.plans.counts import with_supply
-from holdshelf.plans.records import drop_uncatalogued, resolve_records
+from holdshelf.plans.records import baseline_records, resolve_records
 from holdshelf.plans.reports import with_ratio
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.tables import SourceTables
@@ -25,7 +30,7 @@ def track_baseline(holds: DataFrame, tables: SourceTables, target: str) -> DataS
     """Append each qualifying hold, exactly once, to the Parquet table ``<target>/rows``."""
     records = materialize(resolve_records(tables), "records")
     return (
-        enrich_holds(holds, records, tables.patrons)
+        with_patron_data(qualifying_holds(holds, records), tables.patrons)
         .writeStream.format("parquet")
         .options(path=f"{target}/rows", checkpointLocation=f"{target}/checkpoint")
     )
@@ -43,22 +48,31 @@ def alerts_table(spark: SparkSession, target: str) -> KeyedTable:
 def track_ratio_alerts(
     holds: DataFrame, tables: SourceTables, target: str, policy: HoldsPolicy
 ) -> DataStreamWriter:
-    """Count active holds per record in the stream's state, and test each count that changes."""
-    alerts = alerts_table(holds.sparkSession, target)
-    records = drop_uncatalogued(resolve_records(tables)).drop("record_num")
-    supply = materialize(with_supply(records, tables, policy), "supply")
-    demand = (
-        holds.where(is_local_unfrozen())
-        .transform(of_active_patrons, tables, policy)
-        .groupBy("record_id")
-        .agg(F.count("*").alias("count_active_holds"))
-    )
-
-    def apply_batch(changed: DataFrame, batch: int) -> None:
-        counts = with_ratio(changed.join(supply, "record_id", "left"))
-        alerts.update(counts, batch, removed=~is_over_threshold(policy))
-
-    return alerts.fed_by(demand, apply_batch)
+    """Keep a table of the titles and volumes that arriving holds push over their threshold.
+
+    The running counts are a stored table, not state of the stream: Spark turns adaptive
+    execution off for stateful streams, and could then not split the join of a busy account.
+    """
+    spark = holds.sparkSession
+    alerts = alerts_table(spark, target)
+    count_schema = "record_id bigint, count_active_holds bigint"
+    counts = KeyedTable(spark, f"{target}/counts", count_schema, ["record_id"])
+    supply = materialize(with_supply(baseline_records(tables), tables, policy), "supply")
+
+    def apply_batch(arrived: DataFrame, batch: int) -> None:
+        records = arrived.select("record_id").distinct()
+        totals = (
+            of_active_patrons(arrived, tables, policy)
+            .select("record_id", F.lit(1).alias("count_active_holds"))
+            .unionByName(counts.read_before(batch, lambda rows: rows.join(records, "record_id")))
+            .groupBy("record_id")
+            .agg(F.sum("count_active_holds").alias("count_active_holds"))
+        )
+        changed = counts.update(totals, batch).join(supply, "record_id", "left")
+        alerts.update(with_ratio(changed), batch, removed=~is_over_threshold(policy))
+
+    requests = holds.where(is_local_unfrozen()).select("record_id", "patron_record_id").dropna()
+    return alerts.fed_by(requests, apply_batch)
 
 
 def stream_baseline_holds(spark: SparkSession, source: str) -> DataFrame:
