@@ -64,7 +64,7 @@ def system_wide_holds_job(
     target: str | None = None,
     policy: HoldsPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Store the baseline, the counts and both ratio reports, and return the reports."""
+    """Store the baseline, the counts and both ratio reports together, and return the reports."""
     results = VersionedFolder(spark, target or new_folder(spark, "system-wide"))
     store_ratio_reports(SourceTables.from_folder(spark, source), results, policy)
     return read_ratio_reports(results.current())

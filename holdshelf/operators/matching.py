@@ -16,7 +16,7 @@ _BLOCK = ("pool", "step", "part")
 
 
 def serve_in_order(
-    requests: DataFrame, options: DataFrame, order: Sequence[str], block_size: int = 500_000
+    requests: DataFrame, options: DataFrame, order: Sequence[str], block_size: int = 100_000
 ) -> DataFrame:
     """The requests that get an ``item`` when each in turn takes the smallest one still free.
 

@@ -106,12 +106,12 @@ def preview_baseline(tables: SourceTables, rows: int) -> DataFrame:
 
 
 def baseline_holds(spark: SparkSession, source: str) -> DataFrame:
-    """Build the baseline of title and volume holds as the session's table of this name."""
+    """Build the baseline of title and volume holds, and keep it as a table of the session."""
     return stage(build_baseline(SourceTables.from_folder(spark, source)), "baseline_holds")
 
 
 def baseline_holds_all_levels(spark: SparkSession, source: str) -> DataFrame:
-    """Build the baseline of holds on records of any type as the session's table of this name."""
+    """Build the baseline of holds on any record, and keep it as a table of the session."""
     baseline = build_baseline(SourceTables.from_folder(spark, source), ALL_LEVELS)
     return stage(baseline, "baseline_holds_all_levels")
 

@@ -120,7 +120,7 @@ def active_hold_counts(
 def volume_hold_counts(
     spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Count holds, copies and orders per held volume, as the session's table of this name."""
+    """Count holds, copies and orders per held volume, and keep them as a session table."""
     counts = build_counts(SourceTables.from_folder(spark, source), policy, [VOLUME])
     return stage(counts, "volume_hold_counts")
 
@@ -128,6 +128,6 @@ def volume_hold_counts(
 def bib_hold_counts(
     spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Count holds, copies and orders per held title, as the session's table of this name."""
+    """Count holds, copies and orders per held title, and keep them as a session table."""
     counts = build_counts(SourceTables.from_folder(spark, source), policy, [TITLE])
     return stage(counts, "bib_hold_counts")

@@ -188,7 +188,7 @@ def holds_without_active_copies(
 def remaining_holds(
     spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Keep the holds that the title report leaves open as the session's table of this name."""
+    """Take the holds on reported titles off the baseline, and keep the rest as a session table."""
     tables = SourceTables.from_folder(spark, source)
     remaining = drop_reported_titles(build_baseline(tables), reported_titles(tables, policy))
     return stage(remaining, "remaining_holds")

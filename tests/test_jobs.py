@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -94,6 +95,16 @@ def test_branch_files_are_plain_csv_and_replace_earlier_ones(library, run, confi
     assert [(r["days_waiting"], r["note"]) for r in rows] == [("99", ""), ("95", ' a "b",\\ ü ')]
 
 
+def test_any_short_note_survives_the_branch_files(library, run):
+    title, patron = library.title(), library.patron()
+    # The notes are made up for the test, from characters that CSV readers treat specially.
+    characters = '"\\, \t\0#\ufeff\u2028a'
+    notes = ["".join(note) for size in (1, 2, 3) for note in product(characters, repeat=size)]
+    for note in notes:
+        library.hold(title, ago(days=99), patron_record_id=patron, note=note)
+    assert values(run(branch_worklist_files).sort("id"), "note") == notes
+
+
 def test_a_sync_merges_changes_once_and_survives_a_stop(spark, library, run, target):
     kept, updated, _ = [library.record("b", ago(days=9)) for _ in range(3)]
     undated, newest = library.record("b", None), library.record("b", ago(days=5))
