@@ -92,7 +92,7 @@ def count_exclusions(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
 def count_uncatalogued_demand(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     """Per uncatalogued title, the holds that only its missing cataloguing date keeps out."""
     demand = (
-        holds_on(resolve_records(tables).where(~F.col("is_catalogued")), tables)
+        holds_on(resolve_records(tables).where(~F.col("is_catalogued")), tables.holds)
         .groupBy("bib_record_id", "bcode2")
         .agg(
             F.count("*").alias("holds"),

@@ -12,7 +12,7 @@ from holdshelf.functions.rules import (
     is_true,
 )
 from holdshelf.operators.joins import lookup
-from holdshelf.plans.baseline import of_active_patrons, waiting_holds
+from holdshelf.plans.baseline import holds_on, of_active_patrons
 from holdshelf.plans.counts import with_supply
 from holdshelf.plans.records import baseline_records
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
@@ -51,11 +51,13 @@ def find_lapsed_patrons(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
         )
         .where(F.col("is_expired") | F.col("is_blocked") | F.col("is_dormant"))
     )
-    return (
-        lookup(waiting_holds(tables), lapsed, "patron_record_id")
-        .groupBy(*lapsed.columns)
+    their_holds = lookup(tables.holds, lapsed, "patron_record_id", "left_semi")
+    demand = (
+        holds_on(baseline_records(tables), their_holds)
+        .groupBy("patron_record_id")
         .agg(F.count("*").alias("active_holds"), F.count_distinct("bib_record_id").alias("titles"))
     )
+    return lapsed.join(demand, "patron_record_id")
 
 
 def count_expired_demand(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:

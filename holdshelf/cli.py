@@ -18,13 +18,30 @@ from holdshelf.sources.tables import SourceTables
 from holdshelf.sources.workspace import remove_run_folders
 from holdshelf.streaming.feeds import catch_up, read_feed
 
+
+def _settings_file(read: Callable[[str], Any]) -> Callable[[str], Any]:
+    """An argument type that reports an unreadable or invalid file as a usage error."""
+
+    def parse(path: str) -> Any:
+        try:
+            return read(path)
+        except (OSError, TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    return parse
+
+
 # The options that a command has if its function has a parameter of the same name.
 _OPTIONS: dict[str, dict[str, Any]] = {
     "source": {"required": True, "help": "folder of the source tables"},
     "target": {"required": True, "help": "folder that holds what the job stores"},
-    "policy": {"type": HoldsPolicy.from_toml, "metavar": "FILE", "help": "rules, as TOML"},
+    "policy": {
+        "type": _settings_file(HoldsPolicy.from_toml),
+        "metavar": "FILE",
+        "help": "business rules, as TOML",
+    },
     "database": {
-        "type": Database.from_toml,
+        "type": _settings_file(Database.from_toml),
         "required": True,
         "metavar": "FILE",
         "help": "connection settings, as TOML",

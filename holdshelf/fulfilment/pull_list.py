@@ -68,7 +68,7 @@ def suggest_other_copies(tables: SourceTables, policy: HoldsPolicy) -> DataFrame
         .join(tables.copies.select("record_id", "item_status_code"), "record_id", "left")
     )
     return (
-        holds_on(unusable, tables)
+        holds_on(unusable, tables.holds)
         .transform(lookup, anywhere, "bib_record_id", "left")
         .transform(lookup, at_branch, ["bib_record_id", "pickup_location_code"], "left")
         .select(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from holdshelf.functions.dates import days_between, moment
 from holdshelf.functions.rules import first_that_applies
-from holdshelf.operators.joins import lookup
 from holdshelf.operators.ranking import top_in_groups
 from holdshelf.plans.baseline import active_holds, waiting_holds
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
@@ -30,14 +29,19 @@ def count_age_bands(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     )
     levels = F.lit(["library_material", "library", "material", "total"])
     return (
-        lookup(waiting_holds(tables), libraries, "patron_record_id", "left")
+        waiting_holds(tables)
         .withColumn("band", first_that_applies(**bands))
+        .groupBy("patron_record_id", "bcode2")
+        .agg(
+            F.count("*").alias("holds"),
+            *[F.count_if(F.col("band") == band).alias(band) for band in bands],
+        )
+        .join(libraries, "patron_record_id", "left")
         .cube("patron_home_library_code", "bcode2")
         .agg(
             levels[F.grouping_id()].alias("level"),
-            F.count("*").alias("holds"),
             F.count_distinct("patron_record_id").alias("patrons"),
-            *[F.count_if(F.col("band") == band).alias(band) for band in bands],
+            *[F.sum(count).alias(count) for count in ("holds", *bands)],
         )
         .select("level", "patron_home_library_code", "bcode2", "holds", "patrons", *bands)
     )

@@ -81,16 +81,14 @@ def train_risk_model(records: DataFrame, path: str, policy: HoldsPolicy) -> None
     learner.fit(with_prior(examples, len(features))).write().overwrite().save(path)
 
 
-def score_holds(
-    records: DataFrame, tables: SourceTables, path: str, policy: HoldsPolicy
-) -> DataFrame:
+def score_holds(holds: DataFrame, records: DataFrame, path: str, policy: HoldsPolicy) -> DataFrame:
     """The dated baseline holds on ``records`` with the ``risk`` that the stored model gives."""
     risks = (
         LogisticRegressionModel.load(path)
         .transform(records.select("record_id", "bib_record_id", feature_vector(_features(policy))))
         .select("record_id", "bib_record_id", vector_to_array("probability")[1].alias("risk"))
     )
-    dated = holds_on(risks, tables).where(F.isnotnull("placed_gmt"))
+    dated = holds_on(risks, holds).where(F.isnotnull("placed_gmt"))
     return dated.select("id", "bib_record_id", is_unfilled(policy).alias("is_unfilled"), "risk")
 
 
@@ -106,4 +104,4 @@ def long_wait_risk(
     records = materialize(describe_held_records(tables, policy), "held-records")
     is_unseen = F.col("bib_record_id") % 5 == 0
     train_risk_model(records.where(~is_unseen), path, policy)
-    return score_holds(records.where(is_unseen), tables, path, policy)
+    return score_holds(tables.holds, records.where(is_unseen), path, policy)

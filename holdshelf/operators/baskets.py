@@ -196,18 +196,19 @@ def frequent_sets(
         "followers",
     )
 
-    def extend(occurrences: DataFrame) -> DataFrame:
-        tried = lookup(occurrences, followers, "last")
-        found = lookup(tried, members.select("item", "basket"), ["item", "basket"], "left_semi")
-        longer = F.array_append("items", F.col("item"))
-        return found.select("basket", longer.alias("items"), F.col("item").alias("last"))
-
-    singles = members.select("basket", F.array("item").alias("items"), F.col("item").alias("last"))
-    occurrences, levels = extend(singles), []
+    def extend(occurrences: DataFrame, present: DataFrame) -> DataFrame:
+        """Add to each set those followers that some set ``present`` in its basket ends with."""
+        tried = lookup(occurrences, followers, "last").select(
+            "basket", F.array_append("items", F.col("item")), "item"
+        )
+        return lookup(tried.toDF(*occurrences.columns), present, ["last", "basket"], "left_semi")
+
+    present = members.select("basket", F.array("item").alias("items"), F.col("item").alias("last"))
+    frequent, levels = extend(present, present), []
     while True:
-        occurrences, found = materialize_measured(extend(occurrences), "sets", F.count("*"))
-        counts = occurrences.groupBy("last", "items").agg(F.count("*").alias("baskets"))
+        present, found = materialize_measured(extend(frequent, present), "sets", F.count("*"))
+        counts = present.groupBy("last", "items").agg(F.count("*").alias("baskets"))
         levels.append(counts.where(F.col("baskets") >= min_baskets))
         if found < min_baskets:
             return reduce(DataFrame.unionByName, levels).drop("last")
-        occurrences = lookup(occurrences, levels[-1], ["last", "items"], "left_semi")
+        frequent = lookup(present, levels[-1], ["last", "items"], "left_semi")

@@ -28,9 +28,9 @@ def serve_in_order(
     gets no more of a queue's requests than it has items for them, however long the queue is.
     """
     queued = rank_in_groups(requests, ["queue"], [F.asc_nulls_last(name) for name in order], "turn")
-    heads = queued.where(F.col("turn") == 1).select("queue")
+    waiting = queued.select("queue").distinct()
     options, option_count = materialize_measured(
-        lookup(options, heads, "queue", "left_semi"), "options", F.count("*")
+        lookup(options, waiting, "queue", "left_semi"), "options", F.count("*")
     )
     pooled, largest_pool = materialize_measured(_with_pools(options), "pools", F.max("pool_size"))
 
@@ -70,9 +70,10 @@ def _serve(
 ) -> DataFrame:
     """Serve each block, starting each queue after the requests that are ``served_before``."""
     turns = F.sequence(F.col("served_before") + 1, F.col("served_before") + F.col("options"))
-    contenders = shares.select(
-        *[F.col(name).alias(name) for name in (*block, "queue")], F.explode(turns).alias("turn")
-    ).join(queued, ["queue", "turn"])
+    # Both sides of the cogroup stem from the options; aliases let Spark tell their keys apart.
+    keys = [F.col(name).alias(name) for name in (*block, "queue")]
+    contenders = shares.select(*keys, F.explode(turns).alias("turn"))
+    contenders = contenders.join(queued, ["queue", "turn"])
     return (
         options.groupBy(*block)
         .cogroup(contenders.groupBy(*block))
@@ -101,6 +102,12 @@ def _serve_blocks(blocks: DataFrame, queued: DataFrame, order: Sequence[str]) ->
     each queue. The first pass guesses those numbers and each further pass takes them from the
     pass before. Every pass settles at least one more step, and most pools need only a few.
     """
+    queued = materialize(
+        lookup(queued, _count_options(blocks, []), "queue")
+        .where(F.col("turn") <= F.col("options"))
+        .drop("options"),
+        "contenders",
+    )
     earlier = Window.partitionBy("queue").orderBy("step")
     served_before = F.sum("served").over(earlier) - F.col("served")
     guess = _count_options(blocks, _BLOCK).withColumn("served", F.col("options"))

@@ -52,7 +52,7 @@ def rank_in_groups(
         )
     )
     same_slice = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in keys.items()]
-    return placed.join(slices, same_slice).select(
+    return placed.join(slices, same_slice, "left").select(
         *rows.columns,
         (F.col("_place") + F.col("_shift")).alias(rank),
         *([F.col("_size").alias(size)] if size else []),

@@ -38,21 +38,20 @@ def of_active_patrons(holds: DataFrame, tables: SourceTables, policy: HoldsPolic
     return lookup(holds, active_patrons(tables, policy), "patron_record_id", "left_semi")
 
 
-def holds_on(records: DataFrame, tables: SourceTables) -> DataFrame:
-    """The local, unfrozen holds on ``records``, each with its record's columns."""
-    holds = tables.holds.select(*SCHEMAS["hold_request"].names).where(is_local_unfrozen())
+def holds_on(records: DataFrame, holds: DataFrame) -> DataFrame:
+    """The local, unfrozen ``holds`` on ``records``, each with its record's columns."""
+    holds = holds.select(*SCHEMAS["hold_request"].names).where(is_local_unfrozen())
     return lookup(holds, records, "record_id")
 
 
 def active_holds_on(records: DataFrame, tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
-    """Those of them that count as demand. Delays, expiry, blocks and debts make no difference."""
-    holds = of_active_patrons(tables.holds, tables, policy)
-    return holds_on(records, tables.replacing(hold_request=holds))
+    """The holds on ``records`` that count as demand, whatever their delay, expiry or blocks."""
+    return holds_on(records, of_active_patrons(tables.holds, tables, policy))
 
 
 def waiting_holds(tables: SourceTables) -> DataFrame:
     """The baseline's holds with their title and its ``bcode2``, without the cost of patron data."""
-    return holds_on(baseline_records(tables), tables)
+    return holds_on(baseline_records(tables), tables.holds)
 
 
 def active_holds(

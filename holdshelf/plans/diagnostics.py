@@ -126,7 +126,7 @@ def label_volume_holds(tables: SourceTables) -> DataFrame:
         F.col("id").alias("bib_record_id"), metadata_key().alias("bib_record_num")
     )
     volumes = lookup(baseline_records(tables, [VOLUME]), title_keys, "bib_record_id")
-    return holds_on(with_volume_labels(volumes, tables), tables).select(
+    return holds_on(with_volume_labels(volumes, tables), tables.holds).select(
         "id", "record_id", "bib_record_num", F.col("label").alias("volume_number")
     )
 

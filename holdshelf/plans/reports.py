@@ -16,9 +16,9 @@ from holdshelf.functions.rules import (
     total_copies,
 )
 from holdshelf.operators.joins import lookup
-from holdshelf.plans.baseline import build_baseline
+from holdshelf.plans.baseline import build_baseline, qualifying_holds, with_patron_data
 from holdshelf.plans.counts import build_counts
-from holdshelf.plans.records import with_volume_labels
+from holdshelf.plans.records import resolve_records, with_volume_labels
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import TITLE, VOLUME
 from holdshelf.sources.tables import SourceTables
@@ -124,9 +124,10 @@ def report_no_active_copies(counts: DataFrame) -> DataFrame:
     )
 
 
-def drop_reported_titles(baseline: DataFrame, title_report: DataFrame) -> DataFrame:
+def build_remaining(tables: SourceTables, title_report: DataFrame) -> DataFrame:
     """The baseline without the holds on reported titles. Holds on their volumes stay."""
-    return lookup(baseline, title_report.select("record_id"), "record_id", "left_anti")
+    records = resolve_records(tables).join(title_report, "record_id", "left_anti")
+    return with_patron_data(qualifying_holds(tables.holds, records), tables.patrons)
 
 
 def flag_problem_holds(baseline: DataFrame, counts: DataFrame, policy: HoldsPolicy) -> DataFrame:
@@ -190,5 +191,4 @@ def remaining_holds(
 ) -> DataFrame:
     """Take the holds on reported titles off the baseline, and keep the rest as a session table."""
     tables = SourceTables.from_folder(spark, source)
-    remaining = drop_reported_titles(build_baseline(tables), reported_titles(tables, policy))
-    return stage(remaining, "remaining_holds")
+    return stage(build_remaining(tables, reported_titles(tables, policy)), "remaining_holds")

@@ -17,6 +17,7 @@ class KeyedTable:
 
     Every ``full_every`` batches the whole table is stored instead, which bounds both a reader's
     work and the space used. A batch that is repeated after a stop rewrites its own version.
+    A table without ``keys`` only ever gains rows.
     """
 
     def __init__(
@@ -44,7 +45,7 @@ class KeyedTable:
         numbered = [rows.withColumn("_version", F.lit(i)) for i, rows in enumerate(versions)]
         rows = reduce(DataFrame.unionByName, numbered)
         rows = narrow(rows) if narrow else rows
-        if len(versions) > 1:
+        if self._keys and len(versions) > 1:
             rows = top_in_groups(rows, self._keys, [F.desc("_version")], 1, "_recency")
         return rows.where(~F.col("is_removed")).select(self._schema.names)
 

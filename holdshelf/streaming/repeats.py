@@ -9,13 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from holdshelf.functions.dates import seconds, time_slot
 from holdshelf.operators.joins import lookup
 from holdshelf.sources.tables import SourceTables
-from holdshelf.sources.workspace import new_folder, store
+from holdshelf.sources.workspace import new_folder
 from holdshelf.streaming.feeds import replay
 from holdshelf.streaming.keyed_table import KeyedTable
 
 REPEAT_SECONDS = 600
 
 _REQUEST = ["patron_record_id", "record_id"]
+_HOLD_SCHEMA = "id bigint, patron_record_id bigint, record_id bigint, placed_gmt timestamp_ntz"
 _ID_BLOCK_BITS = 16
 
 
@@ -53,11 +54,7 @@ def find_repeats(holds: DataFrame, within_seconds: int = REPEAT_SECONDS) -> Data
 
 def repeats_table(spark: SparkSession, target: str) -> KeyedTable:
     """One row per repeated request, with the id of the hold just before it."""
-    schema = (
-        "id bigint, patron_record_id bigint, record_id bigint, placed_gmt timestamp_ntz,"
-        " previous_id bigint"
-    )
-    return KeyedTable(spark, target, schema, ["id"])
+    return KeyedTable(spark, target, f"{_HOLD_SCHEMA}, previous_id bigint", ["id"])
 
 
 def track_repeats(
@@ -69,17 +66,20 @@ def track_repeats(
     """
     spark = holds.sparkSession
     repeats = repeats_table(spark, target)
+    seen = KeyedTable(spark, f"{target}/seen", _HOLD_SCHEMA, keys=[])
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
-        arrived = store(arrived, f"{target}/seen/{batch}")
         spans = arrived.groupBy(*_REQUEST).agg(
             (F.min("placed_gmt") - seconds(within_seconds)).alias("since"),
             (F.max("placed_gmt") + seconds(within_seconds)).alias("until"),
         )
-        seen = spark.read.schema(arrived.schema).parquet(f"{target}/seen", recursiveFileLookup=True)
-        is_near = F.col("placed_gmt").between(F.col("since"), F.col("until"))
-        nearby = lookup(seen, spans, _REQUEST).where(is_near)
-        repeats.update(find_repeats(nearby, within_seconds), batch)
+        nearby = (
+            lookup(seen.read_before(batch), spans, _REQUEST)
+            .where(F.col("placed_gmt").between(F.col("since"), F.col("until")))
+            .select(*arrived.columns)
+        )
+        repeats.update(find_repeats(arrived.unionByName(nearby), within_seconds), batch)
+        seen.update(arrived, batch)
 
     return repeats.fed_by(holds.select("id", *_REQUEST, "placed_gmt").dropna(), apply_batch)
 

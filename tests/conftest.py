@@ -13,15 +13,25 @@ from tests.support.library import Library
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A local session in a time zone with clock changes, which must not affect any result."""
     folder = tmp_path_factory.mktemp("spark")
-    java_options = f"-Duser.timezone=America/New_York -Dderby.system.home={folder}"
+    java_options = [
+        "-Duser.timezone=America/New_York",
+        f"-Dderby.system.home={folder}",
+        # Thousands of tiny queries run faster without the optimizing compiler.
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        "-XX:+UseParallelGC",
+    ]
     session = build_session(
         "local[*]",
         {
+            "spark.buffer.pageSize": "2m",
             "spark.checkpoint.dir": str(folder / "shared"),
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": " ".join(java_options),
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -42,9 +52,15 @@ def awkward(tmp_path_factory) -> str:
     return awkward_library(seed=1).write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """A folder of source tables without rows."""
+    return Library().write(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def source(request) -> str:
-    """Each of the two folders in turn."""
+    """The sample and the awkward tables in turn."""
     return request.getfixturevalue(request.param)
 
 

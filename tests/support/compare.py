@@ -34,9 +34,9 @@ def row_counts(table: pa.Table) -> Counter:
     return Counter(zip(*columns, strict=True))
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order of rows."""
-    actual = actual.toArrow()
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
@@ -48,7 +48,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     )
 
 
-def assert_as_defined(actual: DataFrame, source: str, name: str) -> None:
+def assert_as_defined(actual: DataFrame | pa.Table, source: str, name: str) -> None:
     """``actual`` is what the SQL definition ``name`` gives on the tables in ``source``."""
     assert_same_rows(actual, run_sql(source, sql_definition(name)))
 

@@ -49,3 +49,11 @@ def test_a_stream_catches_up_with_its_inbox(spark, awkward, tmp_path):
 def test_a_faulty_source_ends_with_a_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="Table hold_request cannot be read"):
         main(["duplicate_patron_holds", "--source", str(tmp_path)])
+
+
+def test_a_faulty_policy_file_is_a_usage_error(tmp_path, capsys):
+    policy = tmp_path / "policy.toml"
+    policy.write_text("treshold = 1")
+    with pytest.raises(SystemExit):
+        main(["bib_ratio_report", "--source", str(tmp_path), "--policy", str(policy)])
+    assert "treshold" in capsys.readouterr().err

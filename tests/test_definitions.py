@@ -1,11 +1,12 @@
 """Every report, job and stream against the SQL statement of what it returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from holdshelf.catalog import JOBS, REPLAYS, REPORTS
 from holdshelf.definitions import definition_names
 from tests.support.compare import assert_as_defined
-from tests.support.library import Library
 
 QUERIES = {**REPORTS, **JOBS, **REPLAYS}
 
@@ -24,19 +25,30 @@ DEFINITIONS = {
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return Library().write(tmp_path_factory.mktemp("empty"))
+def results(spark, request):
+    """The future result of each selected case. Small queries mostly wait, so four run at once."""
+
+    def compute(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(compute, name, request.getfixturevalue(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_result_is_as_defined(spark, source, name):
-    assert_as_defined(QUERIES[name](spark, source), source, DEFINITIONS[name])
+def test_result_is_as_defined(request, results, name, tables):
+    folder = request.getfixturevalue(tables)
+    assert_as_defined(results[name, tables].result(), folder, DEFINITIONS[name])
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_are_no_error(spark, empty, name):
-    result = QUERIES[name](spark, empty)
-    if name in DEFINITIONS:
-        assert_as_defined(result, empty, DEFINITIONS[name])
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINITIONS])
+def test_the_other_results_are_empty_for_empty_tables(results, name, tables):
+    assert len(results[name, tables].result()) == 0
