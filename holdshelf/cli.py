@@ -52,6 +52,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "day": {"type": date.fromisoformat, "help": "date of the snapshot; default: the clock's"},
     "batch_size": {"type": int, "help": "holds per committed batch"},
     "budget": {"type": int, "help": "copies to buy; default: half of those needed"},
+    "keys": {"nargs": "+", "metavar": "KEY", "help": "display keys such as b3000000a"},
     "patron_id": {"type": int, "help": "show only this patron's holds"},
     "rows": {"type": int, "help": "show only the holds with the smallest ids"},
 }

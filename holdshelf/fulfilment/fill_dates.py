@@ -3,7 +3,8 @@
 Every copy serves one hold per loan cycle, in queue order. A copy on the shelf starts once it has
 been sent to the pickup branch, any other active copy after half a cycle, and an ordered copy
 after the time that the library's orders have usually taken. The source tables hold no loans, so
-the length of the cycle is an assumption.
+the length of the cycle is an assumption. Each queue is taken on its own, although a title and its
+volumes draw on the same copies, so estimates for such titles err on the early side.
 """
 
 from dataclasses import dataclass
@@ -98,7 +99,7 @@ def estimate_fill_dates(
     """
     is_shelved = F.col("item_status_code") == policy.on_shelf_status
     stock = (
-        lookup(copy_links(tables), active_copies(tables, policy), "item_record_id")
+        lookup(copy_links(tables).distinct(), active_copies(tables, policy), "item_record_id")
         .groupBy("record_id", "record_type_code")
         .agg(
             F.count_if(is_shelved).alias("on_shelf"),

@@ -9,6 +9,7 @@ from holdshelf.functions.dates import moment
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.tables import SourceTables
 from holdshelf.sources.versioned import VersionedFolder
+from holdshelf.sources.workspace import materialize_measured
 
 _TABLE = "record_metadata"
 _VALUES = ("record_type_code", "record_num", "record_last_updated_gmt")
@@ -24,20 +25,20 @@ def merge_changes(local: DataFrame, changes: DataFrame) -> DataFrame:
     """Insert, update and delete rows of ``local`` by id.
 
     ``sync_action`` is the last thing that a sync did to the row. A change that is delivered
-    again leaves it as it is.
+    again leaves it as it is. There is no full outer join here, so that few changes can be
+    broadcast and the large local copy need not be shuffled.
     """
     old = local.select("id", F.struct(*_VALUES).alias("old"), "sync_action")
     new = changes.select("id", F.struct(*_VALUES).alias("new"), "deletion_date_gmt")
     is_repeat = (F.col("sync_action") == "inserted") & (F.col("old") == F.col("new"))
-    action = (
-        F.when(F.isnull("old"), "inserted")
-        .when(F.isnull("new") | is_repeat, F.col("sync_action"))
-        .otherwise("updated")
-    )
+    action = F.when(F.isnull("new") | is_repeat, F.col("sync_action")).otherwise("updated")
+    known = old.join(new, "id", "left").withColumn("sync_action", action)
+    changed_ids = old.join(new, "id", "left_semi").select("id")
+    added = new.join(changed_ids, "id", "left_anti").withColumn("sync_action", F.lit("inserted"))
     return (
-        old.join(new, "id", "full")
+        known.unionByName(added, allowMissingColumns=True)
         .where(F.isnull("deletion_date_gmt"))
-        .select("id", F.coalesce("new", "old").alias("row"), action.alias("sync_action"))
+        .withColumn("row", F.coalesce("new", "old"))
         .select("id", "row.*", "sync_action")
     )
 
@@ -63,8 +64,9 @@ def sync_copy(metadata: DataFrame, copy: VersionedFolder, as_of: datetime) -> Da
     if copy.is_empty():
         start_copy(metadata.limit(0), copy, datetime.min)
     last_sync = synced_until(copy)
-    changes = metadata.where(changed_since(last_sync))
-    latest_change = changes.agg(F.max("record_last_updated_gmt")).first()[0]
+    changes, latest_change = materialize_measured(
+        metadata.where(changed_since(last_sync)), "changes", F.max("record_last_updated_gmt")
+    )
     with copy.replacement() as draft:
         draft.notes["synced_until"] = min(latest_change or last_sync, as_of).isoformat()
         return draft.store(merge_changes(copy.current().read(_TABLE), changes), _TABLE)

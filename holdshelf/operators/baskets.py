@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshelf.functions.arithmetic import divide_up, or_zero
-from holdshelf.operators.joins import lookup
+from holdshelf.operators.joins import lookup, spread
 from holdshelf.operators.ranking import top_in_groups
 from holdshelf.sources.workspace import materialize, materialize_measured
 
@@ -34,12 +34,6 @@ def _frequent_members(members: DataFrame, min_baskets: int) -> tuple[DataFrame,
     return sized, largest or 0
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are about to multiply. Spark would merge partitions by their size now."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
-
-
 def _with_supports(pairs: DataFrame, members: DataFrame) -> DataFrame:
     support = members.select("item", "support").distinct()
     return lookup(lookup(pairs, support, "item"), support.toDF("other", "other_support"), "other")
@@ -49,7 +43,7 @@ def _count_in_small_baskets(members: DataFrame) -> DataFrame:
     """The baskets ``shared`` by each ``item`` and each larger ``other`` that it occurs with."""
     later_items = F.slice("items", F.col("place") + 2, F.size("items"))
     return (
-        _spread(members, "basket")
+        spread(members, "basket")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .select("items", F.posexplode("items").alias("place", "item"))
@@ -79,7 +73,7 @@ def _candidates_in_large_baskets(
         F.col("item").alias("other"),
     )
     return (
-        _spread(items, "basket", "slice")
+        spread(items, "basket", "slice")
         .join(others, ["basket", "slice"])
         .where(F.col("item") != F.col("other"))
         .select(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"))

@@ -1,4 +1,4 @@
-"""Joins from a large table with hot keys to a table with one row, or few rows, per key."""
+"""Joins and partitioning that keep the work even across tasks."""
 
 import zlib
 from collections.abc import Sequence
@@ -27,3 +27,12 @@ def lookup(
     matches = [F.col(first).bitwiseXOR(bits) == F.col(theirs[first]).bitwiseXOR(bits)]
     matches += [F.col(key) == F.col(theirs[key]) for key in others]
     return rows.join(entries.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that cause far more work than their size suggests.
+
+    Naming the number of partitions keeps adaptive execution from merging them by size.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)

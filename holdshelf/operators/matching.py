@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdshelf.functions.arithmetic import divide_down, or_zero
 from holdshelf.operators.graphs import connected_components
-from holdshelf.operators.joins import lookup
+from holdshelf.operators.joins import lookup, spread
 from holdshelf.operators.kernels import serve_block
 from holdshelf.operators.ranking import rank_in_groups, top_in_groups
 from holdshelf.sources.workspace import materialize, materialize_measured
@@ -75,8 +75,9 @@ def _serve(
     contenders = shares.select(*keys, F.explode(turns).alias("turn"))
     contenders = contenders.join(queued, ["queue", "turn"])
     return (
-        options.groupBy(*block)
-        .cogroup(contenders.groupBy(*block))
+        spread(options, *block)
+        .groupBy(*block)
+        .cogroup(spread(contenders, *block).groupBy(*block))
         .applyInArrow(
             lambda items, requests: serve_block(items, requests, order),
             contenders.withColumn("item", F.lit(None).cast("long")).schema,

@@ -1,5 +1,7 @@
 """Spot checks that help staff see what lies behind a report."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,12 +139,18 @@ def record_display_keys(spark: SparkSession, source: str) -> DataFrame:
 
 
 def lookup_bib_counts(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: str,
+    policy: HoldsPolicy = DEFAULT_POLICY,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Show the counts of each title whose display key staff noted on a patron's behalf."""
+    """Show the counts of the titles with the given keys, or with those that staff have noted."""
     tables = SourceTables.from_folder(spark, source)
-    typed_keys = tables.fields(TYPED_KEY_TAG).select(F.col("field_content").alias("typed_key"))
-    return find_title_counts(typed_keys, build_counts(tables, policy, [TITLE]))
+    if keys:
+        typed_keys = spark.createDataFrame(keys, "string")
+    else:
+        typed_keys = tables.fields(TYPED_KEY_TAG).select("field_content")
+    return find_title_counts(typed_keys.toDF("typed_key"), build_counts(tables, policy, [TITLE]))
 
 
 def hold_delay_status(

@@ -7,7 +7,7 @@ import pytest
 
 from holdshelf.cli import main
 from holdshelf.streaming.arrivals import alerts_table
-from tests.support.compare import assert_as_defined
+from tests.support.compare import assert_as_defined, values
 from tests.support.library import NOW, key_of
 
 AS_OF = ["--as-of", NOW.isoformat()]
@@ -37,6 +37,13 @@ def test_the_clock_defaults_to_the_present(spark, library, written, capsys):
     assert key_of(title) in capsys.readouterr().out
 
 
+def test_titles_are_looked_up_by_key(spark, library, written, tmp_path):
+    key, output = key_of(library.title(holds=2)), str(tmp_path / "counts")
+    main(["lookup_bib_counts", "--source", written(), "--output", output, "--keys", key, "junk"])
+    counts = values(spark.read.parquet(output), "typed_key", "found", "count_active_holds")
+    assert sorted(counts) == [(key, True, 2), ("junk", False, None)]
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, awkward, tmp_path):
     inbox, target = tmp_path / "hold_request", str(tmp_path / "alerts")
     inbox.mkdir()
