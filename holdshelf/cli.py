@@ -138,7 +138,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(arguments.master)
     try:
         arguments.run(spark, arguments)
-    except (SourceError, DatabaseError) as error:
+    except (SourceError, DatabaseError, FileExistsError) as error:
         sys.exit(f"holdshelf: {error}")
     finally:
         remove_run_folders(spark)

@@ -9,7 +9,8 @@ from holdshelf.operators.ranking import rank_in_groups
 from holdshelf.plans.baseline import build_baseline
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.tables import SourceTables
-from holdshelf.sources.workspace import new_folder, store
+from holdshelf.sources.versioned import VersionedFolder
+from holdshelf.sources.workspace import new_folder
 
 # 2**13 entries give HyperLogLog and theta sketches a standard error of about 1.1%.
 _SKETCH_BITS = 13
@@ -131,9 +132,10 @@ def approx_waiting_patrons(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Store a summary per pickup branch and month, and estimate distinct patrons from those."""
-    target = target or new_folder(spark, "waiting-patrons")
-    summaries = summarize_patrons(SourceTables.from_folder(spark, source).holds)
-    return roll_up_patrons(store(summaries, f"{target}/patron_summaries"))
+    stored = VersionedFolder(spark, target or new_folder(spark, "waiting-patrons"))
+    with stored.replacement() as draft:
+        draft.store(summarize_patrons(SourceTables.from_folder(spark, source).holds), "summaries")
+    return roll_up_patrons(stored.current().read("summaries"))
 
 
 def approx_wait_quantiles(

@@ -1,4 +1,5 @@
 """Batch jobs that store their results. Each can be stopped at any moment and run again.
 
+No job removes or overwrites the files of an earlier run; it supersedes them with a new version.
 Where a job takes a ``target`` and is given none, it writes to a new folder in the shared folder.
 """

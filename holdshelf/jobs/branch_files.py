@@ -8,8 +8,11 @@ from holdshelf.plans.baseline import build_baseline
 from holdshelf.plans.reports import report_unfilled
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.versioned import Version, VersionedFolder
 from holdshelf.sources.workspace import new_folder
 
+_FOLDER = "unfilled_holds"
+
 _FILE_COLUMNS = {
     "id": "bigint",
     "bib_num": "string",
@@ -31,28 +34,27 @@ _CSV_OPTIONS = {
 }
 
 
-def write_branch_files(baseline: DataFrame, target: str, policy: HoldsPolicy) -> None:
-    """Replace ``<target>/unfilled_holds`` by one folder per branch, longest waits first.
+def write_branch_files(baseline: DataFrame, delivery: VersionedFolder, policy: HoldsPolicy) -> None:
+    """Replace the delivery as a whole by one folder per branch, longest waits first.
 
     A small branch gets one file; Spark splits a large one over several tasks and files.
     """
-    (
+    lines = (
         report_unfilled(baseline, policy, "note")
         .withColumn("note", single_line(F.col("note")))
         .select(branch_name(F.col("patron_home_library_code")).alias("branch"), *_FILE_COLUMNS)
         .hint("rebalance", "branch")
         .sortWithinPartitions("branch", "placed_gmt", "id")
-        .write.partitionBy("branch")
-        .options(**_CSV_OPTIONS, partitionOverwriteMode="static")
-        .csv(f"{target}/unfilled_holds", mode="overwrite")
     )
+    with delivery.replacement() as draft:
+        lines.write.partitionBy("branch").options(**_CSV_OPTIONS).csv(f"{draft.path}/{_FOLDER}")
 
 
-def read_branch_files(spark: SparkSession, target: str) -> DataFrame:
+def read_branch_files(delivered: Version) -> DataFrame:
     """The rows of all branches' files."""
     columns = {"branch": "string", **_FILE_COLUMNS}
     schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
-    rows = spark.read.options(**_CSV_OPTIONS).csv(f"{target}/unfilled_holds", schema)
+    rows = delivered.spark.read.options(**_CSV_OPTIONS).csv(f"{delivered.path}/{_FOLDER}", schema)
     return rows.select(*columns)
 
 
@@ -63,6 +65,6 @@ def branch_worklist_files(
     policy: HoldsPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Deliver the unfilled holds to each branch as CSV files and return the files' content."""
-    target = target or new_folder(spark, "branch-files")
-    write_branch_files(build_baseline(SourceTables.from_folder(spark, source)), target, policy)
-    return read_branch_files(spark, target)
+    delivery = VersionedFolder(spark, target or new_folder(spark, "branch-files"))
+    write_branch_files(build_baseline(SourceTables.from_folder(spark, source)), delivery, policy)
+    return read_branch_files(delivery.current())

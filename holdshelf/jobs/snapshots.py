@@ -1,6 +1,7 @@
 """Dated copies of the holds table, exported in batches so that a long export can be resumed."""
 
 import math
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -30,7 +31,7 @@ def _batch_ends(holds: DataFrame, batch_size: int | None) -> list[int]:
 
 @dataclass(frozen=True)
 class SnapshotStore:
-    """A folder of snapshots, laid out as ``snapshot_date=<date>/batch=<number>``.
+    """A folder of snapshots, laid out as ``snapshot_date=<date>/batch=<unique name>``.
 
     A batch is a range of ids, which the scan can skip to. It counts once it has a marker file,
     whose name records the range's end.
@@ -61,8 +62,8 @@ class SnapshotStore:
         files.make_folder(self.spark, f"{self.path}/snapshot_date={day}")
         ends = _batch_ends(remaining(), batch_size)
         for end in ends[:max_batches]:
-            folder = f"{self.path}/snapshot_date={day}/batch={len(committed)}"
-            remaining().where(F.col("id") <= end).write.mode("overwrite").parquet(folder)
+            folder = f"{self.path}/snapshot_date={day}/batch={uuid.uuid4()}"
+            remaining().where(F.col("id") <= end).write.parquet(folder)
             files.write_text(self.spark, f"{folder}/{_MARKER}{end}")
             committed.append(end)
         return ends[:max_batches] == ends

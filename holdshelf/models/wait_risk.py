@@ -20,6 +20,7 @@ from holdshelf.plans.supply import with_active_copies, with_ordered_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import VOLUME
 from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.versioned import VersionedFolder
 from holdshelf.sources.workspace import materialize, new_folder
 
 # Beyond this many holds per copy, more of them say nothing further about the wait.
@@ -78,7 +79,7 @@ def train_risk_model(records: DataFrame, path: str, policy: HoldsPolicy) -> None
         .select(feature_vector(features), "label", (F.col("alike") / F.sqrt(dated)).alias("weight"))
     )
     learner = LogisticRegression(weightCol="weight", regParam=0.005, tol=1e-4)
-    learner.fit(with_prior(examples, len(features))).write().overwrite().save(path)
+    learner.fit(with_prior(examples, len(features))).save(path)
 
 
 def score_holds(holds: DataFrame, records: DataFrame, path: str, policy: HoldsPolicy) -> DataFrame:
@@ -100,8 +101,10 @@ def long_wait_risk(
 ) -> DataFrame:
     """Learn the risk of a long wait from four titles in five, and score the holds on the fifth."""
     tables = SourceTables.from_folder(spark, source)
-    path = f"{target or new_folder(spark, 'models')}/long_wait_risk"
+    models = VersionedFolder(spark, target or new_folder(spark, "wait-risk"))
     records = materialize(describe_held_records(tables, policy), "held-records")
     is_unseen = F.col("bib_record_id") % 5 == 0
-    train_risk_model(records.where(~is_unseen), path, policy)
+    with models.replacement() as draft:
+        path = f"{draft.path}/model"
+        train_risk_model(records.where(~is_unseen), path, policy)
     return score_holds(tables.holds, records.where(is_unseen), path, policy)

@@ -6,15 +6,14 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """Hadoop's file system and path objects for ``path``."""
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
     """The modification time and length of a file; None for a folder or if there is nothing."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     if not file_system.isFile(location):
         return None
     status = file_system.getFileStatus(location)
@@ -23,32 +22,38 @@ def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
-    file_system, location = locate(spark, pattern)
+    file_system, location = _locate(spark, pattern)
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Rename a file or folder."""
-    file_system, location = locate(spark, path)
-    if not file_system.rename(location, locate(spark, new_path)[1]):
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
         raise OSError(f"Cannot move {path} to {new_path}")
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the caller made under a unique name earlier in this run."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small UTF-8 file."""
-    file_system, location = locate(spark, path)
-    with closing(file_system.create(location, True)) as stream:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
         stream.write(text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()

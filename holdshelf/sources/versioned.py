@@ -1,11 +1,12 @@
 """Stored results that are replaced as a whole or not at all.
 
 A new version is written beside the current one and counts once its marker file exists. Nothing
-is renamed, so this also holds on object stores. Versions take turns in a fixed number of slots,
-which bounds the space used. A folder must have one writer at a time.
+is renamed or overwritten, so this also holds on object stores, and a reader is never left without
+its files. Old versions stay until their owner removes them. A folder has one writer at a time.
 """
 
 import json
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from holdshelf.sources import files
 
-_MARKER = "_committed-"
+_MARKER = "_committed"
 _MANIFEST = "_manifest.json"
 
 
@@ -31,8 +32,7 @@ class Version:
 
     def store(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the table ``name`` and return it as stored."""
-        writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.path}/{name}", mode="overwrite")
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
         self.schemas[name] = rows.schema.jsonValue()
         return self.read(name)
 
@@ -53,40 +53,38 @@ class VersionedFolder:
 
     spark: SparkSession
     path: str
-    slots: int = 2
 
-    def slot(self, number: int) -> str:
-        """Where the version with this number is kept."""
-        return f"{self.path}/slot-{number % self.slots}"
+    def new_version(self, number: int) -> str:
+        """An unused folder for an attempt at the version with this number."""
+        return f"{self.path}/version-{number:06}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, number: int) -> None:
-        """Declare the version with this number complete."""
-        files.write_text(self.spark, f"{self.slot(number)}/{_MARKER}{number}")
+    def commit(self, folder: str) -> None:
+        """Declare the version in this folder complete."""
+        files.write_text(self.spark, f"{folder}/{_MARKER}")
 
-    def latest_number(self) -> int | None:
-        """The number of the last complete version, if there is one."""
-        markers = files.matching(self.spark, f"{self.path}/slot-*/{_MARKER}*")
-        return max((int(marker.rpartition(_MARKER)[2]) for marker in markers), default=None)
+    def committed(self) -> dict[int, str]:
+        """The folders of the complete versions, by number."""
+        markers = files.matching(self.spark, f"{self.path}/version-*/{_MARKER}")
+        folders = [marker.rpartition("/")[0] for marker in markers]
+        return {int(folder.split("-")[-2]): folder for folder in folders}
 
     def is_empty(self) -> bool:
         """Whether no version has been completed yet."""
-        return self.latest_number() is None
+        return not self.committed()
 
     def current(self) -> Version:
         """The last complete version."""
-        number = self.latest_number()
-        if number is None:
+        if not (versions := self.committed()):
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
-        manifest = files.read_text(self.spark, f"{self.slot(number)}/{_MANIFEST}")
-        return Version(self.spark, self.slot(number), **json.loads(manifest))
+        folder = versions[max(versions)]
+        manifest = files.read_text(self.spark, f"{folder}/{_MANIFEST}")
+        return Version(self.spark, folder, **json.loads(manifest))
 
     @contextmanager
     def replacement(self) -> Iterator[Version]:
         """An empty version to fill. It becomes the current one if the block ends without error."""
-        latest = self.latest_number()
-        number = 0 if latest is None else latest + 1
-        draft = Version(self.spark, self.slot(number))
+        draft = Version(self.spark, self.new_version(max(self.committed(), default=0) + 1))
         yield draft
         manifest = json.dumps({"schemas": draft.schemas, "notes": draft.notes})
         files.write_text(self.spark, f"{draft.path}/{_MANIFEST}", manifest)
-        self.commit(number)
+        self.commit(draft.path)

@@ -40,13 +40,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def remove_run_folders(spark: SparkSession) -> None:
     """Remove what this run made in the shared folder. Its tables cannot be read afterwards."""
     while _made_run_folders:
-        file_system, location = files.locate(spark, _made_run_folders.pop())
-        file_system.delete(location, True)
+        files.remove(spark, _made_run_folders.pop())
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path`` and return that table."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write ``rows`` as a new Parquet table at ``path`` and return that table."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -9,14 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from holdshelf.operators.ranking import top_in_groups
+from holdshelf.sources import files
 from holdshelf.sources.versioned import VersionedFolder
 
 
 class KeyedTable:
     """Each batch stores its changed rows as a version; a reader takes each key's latest row.
 
-    Every ``full_every`` batches the whole table is stored instead, which bounds both a reader's
-    work and the space used. A batch that is repeated after a stop rewrites its own version.
+    Every ``full_every`` batches the whole table is stored instead, which bounds a reader's work.
+    A batch that is repeated after a stop yields the same version again, and only one is read.
     A table without ``keys`` only ever gains rows.
     """
 
@@ -28,16 +29,28 @@ class KeyedTable:
         self._schema = StructType.fromDDL(f"{schema}, is_removed boolean")
         self._keys = keys
         self._full_every = full_every
-        self._versions = VersionedFolder(spark, f"{path}/rows", slots=2 * full_every)
+        self._versions = VersionedFolder(spark, f"{path}/rows")
+        self._written_here: list[tuple[int, str]] = []
 
-    def _version(self, batch: int) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._versions.slot(batch))
+    def _open(self, folder: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(folder)
 
     def _versions_before(self, batch: int) -> list[DataFrame]:
         if batch == 0:
             return [self._spark.createDataFrame([], self._schema).limit(0)]
+        folders = self._versions.committed()
         last_full = (batch - 1) // self._full_every * self._full_every
-        return [self._version(number) for number in range(last_full, batch)]
+        return [self._open(folders[number]) for number in range(last_full, batch)]
+
+    def _commit(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a version, and remove this run's own versions once no reader can need them."""
+        folder = self._versions.new_version(batch)
+        rows.write.parquet(folder)
+        self._versions.commit(folder)
+        self._written_here.append((batch, folder))
+        while self._written_here[0][0] <= batch - 2 * self._full_every:
+            files.remove(self._spark, self._written_here.pop(0)[1])
+        return self._open(folder)
 
     def _merge(
         self, versions: list[DataFrame], narrow: Callable[[DataFrame], DataFrame] | None = None
@@ -51,8 +64,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        latest = self._versions.latest_number()
-        return self.read_before(0 if latest is None else latest + 1)
+        return self.read_before(max(self._versions.committed(), default=-1) + 1)
 
     def read_before(
         self, batch: int, narrow: Callable[[DataFrame], DataFrame] | None = None
@@ -65,9 +77,7 @@ class KeyedTable:
         rows = changes.withColumn("is_removed", F.lit(removed)).select(self._schema.names)
         if batch and batch % self._full_every == 0:
             rows = self._merge([*self._versions_before(batch), rows])
-        rows.write.mode("overwrite").parquet(self._versions.slot(batch))
-        self._versions.commit(batch)
-        return self._version(batch)
+        return self._commit(rows, batch)
 
     def fed_by(
         self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], object] | None = None

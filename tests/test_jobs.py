@@ -78,8 +78,7 @@ def test_every_hold_is_either_clean_or_in_quarantine(spark, sample, awkward, tar
     assert_same_rows(both, SourceTables.from_folder(spark, awkward).holds)
 
 
-def test_branch_files_are_plain_csv_and_replace_earlier_ones(library, run, configure, target):
-    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+def test_branch_files_are_plain_csv_and_replace_earlier_ones(spark, library, run, target):
     title = library.title()
     library.hold(title, ago(days=99), patron_record_id=library.patron(home="east"))
     run(branch_worklist_files, target)
@@ -89,7 +88,8 @@ def test_branch_files_are_plain_csv_and_replace_earlier_ones(library, run, confi
     library.hold(title, ago(days=99))
     run(branch_worklist_files, target)
 
-    (path,) = Path(target).rglob("*.csv")
+    current = VersionedFolder(spark, target).current().path.removeprefix("file:")
+    (path,) = Path(current).rglob("*.csv")
     assert path.parent.name == "branch=main"
     rows = csv.DictReader(path.read_text(encoding="utf-8").splitlines())
     assert [(r["days_waiting"], r["note"]) for r in rows] == [("99", ""), ("95", ' a "b",\\ ü ')]

@@ -4,19 +4,21 @@ from datetime import datetime
 
 import pytest
 
-from holdshelf import DEFAULT_POLICY, HoldsPolicy
+from holdshelf import DEFAULT_POLICY, HoldsPolicy, SourceTables
 from holdshelf.plans.baseline import baseline_holds, baseline_holds_all_levels, preview_holds
-from holdshelf.plans.counts import bib_hold_counts, volume_hold_counts
+from holdshelf.plans.counts import bib_hold_counts, build_counts, volume_hold_counts
 from holdshelf.plans.diagnostics import hold_delay_status, linked_record_counts
 from holdshelf.plans.reports import (
     bib_ratio_report,
     holds_without_active_copies,
     remaining_holds,
+    report_unfilled,
     unfilled_holds,
     volume_ratio_report,
 )
 from holdshelf.plans.supply import active_copies_by_bib
-from tests.support.compare import values
+from holdshelf.sources.schemas import VOLUME
+from tests.support.compare import assert_as_defined, values
 from tests.support.library import ago, key_of
 
 COUNTS = ("count_active_holds", "count_active_copies", "count_copies_on_order")
@@ -88,6 +90,15 @@ def test_only_the_all_levels_baseline_keeps_copies_and_unknown_records(spark, li
     assert values(all_levels, "record_type_code", "bib_record_id") == [("i", title), (None, None)]
 
 
+def test_later_reports_can_read_the_sessions_baseline(spark, sample, awkward):
+    baseline_holds(spark, sample)
+    baseline_holds(spark, awkward)
+    baseline, tables = spark.table("baseline_holds"), SourceTables.from_folder(spark, awkward)
+    assert_as_defined(report_unfilled(baseline, DEFAULT_POLICY), awkward, "unfilled_holds")
+    counts = build_counts(tables, DEFAULT_POLICY, [VOLUME], baseline)
+    assert_as_defined(counts, awkward, "volume_hold_counts")
+
+
 def test_the_preview_is_cut_after_all_filters(library, run):
     library.title(catalogued=None, holds=3)
     holds = library.holds(library.title(), 3)

@@ -92,4 +92,5 @@ def test_a_failed_replacement_leaves_the_current_version(spark, tmp_path):
             raise InterruptedError
         assert folder.current().notes == {"size": size}
         assert folder.current().read("numbers").count() == size
-    assert len(list(tmp_path.iterdir())) == 2
+    versions = folder.committed().values()
+    assert [spark.read.parquet(f"{path}/numbers").count() for path in versions] == [0, 1, 2, 3]

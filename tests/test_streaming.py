@@ -147,4 +147,5 @@ def test_a_keyed_table_stays_right_and_bounded_over_many_batches(spark, tmp_path
             table.update(rows, batch, removed=F.col("value") < 0)
         stored = values(table.read(), "key", "value")
         assert (dict(stored), len(stored)) == (expected, len(expected))
-    assert len(list((tmp_path / "rows").iterdir())) == 6
+    kept = {int(folder.name.split("-")[1]) for folder in (tmp_path / "rows").iterdir()}
+    assert kept == set(range(4, 10))
