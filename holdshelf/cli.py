@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -135,6 +136,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and remove its intermediate tables afterwards."""
     arguments = _parser().parse_args(argv)
     arguments.policy = arguments.policy.at(arguments.as_of or datetime.now(UTC))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("holdshelf").setLevel(logging.INFO)
     spark = build_session(arguments.master)
     try:
         arguments.run(spark, arguments)

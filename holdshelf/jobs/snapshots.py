@@ -1,5 +1,6 @@
 """Dated copies of the holds table, exported in batches so that a long export can be resumed."""
 
+import logging
 import math
 import uuid
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from holdshelf.sources.schemas import SCHEMAS
 from holdshelf.sources.tables import SourceTables
 from holdshelf.sources.workspace import new_folder
 
+_log = logging.getLogger(__name__)
+
 _DEFAULT_BATCHES = 4
 _MARKER = "_through-id-"
 
@@ -54,6 +57,8 @@ class SnapshotStore:
 
         ``max_batches`` ends the sitting early, for instance to fit a maintenance window.
         """
+        if batch_size is not None and batch_size < 1:
+            raise ValueError(f"The batch size must be at least 1: {batch_size}")
         committed = [int(marker.rpartition(_MARKER)[2]) for marker in self._markers(day)]
 
         def remaining() -> DataFrame:
@@ -66,6 +71,7 @@ class SnapshotStore:
             remaining().where(F.col("id") <= end).write.parquet(folder)
             files.write_text(self.spark, f"{folder}/{_MARKER}{end}")
             committed.append(end)
+            _log.info("Exported the holds of %s through id %d", day, end)
         return ends[:max_batches] == ends
 
     def read(self) -> DataFrame:

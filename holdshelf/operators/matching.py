@@ -51,10 +51,13 @@ def _with_pools(options: DataFrame) -> DataFrame:
     first_queues = options.groupBy("item").agg(F.min("queue").alias("a"))
     ties = lookup(options, first_queues, "item").select("a", F.col("queue").alias("b"))
     components = connected_components(ties.where(F.col("a") != F.col("b")).distinct())
-    pooled = lookup(options, components.withColumnRenamed("node", "queue"), "queue", "left").select(
-        F.coalesce("component", "queue").alias("pool"), "queue", "item"
+    queues = (
+        _count_options(options, [])
+        .join(components.withColumnRenamed("node", "queue"), "queue", "left")
+        .select("queue", F.coalesce("component", "queue").alias("pool"), "options")
     )
-    return lookup(pooled, pooled.groupBy("pool").agg(F.count("*").alias("pool_size")), "pool")
+    sizes = queues.groupBy("pool").agg(F.sum("options").alias("pool_size"))
+    return lookup(options, lookup(queues.drop("options"), sizes, "pool"), "queue")
 
 
 def _count_options(options: DataFrame, block: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ its files. Old versions stay until their owner removes them. A folder has one wr
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from holdshelf.sources import files
 
+_log = logging.getLogger(__name__)
+
 _MARKER = "_committed"
 _MANIFEST = "_manifest.json"
 
@@ -61,6 +64,7 @@ class VersionedFolder:
     def commit(self, folder: str) -> None:
         """Declare the version in this folder complete."""
         files.write_text(self.spark, f"{folder}/{_MARKER}")
+        _log.info("Stored %s", folder)
 
     def committed(self) -> dict[int, str]:
         """The folders of the complete versions, by number."""

@@ -21,17 +21,19 @@ class KeyedTable:
     A table without ``keys`` only ever gains rows.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], full_every: int = 16
-    ):
+    full_every = 16
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self.path = path
         self._spark = spark
         self._schema = StructType.fromDDL(f"{schema}, is_removed boolean")
         self._keys = keys
-        self._full_every = full_every
         self._versions = VersionedFolder(spark, f"{path}/rows")
         self._written_here: list[tuple[int, str]] = []
 
+    def _latest_batch(self) -> int:
+        return max(self._versions.committed(), default=-1)
+
     def _open(self, folder: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(folder)
 
@@ -39,7 +41,7 @@ class KeyedTable:
         if batch == 0:
             return [self._spark.createDataFrame([], self._schema).limit(0)]
         folders = self._versions.committed()
-        last_full = (batch - 1) // self._full_every * self._full_every
+        last_full = (batch - 1) // self.full_every * self.full_every
         return [self._open(folders[number]) for number in range(last_full, batch)]
 
     def _commit(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -48,7 +50,7 @@ class KeyedTable:
         rows.write.parquet(folder)
         self._versions.commit(folder)
         self._written_here.append((batch, folder))
-        while self._written_here[0][0] <= batch - 2 * self._full_every:
+        while self._written_here[0][0] <= batch - 2 * self.full_every:
             files.remove(self._spark, self._written_here.pop(0)[1])
         return self._open(folder)
 
@@ -64,7 +66,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        return self.read_before(max(self._versions.committed(), default=-1) + 1)
+        return self.read_before(self._latest_batch() + 1)
 
     def read_before(
         self, batch: int, narrow: Callable[[DataFrame], DataFrame] | None = None
@@ -74,8 +76,10 @@ class KeyedTable:
 
     def update(self, changes: DataFrame, batch: int, removed: Column | bool = False) -> DataFrame:
         """Insert or replace one row per key, or delete it if ``removed``; return the version."""
+        if batch < self._latest_batch():
+            raise RuntimeError(f"{self.path} is ahead of its stream; was the checkpoint lost?")
         rows = changes.withColumn("is_removed", F.lit(removed)).select(self._schema.names)
-        if batch and batch % self._full_every == 0:
+        if batch and batch % self.full_every == 0:
             rows = self._merge([*self._versions_before(batch), rows])
         return self._commit(rows, batch)
 

@@ -30,3 +30,14 @@ def test_each_copy_goes_to_the_title_under_most_pressure(spark, budget):
         (t, added[t], holds / (n + added[t]), holds > limit * (n + added[t]))
         for t, holds, n, limit, _ in needs
     ]
+
+
+def test_billions_of_copies_are_spread_without_listing_them(spark):
+    holds = [300_000_000_007, 299_999_999_999, 7_000_000_000, 1000, 4]
+    needs = [(title, n, 1, 3, -(-n // 3) - 1) for title, n in enumerate(holds)]
+    plan = spread_budget(spark.createDataFrame(needs, NEEDS)).sort("bib_record_id")
+    added = values(plan, "copies_added")
+    assert sum(added) == sum(need[4] for need in needs) // 2
+    relieved = [Fraction(n, copies) for n, copies in zip(holds, added, strict=True) if copies]
+    remaining = [Fraction(n, copies + 1) for n, copies in zip(holds, added, strict=True)]
+    assert min(relieved) >= max(remaining)

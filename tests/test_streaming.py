@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdshelf import DEFAULT_POLICY, SourceTables
+from holdshelf.catalog import REPLAYS
 from holdshelf.sources.schemas import SCHEMAS
 from holdshelf.streaming import arrivals, demand, on_order, repeats, visits
 from holdshelf.streaming.feeds import catch_up, read_feed
@@ -138,7 +139,8 @@ def test_a_receipt_closes_its_order_whenever_it_arrives(spark, library, written,
 
 def test_a_keyed_table_stays_right_and_bounded_over_many_batches(spark, tmp_path):
     rng, expected = random.Random(7), {}
-    table = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], full_every=3)
+    table = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"])
+    table.full_every = 3
     for batch in range(10):
         changes = {key: rng.choice([batch, batch, -1]) for key in rng.sample([None, *range(9)], 4)}
         expected = {key: value for key, value in (expected | changes).items() if value >= 0}
@@ -149,3 +151,13 @@ def test_a_keyed_table_stays_right_and_bounded_over_many_batches(spark, tmp_path
         assert (dict(stored), len(stored)) == (expected, len(expected))
     kept = {int(folder.name.split("-")[1]) for folder in (tmp_path / "rows").iterdir()}
     assert kept == set(range(4, 10))
+    with pytest.raises(RuntimeError, match="checkpoint lost"):
+        table.update(rows, 0)
+
+
+@pytest.mark.parametrize("name", ["ratio_alerts", "copies_on_order", "repeat_holds"])
+def test_jobs_with_two_tables_stay_right_when_those_are_stored_whole(
+    spark, awkward, monkeypatch, name
+):
+    monkeypatch.setattr(KeyedTable, "full_every", 1)
+    assert_as_defined(REPLAYS[f"stream_{name}"](spark, awkward), awkward, name)
