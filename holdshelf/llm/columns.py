@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 MEGABYTE = 1 << 20
 
 
-def unused_name(rows: DataFrame) -> str:
+def unused_name(rows: DataFrame, stem: str = "_work") -> str:
     """A name for a working column that ``rows`` do not have."""
     taken = {name.lower() for name in rows.columns}
-    return next(name for number in count() if (name := f"_work{number}") not in taken)
+    return next(name for number in count() if (name := f"{stem}{number}") not in taken)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -24,7 +24,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     The struct passes through a generator, which keeps the optimizer from computing it a second
     time for a filter on one of its fields.
     """
-    name = unused_name(rows)
+    name = unused_name(rows, "_struct")
     packed = rows.select("*", F.explode(F.array(struct)).alias(name))
     return packed.drop(*packed.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 

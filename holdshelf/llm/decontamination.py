@@ -32,6 +32,7 @@ class _ItemIndex:
         codes, self._vocabulary = words.coded
         sequences = [codes[start:end].tolist() for start, end in pairwise(words.offsets)]
         self._automaton = automaton = SuffixAutomaton(sequences)
+        self._window = window
         self._shortest = int(words.counts[words.counts > 0].min(initial=window))
 
         paths = [[state for state, _ in automaton.stream(sequence)] for sequence in sequences]
@@ -50,7 +51,7 @@ class _ItemIndex:
                 self.item_ids[self._windows[state][-1]].add(item_id)
 
     def occurrences(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """The end, state and length of each window in ``words``, and the longest match there.
+        """The end, state and length of each window in ``words``, and its passage's length.
 
         A word that no item has sends the automaton back to its root, so only those runs of known
         words that can hold a window are streamed.
@@ -64,7 +65,8 @@ class _ItemIndex:
             for position, (state, matched) in enumerate(steps, start + 1):
                 for window_state, length in self._windows[state]:
                     if length <= matched:
-                        yield position, window_state, length, matched
+                        passage = matched if length == self._window else length
+                        yield position, window_state, length, passage
 
 
 def _scan(index: _ItemIndex, texts: pa.Array, earlier: pa.Array) -> pa.Array:

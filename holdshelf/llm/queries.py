@@ -119,7 +119,6 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         _sha256(F.array_join("item_ids", ",")).alias("items_sha256"),
         "contaminated",
-        "longest_match",
     )
 
 
