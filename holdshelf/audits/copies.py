@@ -18,7 +18,7 @@ from holdshelf.plans.records import distinct_links, parent_titles, title_details
 from holdshelf.plans.supply import known_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import COPY
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 
 
 def find_stale_transits(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
@@ -60,14 +60,14 @@ def count_copy_states(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
 
 
 def stale_in_transit_copies(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """List copies too long in transit to count, with the holds that wait on their title."""
-    return find_stale_transits(SourceTables.from_folder(spark, source), policy)
+    return find_stale_transits(SourceTables.of(spark, source), policy)
 
 
 def copy_status_by_material(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Break the collection down by material and by why copies do or do not count as active."""
-    return count_copy_states(SourceTables.from_folder(spark, source), policy)
+    return count_copy_states(SourceTables.of(spark, source), policy)

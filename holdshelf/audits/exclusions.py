@@ -19,7 +19,7 @@ from holdshelf.plans.records import resolve_records
 from holdshelf.plans.supply import with_ordered_copies, with_title_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import TITLE
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 
 
 def explain_titles(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
@@ -105,21 +105,21 @@ def count_uncatalogued_demand(tables: SourceTables, policy: HoldsPolicy) -> Data
 
 
 def explain_unreported_titles(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Say for every held title why it is or is not on the ratio report."""
-    return explain_titles(SourceTables.from_folder(spark, source), policy)
+    return explain_titles(SourceTables.of(spark, source), policy)
 
 
 def baseline_exclusion_funnel(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Account for every hold between the source table and the counts behind the reports."""
-    return count_exclusions(SourceTables.from_folder(spark, source), policy)
+    return count_exclusions(SourceTables.of(spark, source), policy)
 
 
 def uncatalogued_title_demand(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Show cataloguers the uncatalogued titles that patrons already wait for."""
-    return count_uncatalogued_demand(SourceTables.from_folder(spark, source), policy)
+    return count_uncatalogued_demand(SourceTables.of(spark, source), policy)

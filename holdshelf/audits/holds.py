@@ -16,7 +16,7 @@ from holdshelf.plans.baseline import holds_on, of_active_patrons
 from holdshelf.plans.counts import with_supply
 from holdshelf.plans.records import baseline_records
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 
 
 def find_surplus_holds(holds: DataFrame) -> DataFrame:
@@ -86,20 +86,20 @@ def count_expired_demand(tables: SourceTables, policy: HoldsPolicy) -> DataFrame
     )
 
 
-def duplicate_patron_holds(spark: SparkSession, source: str) -> DataFrame:
+def duplicate_patron_holds(spark: SparkSession, source: Source) -> DataFrame:
     """Find the surplus holds of patrons on records that they already wait for."""
-    return find_surplus_holds(SourceTables.from_folder(spark, source).holds)
+    return find_surplus_holds(SourceTables.of(spark, source).holds)
 
 
 def holds_of_lapsed_patrons(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Find patrons whose holds count as demand although their card has lapsed."""
-    return find_lapsed_patrons(SourceTables.from_folder(spark, source), policy)
+    return find_lapsed_patrons(SourceTables.of(spark, source), policy)
 
 
 def expired_hold_demand(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Find records whose demand includes expired holds, and the reports that these cause."""
-    return count_expired_demand(SourceTables.from_folder(spark, source), policy)
+    return count_expired_demand(SourceTables.of(spark, source), policy)

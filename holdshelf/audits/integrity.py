@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdshelf.sources.schemas import SCHEMAS
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.workspace import materialize_measured
 
 # Every column that refers to a record, by table.
@@ -126,16 +126,16 @@ def find_location_variants(tables: SourceTables) -> DataFrame:
     )
 
 
-def load_source_tables(spark: SparkSession, source: str) -> DataFrame:
+def load_source_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Check all source tables against their schemas and report their sizes, keys and repeats."""
-    return profile_tables(SourceTables.from_folder(spark, source))
+    return profile_tables(SourceTables.of(spark, source))
 
 
-def orphan_reference_audit(spark: SparkSession, source: str) -> DataFrame:
+def orphan_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Count the null, unknown and deleted record ids that the reports silently drop or keep."""
-    return count_orphans(SourceTables.from_folder(spark, source))
+    return count_orphans(SourceTables.of(spark, source))
 
 
-def location_code_variants(spark: SparkSession, source: str) -> DataFrame:
+def location_code_variants(spark: SparkSession, source: Source) -> DataFrame:
     """Find misspelt location codes and the usual code that each should be corrected to."""
-    return find_location_variants(SourceTables.from_folder(spark, source))
+    return find_location_variants(SourceTables.of(spark, source))

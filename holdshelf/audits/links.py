@@ -11,7 +11,7 @@ from holdshelf.plans.counts import count_demand
 from holdshelf.plans.records import distinct_links, further_titles
 from holdshelf.plans.supply import active_copies, active_copy_links, with_ordered_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 
 
 def find_ambiguous_parents(tables: SourceTables) -> DataFrame:
@@ -81,20 +81,20 @@ def find_unlinked_volume_copies(tables: SourceTables, policy: HoldsPolicy) -> Da
     )
 
 
-def ambiguous_parent_links(spark: SparkSession, source: str) -> DataFrame:
+def ambiguous_parent_links(spark: SparkSession, source: Source) -> DataFrame:
     """Find volumes and copies linked to several titles, of which only one gets their holds."""
-    return find_ambiguous_parents(SourceTables.from_folder(spark, source))
+    return find_ambiguous_parents(SourceTables.of(spark, source))
 
 
 def inflated_copy_counts(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Find held titles and volumes whose copy count is inflated by repeated links."""
-    return find_inflated_counts(SourceTables.from_folder(spark, source), policy)
+    return find_inflated_counts(SourceTables.of(spark, source), policy)
 
 
 def volume_copies_missing_from_title(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Find copies of a volume that the supply of the volume's title misses."""
-    return find_unlinked_volume_copies(SourceTables.from_folder(spark, source), policy)
+    return find_unlinked_volume_copies(SourceTables.of(spark, source), policy)

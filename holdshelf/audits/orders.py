@@ -13,7 +13,7 @@ from holdshelf.plans.reports import lacks_active_copy
 from holdshelf.plans.supply import count_ordered_copies, order_states, with_title_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import HOLDABLE, TITLE
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 
 
 def _received_orders(tables: SourceTables) -> DataFrame:
@@ -134,28 +134,28 @@ def find_overdue_orders(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
 
 
 def multi_order_reconciliation(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Check each order's total line against the branch lines, which the reports trust."""
-    return find_disagreeing_totals(SourceTables.from_folder(spark, source), policy)
+    return find_disagreeing_totals(SourceTables.of(spark, source), policy)
 
 
 def received_without_copies(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Find held titles whose orders have arrived but that still have no active copy."""
-    return find_received_without_copies(SourceTables.from_folder(spark, source), policy)
+    return find_received_without_copies(SourceTables.of(spark, source), policy)
 
 
 def orders_without_demand(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Find titles with copies on order although nobody waits for them."""
-    return find_unwanted_orders(SourceTables.from_folder(spark, source), policy)
+    return find_unwanted_orders(SourceTables.of(spark, source), policy)
 
 
 def overdue_orders(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Find held titles whose supply includes orders that should have arrived long ago."""
-    return find_overdue_orders(SourceTables.from_folder(spark, source), policy)
+    return find_overdue_orders(SourceTables.of(spark, source), policy)

@@ -11,11 +11,11 @@ from holdshelf.plans.records import baseline_records, distinct_links
 from holdshelf.plans.supply import active_copies, copy_links, shelved_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import COPY, HOLDABLE
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 
 
-def _suitable_copies(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
-    """The distinct pairs of a record (``queue``) and a shelved copy (``item``) that fills it."""
+def suitable_copies(tables: SourceTables, copies: DataFrame) -> DataFrame:
+    """Each row of ``copies`` once for every title, volume or copy (``record_id``) that it fills."""
     themselves = tables.copies.select(
         "record_id",
         F.lit(COPY).alias("record_type_code"),
@@ -23,10 +23,8 @@ def _suitable_copies(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     )
     links = copy_links(tables).distinct().unionByName(themselves)
     records = tables.metadata.select(F.col("id").alias("record_id"), "record_type_code")
-    shelved = lookup(links, shelved_copies(tables, policy), "item_record_id")
-    return lookup(shelved, records, ["record_id", "record_type_code"]).select(
-        F.col("record_id").alias("queue"), F.col("item_record_id").alias("item")
-    )
+    linked = lookup(links, copies, "item_record_id")
+    return lookup(linked, records, ["record_id", "record_type_code"]).drop("record_type_code")
 
 
 def build_pull_list(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
@@ -38,7 +36,9 @@ def build_pull_list(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     requests = active_holds(tables, policy, HOLDABLE).select(
         "id", F.col("record_id").alias("queue"), "record_type_code", "placed_gmt"
     )
-    served = serve_in_order(requests, _suitable_copies(tables, policy), ["placed_gmt", "id"])
+    shelved = suitable_copies(tables, shelved_copies(tables, policy))
+    options = shelved.select("record_id", "item_record_id").toDF("queue", "item")
+    served = serve_in_order(requests, options, ["placed_gmt", "id"])
     return served.select(
         "id",
         F.col("queue").alias("record_id"),
@@ -83,14 +83,14 @@ def suggest_other_copies(tables: SourceTables, policy: HoldsPolicy) -> DataFrame
 
 
 def allocate_copies_to_holds(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Build the pull list: give the copies on the shelves to holds, first come first served."""
-    return build_pull_list(SourceTables.from_folder(spark, source), policy)
+    return build_pull_list(SourceTables.of(spark, source), policy)
 
 
 def item_holds_on_inactive_copies(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Find holds stuck on an unusable copy and suggest another copy to move them to."""
-    return suggest_other_copies(SourceTables.from_folder(spark, source), policy)
+    return suggest_other_copies(SourceTables.of(spark, source), policy)

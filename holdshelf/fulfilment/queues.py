@@ -12,7 +12,7 @@ from holdshelf.plans.records import baseline_records
 from holdshelf.plans.reports import reported_titles
 from holdshelf.plans.supply import with_active_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 
 
 def line_up(holds: DataFrame, *carried: Column | str) -> DataFrame:
@@ -55,14 +55,14 @@ def find_breaching_holds(tables: SourceTables, policy: HoldsPolicy) -> DataFrame
 
 
 def hold_queue_positions(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Give every active hold its place in the queue for its title or volume."""
-    return place_in_queues(SourceTables.from_folder(spark, source), policy)
+    return place_in_queues(SourceTables.of(spark, source), policy)
 
 
 def ratio_breach_dates(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Find the hold that pushed each reported title over its threshold, and how long ago."""
-    return find_breaching_holds(SourceTables.from_folder(spark, source), policy)
+    return find_breaching_holds(SourceTables.of(spark, source), policy)

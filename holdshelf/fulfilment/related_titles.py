@@ -12,7 +12,7 @@ from holdshelf.plans.records import further_titles
 from holdshelf.plans.supply import active_copy_links, count_title_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import REPLACED_BY_TAG, TITLE
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 
 
 def group_by_shared_stock(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
@@ -68,14 +68,14 @@ def follow_replacements(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
 
 
 def shared_copy_title_groups(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Group the titles that compete for the same stock, and total their demand and supply."""
-    return group_by_shared_stock(SourceTables.from_folder(spark, source), policy)
+    return group_by_shared_stock(SourceTables.of(spark, source), policy)
 
 
 def replacement_title_chains(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Follow each replaced title to its newest edition, to which its holds could move."""
-    return follow_replacements(SourceTables.from_folder(spark, source), policy)
+    return follow_replacements(SourceTables.of(spark, source), policy)

@@ -9,7 +9,7 @@ from holdshelf.plans.records import distinct_links
 from holdshelf.plans.supply import shelved_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import TITLE
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 
 
 def measure_gaps(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
@@ -73,14 +73,14 @@ def plan_transfers(gaps: DataFrame) -> DataFrame:
 
 
 def branch_supply_gap(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Compare each held title's holds and shelved copies branch by branch."""
-    return measure_gaps(SourceTables.from_folder(spark, source), policy)
+    return measure_gaps(SourceTables.of(spark, source), policy)
 
 
 def copy_transfer_plan(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Plan transfers from branches with spare copies to branches with uncovered holds."""
     return plan_transfers(branch_supply_gap(spark, source, policy))

@@ -7,7 +7,7 @@ from holdshelf.functions.keys import id_list
 from holdshelf.operators.baskets import frequent_sets, nearest_items
 from holdshelf.plans.baseline import active_holds
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 
 
 def _baskets(holds: DataFrame) -> DataFrame:
@@ -39,14 +39,14 @@ def find_title_sets(holds: DataFrame, min_patrons: int = 5) -> DataFrame:
 
 
 def co_held_titles(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """List for each title the five most similar ones, to offer to patrons while they wait."""
-    return find_similar_titles(active_holds(SourceTables.from_folder(spark, source), policy))
+    return find_similar_titles(active_holds(SourceTables.of(spark, source), policy))
 
 
 def frequent_title_sets(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Find the sets of titles, such as series, that many patrons wait for together."""
-    return find_title_sets(active_holds(SourceTables.from_folder(spark, source), policy))
+    return find_title_sets(active_holds(SourceTables.of(spark, source), policy))

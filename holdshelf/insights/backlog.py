@@ -11,7 +11,7 @@ from holdshelf.functions.rules import first_that_applies
 from holdshelf.operators.ranking import top_in_groups
 from holdshelf.plans.baseline import active_holds, waiting_holds
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.workspace import materialize
 
 AGE_BAND_DAYS = (30, 90, 365)
@@ -120,28 +120,28 @@ def rank_titles_by_branch(holds: DataFrame, titles: int = 10) -> DataFrame:
 
 
 def hold_age_cube(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Count the waiting holds by age band for every home library and material."""
-    return count_age_bands(SourceTables.from_folder(spark, source), policy)
+    return count_age_bands(SourceTables.of(spark, source), policy)
 
 
 def wait_percentiles(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Give the exact median and tail of the waiting times per material and hold level."""
-    return summarize_waits(waiting_holds(SourceTables.from_folder(spark, source)), policy)
+    return summarize_waits(waiting_holds(SourceTables.of(spark, source)), policy)
 
 
 def daily_backlog(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Show how each pickup branch's present backlog built up day by day."""
-    return accumulate_by_day(waiting_holds(SourceTables.from_folder(spark, source)), policy)
+    return accumulate_by_day(waiting_holds(SourceTables.of(spark, source)), policy)
 
 
 def top_titles_per_branch(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Rank the ten titles with the most active demand at each pickup branch."""
-    return rank_titles_by_branch(active_holds(SourceTables.from_folder(spark, source), policy))
+    return rank_titles_by_branch(active_holds(SourceTables.of(spark, source), policy))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdshelf.functions.rules import is_unfilled
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 
 
 def hold_habits(policy: HoldsPolicy) -> dict[str, Column]:
@@ -43,7 +43,7 @@ def profile_patrons(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
 
 
 def patron_hold_summary(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Profile each patron's outstanding holds, to spot heavy users and parked holds."""
-    return profile_patrons(SourceTables.from_folder(spark, source), policy)
+    return profile_patrons(SourceTables.of(spark, source), policy)

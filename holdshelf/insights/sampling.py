@@ -7,6 +7,7 @@ from holdshelf.functions.arithmetic import divide_up
 from holdshelf.operators.ranking import rank_in_groups
 from holdshelf.plans.reports import unfilled_holds
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
+from holdshelf.sources.tables import Source
 
 
 def sample_by_library(unfilled: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
@@ -26,7 +27,7 @@ def sample_by_library(unfilled: DataFrame, one_in: int = 20, seed: int = 0) -> D
 
 
 def unfilled_holds_audit_sample(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Draw a repeatable 5% sample of each home library's unfilled holds."""
     return sample_by_library(unfilled_holds(spark, source, policy))

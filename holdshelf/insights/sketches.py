@@ -8,7 +8,7 @@ from holdshelf.insights.backlog import WAIT_PERCENTILES
 from holdshelf.operators.ranking import rank_in_groups
 from holdshelf.plans.baseline import build_baseline
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.versioned import VersionedFolder
 from holdshelf.sources.workspace import new_folder
 
@@ -129,27 +129,27 @@ def estimate_branch_overlap(holds: DataFrame) -> DataFrame:
 
 
 def approx_waiting_patrons(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Store a summary per pickup branch and month, and estimate distinct patrons from those."""
     stored = VersionedFolder(spark, target or new_folder(spark, "waiting-patrons"))
     with stored.replacement() as draft:
-        draft.store(summarize_patrons(SourceTables.from_folder(spark, source).holds), "summaries")
+        draft.store(summarize_patrons(SourceTables.of(spark, source).holds), "summaries")
     return roll_up_patrons(stored.current().read("summaries"))
 
 
 def approx_wait_quantiles(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Estimate the median and tail waiting times per home library."""
-    return estimate_wait_quantiles(build_baseline(SourceTables.from_folder(spark, source)), policy)
+    return estimate_wait_quantiles(build_baseline(SourceTables.of(spark, source)), policy)
 
 
-def approx_most_held_records(spark: SparkSession, source: str) -> DataFrame:
+def approx_most_held_records(spark: SparkSession, source: Source) -> DataFrame:
     """Find the records that draw the largest shares of all holds, with approximate counts."""
-    return estimate_most_held(SourceTables.from_folder(spark, source).holds)
+    return estimate_most_held(SourceTables.of(spark, source).holds)
 
 
-def approx_branch_overlap(spark: SparkSession, source: str) -> DataFrame:
+def approx_branch_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how far the demand at two branches overlaps, to see which should share stock."""
-    return estimate_branch_overlap(SourceTables.from_folder(spark, source).holds)
+    return estimate_branch_overlap(SourceTables.of(spark, source).holds)

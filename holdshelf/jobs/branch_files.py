@@ -7,7 +7,7 @@ from holdshelf.functions.text import branch_name, single_line
 from holdshelf.plans.baseline import build_baseline
 from holdshelf.plans.reports import report_unfilled
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.versioned import Version, VersionedFolder
 from holdshelf.sources.workspace import new_folder
 
@@ -60,11 +60,11 @@ def read_branch_files(delivered: Version) -> DataFrame:
 
 def branch_worklist_files(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     policy: HoldsPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Deliver the unfilled holds to each branch as CSV files and return the files' content."""
     delivery = VersionedFolder(spark, target or new_folder(spark, "branch-files"))
-    write_branch_files(build_baseline(SourceTables.from_folder(spark, source)), delivery, policy)
+    write_branch_files(build_baseline(SourceTables.of(spark, source)), delivery, policy)
     return read_branch_files(delivery.current())

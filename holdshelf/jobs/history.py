@@ -23,7 +23,7 @@ from holdshelf.plans.supply import copy_links, known_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources import files
 from holdshelf.sources.schemas import TITLE
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.versioned import VersionedFolder, read_together
 from holdshelf.sources.workspace import materialize, new_folder
 
@@ -42,12 +42,12 @@ def _existed(dated_by: str, clock: HoldsPolicy) -> Column:
 
 
 def report_at_dates(tables: SourceTables, dates: Sequence[date], policy: HoldsPolicy) -> DataFrame:
-    """The title report on each date, at the policy's time of day, from one pass over the tables.
+    """The title report on each date, at the policy's ``history_time``, from one pass.
 
     Holds, copies and receipts dated after a clock do not exist for it; undated ones always do.
     Each measure is an array with one entry per date until the three have been joined.
     """
-    clocks = [policy.at(datetime.combine(day, policy.as_of.time())) for day in dates]
+    clocks = [policy.at(datetime.combine(day, policy.history_time)) for day in dates]
 
     was_placed = [_existed("placed_gmt", clock) for clock in clocks]
     holds = (
@@ -174,7 +174,7 @@ def merge_into_watchlist(watchlist: VersionedFolder, report: DataFrame, day: dat
 
 def backfill_ratio_history(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     dates: Sequence[date] | None = None,
     policy: HoldsPolicy = DEFAULT_POLICY,
@@ -182,14 +182,14 @@ def backfill_ratio_history(
 ) -> DataFrame:
     """Fill the history for ``dates``, by default the last four month starts, and return it."""
     history = RatioHistory(spark, f"{target or new_folder(spark, 'ratios')}/history")
-    tables = SourceTables.from_folder(spark, source)
+    tables = SourceTables.of(spark, source)
     history.fill(tables, dates or month_starts(policy.as_of), policy, again)
     return history.read()
 
 
 def ratio_watchlist_upsert(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     dates: Sequence[date] | None = None,
     policy: HoldsPolicy = DEFAULT_POLICY,
@@ -202,7 +202,7 @@ def ratio_watchlist_upsert(
     target = target or new_folder(spark, "ratios")
     deliveries = [*sorted(dates or month_starts(policy.as_of)), policy.as_of.date()]
     history = RatioHistory(spark, f"{target}/history")
-    history.fill(SourceTables.from_folder(spark, source), deliveries, policy)
+    history.fill(SourceTables.of(spark, source), deliveries, policy)
     watchlist = VersionedFolder(spark, f"{target}/watchlist")
     for day in deliveries:
         merge_into_watchlist(watchlist, history.read([day]), day)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdshelf.functions.dates import moment
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.versioned import VersionedFolder
 from holdshelf.sources.workspace import materialize_measured
 
@@ -73,8 +73,8 @@ def sync_copy(metadata: DataFrame, copy: VersionedFolder, as_of: datetime) -> Da
 
 
 def sync_metadata(
-    spark: SparkSession, source: str, target: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, target: str, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Merge the records that changed since the last sync into the local copy at ``target``."""
-    metadata = SourceTables.from_folder(spark, source).metadata
+    metadata = SourceTables.of(spark, source).metadata
     return sync_copy(metadata, VersionedFolder(spark, target), policy.as_of)

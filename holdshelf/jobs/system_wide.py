@@ -9,7 +9,7 @@ from holdshelf.plans.counts import build_counts
 from holdshelf.plans.reports import RATIO_COLUMNS, flag_problem_holds, report_titles, report_volumes
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import TITLE, VOLUME
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.versioned import Version, VersionedFolder
 from holdshelf.sources.workspace import materialize, new_folder
 
@@ -22,9 +22,9 @@ def store_ratio_reports(
     with results.replacement() as draft:
         draft.notes["as_of"] = policy.as_of.isoformat()
         baseline = draft.store(build_baseline(tables), "baseline_holds")
-        counts = materialize(build_counts(tables, policy, baseline=baseline), "counts")
-        volumes = draft.store(counts.where(at_level(VOLUME)), "volume_hold_counts")
-        titles = draft.store(counts.where(at_level(TITLE)), "bib_hold_counts")
+        levels = {"volume_hold_counts": at_level(VOLUME), "bib_hold_counts": at_level(TITLE)}
+        draft.store_apart(build_counts(tables, policy, baseline=baseline), "counts", levels)
+        volumes, titles = map(draft.read, levels)
         draft.store(report_volumes(volumes, tables, policy), "volume_ratio_report")
         draft.store(report_titles(titles, policy), "bib_ratio_report")
 
@@ -60,23 +60,23 @@ def store_worklist(tables: SourceTables, results: VersionedFolder, policy: Holds
 
 def system_wide_holds_job(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     policy: HoldsPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Store the baseline, the counts and both ratio reports together, and return the reports."""
     results = VersionedFolder(spark, target or new_folder(spark, "system-wide"))
-    store_ratio_reports(SourceTables.from_folder(spark, source), results, policy)
+    store_ratio_reports(SourceTables.of(spark, source), results, policy)
     return read_ratio_reports(results.current())
 
 
 def problem_holds_worklist(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     policy: HoldsPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Store and return each hold that any of the three staff reports covers, once."""
     results = VersionedFolder(spark, target or new_folder(spark, "worklist"))
-    store_worklist(SourceTables.from_folder(spark, source), results, policy)
+    store_worklist(SourceTables.of(spark, source), results, policy)
     return results.current().read("problem_holds")

@@ -8,7 +8,7 @@ from holdshelf.functions.rules import at_level, first_that_applies, is_true
 from holdshelf.operators.joins import lookup
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import HOLDABLE
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.versioned import Version, VersionedFolder
 from holdshelf.sources.workspace import new_folder
 
@@ -59,12 +59,12 @@ def read_quarantine(stored: Version) -> DataFrame:
 
 def validate_holds(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     policy: HoldsPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Store the sound holds, quarantine the others, and return those with their reasons."""
     results = VersionedFolder(spark, target or new_folder(spark, "validated"))
-    store_validated(SourceTables.from_folder(spark, source), results, policy)
+    store_validated(SourceTables.of(spark, source), results, policy)
     quarantine = read_quarantine(results.current())
     return quarantine.select("id", "record_id", "patron_record_id", "reason")

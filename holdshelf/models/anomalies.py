@@ -7,7 +7,7 @@ from holdshelf.functions.dates import time_slot
 from holdshelf.functions.rules import first_that_applies, is_active_patron, is_true
 from holdshelf.models.features import standardized
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.workspace import materialize, materialize_measured
 
 UNUSUAL_SCORE = 6.0
@@ -89,7 +89,7 @@ def score_patrons(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
 
 
 def unusual_patron_activity(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Score how automated or abusive each patron's pattern of holds looks."""
-    return score_patrons(SourceTables.from_folder(spark, source), policy)
+    return score_patrons(SourceTables.of(spark, source), policy)

@@ -10,7 +10,7 @@ from holdshelf.functions.dates import moment
 from holdshelf.models.features import feature_vector, with_prior
 from holdshelf.plans.baseline import waiting_holds
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.workspace import materialize
 
 _WEEK = timedelta(days=7)
@@ -67,8 +67,8 @@ def forecast_week(holds: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def title_demand_forecast(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Forecast each title's holds for the last seven full days, beside what really happened."""
     cutoff = datetime.combine(policy.as_of.date(), time.min) - _WEEK
-    return forecast_week(waiting_holds(SourceTables.from_folder(spark, source)), cutoff)
+    return forecast_week(waiting_holds(SourceTables.of(spark, source)), cutoff)

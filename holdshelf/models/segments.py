@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from holdshelf.insights.patrons import hold_habits
 from holdshelf.models.features import feature_vector, standardized
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.workspace import materialize, materialize_measured
 
 # K-means is started anew, a few times at most, while it leaves more of the variance unexplained.
@@ -51,7 +51,7 @@ def segment_patrons(holds: DataFrame, policy: HoldsPolicy, segments: int = 6) ->
 
 
 def patron_segments(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Cluster patrons into six segments by how they use holds."""
-    return segment_patrons(SourceTables.from_folder(spark, source).holds, policy)
+    return segment_patrons(SourceTables.of(spark, source).holds, policy)

@@ -19,7 +19,7 @@ from holdshelf.plans.records import baseline_records
 from holdshelf.plans.supply import with_active_copies, with_ordered_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import VOLUME
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.versioned import VersionedFolder
 from holdshelf.sources.workspace import materialize, new_folder
 
@@ -95,12 +95,12 @@ def score_holds(holds: DataFrame, records: DataFrame, path: str, policy: HoldsPo
 
 def long_wait_risk(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     policy: HoldsPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Learn the risk of a long wait from four titles in five, and score the holds on the fifth."""
-    tables = SourceTables.from_folder(spark, source)
+    tables = SourceTables.of(spark, source)
     models = VersionedFolder(spark, target or new_folder(spark, "wait-risk"))
     records = materialize(describe_held_records(tables, policy), "held-records")
     is_unseen = F.col("bib_record_id") % 5 == 0

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 
 def lookup(
-    rows: DataFrame, entries: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    entries: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    row_id: str | None = None,
 ) -> DataFrame:
     """Join on like-named columns, the first a whole number, so that hot keys can be split.
 
@@ -18,6 +22,10 @@ def lookup(
     all go through one task. Flipping the same bits of the key on both sides matches the same
     rows but gives the join a partitioning of its own. Small ``entries`` are broadcast as usual.
 
+    Partitions are judged by their compressed size, and hot rows that are alike in all the columns
+    that later steps use compress to almost nothing. Naming a whole-number ``row_id`` takes that
+    column through the shuffle, so that they weigh what they are.
+
     The columns of ``rows`` keep their order; the other columns of ``entries`` follow.
     """
     first, *others = [on] if isinstance(on, str) else on
@@ -26,6 +34,8 @@ def lookup(
     bits = zlib.crc32(repr((rows.columns, entries.columns, how)).encode())
     matches = [F.col(first).bitwiseXOR(bits) == F.col(theirs[first]).bitwiseXOR(bits)]
     matches += [F.col(key) == F.col(theirs[key]) for key in others]
+    if row_id:
+        matches.append(F.greatest(row_id, theirs[first]) >= F.col(theirs[first]))
     return rows.join(entries.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 

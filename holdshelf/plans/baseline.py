@@ -21,7 +21,7 @@ from holdshelf.plans.records import (
 )
 from holdshelf.policy import HoldsPolicy
 from holdshelf.sources.schemas import SCHEMAS
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.workspace import materialize_measured, stage
 
 _RECORD_COLUMNS = ("record_type_code", "record_num", "bib_record_id")
@@ -35,13 +35,13 @@ def active_patrons(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
 
 def of_active_patrons(holds: DataFrame, tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     """The holds whose patron counts as demand."""
-    return lookup(holds, active_patrons(tables, policy), "patron_record_id", "left_semi")
+    return lookup(holds, active_patrons(tables, policy), "patron_record_id", "left_semi", "id")
 
 
 def holds_on(records: DataFrame, holds: DataFrame) -> DataFrame:
     """The local, unfrozen ``holds`` on ``records``, each with its record's columns."""
     holds = holds.select(*SCHEMAS["hold_request"].names).where(is_local_unfrozen())
-    return lookup(holds, records, "record_id")
+    return lookup(holds, records, "record_id", row_id="id")
 
 
 def active_holds_on(records: DataFrame, tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
@@ -104,17 +104,17 @@ def preview_baseline(tables: SourceTables, rows: int) -> DataFrame:
     return with_patron_data(holds, patrons).orderBy("id").limit(rows)
 
 
-def baseline_holds(spark: SparkSession, source: str) -> DataFrame:
+def baseline_holds(spark: SparkSession, source: Source) -> DataFrame:
     """Build the baseline of title and volume holds, and keep it as a table of the session."""
-    return stage(build_baseline(SourceTables.from_folder(spark, source)), "baseline_holds")
+    return stage(build_baseline(SourceTables.of(spark, source)), "baseline_holds")
 
 
-def baseline_holds_all_levels(spark: SparkSession, source: str) -> DataFrame:
+def baseline_holds_all_levels(spark: SparkSession, source: Source) -> DataFrame:
     """Build the baseline of holds on any record, and keep it as a table of the session."""
-    baseline = build_baseline(SourceTables.from_folder(spark, source), ALL_LEVELS)
+    baseline = build_baseline(SourceTables.of(spark, source), ALL_LEVELS)
     return stage(baseline, "baseline_holds_all_levels")
 
 
-def preview_holds(spark: SparkSession, source: str, rows: int = 100) -> DataFrame:
+def preview_holds(spark: SparkSession, source: Source, rows: int = 100) -> DataFrame:
     """Show the holds of the all-levels baseline with the smallest ids, as a spot check."""
-    return preview_baseline(SourceTables.from_folder(spark, source), rows)
+    return preview_baseline(SourceTables.of(spark, source), rows)

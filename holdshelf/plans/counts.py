@@ -20,14 +20,24 @@ from holdshelf.plans.records import MAIN_LEVELS, baseline_records, title_details
 from holdshelf.plans.supply import with_active_copies, with_ordered_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import TITLE, VOLUME
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.workspace import stage
 
+COUNT_COLUMNS = (
+    "bib_record_id",
+    "record_id",
+    "record_type_code",
+    "bcode2",
+    "count_active_holds",
+    "count_active_copies",
+    "count_copies_on_order",
+)
+
 
 def flag_active(holds: DataFrame, tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     """Add ``is_active``: true if the hold's patron counts as demand, otherwise null."""
     patrons = active_patrons(tables, policy).withColumn("is_active", F.lit(True))
-    return lookup(holds, patrons, "patron_record_id", "left")
+    return lookup(holds, patrons, "patron_record_id", "left", "id")
 
 
 def count_demand(
@@ -79,7 +89,8 @@ def with_supply(
     none, ``count_copies_on_order`` is null.
     """
     covered = demand.where(at_level(*levels) & is_reportable_material(policy))
-    return with_ordered_copies(with_active_copies(covered, tables, policy, levels), tables, policy)
+    stocked = with_active_copies(covered, tables, policy, levels)
+    return with_ordered_copies(stocked, tables, policy, levels)
 
 
 def build_counts(
@@ -97,37 +108,29 @@ def build_counts(
         demand = count_demand(tables, policy, levels)
     else:
         demand = count_baseline_demand(baseline, tables, policy)
-    return with_supply(demand, tables, policy, levels).select(
-        "bib_record_id",
-        "record_id",
-        "record_type_code",
-        "bcode2",
-        "count_active_holds",
-        "count_active_copies",
-        "count_copies_on_order",
-    )
+    return with_supply(demand, tables, policy, levels).select(*COUNT_COLUMNS)
 
 
 def active_hold_counts(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Count all baseline holds, and the active ones, of each held title or volume."""
-    return count_demand(SourceTables.from_folder(spark, source), policy).select(
+    return count_demand(SourceTables.of(spark, source), policy).select(
         "record_id", "record_type_code", "bib_record_id", "count_holds", "count_active_holds"
     )
 
 
 def volume_hold_counts(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Count holds, copies and orders per held volume, and keep them as a session table."""
-    counts = build_counts(SourceTables.from_folder(spark, source), policy, [VOLUME])
+    counts = build_counts(SourceTables.of(spark, source), policy, [VOLUME])
     return stage(counts, "volume_hold_counts")
 
 
 def bib_hold_counts(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Count holds, copies and orders per held title, and keep them as a session table."""
-    counts = build_counts(SourceTables.from_folder(spark, source), policy, [TITLE])
+    counts = build_counts(SourceTables.of(spark, source), policy, [TITLE])
     return stage(counts, "bib_hold_counts")

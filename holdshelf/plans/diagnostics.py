@@ -11,7 +11,7 @@ from holdshelf.functions.keys import display_key, key_to_id, metadata_key, recor
 from holdshelf.functions.rules import at_level, is_true, is_local_unfrozen, not_wanted_before
 from holdshelf.operators.joins import lookup
 from holdshelf.plans.baseline import holds_on, waiting_holds
-from holdshelf.plans.counts import build_counts
+from holdshelf.plans.counts import count_demand, with_supply
 from holdshelf.plans.records import (
     ALL_LEVELS,
     baseline_records,
@@ -21,7 +21,7 @@ from holdshelf.plans.records import (
 )
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import TITLE, TYPED_KEY_TAG, VOLUME
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 
 
 def compare_record_keys(metadata: DataFrame) -> DataFrame:
@@ -57,6 +57,20 @@ def find_title_counts(typed_keys: DataFrame, title_counts: DataFrame) -> DataFra
     )
 
 
+def only_titles(tables: SourceTables, ids: Sequence[int]) -> SourceTables:
+    """The tables without the rows of other titles, as filters that reach the scans."""
+    title_columns = {
+        "hold_request": "record_id",
+        "record_metadata": "id",
+        "bib_record": "record_id",
+        "bib_record_item_record_link": "bib_record_id",
+        "bib_record_order_record_link": "bib_record_id",
+    }
+    return tables.replacing(
+        **{name: tables[name].where(F.col(key).isin(*ids)) for name, key in title_columns.items()}
+    )
+
+
 def describe_delays(holds: DataFrame, policy: HoldsPolicy) -> DataFrame:
     """When each hold's delay ends and whether it has. A hold without a delay is never past it."""
     is_past = (F.col("delay_days") != 0) & (not_wanted_before() <= moment(policy.as_of))
@@ -133,51 +147,56 @@ def label_volume_holds(tables: SourceTables) -> DataFrame:
     )
 
 
-def record_display_keys(spark: SparkSession, source: str) -> DataFrame:
+def record_display_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Label every record with its display key and check that against its type and number."""
-    return compare_record_keys(SourceTables.from_folder(spark, source).metadata)
+    return compare_record_keys(SourceTables.of(spark, source).metadata)
 
 
 def lookup_bib_counts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     policy: HoldsPolicy = DEFAULT_POLICY,
     keys: Sequence[str] = (),
 ) -> DataFrame:
     """Show the counts of the titles with the given keys, or with those that staff have noted."""
-    tables = SourceTables.from_folder(spark, source)
+    tables = asked = SourceTables.of(spark, source)
     if keys:
-        typed_keys = spark.createDataFrame(keys, "string")
+        typed_keys = spark.range(1).select(F.explode(F.lit(list(keys))).alias("typed_key"))
+        ids = typed_keys.select(key_to_id(F.col("typed_key"))).dropna().collect()
+        asked = only_titles(tables, [row[0] for row in ids])
     else:
-        typed_keys = tables.fields(TYPED_KEY_TAG).select("field_content")
-    return find_title_counts(typed_keys.toDF("typed_key"), build_counts(tables, policy, [TITLE]))
+        typed_keys = tables.fields(TYPED_KEY_TAG).select(F.col("field_content").alias("typed_key"))
+    # Supply needs the metadata of the titles' copies too.
+    stock = asked.replacing(record_metadata=tables.metadata)
+    counts = with_supply(count_demand(asked, policy, [TITLE]), stock, policy, [TITLE])
+    return find_title_counts(typed_keys, counts)
 
 
 def hold_delay_status(
     spark: SparkSession,
-    source: str,
+    source: Source,
     policy: HoldsPolicy = DEFAULT_POLICY,
     patron_id: int | None = None,
     rows: int | None = None,
 ) -> DataFrame:
     """Show when each baseline hold's delay ends, optionally for one patron or the first ids."""
-    holds = waiting_holds(SourceTables.from_folder(spark, source))
+    holds = waiting_holds(SourceTables.of(spark, source))
     if patron_id is not None:
         holds = holds.where(F.col("patron_record_id") == patron_id)
     delays = describe_delays(holds, policy)
     return delays if rows is None else delays.orderBy("id").limit(rows)
 
 
-def holds_by_record_type(spark: SparkSession, source: str) -> DataFrame:
+def holds_by_record_type(spark: SparkSession, source: Source) -> DataFrame:
     """Total the holds of both baselines by the type of the held record."""
-    return total_by_record_type(SourceTables.from_folder(spark, source))
+    return total_by_record_type(SourceTables.of(spark, source))
 
 
-def linked_record_counts(spark: SparkSession, source: str) -> DataFrame:
+def linked_record_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count the copies and volumes linked to each held title."""
-    return count_linked_records(SourceTables.from_folder(spark, source))
+    return count_linked_records(SourceTables.of(spark, source))
 
 
-def volume_hold_labels(spark: SparkSession, source: str) -> DataFrame:
+def volume_hold_labels(spark: SparkSession, source: Source) -> DataFrame:
     """List every volume hold with its title's key and the volume's label."""
-    return label_volume_holds(SourceTables.from_folder(spark, source))
+    return label_volume_holds(SourceTables.of(spark, source))

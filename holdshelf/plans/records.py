@@ -71,6 +71,17 @@ def further_titles(tables: SourceTables) -> DataFrame:
     return of_level(VOLUME, "volume").unionByName(of_level(COPY, "item"))
 
 
+def with_title_columns(records: DataFrame, titles: DataFrame, levels: Levels) -> DataFrame:
+    """Add what ``titles`` has for each record's ``bib_record_id``, or nulls.
+
+    Where all records are titles, both sides have one row per id. There is then no hot key, and a
+    plain join on the record's own id reuses the partitioning of the steps around it.
+    """
+    if levels is ALL_LEVELS or list(levels) != [TITLE]:
+        return lookup(records, titles, "bib_record_id", "left")
+    return records.join(titles.withColumnRenamed("bib_record_id", "record_id"), "record_id", "left")
+
+
 def resolve_records(tables: SourceTables, levels: Levels = MAIN_LEVELS) -> DataFrame:
     """One row per record of the given levels. Only the link tables that they need are read.
 
@@ -91,7 +102,7 @@ def resolve_records(tables: SourceTables, levels: Levels = MAIN_LEVELS) -> DataF
             title = F.when(at_level(level), F.col("parent")).otherwise(F.col("bib_record_id"))
             records = records.join(parents, "record_id", "left")
             records = records.withColumn("bib_record_id", title).drop("parent")
-    return lookup(records, title_details(tables), "bib_record_id", "left")
+    return with_title_columns(records, title_details(tables), levels)
 
 
 def drop_uncatalogued(rows: DataFrame) -> DataFrame:

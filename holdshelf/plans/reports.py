@@ -21,7 +21,7 @@ from holdshelf.plans.counts import build_counts
 from holdshelf.plans.records import resolve_records, with_volume_labels
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import TITLE, VOLUME
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.workspace import stage
 
 RATIO_COLUMNS = (
@@ -130,8 +130,8 @@ def build_remaining(tables: SourceTables, title_report: DataFrame) -> DataFrame:
     return with_patron_data(qualifying_holds(tables.holds, records), tables.patrons)
 
 
-def flag_problem_holds(baseline: DataFrame, counts: DataFrame, policy: HoldsPolicy) -> DataFrame:
-    """Each hold that any of the three reports covers, once, with one flag per report.
+def with_problem_flags(baseline: DataFrame, counts: DataFrame, policy: HoldsPolicy) -> DataFrame:
+    """Add ``over_ratio``, ``unfilled`` and ``no_active_copy``: which reports cover each hold.
 
     A hold on a title that is over its threshold is not flagged as unfilled as well.
     """
@@ -141,54 +141,55 @@ def flag_problem_holds(baseline: DataFrame, counts: DataFrame, policy: HoldsPoli
         lacks_active_copy().alias("no_active_copy"),
     ).where(F.col("over_ratio") | F.col("no_active_copy"))
     over_ratio = is_true(F.col("over_ratio"))
-    return (
-        lookup(baseline, problems, "record_id", "left")
-        .select(
-            "id",
-            "record_id",
-            "bib_record_id",
-            "patron_record_id",
-            over_ratio.alias("over_ratio"),
-            is_true(is_unfilled(policy) & ~(over_ratio & at_level(TITLE))).alias("unfilled"),
-            is_true(F.col("no_active_copy")).alias("no_active_copy"),
-        )
-        .where(F.col("over_ratio") | F.col("unfilled") | F.col("no_active_copy"))
+    return lookup(baseline, problems, "record_id", "left").withColumns(
+        {
+            "over_ratio": over_ratio,
+            "unfilled": is_true(is_unfilled(policy) & ~(over_ratio & at_level(TITLE))),
+            "no_active_copy": is_true(F.col("no_active_copy")),
+        }
     )
 
 
+def flag_problem_holds(baseline: DataFrame, counts: DataFrame, policy: HoldsPolicy) -> DataFrame:
+    """Each hold that any of the three reports covers, once, with one flag per report."""
+    flags = ("over_ratio", "unfilled", "no_active_copy")
+    flagged = with_problem_flags(baseline, counts, policy).where(F.greatest(*flags))
+    return flagged.select("id", "record_id", "bib_record_id", "patron_record_id", *flags)
+
+
 def bib_ratio_report(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Report the titles with too many active holds for their active and ordered copies."""
-    tables = SourceTables.from_folder(spark, source)
+    tables = SourceTables.of(spark, source)
     return report_titles(build_counts(tables, policy, [TITLE]), policy)
 
 
 def volume_ratio_report(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Report the volumes with too many active holds for their copies, with their labels."""
-    tables = SourceTables.from_folder(spark, source)
+    tables = SourceTables.of(spark, source)
     return report_volumes(build_counts(tables, policy, [VOLUME]), tables, policy)
 
 
 def unfilled_holds(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Report the holds that have waited longer than the policy allows."""
-    return report_unfilled(build_baseline(SourceTables.from_folder(spark, source)), policy)
+    return report_unfilled(build_baseline(SourceTables.of(spark, source)), policy)
 
 
 def holds_without_active_copies(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Report the titles and volumes that have active holds but no active copy."""
-    return report_no_active_copies(build_counts(SourceTables.from_folder(spark, source), policy))
+    return report_no_active_copies(build_counts(SourceTables.of(spark, source), policy))
 
 
 def remaining_holds(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Take the holds on reported titles off the baseline, and keep the rest as a session table."""
-    tables = SourceTables.from_folder(spark, source)
+    tables = SourceTables.of(spark, source)
     return stage(build_remaining(tables, reported_titles(tables, policy)), "remaining_holds")

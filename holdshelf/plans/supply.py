@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from holdshelf.functions.arithmetic import or_zero
 from holdshelf.functions.rules import is_active_copy, is_branch_line
 from holdshelf.operators.joins import lookup
-from holdshelf.plans.records import MAIN_LEVELS
+from holdshelf.plans.records import MAIN_LEVELS, with_title_columns
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import TITLE, VOLUME
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 
 _COPY_LINKS = {
     TITLE: ("bib_record_item_record_link", "bib_record_id"),
@@ -73,13 +73,18 @@ def active_copy_links(
     return lookup(links, active_copies(tables, policy), "item_record_id", "left_semi")
 
 
+def _record_key(levels: Sequence[str]) -> list[str]:
+    """Within one level the id is the whole key, so that steps on it can share a shuffle."""
+    return ["record_id", "record_type_code"] if len(levels) > 1 else ["record_id"]
+
+
 def count_active_copies(
     tables: SourceTables, policy: HoldsPolicy, levels: Sequence[str] = MAIN_LEVELS
 ) -> DataFrame:
     """``count_active_copies`` of each title or volume that has any, held or not."""
     return (
         active_copy_links(tables, policy, levels)
-        .groupBy("record_id", "record_type_code")
+        .groupBy(*_record_key(levels))
         .agg(F.count("*").alias("count_active_copies"))
     )
 
@@ -90,27 +95,32 @@ def count_title_copies(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     return counts.select(F.col("record_id").alias("bib_record_id"), "count_active_copies")
 
 
-def order_states(lines: DataFrame, receipts: DataFrame, policy: HoldsPolicy) -> DataFrame:
-    """Per order: its ``branch_lines``, their ``copies``, and whether it ``is_received``.
-
-    Lines and receipts go through one aggregate rather than a join, so both may be streams.
-    """
+def order_events(lines: DataFrame, receipts: DataFrame, policy: HoldsPolicy) -> DataFrame:
+    """The branch lines and the receipts, tables or streams, each as a small order state."""
     ordered = lines.where(is_branch_line(policy)).select(
-        "order_record_id", "copies", F.lit(False).alias("is_receipt")
+        "order_record_id",
+        F.lit(1).alias("branch_lines"),
+        "copies",
+        F.lit(False).alias("is_received"),
     )
-    received = receipts.select("order_record_id", F.lit(True).alias("is_receipt"))
-    return (
-        ordered.unionByName(received, allowMissingColumns=True)
-        .where(F.col("order_record_id").isNotNull())
-        .groupBy("order_record_id")
-        .agg(
-            F.count_if(~F.col("is_receipt")).alias("branch_lines"),
-            F.sum("copies").alias("copies"),
-            F.bool_or("is_receipt").alias("is_received"),
-        )
+    received = receipts.select("order_record_id", F.lit(0), F.lit(None).cast("int"), F.lit(True))
+    return ordered.union(received).where(F.col("order_record_id").isNotNull())
+
+
+def merge_order_states(states: DataFrame) -> DataFrame:
+    """One state per order from any number of its events or earlier states."""
+    return states.groupBy("order_record_id").agg(
+        F.sum("branch_lines").alias("branch_lines"),
+        F.sum("copies").alias("copies"),
+        F.bool_or("is_received").alias("is_received"),
     )
 
 
+def order_states(lines: DataFrame, receipts: DataFrame, policy: HoldsPolicy) -> DataFrame:
+    """Per order: its ``branch_lines``, their ``copies``, and whether it ``is_received``."""
+    return merge_order_states(order_events(lines, receipts, policy))
+
+
 def total_open_orders(title_orders: DataFrame, orders: DataFrame) -> DataFrame:
     """Sum the unreceived ``orders`` over their links to titles. One receipt closes an order."""
     links = title_orders.select("bib_record_id", "order_record_id")
@@ -128,9 +138,11 @@ def count_ordered_copies(tables: SourceTables, policy: HoldsPolicy) -> DataFrame
     return total_open_orders(tables.title_orders, orders)
 
 
-def with_ordered_copies(rows: DataFrame, tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
+def with_ordered_copies(
+    rows: DataFrame, tables: SourceTables, policy: HoldsPolicy, levels: Sequence[str] = MAIN_LEVELS
+) -> DataFrame:
     """Add the ``count_copies_on_order`` of each row's title, or null if it has none."""
-    return lookup(rows, count_ordered_copies(tables, policy), "bib_record_id", "left")
+    return with_title_columns(rows, count_ordered_copies(tables, policy), levels)
 
 
 def with_active_copies(
@@ -141,7 +153,7 @@ def with_active_copies(
 ) -> DataFrame:
     """Add ``count_active_copies``, or 0, to a table of one row per title or volume."""
     copies = count_active_copies(tables, policy, levels)
-    stocked = records.join(copies, ["record_id", "record_type_code"], "left")
+    stocked = records.join(copies, _record_key(levels), "left")
     return stocked.withColumn("count_active_copies", or_zero("count_active_copies"))
 
 
@@ -152,22 +164,22 @@ def with_title_copies(titles: DataFrame, tables: SourceTables, policy: HoldsPoli
 
 
 def active_copies_by_bib(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Count each title's active copies."""
-    return count_title_copies(SourceTables.from_folder(spark, source), policy)
+    return count_title_copies(SourceTables.of(spark, source), policy)
 
 
 def active_copies_by_volume(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Count each volume's active copies."""
-    counts = count_active_copies(SourceTables.from_folder(spark, source), policy, [VOLUME])
+    counts = count_active_copies(SourceTables.of(spark, source), policy, [VOLUME])
     return counts.select(F.col("record_id").alias("volume_record_id"), "count_active_copies")
 
 
 def copies_on_order(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Total each title's copies that are ordered but not yet received."""
-    return count_ordered_copies(SourceTables.from_folder(spark, source), policy)
+    return count_ordered_copies(SourceTables.of(spark, source), policy)

@@ -3,7 +3,7 @@
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime, time, timedelta
 from pathlib import Path
 from typing import Self
 
@@ -16,6 +16,9 @@ class HoldsPolicy:
     # the command line sets this to the current time.
     as_of: datetime = datetime(2019, 9, 1, 12)
 
+    # The time of day at which each date of a history is reported, whenever the job is started.
+    history_time: time = time(12)
+
     # Patron types whose holds count as demand.
     active_patron_types: tuple[int, ...] = (
         0, 1, 2, 3, 5, 6, 10, 11, 12, 15, 22, 30, 31, 32, 40, 41, 196,

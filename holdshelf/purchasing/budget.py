@@ -11,7 +11,7 @@ from holdshelf.operators.ranking import rank_in_groups
 from holdshelf.plans.counts import build_counts
 from holdshelf.plans.reports import reported_titles
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.workspace import materialize_measured
 
 _LEVELS_PER_PASS = 128
@@ -93,19 +93,19 @@ def spread_budget(needs: DataFrame, budget: int | None = None) -> DataFrame:
 
 
 def copies_to_buy(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Work out the fewest copies to order so that each held record is within its threshold."""
-    counts = build_counts(SourceTables.from_folder(spark, source), policy)
+    counts = build_counts(SourceTables.of(spark, source), policy)
     return count_needed_copies(counts, policy)
 
 
 def allocate_purchase_budget(
     spark: SparkSession,
-    source: str,
+    source: Source,
     policy: HoldsPolicy = DEFAULT_POLICY,
     budget: int | None = None,
 ) -> DataFrame:
     """Spread a limited number of new copies over the titles of the ratio report."""
-    reported = reported_titles(SourceTables.from_folder(spark, source), policy)
+    reported = reported_titles(SourceTables.of(spark, source), policy)
     return spread_budget(count_needed_copies(reported, policy), budget)

@@ -20,7 +20,7 @@ from holdshelf.plans.reports import over_threshold
 from holdshelf.plans.supply import with_ordered_copies, with_title_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import COPY, HOLDABLE, TITLE, VOLUME
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 
 
 def _active_holds_where(condition: Column) -> Column:
@@ -96,21 +96,21 @@ def combine_hold_levels(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
 
 
 def threshold_sensitivity(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Show per material how long the title report would be at thresholds from 1 to 12."""
-    return sweep_thresholds(build_counts(SourceTables.from_folder(spark, source), policy, [TITLE]))
+    return sweep_thresholds(build_counts(SourceTables.of(spark, source), policy, [TITLE]))
 
 
 def ratio_under_demand_rules(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Show how the title report changes with frozen holds, or without still-delayed ones."""
-    return compare_demand_rules(SourceTables.from_folder(spark, source), policy)
+    return compare_demand_rules(SourceTables.of(spark, source), policy)
 
 
 def title_demand_all_levels(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Find the shortages that show only when a title's holds at all levels are added up."""
-    return combine_hold_levels(SourceTables.from_folder(spark, source), policy)
+    return combine_hold_levels(SourceTables.of(spark, source), policy)

@@ -45,10 +45,10 @@ def remove(spark: SparkSession, own_folder: str) -> None:
     file_system.delete(location, True)
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small UTF-8 file."""
+def write_text(spark: SparkSession, path: str, text: str = "", rewrite: bool = False) -> None:
+    """Write a small UTF-8 file, which must be new unless ``rewrite`` is set."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    with closing(file_system.create(location, rewrite)) as stream:
         stream.write(text.encode())
 
 

@@ -1,4 +1,4 @@
-"""The twelve source tables: their columns, and the codes that give rows their meaning."""
+"""The source tables: their columns, and the codes that give rows their meaning."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -84,8 +84,24 @@ SCHEMAS = {
     "bib_record_order_record_link": _table(bib_record_id=_ID, order_record_id=_ID),
 }
 
+# Tables that only a few jobs read: current loans, a later export of the holds, and the log of
+# the holds that were closed in between.
+FURTHER_SCHEMAS = {
+    "checkout": _table(
+        item_record_id=_ID,
+        patron_record_id=_ID,
+        checkout_gmt=_UTC_TIME,
+        due_date_gmt=_UTC_TIME,
+        loan_days=_NUMBER,
+    ),
+    "hold_request_later": SCHEMAS["hold_request"],
+    "hold_closure": _table(id=_ID, hold_id=_ID, outcome_code=_TEXT, closed_date_gmt=_UTC_TIME),
+}
+
+ALL_SCHEMAS = SCHEMAS | FURTHER_SCHEMAS
+
 
-def check_columns(name: str, table: DataFrame) -> DataFrame:
+def check_columns(name: str, table: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Return ``table``, further columns included, or name each missing or mistyped column."""
     found = {column.name: column.dataType for column in table.schema}
     faults = [
@@ -93,7 +109,7 @@ def check_columns(name: str, table: DataFrame) -> DataFrame:
         if column.name not in found
         else f"column {column.name} is {found[column.name].simpleString()}"
         f" instead of {column.dataType.simpleString()}"
-        for column in SCHEMAS[name]
+        for column in schema or ALL_SCHEMAS[name]
         if found.get(column.name) != column.dataType
     ]
     if faults:

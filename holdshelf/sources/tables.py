@@ -2,14 +2,17 @@
 
 from collections.abc import Callable
 from functools import lru_cache
-from typing import Self
+from os import PathLike
+from typing import Protocol, Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshelf.sources import files
-from holdshelf.sources.schemas import SCHEMAS, SourceError, check_columns
+from holdshelf.sources.schemas import ALL_SCHEMAS, SCHEMAS, SourceError, check_columns
+
+CATALOG_PREFIX = "catalog:"
 
 
 @lru_cache(maxsize=64)
@@ -27,6 +30,17 @@ def _source_table(name: str) -> property:
     return property(lambda tables: tables[name], doc=f"The table ``{name}``.")
 
 
+class TableProvider(Protocol):
+    """Anything that can open the source tables, such as a database connection."""
+
+    def source_tables(self, spark: SparkSession) -> "SourceTables":
+        """The tables, for use in this session."""
+
+
+# What every named report reads: a folder, ``catalog:<schema>``, a database or opened tables.
+Source = str | PathLike | TableProvider
+
+
 class SourceTables:
     """Opens each table on first use and checks it against its declared schema.
 
@@ -45,11 +59,27 @@ class SourceTables:
     title_volumes = _source_table("bib_record_volume_record_link")
     volume_copies = _source_table("volume_record_item_record_link")
     title_orders = _source_table("bib_record_order_record_link")
+    loans = _source_table("checkout")
+    later_holds = _source_table("hold_request_later")
+    closures = _source_table("hold_closure")
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: Source) -> "SourceTables":
+        """The tables of any kind of source."""
+        if not isinstance(source, str | PathLike):
+            return source.source_tables(spark)
+        if (location := str(source)).startswith(CATALOG_PREFIX):
+            return cls.from_catalog(spark, location.removeprefix(CATALOG_PREFIX))
+        return cls.from_folder(spark, location)
+
+    def source_tables(self, spark: SparkSession) -> Self:
+        """Tables that are already open are their own source."""
+        return self
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
         """Tables kept as Parquet files or folders named ``<folder>/<table>.parquet``."""
@@ -62,7 +92,7 @@ class SourceTables:
 
     def replacing(self, **frames: DataFrame) -> Self:
         """These tables with some swapped for DataFrames, which may be streams."""
-        if unknown := frames.keys() - SCHEMAS.keys():
+        if unknown := frames.keys() - ALL_SCHEMAS.keys():
             raise SourceError(f"Not source tables: {', '.join(sorted(unknown))}")
         return type(self)(lambda name: frames[name] if name in frames else self[name])
 
@@ -75,8 +105,18 @@ class SourceTables:
             self._opened[name] = check_columns(name, table)
         return self._opened[name]
 
+    def has(self, name: str) -> bool:
+        """Whether the source has this table. One with wrong columns is still an error."""
+        try:
+            self[name]
+        except SourceError as error:
+            if not isinstance(error.__cause__, AnalysisException):
+                raise
+            return False
+        return True
+
     def check_all(self) -> None:
-        """Open all tables now, so that a job with several steps fails before the first."""
+        """Open the main tables now, so that a job with several steps fails before the first."""
         for name in SCHEMAS:
             self[name]
 

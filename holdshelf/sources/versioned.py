@@ -1,19 +1,22 @@
 """Stored results that are replaced as a whole or not at all.
 
-A new version is written beside the current one and counts once its marker file exists. Nothing
+A new version is written beside the current one and counts once its marker file exists. No data
 is renamed or overwritten, so this also holds on object stores, and a reader is never left without
-its files. Old versions stay until their owner removes them. A folder has one writer at a time.
+its files. For people and other tools, the file ``CURRENT`` names the newest complete version. Old
+versions stay until their owner removes them. A folder has one writer at a time.
 """
 
 import json
 import logging
+import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdshelf.sources import files
@@ -22,6 +25,7 @@ _log = logging.getLogger(__name__)
 
 _MARKER = "_committed"
 _MANIFEST = "_manifest.json"
+_POINTER = "CURRENT"
 
 
 @dataclass
@@ -32,6 +36,7 @@ class Version:
     path: str
     schemas: dict[str, dict] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    subfolders: dict[str, str] = field(default_factory=dict)
 
     def store(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the table ``name`` and return it as stored."""
@@ -39,6 +44,19 @@ class Version:
         self.schemas[name] = rows.schema.jsonValue()
         return self.read(name)
 
+    def store_apart(self, rows: DataFrame, label: str, tables: Mapping[str, Column]) -> None:
+        """Write several tables in one pass, each row to the first whose condition it meets."""
+        table = F.coalesce(*[F.when(condition, name) for name, condition in tables.items()])
+        rows.withColumn("table", table).write.partitionBy("table").parquet(f"{self.path}/{label}")
+        for name in tables:
+            self.schemas[name] = rows.schema.jsonValue()
+            self.subfolders[name] = f"{label}/table={name}"
+            files.make_folder(self.spark, self.folder_of(name))
+
+    def folder_of(self, name: str) -> str:
+        """Where the files of the table ``name`` are."""
+        return f"{self.path}/{self.subfolders.get(name, name)}"
+
     def read(self, name: str) -> DataFrame:
         """The table ``name``; it has its columns even if it is empty."""
         return read_together([self], name)
@@ -47,7 +65,7 @@ class Version:
 def read_together(versions: Sequence[Version], name: str) -> DataFrame:
     """The like-named tables of several folders' versions as one table."""
     reader = versions[0].spark.read.schema(StructType.fromJson(versions[0].schemas[name]))
-    return reader.parquet(*[f"{version.path}/{name}" for version in versions])
+    return reader.parquet(*[version.folder_of(name) for version in versions])
 
 
 @dataclass(frozen=True)
@@ -58,8 +76,8 @@ class VersionedFolder:
     path: str
 
     def new_version(self, number: int) -> str:
-        """An unused folder for an attempt at the version with this number."""
-        return f"{self.path}/version-{number:06}-{uuid.uuid4().hex[:8]}"
+        """An unused folder for an attempt at the version with this number; the last one counts."""
+        return f"{self.path}/version-{number:06}-{time.time_ns() // 1000:x}{uuid.uuid4().hex[:4]}"
 
     def commit(self, folder: str) -> None:
         """Declare the version in this folder complete."""
@@ -86,9 +104,15 @@ class VersionedFolder:
 
     @contextmanager
     def replacement(self) -> Iterator[Version]:
-        """An empty version to fill. It becomes the current one if the block ends without error."""
+        """An empty version to fill. It becomes the current one, or is removed after an error."""
         draft = Version(self.spark, self.new_version(max(self.committed(), default=0) + 1))
-        yield draft
-        manifest = json.dumps({"schemas": draft.schemas, "notes": draft.notes})
-        files.write_text(self.spark, f"{draft.path}/{_MANIFEST}", manifest)
-        self.commit(draft.path)
+        try:
+            yield draft
+            manifest = {key: getattr(draft, key) for key in ("schemas", "notes", "subfolders")}
+            files.write_text(self.spark, f"{draft.path}/{_MANIFEST}", json.dumps(manifest))
+            self.commit(draft.path)
+        except BaseException:
+            files.remove(self.spark, draft.path)
+            raise
+        name = draft.path.rpartition("/")[2]
+        files.write_text(self.spark, f"{self.path}/{_POINTER}", f"{name}\n", rewrite=True)

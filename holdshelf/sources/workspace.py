@@ -4,10 +4,9 @@ They are written as Parquet. Unlike a cache, that survives the loss of any execu
 ``checkpoint()``, it tells the optimizer their true size and lets later steps skip columns.
 """
 
-import tempfile
 import uuid
-from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -15,20 +14,23 @@ from holdshelf.sources import files
 
 _RUN = f"holdshelf-{uuid.uuid4().hex}"
 _made_run_folders: set[str] = set()
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_local_folder: str | None = None
 
 
-@cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="holdshelf-", ignore_cleanup_errors=True)
+def use_on_one_machine(folder: str | None) -> None:
+    """Name the folder for local sessions without ``spark.checkpoint.dir``; else their warehouse."""
+    global _local_folder
+    _local_folder = folder
 
 
 def _run_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if shared:
-        return f"{shared.rstrip('/')}/{_RUN}"
-    if spark.sparkContext.master.startswith("local"):
-        return f"file:{_single_machine_folder().name}/{_RUN}"
-    raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    if not shared and spark.sparkContext.master.startswith("local"):
+        shared = _local_folder or spark.conf.get("spark.sql.warehouse.dir")
+    if not shared:
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    return f"{shared.rstrip('/')}/{_RUN}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -51,7 +53,15 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
-    return store(rows, new_folder(rows.sparkSession, label))
+    folder = new_folder(rows.sparkSession, label)
+    _table_folders[table := store(rows, folder)] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        files.remove(table.sparkSession, _table_folders.pop(table))
 
 
 def materialize_measured(rows: DataFrame, label: str, *measures: Column) -> tuple[Any, ...]:

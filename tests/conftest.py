@@ -43,7 +43,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A folder of source tables with about 30,000 holds."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    if not (samples := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")

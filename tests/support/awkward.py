@@ -22,6 +22,7 @@ _LIMITS += [datetime(2019, 5, 2), datetime(2019, 7, 2), datetime(2019, 8, 25)]
 _LIMITS += [datetime(2019, 3, 10, 2, 30), datetime(2018, 11, 4, 1, 30)]
 
 _KEYED = ("hold_request", "record_metadata", "patron_record", "bib_record", "item_record")
+_OUTCOMES = ["filled", "filled", "cancelled", "expired", "FILLED", "merged", "", None]
 
 
 def awkward_library(seed: int) -> Library:
@@ -111,4 +112,17 @@ def awkward_library(seed: int) -> Library:
         for row in rows:
             row.update({column: None for column in list(row)[has_key:] if rng.random() < 0.03})
         rng.shuffle(rows)
+
+    # The loans, and the four weeks after the clock.
+    for copy in rng.sample(copies, 70):
+        library.lend(copy, pick([moment(), ago(days=-rng.randrange(30)), None]), pick(patrons))
+    ids = [hold["id"] for hold in library.rows["hold_request"]]
+    later = library.export_again(*rng.sample(ids, len(ids) // 3))
+    for hold in rng.choices(ids, k=300):
+        column = pick(list(later[hold])[1:])
+        later[hold][column] = pick([None, *[later[pick(ids)][column]] * 3])
+    for number in range(300):
+        library.rows["hold_request_later"].append(later[pick(ids)] | {"id": -number})
+    for hold in rng.choices([*ids, None, 5], k=2 * len(ids)):
+        library.close(hold, pick(_OUTCOMES), rng.randint(-1, 29))
     return library

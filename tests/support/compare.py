@@ -7,13 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from holdshelf.definitions import sql_definition
-from holdshelf.sources.schemas import SCHEMAS
+from holdshelf.sources.schemas import ALL_SCHEMAS
 
 
 def run_sql(source: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the source tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in ALL_SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{source}/{table}.parquet'")
         return pa.table(connection.sql(statement))
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdshelf import DEFAULT_POLICY
-from holdshelf.sources.schemas import SCHEMAS
+from holdshelf.sources.schemas import ALL_SCHEMAS
 
 NOW = DEFAULT_POLICY.as_of
 LONG_AGO = datetime(2015, 1, 1)
@@ -30,12 +30,13 @@ class Library:
     """Source tables in memory. Unless told otherwise, everything added is sound and counts."""
 
     def __init__(self):
-        self.rows: dict[str, list[dict]] = {name: [] for name in SCHEMAS}
+        self.rows: dict[str, list[dict]] = {name: [] for name in ALL_SCHEMAS}
         self._numbers = count(1000)
 
     def add(self, table: str, *values, **columns) -> None:
         """Add a row by leading values and by name; the other columns are null."""
-        self.rows[table].append(dict(zip(SCHEMAS[table].names, values, strict=False)) | columns)
+        leading = dict(zip(ALL_SCHEMAS[table].names, values, strict=False))
+        self.rows[table].append(leading | columns)
 
     def record(self, kind: str, updated=LONG_AGO, created=LONG_AGO, deleted=None) -> int:
         """Add a metadata row and return its id."""
@@ -95,9 +96,22 @@ class Library:
     def holds(self, record, number: int, **columns) -> list[int]:
         return [self.hold(record, **columns) for _ in range(number)]
 
+    def lend(self, copy, due, patron=None) -> None:
+        self.add("checkout", copy, patron, due_date_gmt=due)
+
+    def export_again(self, *gone: int) -> dict[int, dict]:
+        """Copy all holds but the ``gone`` ones to the later export, and return its rows by id."""
+        later = {hold["id"]: dict(hold) for hold in self.rows["hold_request"]}
+        self.rows["hold_request_later"] = [later[hold] for hold in later if hold not in gone]
+        return later
+
+    def close(self, hold, outcome, days_later) -> None:
+        day = datetime(NOW.year, NOW.month, NOW.day) + timedelta(days_later)
+        self.add("hold_closure", next(self._numbers), hold, outcome, day)
+
     def write(self, folder: Path) -> str:
         """Store all tables as Parquet files and return their folder."""
         for name, rows in self.rows.items():
-            table = pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
+            table = pa.Table.from_pylist(rows, to_arrow_schema(ALL_SCHEMAS[name]))
             pq.write_table(table, folder / f"{name}.parquet")
         return str(folder)

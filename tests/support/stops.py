@@ -14,10 +14,10 @@ def stopped_at_commit(number: int = 1) -> Iterator[None]:
     """Expect a job that fails when the data of its nth commit is written, but not the marker."""
     commits, write_text = count(1), files.write_text
 
-    def write_or_stop(spark, path, text=""):
+    def write_or_stop(spark, path, text="", **options):
         if not text and next(commits) == number:
             raise InterruptedError("stopped by the test")
-        write_text(spark, path, text)
+        write_text(spark, path, text, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
         patch.setattr(files, "write_text", write_or_stop)
