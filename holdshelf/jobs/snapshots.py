@@ -1,50 +1,138 @@
 """Dated copies of the holds table, exported in batches so that a long export can be resumed."""
 
+import json
 import logging
 import math
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from itertools import pairwise
+from operator import xor
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources import files
-from holdshelf.sources.schemas import SCHEMAS
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.schemas import SCHEMAS, SourceError
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.workspace import new_folder
 
 _log = logging.getLogger(__name__)
 
-_DEFAULT_BATCHES = 4
-_MARKER = "_through-id-"
+# Unless told otherwise, an export has at least this many batches of at most this many holds.
+_FEWEST_BATCHES, _LARGEST_BATCH = 3, 1_000_000_000
+_PLAN, _BATCH_MARKER, _COMPLETE, _SPOILT = "_plan.json", "_committed", "_complete", "_spoilt"
 
 
-def _batch_ends(holds: DataFrame, batch_size: int | None) -> list[int]:
-    """The highest id of each batch, for batches of about ``batch_size`` holds."""
-    count, last_id = holds.agg(F.count("*"), F.max("id")).first()
-    if not count:
-        return []
-    batches = math.ceil(count / batch_size) if batch_size else _DEFAULT_BATCHES
-    shares = [number / batches for number in range(1, batches + 1)]
-    cuts = holds.agg(F.percentile_approx("id", shares, 100 * batches)).first()[0]
-    return sorted({min(cut, last_id) for cut in cuts} | {last_id})
+class _Extent(NamedTuple):
+    """The holds with ids in a range that lie in a range of the source's files."""
+
+    first_file: str
+    last_file: str
+    first_id: int
+    last_id: int
+    rows: int
+
+
+def _file_of(holds: DataFrame) -> Column:
+    """Each hold's file, on which a filter skips whole files; empty for other kinds of source."""
+    try:
+        return holds.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return F.lit("")
+
+
+def _content(holds: DataFrame) -> Column:
+    """Aggregate: the number of holds and a checksum of their values and of where these are null."""
+    columns = [F.col(f"`{name}`") for name in holds.columns]
+    checksum = F.bit_xor(F.xxhash64(*columns, *map(F.isnull, columns)))
+    return F.array(F.count("*"), F.coalesce(checksum, F.lit(0))).alias("content")
+
+
+def _combined(contents: list[list[int]]) -> list[int]:
+    return [sum(rows for rows, _ in contents), reduce(xor, (part for _, part in contents), 0)]
+
+
+def _batches(source_files: list[_Extent], size: int) -> Iterator[_Extent]:
+    """Small files taken together, and large ones cut evenly by id, up to about ``size`` holds."""
+    group = None
+    for file in source_files:
+        if group and group.rows + file.rows > size:
+            yield group
+            group = None
+        if file.rows > size:
+            parts, span = math.ceil(file.rows / size), file.last_id + 1 - file.first_id
+            cuts = [file.first_id + span * size * part // file.rows for part in range(parts)]
+            for start, end in pairwise([*cuts, file.last_id + 1]):
+                yield file._replace(first_id=start, last_id=end - 1, rows=size)
+        elif group:
+            ids = min(group.first_id, file.first_id), max(group.last_id, file.last_id)
+            group = _Extent(group.first_file, file.last_file, *ids, group.rows + file.rows)
+        else:
+            group = file
+    if group:
+        yield group
 
 
 @dataclass(frozen=True)
 class SnapshotStore:
-    """A folder of snapshots, laid out as ``snapshot_date=<date>/batch=<unique name>``.
+    """A folder of snapshots, laid out as ``snapshot_date=<date>/export=<name>/batch=<name>``.
 
-    A batch is a range of ids, which the scan can skip to. It counts once it has a marker file,
-    whose name records the range's end.
+    An export stores its plan of batches and a checksum of its source. A batch counts once it has
+    a marker file, and the export once its batches add up to that checksum. A date shows its last
+    complete export, or the progress of its last one if none is complete.
     """
 
     spark: SparkSession
     path: str
 
-    def _markers(self, day: date | str) -> list[str]:
-        return files.matching(self.spark, f"{self.path}/snapshot_date={day}/batch=*/{_MARKER}*")
+    def _exports(self, day: date | str, having: str) -> list[str]:
+        found = files.matching(self.spark, f"{self.path}/snapshot_date={day}/export=*/{having}")
+        return [path.rpartition("/")[0] for path in found]
+
+    def _committed(self, export: str) -> dict[int, tuple[str, list[int]]]:
+        """The folder and the content of each committed batch, by its number."""
+        batches = {}
+        for marker in files.matching(self.spark, f"{export}/batch=*/{_BATCH_MARKER}_*"):
+            folder, _, figures = marker.rpartition(f"/{_BATCH_MARKER}_")
+            number, *content = map(int, figures.split("_"))
+            batches[number] = folder, content
+        return batches
+
+    def _resume_or_start(
+        self, holds: DataFrame, day: date, batch_size: int | None
+    ) -> tuple[str, dict]:
+        """The folder and plan of the day's last export if that is of these holds, or new ones."""
+        by_file = holds.groupBy(_file_of(holds)).agg(F.min("id"), F.max("id"), _content(holds))
+        source = sorted(map(list, by_file.collect()))
+        if exports := self._exports(day, _PLAN):
+            plan = json.loads(files.read_text(self.spark, f"{exports[-1]}/{_PLAN}"))
+            is_spoilt = files.matching(self.spark, f"{exports[-1]}/{_SPOILT}")
+            if plan["source"] == source and not is_spoilt:
+                return exports[-1], plan
+
+        content = _combined([content for *_, content in source])
+        size = batch_size or min(math.ceil(content[0] / _FEWEST_BATCHES), _LARGEST_BATCH)
+        extents = [_Extent(file, file, low, high, rows) for file, low, high, (rows, _) in source]
+        plan = {"source": source, "content": content, "batches": list(_batches(extents, size))}
+        number = int(exports[-1].rpartition("=")[2].partition("-")[0]) + 1 if exports else 1
+        export = f"{self.path}/snapshot_date={day}/export={number:06}-{uuid.uuid4().hex[:8]}"
+        files.write_text(self.spark, f"{export}/{_PLAN}", json.dumps(plan))
+        return export, plan
+
+    def _copy(self, holds: DataFrame, export: str, number: int, batch: _Extent) -> None:
+        folder, written = f"{export}/batch={number:06}-{uuid.uuid4().hex[:8]}", Observation()
+        in_files = holds.where(_file_of(holds).between(batch.first_file, batch.last_file))
+        rows = in_files.where(F.col("id").between(batch.first_id, batch.last_id))
+        rows.observe(written, _content(holds)).write.parquet(folder)
+        count, checksum = written.get["content"]
+        files.write_text(self.spark, f"{folder}/{_BATCH_MARKER}_{number}_{count}_{checksum}")
+        _log.info("Exported %d holds to %s", count, folder)
 
     def export(
         self,
@@ -53,41 +141,51 @@ class SnapshotStore:
         batch_size: int | None = None,
         max_batches: int | None = None,
     ) -> bool:
-        """Copy the holds beyond the last committed batch of ``day``; say if all are copied now.
+        """Make the snapshot of ``day`` exactly ``holds``; say whether it is complete now.
 
-        ``max_batches`` ends the sitting early, for instance to fit a maintenance window.
+        An export of the same holds is resumed by its own plan, or left alone if it is complete.
+        Any other holds start a new export. ``max_batches`` ends the sitting early, for instance
+        to fit a maintenance window. A source that changes while it is copied is an error.
         """
         if batch_size is not None and batch_size < 1:
             raise ValueError(f"The batch size must be at least 1: {batch_size}")
-        committed = [int(marker.rpartition(_MARKER)[2]) for marker in self._markers(day)]
-
-        def remaining() -> DataFrame:
-            return holds.where(F.col("id") > max(committed)) if committed else holds
-
-        files.make_folder(self.spark, f"{self.path}/snapshot_date={day}")
-        ends = _batch_ends(remaining(), batch_size)
-        for end in ends[:max_batches]:
-            folder = f"{self.path}/snapshot_date={day}/batch={uuid.uuid4()}"
-            remaining().where(F.col("id") <= end).write.parquet(folder)
-            files.write_text(self.spark, f"{folder}/{_MARKER}{end}")
-            committed.append(end)
-            _log.info("Exported the holds of %s through id %d", day, end)
-        return ends[:max_batches] == ends
-
-    def read(self) -> DataFrame:
-        """The committed holds of all dates, with their ``snapshot_date`` in front."""
-        if folders := [marker.rpartition("/")[0] for marker in self._markers("*")]:
-            stored = self.spark.read.option("basePath", self.path).parquet(*folders).drop("batch")
+        export, plan = self._resume_or_start(holds, day, batch_size)
+        missing = sorted(set(range(len(plan["batches"]))) - self._committed(export).keys())
+        for number in missing[:max_batches]:
+            self._copy(holds, export, number, _Extent(*plan["batches"][number]))
+        if missing[:max_batches] != missing:
+            return False
+        copied = _combined([content for _, content in self._committed(export).values()])
+        if copied != plan["content"]:
+            files.write_text(self.spark, f"{export}/{_SPOILT}")
+            raise SourceError(f"The holds changed during the export of {day}; export them again")
+        files.write_text(self.spark, f"{export}/{_COMPLETE}", rewrite=True)
+        return True
+
+    def _read(self, exports: list[str]) -> DataFrame:
+        if folders := [path for export in exports for path, _ in self._committed(export).values()]:
+            stored = self.spark.read.option("basePath", self.path).parquet(*folders)
         else:
             nothing = self.spark.createDataFrame([], SCHEMAS["hold_request"])
             stored = nothing.withColumn("snapshot_date", F.lit(None))
-        hold_columns = [f"`{name}`" for name in stored.drop("snapshot_date").columns]
-        return stored.select(F.col("snapshot_date").cast("date"), *hold_columns)
+        columns = [f"`{name}`" for name in stored.drop("snapshot_date", "export", "batch").columns]
+        return stored.select(F.col("snapshot_date").cast("date"), *columns)
+
+    def read(self) -> DataFrame:
+        """The committed holds of all dates, with their ``snapshot_date`` in front."""
+        exports = self._exports("*", _PLAN) + self._exports("*", _COMPLETE)
+        return self._read(list({export.rpartition("/")[0]: export for export in exports}.values()))
+
+    def read_complete(self, day: date) -> DataFrame:
+        """The holds of the last complete export of ``day``."""
+        if not (exports := self._exports(day, _COMPLETE)):
+            raise SourceError(f"{self.path} has no complete export of {day}")
+        return self._read(exports[-1:]).drop("snapshot_date")
 
 
 def export_holds_snapshot(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     day: date | None = None,
     batch_size: int | None = None,
@@ -97,10 +195,10 @@ def export_holds_snapshot(
 
     The export runs in sittings, each resuming from the store's own record. The first commits a
     single batch, so that an unusable target shows early; the second copies the rest; and the
-    last reads the source afresh to catch holds that arrived meanwhile.
+    last checks that the source is still what was copied, and exports it anew if not.
     """
     store = SnapshotStore(spark, target or new_folder(spark, "snapshots"))
     for max_batches in (1, None, None):
-        holds = SourceTables.from_folder(spark, source).holds
+        holds = SourceTables.of(spark, source).holds
         store.export(holds, day or policy.as_of.date(), batch_size, max_batches)
     return store.read()

@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 
 from holdshelf import DEFAULT_POLICY, SourceTables
 from holdshelf.jobs.branch_files import branch_worklist_files
-from holdshelf.jobs.history import RatioHistory, merge_into_watchlist, month_starts
+from holdshelf.jobs.history import (
+    RatioHistory,
+    backfill_ratio_history,
+    merge_into_watchlist,
+    month_starts,
+)
 from holdshelf.jobs.metadata_sync import sync_metadata, synced_until
 from holdshelf.jobs.snapshots import SnapshotStore, export_holds_snapshot
 from holdshelf.jobs.system_wide import problem_holds_worklist, system_wide_holds_job
 from holdshelf.jobs.validation import read_clean, read_quarantine, validate_holds
+from holdshelf.sources.schemas import SourceError
 from holdshelf.sources.versioned import VersionedFolder
 from tests.support.compare import assert_as_defined, assert_same_rows, values
 from tests.support.library import NOW, ago
@@ -40,6 +46,8 @@ def test_the_nightly_job_replaces_all_its_tables_or_none(spark, library, run, aw
     assert len(stored.schemas) == 5
     for name in stored.schemas:
         assert_as_defined(stored.read(name), awkward, name)
+    pointer, _, newest = sorted(Path(target).glob("[!.]*"))
+    assert pointer.read_text() == f"{newest.name}\n" and stored.path.endswith(newest.name)
 
 
 def test_the_worklist_replaces_the_earlier_one(library, run, target):
@@ -49,17 +57,46 @@ def test_the_worklist_replaces_the_earlier_one(library, run, target):
     assert run(problem_holds_worklist, target).count() == 0
 
 
-def test_an_export_resumes_with_another_batch_size(spark, awkward, target):
+def test_an_export_resumes_by_its_own_plan(spark, awkward, target):
     holds, store = SourceTables.from_folder(spark, awkward).holds, SnapshotStore(spark, target)
     assert not store.export(holds, NOW.date(), batch_size=200, max_batches=1)
-    assert 180 <= store.read().count() <= 220
+    assert store.read().count() == 200
     with stopped_at_commit(2):
         store.export(holds, NOW.date(), batch_size=100)
-    assert 270 <= store.read().count() <= 330
+    assert store.read().count() == 400
+    with pytest.raises(SourceError, match="no complete export"):
+        store.read_complete(NOW.date())
     assert store.export(holds, NOW.date(), batch_size=700)
     assert_as_defined(store.read(), awkward, "holds_snapshot")
 
 
+@pytest.mark.parametrize("first_sitting", [1, None])
+def test_an_export_of_a_changed_source_is_exactly_that_source(spark, target, first_sitting):
+    schema, store = "id long, is_frozen boolean", SnapshotStore(spark, target)
+    first = spark.createDataFrame([(10, False), (20, False), (30, False)], schema)
+    second = spark.createDataFrame([(15, False), (20, True), (40, False)], schema)
+    is_complete = store.export(first, NOW.date(), max_batches=first_sitting)
+    assert not store.export(second, NOW.date(), max_batches=1)
+    if is_complete:
+        assert_same_rows(store.read().drop("snapshot_date"), first)
+    assert store.export(second, NOW.date())
+    assert_same_rows(store.read().drop("snapshot_date"), second)
+
+
+def test_a_source_that_changes_during_an_export_is_an_error(spark, target):
+    restless = spark.range(3).withColumn("read_at", F.current_timestamp())
+    with pytest.raises(SourceError, match="changed during the export"):
+        SnapshotStore(spark, target).export(restless, NOW.date())
+
+
+def test_an_export_reads_small_files_in_batches_of_whole_files(spark, tmp_path, target):
+    spark.range(600).repartition(6).write.parquet(f"{tmp_path}/holds")
+    holds, store = spark.read.parquet(f"{tmp_path}/holds"), SnapshotStore(spark, target)
+    store.export(holds, NOW.date(), batch_size=250, max_batches=1)
+    first_files = spark.read.parquet(*sorted(holds.inputFiles())[:2])
+    assert_same_rows(store.read().select("id"), first_files)
+
+
 def test_an_export_leaves_other_dates_alone(library, run, target):
     ids = [-(2**63), 2**62 + 1, 2**62 + 2, 2**63 - 1]
     for hold in ids:
@@ -88,8 +125,7 @@ def test_branch_files_are_plain_csv_and_replace_earlier_ones(spark, library, run
     library.hold(title, ago(days=99))
     run(branch_worklist_files, target)
 
-    current = VersionedFolder(spark, target).current().path.removeprefix("file:")
-    (path,) = Path(current).rglob("*.csv")
+    (path,) = Path(target, Path(target, "CURRENT").read_text().strip()).rglob("*.csv")
     assert path.parent.name == "branch=main"
     rows = csv.DictReader(path.read_text(encoding="utf-8").splitlines())
     assert [(r["days_waiting"], r["note"]) for r in rows] == [("99", ""), ("95", ' a "b",\\ ü ')]
@@ -150,6 +186,20 @@ def test_a_backfill_resumes_with_the_missing_dates(spark, awkward, target):
     assert_same_rows(history.read(), others)
 
 
+@pytest.mark.parametrize("hour", [1, 23])
+def test_a_history_shows_noon_of_each_date_whenever_it_is_filled(library, run, hour):
+    noon, title = datetime(2019, 8, 1, 12), library.title(copies=1)
+    library.holds(title, 7, placed=noon)
+    library.holds(title, 2, placed=noon.replace(second=1))
+    library.copy(title, created=noon.replace(second=1))
+    library.receive(library.order(title, (1, "main")), on=datetime(2019, 8, 2))
+    history = run(backfill_ratio_history, policy=DEFAULT_POLICY.at(NOW.replace(hour=hour)))
+    assert sorted(values(history, "*")) == [
+        (noon.date(), title, 7, 1, 1, 3.5),
+        (NOW.date(), title, 9, 2, 0, 4.5),
+    ]
+
+
 def test_the_watchlist_keeps_first_dates_and_counts_each_report_once(spark, target):
     watchlist = VersionedFolder(spark, target)
     june, july, august = month_starts(NOW)[:3]
