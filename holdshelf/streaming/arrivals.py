@@ -1,6 +1,7 @@
 """The baseline and the ratio alerts, kept current as holds arrive.
 
-The other tables are resolved once, when a job is set up, rather than for every batch.
+The other tables are resolved once, when a job is set up, rather than for every batch. For the
+alerts, a batch reads only those parts of them and of the counts that its holds touch.
 """
 
 from functools import partial
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdshelf.functions.rules import is_local_unfrozen, is_over_threshold
+from holdshelf.operators.joins import lookup
 from holdshelf.plans.baseline import (
+    active_patrons,
     build_baseline,
-    of_active_patrons,
     qualifying_holds,
     with_patron_data,
 )
@@ -20,8 +22,9 @@ from holdshelf.plans.counts import with_supply
 from holdshelf.plans.records import baseline_records, resolve_records
 from holdshelf.plans.reports import with_ratio
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.tables import SourceTables
-from holdshelf.sources.workspace import materialize, new_folder
+from holdshelf.sources.parted import PartedTable
+from holdshelf.sources.tables import Source, SourceTables
+from holdshelf.sources.workspace import materialize, new_folder, release
 from holdshelf.streaming.feeds import replay
 from holdshelf.streaming.keyed_table import KeyedTable
 
@@ -57,36 +60,39 @@ def track_ratio_alerts(
     alerts = alerts_table(spark, target)
     count_schema = "record_id bigint, count_active_holds bigint"
     counts = KeyedTable(spark, f"{target}/counts", count_schema, ["record_id"])
-    supply = materialize(with_supply(baseline_records(tables), tables, policy), "supply")
+    supply = PartedTable.of(with_supply(baseline_records(tables), tables, policy), "record_id")
+    patrons = PartedTable.of(active_patrons(tables, policy), "patron_record_id")
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
-        records = arrived.select("record_id").distinct()
-        totals = (
-            of_active_patrons(arrived, tables, policy)
+        totals = materialize(
+            lookup(arrived, patrons.read(arrived), "patron_record_id", "left_semi", "id")
             .select("record_id", F.lit(1).alias("count_active_holds"))
-            .unionByName(counts.read_before(batch, lambda rows: rows.join(records, "record_id")))
+            .unionByName(counts.read_before(batch, arrived))
             .groupBy("record_id")
-            .agg(F.sum("count_active_holds").alias("count_active_holds"))
+            .agg(F.sum("count_active_holds").alias("count_active_holds")),
+            "totals",
         )
-        changed = counts.update(totals, batch).join(supply, "record_id", "left")
-        alerts.update(with_ratio(changed), batch, removed=~is_over_threshold(policy))
+        counts.update(totals, batch)
+        changed = with_ratio(totals.join(supply.read(totals), "record_id", "left"))
+        alerts.update(changed, batch, removed=~is_over_threshold(policy))
+        release(totals)
 
-    requests = holds.where(is_local_unfrozen()).select("record_id", "patron_record_id").dropna()
-    return alerts.fed_by(requests, apply_batch)
+    requests = holds.where(is_local_unfrozen()).select("id", "record_id", "patron_record_id")
+    return alerts.fed_by(requests.dropna(), apply_batch)
 
 
-def stream_baseline_holds(spark: SparkSession, source: str) -> DataFrame:
+def stream_baseline_holds(spark: SparkSession, source: Source) -> DataFrame:
     """Replay an extract's holds into a stored baseline and return it."""
-    tables, target = SourceTables.from_folder(spark, source), new_folder(spark, "baseline")
+    tables, target = SourceTables.of(spark, source), new_folder(spark, "baseline")
     replay(partial(track_baseline, tables=tables, target=target), {"holds": tables.holds})
     return spark.read.schema(build_baseline(tables).schema).parquet(f"{target}/rows")
 
 
 def stream_ratio_alerts(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Replay an extract's holds and return the records that they push over their threshold."""
-    tables, target = SourceTables.from_folder(spark, source), new_folder(spark, "alerts")
+    tables, target = SourceTables.of(spark, source), new_folder(spark, "alerts")
     job = partial(track_ratio_alerts, tables=tables, target=target, policy=policy)
     replay(job, {"holds": tables.holds})
     return alerts_table(spark, target).read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdshelf.functions.rules import first_in_queue, is_local_unfrozen
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.workspace import new_folder
 from holdshelf.streaming.feeds import replay
 from holdshelf.streaming.keyed_table import KeyedTable
@@ -57,15 +57,15 @@ def track_queue_heads(holds: DataFrame, target: str) -> DataStreamWriter:
     return queue_heads_table(holds.sparkSession, target).fed_by(heads)
 
 
-def stream_branch_demand(spark: SparkSession, source: str) -> DataFrame:
+def stream_branch_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Replay an extract's holds and return each pickup branch's demand per sliding week."""
-    holds, target = SourceTables.from_folder(spark, source).holds, new_folder(spark, "demand")
+    holds, target = SourceTables.of(spark, source).holds, new_folder(spark, "demand")
     replay(partial(track_branch_demand, target=target), {"holds": holds})
     return branch_demand_table(spark, target).read()
 
 
-def stream_queue_heads(spark: SparkSession, source: str) -> DataFrame:
+def stream_queue_heads(spark: SparkSession, source: Source) -> DataFrame:
     """Replay an extract's holds and return each queue's length and the hold next in line."""
-    holds, target = SourceTables.from_folder(spark, source).holds, new_folder(spark, "heads")
+    holds, target = SourceTables.of(spark, source).holds, new_folder(spark, "heads")
     replay(partial(track_queue_heads, target=target), {"holds": holds})
     return queue_heads_table(spark, target).read()

@@ -1,90 +1,135 @@
-"""A stored table that a streaming job updates by key, writing only what each batch changed."""
+"""A stored table that a job updates by key, at a cost that follows what each batch changes."""
 
+import json
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from holdshelf.operators.joins import lookup
 from holdshelf.operators.ranking import top_in_groups
 from holdshelf.sources import files
+from holdshelf.sources.parted import PartedTable
 from holdshelf.sources.versioned import VersionedFolder
+from holdshelf.sources.workspace import materialize_measured, release
+
+_LAYERS = "_layers.json"
+
+
+class _Layer(NamedTuple):
+    name: str
+    parts: int
+    rows: int
 
 
 class KeyedTable:
-    """Each batch stores its changed rows as a version; a reader takes each key's latest row.
+    """Each batch stores its changed rows as a layer; a reader takes each key's newest row.
 
-    Every ``full_every`` batches the whole table is stored instead, which bounds a reader's work.
-    A batch that is repeated after a stop yields the same version again, and only one is read.
-    A table without ``keys`` only ever gains rows.
+    Layers are parted by the columns ``located_by``, by default the ``keys``, so a batch reads only
+    the parts that it touches. A new layer absorbs the layers before it while they are not much
+    larger than itself. Their number is therefore logarithmic, and a small batch never rewrites a
+    long history. A batch that is repeated after a stop takes the place of its first attempt. A
+    table without ``keys`` only ever gains rows.
     """
 
-    full_every = 16
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    # Absorbed layers are kept for this many batches, for readers who are still at them.
+    grace_batches = 16
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        located_by: Sequence[str] = (),
+    ):
+        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.path = path
         self._spark = spark
-        self._schema = StructType.fromDDL(f"{schema}, is_removed boolean")
+        self._schema = StructType([*columns, StructField("is_removed", BooleanType())])
         self._keys = keys
+        self._located_by = located_by or keys
         self._versions = VersionedFolder(spark, f"{path}/rows")
-        self._written_here: list[tuple[int, str]] = []
+        self._last_use_of_own: dict[str, int] = {}
 
-    def _latest_batch(self) -> int:
-        return max(self._versions.committed(), default=-1)
+    def next_batch(self) -> int:
+        """The number after that of the last complete batch."""
+        return max(self._versions.committed(), default=-1) + 1
 
-    def _open(self, folder: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(folder)
-
-    def _versions_before(self, batch: int) -> list[DataFrame]:
+    def _layers_before(self, batch: int) -> list[_Layer]:
         if batch == 0:
-            return [self._spark.createDataFrame([], self._schema).limit(0)]
-        folders = self._versions.committed()
-        last_full = (batch - 1) // self.full_every * self.full_every
-        return [self._open(folders[number]) for number in range(last_full, batch)]
+            return []
+        listed = files.read_text(self._spark, f"{self._versions.committed()[batch - 1]}/{_LAYERS}")
+        return [_Layer(*layer) for layer in json.loads(listed)]
 
-    def _commit(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store a version, and remove this run's own versions once no reader can need them."""
-        folder = self._versions.new_version(batch)
-        rows.write.parquet(folder)
-        self._versions.commit(folder)
-        self._written_here.append((batch, folder))
-        while self._written_here[0][0] <= batch - 2 * self.full_every:
-            files.remove(self._spark, self._written_here.pop(0)[1])
-        return self._open(folder)
-
-    def _merge(
-        self, versions: list[DataFrame], narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        numbered = [rows.withColumn("_version", F.lit(i)) for i, rows in enumerate(versions)]
+    def _open(self, layer: _Layer, near: DataFrame | None = None) -> DataFrame:
+        path = f"{self._versions.path}/{layer.name}"
+        stored = PartedTable(self._spark, self._schema, self._located_by, path, layer.parts)
+        return stored.read(near)
+
+    def _newest(self, layers: list[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
+        numbered = [rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(layers)]
         rows = reduce(DataFrame.unionByName, numbered)
-        rows = narrow(rows) if narrow else rows
-        if self._keys and len(versions) > 1:
-            rows = top_in_groups(rows, self._keys, [F.desc("_version")], 1, "_recency")
-        return rows.where(~F.col("is_removed")).select(self._schema.names)
+        if wanted is not None:
+            rows = lookup(rows, wanted, self._located_by, "left_semi")
+        if self._keys and len(layers) > 1:
+            rows = top_in_groups(rows, self._keys, [F.desc("_layer")], 1, "_recency")
+        return rows.drop("_layer", "_recency")
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        return self.read_before(self._latest_batch() + 1)
-
-    def read_before(
-        self, batch: int, narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """The table before a batch. ``narrow`` picks rows by key ahead of the merge's shuffle."""
-        return self._merge(self._versions_before(batch), narrow).drop("is_removed")
-
-    def update(self, changes: DataFrame, batch: int, removed: Column | bool = False) -> DataFrame:
-        """Insert or replace one row per key, or delete it if ``removed``; return the version."""
-        if batch < self._latest_batch():
+        return self.read_before(self.next_batch())
+
+    def read_before(self, batch: int, near: DataFrame | None = None) -> DataFrame:
+        """The table before a batch: all of it, or the rows located like any in ``near``."""
+        if not (layers := self._layers_before(batch)):
+            return self._spark.createDataFrame([], self._schema).limit(0).drop("is_removed")
+        wanted = None if near is None else near.select(*self._located_by).distinct()
+        rows = self._newest([self._open(layer, wanted) for layer in layers], wanted)
+        return rows.where(~F.col("is_removed")).drop("is_removed")
+
+    def update(self, changes: DataFrame, batch: int, removed: Column | bool = False) -> None:
+        """Insert or replace one row per key, or delete it if ``removed``."""
+        if batch < self.next_batch() - 1:
             raise RuntimeError(f"{self.path} is ahead of its stream; was the checkpoint lost?")
-        rows = changes.withColumn("is_removed", F.lit(removed)).select(self._schema.names)
-        if batch and batch % self.full_every == 0:
-            rows = self._merge([*self._versions_before(batch), rows])
-        return self._commit(rows, batch)
+        columns = [F.col(f"`{column.name}`").cast(column.dataType) for column in self._schema]
+        marked = changes.withColumn("is_removed", F.lit(removed)).select(columns)
+        changed, size = materialize_measured(marked, "changes", F.count("*"))
+        layers, absorbed = self._layers_before(batch), [changed]
+        while layers and layers[-1].rows <= 2 * size:
+            size += layers[-1].rows
+            absorbed.insert(0, self._open(layers.pop()))
+        rows = self._newest(absorbed)
+        if not layers:
+            rows = rows.where(~F.col("is_removed"))
+
+        folder = self._versions.new_version(batch)
+        stored = PartedTable.write(rows, self._located_by, folder, size)
+        if len(absorbed) > 1:
+            size = stored.read().count()
+        layers.append(_Layer(folder.rpartition("/")[2], stored.parts, size))
+        files.write_text(self._spark, f"{folder}/{_LAYERS}", json.dumps(layers))
+        self._versions.commit(folder)
+        release(changed)
+        self._remove_unused(layers, batch)
+
+    def _remove_unused(self, layers: list[_Layer], batch: int) -> None:
+        """Remove the layers that this run wrote itself and that no reader can need any more."""
+        self._last_use_of_own[layers[-1].name] = batch
+        in_use = {layer.name for layer in layers}
+        for name, last_use in list(self._last_use_of_own.items()):
+            if name in in_use:
+                self._last_use_of_own[name] = batch
+            elif last_use < batch - self.grace_batches:
+                files.remove(self._spark, f"{self._versions.path}/{name}")
+                del self._last_use_of_own[name]
 
     def fed_by(
-        self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], object] | None = None
+        self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None] | None = None
     ) -> DataStreamWriter:
         """A writer that hands each batch's new or updated rows to ``apply_batch`` or ``update``."""
         return (

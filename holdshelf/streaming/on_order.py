@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdshelf.operators.joins import lookup
-from holdshelf.plans.supply import order_states, total_open_orders
+from holdshelf.plans.supply import merge_order_states, order_events, total_open_orders
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.tables import SourceTables
-from holdshelf.sources.workspace import new_folder
+from holdshelf.sources.parted import PartedTable
+from holdshelf.sources.tables import Source, SourceTables
+from holdshelf.sources.workspace import materialize, new_folder, release
 from holdshelf.streaming.feeds import replay
 from holdshelf.streaming.keyed_table import KeyedTable
 
@@ -24,32 +25,38 @@ def on_order_table(spark: SparkSession, target: str) -> KeyedTable:
 def track_copies_on_order(
     lines: DataFrame, receipts: DataFrame, tables: SourceTables, target: str, policy: HoldsPolicy
 ) -> DataStreamWriter:
-    """Keep each order's state in the stream, and total anew the titles whose orders change.
+    """Keep each order's state in a table, and total anew the titles whose orders change.
 
-    A receipt closes its order whether it arrives before or after the order's lines.
+    A receipt closes its order whether it arrives before or after the order's lines. A batch reads
+    the links and states of its own orders and of the other orders of their titles, and no more.
     """
     spark = lines.sparkSession
     totals = on_order_table(spark, target)
-    order_schema = "order_record_id bigint, copies bigint, is_received boolean"
+    order_schema = "order_record_id bigint, branch_lines bigint, copies bigint, is_received boolean"
     orders = KeyedTable(spark, f"{target}/orders", order_schema, ["order_record_id"])
     links = tables.title_orders.select("bib_record_id", "order_record_id").dropna()
-
-    def apply_batch(changed_orders: DataFrame, batch: int) -> None:
-        changed = lookup(links, orders.update(changed_orders, batch), "order_record_id")
-        titles = changed.select("bib_record_id").distinct()
-        their_links = lookup(links, titles, "bib_record_id")
-        sums = total_open_orders(their_links, orders.read_before(batch + 1))
+    by_title, by_order = (PartedTable.of(links, key) for key in links.columns)
+
+    def apply_batch(events: DataFrame, batch: int) -> None:
+        earlier = orders.read_before(batch, events)
+        orders.update(merge_order_states(events.unionByName(earlier)), batch)
+        changed = events.select("order_record_id").distinct()
+        affected = lookup(by_order.read(changed), changed, "order_record_id")
+        titles = materialize(affected.select("bib_record_id").distinct(), "titles")
+        their_links = lookup(by_title.read(titles), titles, "bib_record_id")
+        sums = total_open_orders(their_links, orders.read_before(batch + 1, their_links))
         changes = titles.join(sums.withColumn("is_open", F.lit(True)), "bib_record_id", "left")
         totals.update(changes, batch, removed=F.isnull("is_open"))
+        release(titles)
 
-    return totals.fed_by(order_states(lines, receipts, policy), apply_batch)
+    return totals.fed_by(order_events(lines, receipts, policy), apply_batch)
 
 
 def stream_copies_on_order(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Replay an extract's order lines and receipts and return each title's copies on order."""
-    tables, target = SourceTables.from_folder(spark, source), new_folder(spark, "on-order")
+    tables, target = SourceTables.of(spark, source), new_folder(spark, "on-order")
     job = partial(track_copies_on_order, tables=tables, target=target, policy=policy)
     replay(job, {"lines": tables.order_lines, "receipts": tables.receipts})
     return on_order_table(spark, target).read()

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdshelf.functions.dates import seconds, time_slot
-from holdshelf.operators.joins import lookup
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.workspace import new_folder
 from holdshelf.streaming.feeds import replay
 from holdshelf.streaming.keyed_table import KeyedTable
@@ -66,26 +65,21 @@ def track_repeats(
     """
     spark = holds.sparkSession
     repeats = repeats_table(spark, target)
-    seen = KeyedTable(spark, f"{target}/seen", _HOLD_SCHEMA, keys=[])
+    seen_schema, place = f"{_HOLD_SCHEMA}, slot bigint", [*_REQUEST, "slot"]
+    seen = KeyedTable(spark, f"{target}/seen", seen_schema, keys=[], located_by=place)
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
-        spans = arrived.groupBy(*_REQUEST).agg(
-            (F.min("placed_gmt") - seconds(within_seconds)).alias("since"),
-            (F.max("placed_gmt") + seconds(within_seconds)).alias("until"),
-        )
-        nearby = (
-            lookup(seen.read_before(batch), spans, _REQUEST)
-            .where(F.col("placed_gmt").between(F.col("since"), F.col("until")))
-            .select(*arrived.columns)
-        )
+        slot = time_slot(F.col("placed_gmt"), within_seconds)
+        around = arrived.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
+        nearby = seen.read_before(batch, around).drop("slot")
         repeats.update(find_repeats(arrived.unionByName(nearby), within_seconds), batch)
-        seen.update(arrived, batch)
+        seen.update(arrived.withColumn("slot", slot), batch)
 
     return repeats.fed_by(holds.select("id", *_REQUEST, "placed_gmt").dropna(), apply_batch)
 
 
-def stream_repeat_holds(spark: SparkSession, source: str) -> DataFrame:
+def stream_repeat_holds(spark: SparkSession, source: Source) -> DataFrame:
     """Replay an extract's holds and return those that repeat a request within ten minutes."""
-    holds, target = SourceTables.from_folder(spark, source).holds, new_folder(spark, "repeats")
+    holds, target = SourceTables.of(spark, source).holds, new_folder(spark, "repeats")
     replay(partial(track_repeats, target=target), {"holds": holds})
     return repeats_table(spark, target).read()

@@ -12,8 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from holdshelf.functions.dates import seconds, time_slot
 from holdshelf.functions.rules import is_true
-from holdshelf.operators.joins import lookup
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.workspace import new_folder
 from holdshelf.streaming.feeds import replay
 from holdshelf.streaming.keyed_table import KeyedTable
@@ -27,7 +26,8 @@ def sessions_table(spark: SparkSession, target: str) -> KeyedTable:
         "patron_record_id bigint, first_placed_gmt timestamp_ntz, last_placed_gmt timestamp_ntz,"
         " holds bigint, smallest_id bigint"
     )
-    return KeyedTable(spark, target, schema, ["patron_record_id", "first_placed_gmt"])
+    keys = ["patron_record_id", "first_placed_gmt"]
+    return KeyedTable(spark, target, schema, keys, located_by=keys[:1])
 
 
 def _bursts(holds: DataFrame, pause_seconds: int) -> DataFrame:
@@ -82,8 +82,7 @@ def track_sessions(
     sessions = sessions_table(holds.sparkSession, target)
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
-        patrons = arrived.select("patron_record_id").distinct()
-        stored = sessions.read_before(batch, lambda rows: lookup(rows, patrons, "patron_record_id"))
+        stored = sessions.read_before(batch, arrived)
         changes = _changed_sessions(stored, _bursts(arrived, pause_seconds), pause_seconds)
         sessions.update(changes, batch, removed=F.col("absorbed"))
 
@@ -91,8 +90,8 @@ def track_sessions(
     return sessions.fed_by(placements, apply_batch)
 
 
-def stream_patron_sessions(spark: SparkSession, source: str) -> DataFrame:
+def stream_patron_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Replay an extract's holds and return each patron's visits."""
-    holds, target = SourceTables.from_folder(spark, source).holds, new_folder(spark, "sessions")
+    holds, target = SourceTables.of(spark, source).holds, new_folder(spark, "sessions")
     replay(partial(track_sessions, target=target), {"holds": holds})
     return sessions_table(spark, target).read()

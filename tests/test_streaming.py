@@ -1,8 +1,10 @@
 """Streaming jobs batch by batch: late rows, stops, and long runs."""
 
+import inspect
 import random
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdshelf import DEFAULT_POLICY, SourceTables
-from holdshelf.catalog import REPLAYS
+from holdshelf.catalog import REPLAYS, STREAMS
+from holdshelf.sources import parted
 from holdshelf.sources.schemas import SCHEMAS
 from holdshelf.streaming import arrivals, demand, on_order, repeats, visits
 from holdshelf.streaming.feeds import catch_up, read_feed
@@ -20,6 +23,8 @@ from tests.support.compare import assert_as_defined, run_sql, values
 from tests.support.library import ago
 from tests.support.stops import stopped_at_commit
 
+ORDER_TABLES = ("order_record_cmf", "order_record_received")
+
 
 class Feed:
     """A stream of one source table, to which a test sends rows."""
@@ -50,16 +55,18 @@ def request(hold, minute):
 
 
 @pytest.mark.parametrize(
-    ("track", "table", "definition"),
+    ("track", "table", "definition", "commits"),
     [
-        (arrivals.track_ratio_alerts, arrivals.alerts_table, "ratio_alerts"),
-        (demand.track_branch_demand, demand.branch_demand_table, "branch_demand"),
-        (demand.track_queue_heads, demand.queue_heads_table, "queue_heads"),
-        (visits.track_sessions, visits.sessions_table, "patron_sessions"),
-        (repeats.track_repeats, repeats.repeats_table, "repeat_holds"),
+        (arrivals.track_ratio_alerts, arrivals.alerts_table, "ratio_alerts", 2),
+        (demand.track_branch_demand, demand.branch_demand_table, "branch_demand", 1),
+        (demand.track_queue_heads, demand.queue_heads_table, "queue_heads", 1),
+        (visits.track_sessions, visits.sessions_table, "patron_sessions", 1),
+        (repeats.track_repeats, repeats.repeats_table, "repeat_holds", 2),
     ],
 )
-def test_a_stopped_batch_counts_once(spark, awkward, holds, target, track, table, definition):
+def test_a_stopped_batch_counts_once(
+    spark, awkward, holds, target, track, table, definition, commits
+):
     if track is arrivals.track_ratio_alerts:
         tables = SourceTables.from_folder(spark, awkward)
         track = partial(track, tables=tables, policy=DEFAULT_POLICY)
@@ -72,10 +79,77 @@ def test_a_stopped_batch_counts_once(spark, awkward, holds, target, track, table
     with stopped_at_commit():
         catch_up(track(holds.stream, target=target))
     assert table(spark, target).read().count() == before
+    if commits == 2:
+        with stopped_at_commit(2):
+            catch_up(track(holds.stream, target=target))
     catch_up(track(holds.stream, target=target))
     assert_as_defined(table(spark, target).read(), awkward, definition)
 
 
+def test_a_stopped_batch_of_orders_counts_once(spark, awkward, tmp_path, target):
+    feeds = {name: Feed(spark, tmp_path, name) for name in ORDER_TABLES}
+    streams = [feed.stream for feed in feeds.values()]
+    tables = SourceTables.from_folder(spark, awkward)
+    job = on_order.track_copies_on_order(*streams, tables, target, DEFAULT_POLICY)
+    for half in (0, 1):
+        for name, feed in feeds.items():
+            feed.send(*run_sql(awkward, f"FROM {name}").to_pylist()[half::2])
+        with stopped_at_commit(half + 1):
+            catch_up(job)
+        catch_up(job)
+    assert_as_defined(on_order.on_order_table(spark, target).read(), awkward, "copies_on_order")
+
+
+def test_a_stopped_batch_of_the_baseline_counts_once(spark, awkward, holds, target):
+    tables = SourceTables.from_folder(spark, awkward)
+    rows = run_sql(awkward, "FROM hold_request").to_pylist()
+    holds.send(*rows[:600])
+    catch_up(arrivals.track_baseline(holds.stream, tables, target))
+    holds.send(*rows[600:1000])
+    holds.send(*rows[1000:])
+    is_fatal = F.col("id").isin([row["id"] for row in rows[-20:]])
+    stop = F.when(is_fatal, F.raise_error("stopped by the test")).otherwise(F.col("note"))
+    with pytest.raises(Exception, match="stopped by the test"):
+        catch_up(arrivals.track_baseline(holds.stream.withColumn("note", stop), tables, target))
+    catch_up(arrivals.track_baseline(holds.stream, tables, target))
+    # A stop between the sink's commit and the stream's own leaves the latter unwritten.
+    for commit in Path(target, "checkpoint", "commits").glob("*1*"):
+        commit.unlink()
+    catch_up(arrivals.track_baseline(holds.stream, tables, target))
+    assert_as_defined(spark.read.parquet(f"{target}/rows"), awkward, "baseline_holds")
+
+
+@pytest.mark.parametrize("name", ["ratio_alerts", "sessions", "repeats", "copies_on_order"])
+def test_one_row_after_a_long_history_reads_little_state(
+    spark, library, written, tmp_path, target, monkeypatch, name
+):
+    history, rows_read, read = 1_000, [], parted.PartedTable.read
+    monkeypatch.setattr(parted, "ROWS_PER_PART", 50)
+    for _ in range(history):
+        library.order(library.title(copies=1, holds=1), (1, "main"))
+    sources = {"holds": "hold_request", "lines": ORDER_TABLES[0], "receipts": ORDER_TABLES[1]}
+    feeds = {parameter: Feed(spark, tmp_path, table) for parameter, table in sources.items()}
+    given = {parameter: feed.stream for parameter, feed in feeds.items()}
+    given.update(tables=SourceTables.of(spark, written()), target=target, policy=DEFAULT_POLICY)
+    track = STREAMS[f"track_{name}"]
+    job = track(**{key: given[key] for key in given.keys() & inspect.signature(track).parameters})
+
+    def deliver(rows):
+        for parameter, table in sources.items():
+            feeds[parameter].send(*library.rows[table][:rows])
+        catch_up(job)
+
+    def counting_read(table, near=None):
+        rows = read(table, near)
+        rows_read.append(rows.count())
+        return rows
+
+    deliver(history)
+    monkeypatch.setattr(parted.PartedTable, "read", counting_read)
+    deliver(1)
+    assert 0 < max(rows_read) < history / 4
+
+
 def test_an_alert_appears_with_the_hold_that_breaches(spark, library, written, holds, target):
     library.title(copies=1, holds=5)
     tables, rows = SourceTables.from_folder(spark, written()), library.rows["hold_request"]
@@ -86,6 +160,27 @@ def test_an_alert_appears_with_the_hold_that_breaches(spark, library, written, h
         assert values(arrivals.alerts_table(spark, target).read(), "count_active_holds") == expected
 
 
+def test_a_hold_counts_in_the_seven_weeks_that_contain_it(spark, holds, target):
+    holds.send(request(1, 0) | {"is_frozen": True}, request(2, 12 * 60) | {"is_ill": True})
+    holds.send({"id": 3})
+    catch_up(demand.track_branch_demand(holds.stream, target))
+    weeks = demand.branch_demand_table(spark, target).read().sort("window_start")
+    counts = values(weeks, "holds", "frozen_holds", "inter_library_holds")
+    assert counts == [(1, 1, 0), *[(2, 1, 1)] * 6, (1, 0, 1)]
+    assert weeks.first()[:3] == (None, ago(days=6.5), ago(days=-0.5))
+
+
+def test_a_late_hold_takes_over_the_head_of_its_queue(spark, holds, target):
+    def head_after(*arriving):
+        holds.send(*[dict.fromkeys(["is_ir", "is_ill", "is_frozen"], False) | h for h in arriving])
+        catch_up(demand.track_queue_heads(holds.stream, target))
+        return values(demand.queue_heads_table(spark, target).read(), "queue_length", "head_id")
+
+    undated = request(1, 0) | {"placed_gmt": None}
+    assert head_after(undated, request(6, 5), request(5, 5)) == [(3, 5)]
+    assert head_after(request(7, 4), request(8, 0) | {"is_frozen": None}) == [(4, 7)]
+
+
 def test_a_late_hold_unites_and_extends_sessions(spark, holds, target):
     def sessions_after(*arriving):
         holds.send(*arriving)
@@ -140,7 +235,7 @@ def test_a_receipt_closes_its_order_whenever_it_arrives(spark, library, written,
 def test_a_keyed_table_stays_right_and_bounded_over_many_batches(spark, tmp_path):
     rng, expected = random.Random(7), {}
     table = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"])
-    table.full_every = 3
+    table.grace_batches = 3
     for batch in range(10):
         changes = {key: rng.choice([batch, batch, -1]) for key in rng.sample([None, *range(9)], 4)}
         expected = {key: value for key, value in (expected | changes).items() if value >= 0}
@@ -150,14 +245,14 @@ def test_a_keyed_table_stays_right_and_bounded_over_many_batches(spark, tmp_path
         stored = values(table.read(), "key", "value")
         assert (dict(stored), len(stored)) == (expected, len(expected))
     kept = {int(folder.name.split("-")[1]) for folder in (tmp_path / "rows").iterdir()}
-    assert kept == set(range(4, 10))
+    assert set(range(6, 10)) <= kept <= set(range(4, 10))
     with pytest.raises(RuntimeError, match="checkpoint lost"):
         table.update(rows, 0)
 
 
-@pytest.mark.parametrize("name", ["ratio_alerts", "copies_on_order", "repeat_holds"])
-def test_jobs_with_two_tables_stay_right_when_those_are_stored_whole(
-    spark, awkward, monkeypatch, name
-):
-    monkeypatch.setattr(KeyedTable, "full_every", 1)
+@pytest.mark.parametrize(
+    "name", ["ratio_alerts", "copies_on_order", "repeat_holds", "patron_sessions"]
+)
+def test_jobs_stay_right_when_their_state_has_many_parts(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(parted, "ROWS_PER_PART", 25)
     assert_as_defined(REPLAYS[f"stream_{name}"](spark, awkward), awkward, name)
