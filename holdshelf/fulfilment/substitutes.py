@@ -3,21 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdshelf.functions.arithmetic import or_zero
 from holdshelf.functions.rules import is_reportable_material
 from holdshelf.functions.text import title_name
 from holdshelf.operators.joins import lookup
+from holdshelf.operators.ranking import rank_in_groups
 from holdshelf.plans.counts import count_demand
 from holdshelf.plans.records import title_details
 from holdshelf.plans.supply import with_title_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import TITLE, TITLE_TEXT_TAG
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.workspace import materialize
 
 # A name is joined on its hash, which lookups need, and on its text, which keeps them exact.
 _NAME = ["name_hash", "name"]
-_MAIN_NAME = ["main_name_hash", "main_name"]
 
 
 def _named_titles(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
@@ -39,25 +38,34 @@ def _named_titles(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
     return named.withColumn("name_hash", F.xxhash64("name"))
 
 
-def _count_further_candidates(wants: DataFrame, offers: DataFrame) -> DataFrame:
-    """Per needy title, the distinct candidates that have one of its names but not its main name.
+def _count_candidates(wants: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per needy title, the distinct ``candidates`` that have any of its names.
 
-    They are worked out once per pair of names, however many titles bear that pair.
+    Names are numbered from the most to the least offered, and a title's names are taken in that
+    order. Each adds the candidates that have none of the names before it. That number is worked
+    out once per distinct sequence of names, so the candidates under a common name are listed
+    once, however many titles bear it and whatever rarer names these have besides.
     """
-    side_names = wants.where(F.col("name") != F.col("main_name"))
-    offers = offers.select(F.col("bib_record_id").alias("candidate"), *_NAME)
-    main_offers = offers.toDF("candidate", *_MAIN_NAME)
-    further = (
-        side_names.select(*_NAME, *_MAIN_NAME)
-        .distinct()
-        .transform(lookup, offers, _NAME)
-        .transform(lookup, main_offers, ["candidate", *_MAIN_NAME], "left_anti")
-    )
-    return (
-        lookup(side_names, further, _NAME + _MAIN_NAME)
-        .groupBy("bib_record_id")
-        .agg(F.count_distinct("candidate").alias("further_candidates"))
+
+    def name_lists(titles: DataFrame) -> DataFrame:
+        numbered = lookup(titles, numbers, _NAME).groupBy("bib_record_id")
+        lists = numbered.agg(F.sort_array(F.collect_list("number")).alias("names"))
+        return lists.select("*", F.posexplode("names").alias("place", "number")).select(
+            "bib_record_id", "number", F.slice("names", 1, F.col("place")).alias("before")
+        )
+
+    wanted = lookup(offers.groupBy(*_NAME).count(), wants.select(*_NAME).distinct(), _NAME)
+    numbers = rank_in_groups(wanted, [], [F.desc("count"), "name"], "number")
+    steps = materialize(name_lists(wants), "name-steps")
+    offered = name_lists(offers).select("number", F.col("before").alias("commoner_names"))
+    added = (
+        lookup(offered, steps.select("number", "before").distinct(), "number")
+        .where(~F.arrays_overlap("before", "commoner_names"))
+        .groupBy("number", "before")
+        .count()
     )
+    counted = lookup(steps, added, ["number", "before"])
+    return counted.groupBy("bib_record_id").agg(F.sum("count").alias("candidates"))
 
 
 def find_substitutes(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
@@ -65,7 +73,7 @@ def find_substitutes(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
 
     The best is of the same material if possible, then has the most copies, then the smallest
     id. Thousands of titles may share a name such as "Poems", so candidates are counted and
-    ranked per name, and those under a title's main (most common) name are never listed.
+    ranked by name, and never paired with the titles.
     """
     named = materialize(_named_titles(tables, policy), "named-titles")
     offers = named.where(F.col("count_active_copies") > 0)
@@ -78,24 +86,20 @@ def find_substitutes(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
             F.col("bib_record_id").alias("id"),
         )
     )
-    per_name = offers.groupBy(*_NAME).agg(F.count("*").alias("offers"), best.alias("any"))
+    per_name = offers.groupBy(*_NAME).agg(best.alias("any"))
     per_material = offers.groupBy(*_NAME, "bcode2").agg(best.alias("same"))
-    matches = materialize(
+    matches = (
         lookup(lookup(wants, per_name, _NAME), per_material, [*_NAME, "bcode2"], "left")
         .groupBy("bib_record_id", "count_active_holds")
         .agg(
-            F.max(F.struct("offers", *_NAME)).alias("main"),
             F.max("same").isNotNull().alias("same_material"),
             F.coalesce(F.max("same"), F.max("any")).alias("best"),
-        ),
-        "matches",
+        )
     )
-    main_names = matches.select("bib_record_id", "main.name_hash", "main.name")
-    wants = lookup(wants, main_names.toDF("bib_record_id", *_MAIN_NAME), "bib_record_id")
-    return matches.join(_count_further_candidates(wants, offers), "bib_record_id", "left").select(
+    return matches.join(_count_candidates(wants, offers), "bib_record_id").select(
         "bib_record_id",
         "count_active_holds",
-        (F.col("main.offers") + or_zero("further_candidates")).alias("candidates"),
+        "candidates",
         F.col("best.id").alias("substitute_bib_record_id"),
         "same_material",
         F.col("best.copies").alias("substitute_active_copies"),
@@ -103,7 +107,7 @@ def find_substitutes(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
 
 
 def substitute_titles(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Find a record with the same title text and active copies for titles that have none."""
-    return find_substitutes(SourceTables.from_folder(spark, source), policy)
+    return find_substitutes(SourceTables.of(spark, source), policy)

@@ -1,70 +1,98 @@
 """Further titles for waiting patrons, from rules of the form "who waits for A also wants B".
 
-Scores come from joining each patron's titles to the rules, so the work follows the number of
-holds and not the product of patrons and titles.
+Rules are learned as in a skip-gram model: every hold is paired with the next few holds of the same
+patron. All holds of even the largest account take part, yet the pairs, the rules and the scores
+all grow in proportion to the holds.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdshelf.operators.baskets import frequent_pairs
 from holdshelf.operators.joins import lookup
 from holdshelf.operators.ranking import count_up_to, rank_in_groups, top_in_groups
 from holdshelf.plans.baseline import active_holds
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.workspace import materialize
 
-# A rule needs this many patrons who hold both titles, and this confidence. The confidence is
-# estimated as if a few more patrons held A alone, which tempers rules drawn from few patrons.
-MIN_SHARED_PATRONS = 3
-MIN_CONFIDENCE = 0.08
-_DOUBTING_PATRONS = 5
-
 # A title that more than this share of the patrons wait for needs no recommending.
 _UBIQUITOUS_SHARE = 0.25
 
 _PAIR = ["patron_record_id", "bib_record_id"]
 
 
+@dataclass(frozen=True)
+class RuleSettings:
+    """The size of the model. The defaults were chosen with :func:`validation_hits`."""
+
+    # Holds of one patron are paired if they are at most this far apart in the order of their ids.
+    window: int = 8
+    # The strongest rules that are kept for each title.
+    rules_per_title: int = 10
+    # Confidence is estimated as if this many more patrons held A alone, and one fewer held both.
+    # That tempers rules drawn from few patrons.
+    doubting_patrons: int = 5
+
+
+def hide_newest(interests: DataFrame) -> DataFrame:
+    """Mark as ``is_hidden`` the newest title of each patron who has three or more."""
+    newest = interests.groupBy("patron_record_id").agg(
+        F.when(F.count("*") >= 3, F.max("first_id")).alias("hidden_id")
+    )
+    return lookup(interests, newest, "patron_record_id").select(
+        *_PAIR, "first_id", F.col("first_id").eqNullSafe(F.col("hidden_id")).alias("is_hidden")
+    )
+
+
 def split_interests(holds: DataFrame) -> DataFrame:
     """The distinct pairs of patron and title, without ubiquitous titles, for training or testing.
 
-    The newest title of each patron with three or more ``is_hidden``, to measure the model by.
+    Each has the ``first_id`` of its holds. Some are hidden, to measure the model by.
     """
     pairs = holds.dropna(subset=_PAIR).groupBy(*_PAIR).agg(F.min("id").alias("first_id"))
     pairs = materialize(pairs, "interests")
     patrons = pairs.select("patron_record_id").distinct().count()
     audiences = pairs.groupBy("bib_record_id").count()
     ubiquitous = audiences.where(F.col("count") > patrons * _UBIQUITOUS_SHARE)
-    pairs = lookup(pairs, ubiquitous, "bib_record_id", "left_anti")
-    newest = pairs.groupBy("patron_record_id").agg(
-        F.when(F.count("*") >= 3, F.max("first_id")).alias("hidden_id")
-    )
-    return lookup(pairs, newest, "patron_record_id").select(
-        *_PAIR, F.col("first_id").eqNullSafe(F.col("hidden_id")).alias("is_hidden")
-    )
+    return hide_newest(lookup(pairs, ubiquitous, "bib_record_id", "left_anti"))
 
 
-def learn_rules(pairs: DataFrame) -> DataFrame:
+def learn_rules(pairs: DataFrame, settings: RuleSettings) -> DataFrame:
     """The ``confidence`` that a patron who holds ``bib_record_id`` also wants ``suggested``."""
-    confidence = F.col("shared") / (F.col("support") + _DOUBTING_PATRONS)
-    return (
-        frequent_pairs(pairs.select(*_PAIR).toDF("basket", "item"), MIN_SHARED_PATRONS)
-        .select("item", "other", confidence)
-        .toDF("bib_record_id", "suggested", "confidence")
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+    placed = rank_in_groups(pairs, ["patron_record_id"], ["first_id", "bib_record_id"], "place")
+    distances = [step for step in range(-settings.window, settings.window + 1) if step]
+    nearby = placed.select(*_PAIR, "place", F.explode(F.lit(distances)).alias("distance")).select(
+        "patron_record_id",
+        (F.col("place") + F.col("distance")).alias("place"),
+        F.col("bib_record_id").alias("suggested"),
     )
+    shared = (
+        placed.join(nearby.where(F.col("place") > 0), ["patron_record_id", "place"])
+        .groupBy("bib_record_id", "suggested")
+        .agg(F.count("*").alias("shared"))
+    )
+    confidence = (F.col("shared") - 1) / (F.col("count") + settings.doubting_patrons)
+    audiences = pairs.groupBy("bib_record_id").count()
+    rules = lookup(shared.where(F.col("shared") > 1), audiences, "bib_record_id")
+    rules = rules.select("bib_record_id", "suggested", confidence.alias("confidence"))
+    strongest = [F.desc("confidence"), "suggested"]
+    return top_in_groups(rules, ["bib_record_id"], strongest, settings.rules_per_title, "rule")
 
 
-def recommend(pairs: DataFrame, titles: int = 10) -> DataFrame:
+def recommend(
+    pairs: DataFrame, titles: int = 10, settings: RuleSettings = RuleSettings()
+) -> DataFrame:
     """Each patron's best ``titles`` among those in ``pairs`` that they do not hold themselves.
 
     A title scores the summed confidence of the patron's rules for it. All other titles rank
     below by popularity; of those, only the first ``titles`` plus one per own title can matter.
+    Without a ``first_id`` column, a patron's titles are taken in the order of their ids.
     """
-    pairs = materialize(pairs.select(*_PAIR), "training-pairs")
-    by_rule = lookup(pairs, learn_rules(pairs), "bib_record_id").select(
+    first_id = F.col("first_id" if "first_id" in pairs.columns else "bib_record_id")
+    pairs = materialize(pairs.select(*_PAIR, first_id.alias("first_id")), "training-pairs")
+    by_rule = lookup(pairs, learn_rules(pairs, settings), "bib_record_id").select(
         "patron_record_id", F.col("suggested").alias("bib_record_id"), "confidence"
     )
     audiences = pairs.groupBy("bib_record_id").count()
@@ -72,7 +100,7 @@ def recommend(pairs: DataFrame, titles: int = 10) -> DataFrame:
     depths = pairs.groupBy("patron_record_id").agg((F.count("*") + titles).alias("depth"))
     by_popularity = lookup(count_up_to(depths, "depth", "popularity"), popular, "popularity")
 
-    score = F.coalesce(F.round(F.sum("confidence"), 9), MIN_CONFIDENCE / (F.min("popularity") + 1))
+    score = F.coalesce(F.round(F.sum("confidence"), 9), 1 / F.min("popularity") - 1)
     candidates = (
         by_rule.unionByName(by_popularity.select(*_PAIR, "popularity"), allowMissingColumns=True)
         .unionByName(pairs.withColumn("is_own", F.lit(True)), allowMissingColumns=True)
@@ -85,9 +113,19 @@ def recommend(pairs: DataFrame, titles: int = 10) -> DataFrame:
     return best.select("patron_record_id", rank, "bib_record_id", "score")
 
 
+def validation_hits(training: DataFrame, settings: RuleSettings) -> int:
+    """How many titles are recommended when they in turn are hidden among the ``training`` pairs.
+
+    This compares settings without a look at the pairs that will measure the final model.
+    """
+    split = materialize(hide_newest(training), "validation")
+    recommended = recommend(split.where(~F.col("is_hidden")), settings=settings)
+    return recommended.join(split.where("is_hidden"), _PAIR).count()
+
+
 def title_recommendations(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Recommend ten further titles to each waiting patron, keeping a test set out of training."""
-    interests = split_interests(active_holds(SourceTables.from_folder(spark, source), policy))
+    interests = split_interests(active_holds(SourceTables.of(spark, source), policy))
     return recommend(interests.where(~F.col("is_hidden")))

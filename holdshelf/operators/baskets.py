@@ -1,42 +1,58 @@
-"""Exact counts of items that occur together, where one basket may hold nearly all items.
+"""Exact counts of items that occur together, where some baskets may hold nearly all items.
 
-Every function takes ``members``: the distinct pairs of ``basket`` and ``item``, both whole
-numbers. Only baskets of at most ``small_basket`` items are expanded into their pairs, which keeps
-that work linear in the input. Larger baskets are counted in full too, but by probing them for
-the pairs that can still reach the required count.
+Every function takes ``members``: the distinct pairs of ``basket`` and ``item``, both whole numbers.
+The baskets are split where their size meets their number: at most h are large, and the others
+have at most h items. Any other ``small_basket`` gives the same result.
+
+Only small baskets are expanded into pairs. Within a large basket, items that lie in the same
+still larger baskets form a class, and classes are compared instead of items. The n largest
+baskets have fewer than 2**n classes together, however many items they hold.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdshelf.functions.arithmetic import divide_up, or_zero
+from holdshelf.functions.arithmetic import divide_up
 from holdshelf.operators.joins import lookup, spread
 from holdshelf.operators.ranking import top_in_groups
 from holdshelf.sources.workspace import materialize, materialize_measured
 
-SMALL_BASKET = 128
+_SLICE_CLASSES = 128
+
+
+def _balanced_size(sizes: DataFrame) -> int:
+    """The smallest h such that at most h baskets have more than h items."""
+    larger = 0
+    # n members have fewer than the square root of 2n different basket sizes.
+    for size, baskets in sorted(sizes.groupBy("size").count().collect(), reverse=True):
+        if larger + baskets >= size:
+            return max(size, larger)
+        larger += baskets
+    return larger
 
 
-def _frequent_members(members: DataFrame, min_baskets: int) -> tuple[DataFrame, int]:
-    """The members whose item is frequent, with its ``support`` and their ``basket_size``.
+class _Baskets:
+    """The ``members`` whose item is frequent, those in ``small`` baskets, and the ``items``.
 
-    Also returns the largest basket size.
+    An item has its ``support`` and its ``large`` baskets, from the largest down.
     """
-    members = materialize(members, "members")
-    support = members.groupBy("item").agg(F.count("*").alias("support"))
-    sizes = members.groupBy("basket").agg(F.count("*").alias("basket_size"))
-    frequent = lookup(members, support.where(F.col("support") >= min_baskets), "item")
-    sized = lookup(frequent, sizes.where(F.col("basket_size") > 1), "basket")
-    sized, largest = materialize_measured(sized, "frequent-members", F.max("basket_size"))
-    return sized, largest or 0
 
+    def __init__(self, members: DataFrame, min_baskets: int, small_basket: int | None):
+        members = materialize(members, "members")
+        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+        is_large = F.col("size") > (small_basket or _balanced_size(sizes))
+        support = members.groupBy("item").agg(F.count("*").alias("support"))
+        frequent = lookup(members, support.where(F.col("support") >= min_baskets), "item")
+        sized = lookup(frequent, sizes.where(F.col("size") > 1), "basket")
+        self.members = materialize(sized, "frequent-members")
+        self.small = self.members.where(~is_large)
 
-def _with_supports(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    support = members.select("item", "support").distinct()
-    return lookup(lookup(pairs, support, "item"), support.toDF("other", "other_support"), "other")
+        large = F.collect_list(F.when(is_large, F.struct("size", "basket")))
+        largest_first = F.sort_array(large, asc=False)["basket"].alias("large")
+        items = self.members.groupBy("item", "support").agg(largest_first)
+        self.items = materialize(items, "items")
 
 
 def _count_in_small_baskets(members: DataFrame) -> DataFrame:
@@ -53,86 +69,81 @@ def _count_in_small_baskets(members: DataFrame) -> DataFrame:
     )
 
 
-def _candidates_in_large_baskets(
-    large: DataFrame, partners: DataFrame, min_shared: int, slice_size: int
-) -> DataFrame:
-    """Pairs of an item and one of ``partners`` that might share ``min_shared`` large baskets.
+def _classes(items: DataFrame, min_shared: int) -> DataFrame:
+    """Each item's ``class`` in each large ``basket``: that one and the item's still larger ones.
 
-    This is a prefix filter. The smallest basket that such a pair shares is, for neither item,
-    among its ``min_shared - 1`` largest, so those need not be searched. What is left of a
-    basket is cut into slices, which spreads it over many tasks.
+    Classes of fewer than ``min_shared`` baskets can make no pair and are left out.
     """
-    largest_first = [F.desc("basket_size"), "basket"]
-    skipped = top_in_groups(large, ["item"], largest_first, min_shared - 1, "place")
-    searched = large.join(skipped, ["item", "basket"], "left_anti")
-    slices = divide_up(F.col("basket_size"), slice_size)
-    items = searched.select("basket", F.pmod(F.xxhash64("item"), slices).alias("slice"), "item")
-    others = lookup(searched, partners, "item", "left_semi").select(
-        "basket",
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-        F.col("item").alias("other"),
-    )
     return (
-        spread(items, "basket", "slice")
-        .join(others, ["basket", "slice"])
-        .where(F.col("item") != F.col("other"))
-        .select(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"))
+        items.select("*", F.posexplode("large").alias("place", "basket"))
+        .where(F.col("place") >= min_shared - 1)
+        .select("basket", F.slice("large", 1, F.col("place") + 1).alias("class"), "item", "support")
     )
 
 
-def _count_in_large_baskets(pairs: DataFrame, large: DataFrame) -> DataFrame:
-    """The large baskets that each pair shares, found from the item that is in fewer of them."""
-    counts = large.groupBy("item").agg(F.struct(F.count("*").alias("baskets"), "item").alias("a"))
-    counted = lookup(lookup(pairs, counts, "item"), counts.toDF("other", "b"), "other")
-    probes = counted.select(
-        "item",
-        "other",
-        F.least("a", "b")["item"].alias("rarer"),
-        F.greatest("a", "b")["item"].alias("commoner"),
-    )
-    baskets = large.select("item", "basket")
+def _common(first: str, second: str) -> Column:
+    return F.size(F.array_intersect(first, second))
+
+
+def _compare_classes(classes: DataFrame, others: DataFrame) -> DataFrame:
+    """Each class with the ``others`` in its basket, and what it has in ``common`` with theirs.
+
+    The classes of a basket are cut into slices, which spreads it over many tasks.
+    """
+    distinct = classes.select("basket", "class").distinct()
+    sizes, slices = distinct.groupBy("basket").count(), divide_up(F.col("count"), _SLICE_CLASSES)
+
+    def sliced(rows: DataFrame, number: Column) -> DataFrame:
+        return lookup(rows, sizes, "basket").withColumn("slice", number).drop("count")
+
     return (
-        lookup(
-            lookup(probes, baskets.toDF("rarer", "basket"), "rarer"),
-            baskets.toDF("commoner", "basket"),
-            ["commoner", "basket"],
-            "left_semi",
-        )
-        .groupBy("item", "other")
-        .agg(F.count("*").alias("shared_large"))
+        spread(sliced(distinct, F.pmod(F.xxhash64("class"), slices)), "basket", "slice")
+        .join(sliced(others, F.explode(F.sequence(F.lit(0), slices - 1))), ["basket", "slice"])
+        .withColumn("common", _common("class", "other_class"))
     )
 
 
-def _frequent_pairs(
-    members: DataFrame,
-    largest_basket: int,
-    min_shared: int,
-    small_basket: int,
-    choose_partners: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Each pair with ``min_shared`` baskets once, with the supports of both items.
+def _all_large_pairs(items: DataFrame, min_shared: int) -> DataFrame:
+    """Each pair with ``min_shared`` large baskets once: in the one that completes that number."""
+    classes = _classes(items, min_shared)
+    others = classes.drop("support").toDF("basket", "other_class", "other")
+    related = _compare_classes(classes, others.drop("other").distinct())
+    pairs = lookup(classes, related.where(F.col("common") == min_shared), ["basket", "class"])
+    pairs = lookup(pairs, others, ["basket", "other_class"])
+    return pairs.where(F.col("item") < F.col("other")).select("item", "other")
 
-    ``choose_partners`` picks items from the members of large baskets. A pair that shares only
-    large baskets is then returned only if it includes one of those items.
+
+def _best_large_pairs(items: DataFrame, min_shared: int, neighbours: int) -> DataFrame:
+    """The pairs that large baskets alone could put among an item's best ``neighbours``.
+
+    Of the partners with equally many baskets in common, the rarest are the most similar. So a class
+    keeps a few partners per such number, and the pairs grow in proportion to the members.
     """
-    pairs = _count_in_small_baskets(members.where(F.col("basket_size") <= small_basket))
-    if largest_basket > small_basket:
-        large = members.where(F.col("basket_size") > small_basket)
-        partners = (choose_partners(large) if choose_partners else large).select("item").distinct()
-        further = _candidates_in_large_baskets(large, partners, min_shared, small_basket)
-        candidates = materialize(
-            pairs.unionByName(further.withColumn("shared", F.lit(0)))
-            .groupBy("item", "other")
-            .agg(F.sum("shared").alias("shared")),
-            "pairs",
-        )
-        pairs = candidates.join(
-            _count_in_large_baskets(candidates, large), ["item", "other"], "left"
-        ).select("item", "other", (F.col("shared") + or_zero("shared_large")).alias("shared"))
-    return _with_supports(pairs.where(F.col("shared") >= min_shared), members)
 
+    def rarest(rows: DataFrame, *groups: str) -> DataFrame:
+        return top_in_groups(rows, groups, ["support", "other"], neighbours + 1, "place")
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
+    classes = _classes(items, min_shared)
+    others = rarest(classes.toDF("basket", "other_class", "other", "support"), "other_class")
+    related = _compare_classes(classes, others).where(F.col("common") >= min_shared)
+    partners = rarest(related, "class", "common").select("basket", "class", "other")
+    pairs = lookup(classes, partners, ["basket", "class"])
+    return pairs.where(F.col("item") != F.col("other")).select("item", "other")
+
+
+def _count_pairs(baskets: _Baskets, large_pairs: DataFrame, min_shared: int) -> DataFrame:
+    """Count all baskets of the pairs in small baskets and of ``large_pairs``, both ways round."""
+    ordered = large_pairs.select(F.least("item", "other"), F.greatest("item", "other"), F.lit(0))
+    pairs = (
+        _count_in_small_baskets(baskets.small)
+        .union(ordered)
+        .groupBy("item", "other")
+        .agg(F.sum("shared").alias("shared"))
+        .transform(lookup, baskets.items, "item")
+        .transform(lookup, baskets.items.toDF("other", "other_support", "other_large"), "other")
+        .withColumn("shared", F.col("shared") + _common("large", "other_large"))
+        .where(F.col("shared") >= min_shared)
+    )
     names = ("item", "other", "support", "other_support")
     swapped = ("other", "item", "other_support", "support")
     backwards = [F.col(source).alias(name) for source, name in zip(swapped, names, strict=True)]
@@ -140,33 +151,26 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def frequent_pairs(
-    members: DataFrame, min_shared: int, small_basket: int = SMALL_BASKET
+    members: DataFrame, min_shared: int, small_basket: int | None = None
 ) -> DataFrame:
     """Each ``item`` and ``other`` item with at least ``min_shared`` baskets, in both directions.
 
     ``shared`` counts the baskets with both, ``support`` and ``other_support`` those with each.
     """
-    members, largest = _frequent_members(members, min_shared)
-    return _both_ways(_frequent_pairs(members, largest, min_shared, small_basket))
+    baskets = _Baskets(members, min_shared, small_basket)
+    return _count_pairs(baskets, _all_large_pairs(baskets.items, min_shared), min_shared)
 
 
 def nearest_items(
-    members: DataFrame, neighbours: int, min_shared: int, small_basket: int = SMALL_BASKET
+    members: DataFrame, neighbours: int, min_shared: int, small_basket: int | None = None
 ) -> DataFrame:
     """Each item's ``neighbours`` best partners by the Jaccard ``similarity`` of their baskets.
 
-    ``rank`` breaks ties by ``shared`` baskets and then by id. Of the items that lie in the very
-    same large baskets, those with the least support are the most similar to any third item, so
-    the rest need only be considered where a small basket speaks for them.
+    ``rank`` breaks ties by ``shared`` baskets and then by id.
     """
-
-    def rarest_of_alike(large: DataFrame) -> DataFrame:
-        digest = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(3)]
-        alike = large.groupBy("item", "support").agg(F.struct(*digest).alias("baskets"))
-        return top_in_groups(alike, ["baskets"], ["support", "item"], neighbours + 1, "place")
-
-    members, largest = _frequent_members(members, min_shared)
-    pairs = _both_ways(_frequent_pairs(members, largest, min_shared, small_basket, rarest_of_alike))
+    baskets = _Baskets(members, min_shared, small_basket)
+    large_pairs = _best_large_pairs(baskets.items, min_shared, neighbours)
+    pairs = _count_pairs(baskets, large_pairs, min_shared)
     similarity = F.col("shared") / (F.col("support") + F.col("other_support") - F.col("shared"))
     scored = pairs.select("item", "other", "shared", similarity.alias("similarity"))
     best_first = [F.desc("similarity"), F.desc("shared"), "other"]
@@ -174,7 +178,7 @@ def nearest_items(
 
 
 def frequent_sets(
-    members: DataFrame, min_baskets: int, small_basket: int = SMALL_BASKET
+    members: DataFrame, min_baskets: int, small_basket: int | None = None
 ) -> DataFrame:
     """Every set of three or more ``items`` that lies in ``min_baskets`` or more ``baskets``.
 
@@ -182,8 +186,8 @@ def frequent_sets(
     frequent partners of its last item, never with the rest of its basket. Items are added from
     rare to common, so that a bestseller's many partners are not tried in its many baskets.
     """
-    members, largest = _frequent_members(members, min_baskets)
-    pairs = _both_ways(_frequent_pairs(members, largest, min_baskets, small_basket))
+    baskets = _Baskets(members, min_baskets, small_basket)
+    pairs = _count_pairs(baskets, _all_large_pairs(baskets.items, min_baskets), min_baskets)
     is_rarer = F.array("support", "item") < F.array("other_support", "other")
     followers = materialize(
         pairs.where(is_rarer).select(F.col("item").alias("last"), F.col("other").alias("item")),
@@ -197,7 +201,8 @@ def frequent_sets(
         )
         return lookup(tried.toDF(*occurrences.columns), present, ["last", "basket"], "left_semi")
 
-    present = members.select("basket", F.array("item").alias("items"), F.col("item").alias("last"))
+    present = baskets.members.select("basket", F.array("item"), "item")
+    present = present.toDF("basket", "items", "last")
     frequent, levels = extend(present, present), []
     while True:
         present, found = materialize_measured(extend(frequent, present), "sets", F.count("*"))

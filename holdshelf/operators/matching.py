@@ -1,18 +1,29 @@
 """First-come-first-served matching of queued requests to items that several queues can use."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdshelf.functions.arithmetic import divide_down, or_zero
+from holdshelf.functions.arithmetic import divide_down
 from holdshelf.operators.graphs import connected_components
 from holdshelf.operators.joins import lookup, spread
 from holdshelf.operators.kernels import serve_block
 from holdshelf.operators.ranking import rank_in_groups, top_in_groups
-from holdshelf.sources.workspace import materialize, materialize_measured
+from holdshelf.sources.workspace import (
+    materialize,
+    materialize_measured,
+    new_folder,
+    release,
+    store,
+)
 
-_BLOCK = ("pool", "step", "part")
+_STEP = ("pool", "step")
+_BLOCK = (*_STEP, "part")
+# How often a block may be served before all the blocks ahead of it are settled.
+_EARLY_ATTEMPTS = 4
 
 
 def serve_in_order(
@@ -23,41 +34,42 @@ def serve_in_order(
     ``requests`` has a ``queue`` and the ``order`` columns, which sort ascending with nulls last
     and leave no ties. ``options`` holds the distinct pairs of ``queue`` and suitable ``item``.
 
-    Queues that share items, however indirectly, form a pool. Pools do not affect each other and
-    are served in parallel; one with more than ``block_size`` options is cut into blocks. A task
-    gets no more of a queue's requests than it has items for them, however long the queue is.
+    A queue that has its items to itself gives the nth item to the nth request, by a join. Queues
+    that share items, however indirectly, form a pool. Pools do not affect each other and are served
+    in parallel; one with more than ``block_size`` options is cut into blocks. A task gets no more
+    of a queue's requests than it has items for them, however long the queue is.
     """
     queued = rank_in_groups(requests, ["queue"], [F.asc_nulls_last(name) for name in order], "turn")
     waiting = queued.select("queue").distinct()
-    options, option_count = materialize_measured(
-        lookup(options, waiting, "queue", "left_semi"), "options", F.count("*")
+    options = materialize(lookup(options, waiting, "queue", "left_semi"), "options")
+    pooled, pooled_options, largest_pool = materialize_measured(
+        _with_pools(options), "pools", F.count("pool"), F.max("pool_size")
     )
-    pooled, largest_pool = materialize_measured(_with_pools(options), "pools", F.max("pool_size"))
-
-    bundles = max(options.sparkSession.sparkContext.defaultParallelism, option_count // block_size)
-    small = pooled.where(F.col("pool_size") <= block_size).select(
-        F.pmod(F.xxhash64("pool"), F.lit(bundles)).alias("bundle"), "queue", "item"
-    )
-    shares = _count_options(small, ["bundle"]).withColumn("served_before", F.lit(0))
-    served = _serve(small, shares, queued, ["bundle"], order).select(*requests.columns, "item")
-    if (largest_pool or 0) <= block_size:
-        return served
-    blocks = _cut_into_blocks(pooled.where(F.col("pool_size") > block_size), block_size)
-    return served.unionByName(_serve_blocks(blocks, queued, order).select(*served.columns))
+    release(options)
+
+    alone = pooled.where(F.isnull("pool")).select("queue", "item")
+    parts = [queued.join(rank_in_groups(alone, ["queue"], ["item"], "turn"), ["queue", "turn"])]
+    if pooled_options:
+        tasks = requests.sparkSession.sparkContext.defaultParallelism
+        bundle = F.pmod(F.xxhash64("pool"), F.lit(max(tasks, pooled_options // block_size)))
+        small = pooled.where(F.col("pool_size") <= block_size)
+        small = small.select(bundle.alias("bundle"), "queue", "item")
+        shares = _count_options(small, ["bundle"]).withColumn("served_before", F.lit(0))
+        parts.append(_serve(small, shares, queued, ["bundle"], order))
+    if (largest_pool or 0) > block_size:
+        blocks = _cut_into_blocks(pooled.where(F.col("pool_size") > block_size), block_size)
+        parts.append(_serve_blocks(blocks, queued, order))
+    return reduce(DataFrame.union, [part.select(*requests.columns, "item") for part in parts])
 
 
 def _with_pools(options: DataFrame) -> DataFrame:
-    """Add each option's ``pool`` and the number of options in it."""
+    """Add each option's ``pool`` and the number of options in it; null if its queue is alone."""
     first_queues = options.groupBy("item").agg(F.min("queue").alias("a"))
     ties = lookup(options, first_queues, "item").select("a", F.col("queue").alias("b"))
     components = connected_components(ties.where(F.col("a") != F.col("b")).distinct())
-    queues = (
-        _count_options(options, [])
-        .join(components.withColumnRenamed("node", "queue"), "queue", "left")
-        .select("queue", F.coalesce("component", "queue").alias("pool"), "options")
-    )
+    queues = _count_options(options, []).join(components.toDF("queue", "pool"), "queue")
     sizes = queues.groupBy("pool").agg(F.sum("options").alias("pool_size"))
-    return lookup(options, lookup(queues.drop("options"), sizes, "pool"), "queue")
+    return lookup(options, lookup(queues.drop("options"), sizes, "pool"), "queue", "left")
 
 
 def _count_options(options: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -96,38 +108,70 @@ def _cut_into_blocks(options: DataFrame, block_size: int) -> DataFrame:
     ranked = rank_in_groups(options.drop("pool_size"), ["pool"], ["item", "queue"], "place")
     parts = ranked.withColumn("part", divide_down(F.col("place") - 1, block_size))
     steps = parts.groupBy("item").agg((F.min("part") + F.max("part")).alias("step"))
-    return materialize(lookup(parts, steps, "item").select(*_BLOCK, "queue", "item"), "blocks")
+    blocks = lookup(parts, steps, "item").select(*_BLOCK, "queue", "item")
+    return materialize(blocks.orderBy("step", "pool", "part"), "blocks")
+
+
+def _plan_pass(shares: DataFrame) -> DataFrame:
+    """Bring ``served_before`` up to date, and mark the steps that are due to be served again.
+
+    A step is stale if it was served under other numbers. The first stale step of a pool is always
+    due, as all before it are settled. Any later one is due only while it has attempts left.
+    """
+    earlier = Window.partitionBy("queue").orderBy("step")
+    shares = shares.withColumn("served_before", F.sum("served").over(earlier) - F.col("served"))
+    stale = shares.where(~F.col("served_before").eqNullSafe(F.col("assumed")))
+    stale = stale.select(*_STEP, "attempts").distinct()
+    is_first = F.col("step") == F.min("step").over(Window.partitionBy("pool"))
+    due = stale.select(*_STEP, (is_first | (F.col("attempts") < _EARLY_ATTEMPTS)).alias("is_due"))
+    return lookup(shares.drop("is_due"), due, _STEP, "left").fillna(False, "is_due")
 
 
 def _serve_blocks(blocks: DataFrame, queued: DataFrame, order: Sequence[str]) -> DataFrame:
     """Serve the blocks of large pools in parallel until they agree with each other.
 
     A step depends on earlier ones only through the number of requests that they served from
-    each queue. The first pass guesses those numbers and each further pass takes them from the
-    pass before. Every pass settles at least one more step, and most pools need only a few.
+    each queue. The first pass guesses those numbers, and each further pass serves again only steps
+    whose numbers have changed. Most pools settle in a few passes. Where a correction travels down
+    a long chain, no block is served more than once after its early attempts.
     """
+    within_reach = lookup(queued, _count_options(blocks, []), "queue")
     queued = materialize(
-        lookup(queued, _count_options(blocks, []), "queue")
-        .where(F.col("turn") <= F.col("options"))
-        .drop("options"),
-        "contenders",
+        within_reach.where(F.col("turn") <= F.col("options")).drop("options"), "contenders"
     )
-    earlier = Window.partitionBy("queue").orderBy("step")
-    served_before = F.sum("served").over(earlier) - F.col("served")
-    guess = _count_options(blocks, _BLOCK).withColumn("served", F.col("options"))
-    shares = materialize(guess.withColumn("served_before", served_before), "shares")
-    while True:
-        claims = _serve(blocks, shares, queued, _BLOCK, order)
-        winners = top_in_groups(claims, ["item"], [F.asc_nulls_last(c) for c in order], 1, "claim")
-        winners = materialize(winners, "served")
-        served = winners.groupBy(*_BLOCK, "queue").agg(F.count("*").alias("served"))
-        shares, corrected = materialize_measured(
-            shares.select(*_BLOCK, "queue", "options", F.col("served_before").alias("assumed"))
-            .join(served, [*_BLOCK, "queue"], "left")
-            .withColumn("served", or_zero("served"))
-            .withColumn("served_before", served_before),
-            "shares",
-            F.count_if(F.col("served_before") != F.col("assumed")),
+    shares = _count_options(blocks, _BLOCK).withColumns(
+        {"served": F.col("options"), "assumed": F.lit(None).cast("long"), "attempts": F.lit(0)}
+    )
+    folder, spent = new_folder(blocks.sparkSession, "served"), []
+    due_step = F.when(F.col("is_due"), F.col("step"))
+    for number in count():
+        shares, first, last = materialize_measured(
+            _plan_pass(shares), "shares", F.min(due_step), F.max(due_step)
         )
-        if not corrected:
-            return winners
+        release(*spent)
+        if first is None:
+            break
+        spent, due = [shares], shares.where("is_due")
+        attempts = due.select(*_STEP, (F.col("attempts") + 1).alias("attempts")).distinct()
+        options = blocks.where(F.col("step").between(first, last))
+        claims = _serve(lookup(options, attempts, _STEP, "left_semi"), due, queued, _BLOCK, order)
+        winners = top_in_groups(claims, ["item"], [F.asc_nulls_last(c) for c in order], 1, "claim")
+        winners = store(lookup(winners, attempts, _STEP), f"{folder}/{number}")
+        shares = _record_pass(shares, winners)
+
+    every_attempt = blocks.sparkSession.read.schema(winners.schema).parquet(f"{folder}/*")
+    last_attempts = shares.select(*_STEP, "attempts").distinct()
+    return lookup(every_attempt, last_attempts, [*_STEP, "attempts"], "left_semi")
+
+
+def _record_pass(shares: DataFrame, winners: DataFrame) -> DataFrame:
+    """Note what the steps that were due have assumed and served."""
+    counts = winners.groupBy(*_BLOCK, "queue").agg(F.count("*").alias("won"))
+    updates = {
+        "served": F.coalesce("won", F.lit(0)),
+        "assumed": F.col("served_before"),
+        "attempts": F.col("attempts") + 1,
+    }
+    is_due = F.col("is_due")
+    if_due = {name: F.when(is_due, new).otherwise(F.col(name)) for name, new in updates.items()}
+    return shares.join(counts, [*_BLOCK, "queue"], "left").withColumns(if_due).drop("won")

@@ -87,7 +87,7 @@ def test_the_newest_title_of_each_keen_patron_is_hidden(spark, source):
     training, hidden = training_and_hidden_pairs(source)
     holds = active_holds(SourceTables.from_folder(spark, source), DEFAULT_POLICY)
     expected = [(*pair, pair in hidden) for pair in training | hidden]
-    assert sorted(values(split_interests(holds), "*")) == sorted(expected)
+    assert sorted(values(split_interests(holds).drop("first_id"), "*")) == sorted(expected)
 
 
 def test_recommendations_are_new_and_beat_popularity(spark, source, sample):

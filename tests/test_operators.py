@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from holdshelf.operators import matching
 from holdshelf.operators.baskets import frequent_pairs, frequent_sets, nearest_items
 from holdshelf.operators.graphs import connected_components, follow_to_end
 from holdshelf.operators.joins import lookup
@@ -107,6 +108,35 @@ def test_requests_are_served_as_if_one_by_one(spark, block_size):
     assert sorted(values(served, "id", "item")) == sorted(expected.items())
 
 
+def test_queues_with_items_of_their_own_are_served_without_python(spark):
+    requests = spark.range(30).select("id", (F.col("id") % 3).alias("queue"))
+    options = spark.range(8).select((F.col("id") % 2).alias("queue"), (-F.col("id")).alias("item"))
+    served = serve_in_order(requests, options, ["id"])
+    expected = serve_one_by_one(values(requests, "*"), values(options, "*"))
+    assert dict(values(served, "id", "item")) == expected
+    assert "Arrow" not in served._jdf.queryExecution().toString()
+
+
+def test_a_chain_of_blocks_is_served_in_linear_work(spark, monkeypatch, configure):
+    """Each queue's first request takes the item that the next queue would prefer."""
+    configure({"spark.sql.shuffle.partitions": "2"})
+    blocks, served_blocks, serve = 8, [], matching._serve
+    options = [(queue, queue + step) for queue in range(blocks + 1) for step in (-1, 0)][1:-1]
+    requests = [(queue, queue) for queue in range(blocks + 1)]
+
+    def counting_serve(options, shares, queued, block, order):
+        served_blocks.append(options.select(*block).distinct().count())
+        return serve(options, shares, queued, block, order)
+
+    monkeypatch.setattr(matching, "_serve", counting_serve)
+    monkeypatch.setattr(matching, "_EARLY_ATTEMPTS", 2)
+    tables = (spark.createDataFrame(requests, "id long, queue long"),)
+    tables += (spark.createDataFrame(options, "queue long, item long"),)
+    served = serve_in_order(*tables, ["id"], block_size=2)
+    assert dict(values(served, "id", "item")) == serve_one_by_one(requests, options)
+    assert blocks < sum(served_blocks) <= 3 * blocks
+
+
 @pytest.fixture(scope="module")
 def members():
     """Many small baskets, some with a series, some of middling size, and four with nearly all."""
@@ -127,7 +157,7 @@ def overlaps(members, min_shared):
     ]
 
 
-@pytest.mark.parametrize("small_basket", [8, 1000])
+@pytest.mark.parametrize("small_basket", [8, None, 1000])
 class TestBaskets:
     def test_frequent_pairs(self, spark, members, small_basket):
         rows = spark.createDataFrame(members, "basket long, item long")

@@ -7,12 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdshelf.catalog import REPORTS
-from holdshelf.operators.baskets import frequent_sets, nearest_items
+from holdshelf.fulfilment.substitutes import substitute_titles
+from holdshelf.models.recommendations import recommend
+from holdshelf.operators.baskets import frequent_pairs, frequent_sets, nearest_items
 from holdshelf.operators.joins import lookup
 from holdshelf.operators.ranking import rank_in_groups, top_in_groups
+from holdshelf.plans.diagnostics import lookup_bib_counts
 from holdshelf.plans.reports import bib_ratio_report, unfilled_holds
 from holdshelf.sources import workspace
 from tests.support.compare import values
+from tests.support.library import key_of
 
 ROWS = 120_000
 
@@ -49,6 +53,19 @@ def scan_of(plan, table):
     return scan
 
 
+def most_rows_from_a_join(rows):
+    """Compute the rows, and return the largest output of any join in their plan."""
+    rows.collect()
+    pending, most = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if "Join" in node.nodeName():
+            most = max(most, node.metrics().apply("numOutputRows").value())
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        pending += [node.plan()] if "QueryStage" in node.nodeName() else children
+    return most
+
+
 def largest_task_share(rows):
     """The share of the rows that the busiest task yields, with all their columns fetched."""
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
@@ -79,6 +96,25 @@ def test_filters_and_column_choice_reach_the_scan(spark, awkward):
     assert "LessThan(placed_gmt" in scan_of(plan_of(unfilled_holds(spark, awkward)), "hold_request")
 
 
+def test_a_typed_key_reaches_the_scans_of_its_title(spark, library, run):
+    title = library.title(copies=2, holds=3)
+    counts = run(lookup_bib_counts, keys=[key_of(title)])
+    plan = plan_of(counts)
+    for table in ("hold_request", "bib_record", "bib_record_item_record_link"):
+        assert re.search(rf"PushedFilters: .*record_id,{title}\)", scan_of(plan, table))
+    assert values(counts, "count_active_holds", "count_active_copies") == [(3, 2)]
+
+
+def test_steps_on_a_titles_id_share_their_shuffles(spark, awkward):
+    assert plan_of(bib_ratio_report(spark, awkward)).count("Exchange ") <= 16
+
+
+def test_a_row_id_lets_lookups_split_hot_rows_that_are_all_alike(skewed):
+    entries = skewed.groupBy("key").count()
+    assert largest_task_share(lookup(skewed, entries, "key").drop("id")) > 0.33
+    assert largest_task_share(lookup(skewed, entries, "key", row_id="id").drop("id")) < 0.1
+
+
 def test_lookups_split_a_hot_key_where_plain_joins_do_not(skewed):
     lowest, highest = (skewed.groupBy("key").agg(extreme("id")) for extreme in (F.min, F.max))
     joined = skewed.join(lowest, "key").join(highest, "key")
@@ -103,3 +139,26 @@ def test_baskets_that_hold_everything_are_not_expanded_into_pairs(spark):
     assert values(frequent_sets(members, 5), "items", "baskets") == [([7, 8, 9], 5)]
     nearest = nearest_items(members, 2, 3).groupBy("other").count()
     assert dict(values(nearest, "*")) == {0: 49_996, 1: 49_996, 2: 2, 7: 2, 8: 2, 9: 2}
+    assert frequent_pairs(members, 4).count() == 6
+    recommended = recommend(members.toDF("patron_record_id", "bib_record_id"))
+    assert Counter(values(recommended, "patron_record_id")) == {0: 10, 1: 10}
+
+
+def test_many_large_baskets_cost_no_more_than_the_pairs_of_their_classes(spark):
+    """Ten baskets that each hold a random third of 20,000 items would make 200 million pairs."""
+    everywhere = spark.range(20_000).select(F.explode(F.sequence(F.lit(0), F.lit(9))), "id")
+    members = everywhere.where(F.xxhash64("*") % 3 == 0).toDF("basket", "item")
+    class_pairs = sum(4**larger_baskets for larger_baskets in range(10))
+    assert most_rows_from_a_join(nearest_items(members, 5, 3)) <= 6 * class_pairs
+
+
+def test_titles_under_two_common_names_are_not_paired_with_their_candidates(library, run):
+    titles = 2_000
+    for number in range(titles):
+        needy, first, second = library.title(holds=1), *(library.title(copies=1) for _ in "ab")
+        for title, names in ((needy, ["a", "b", number]), (first, ["a"]), (second, ["b", number])):
+            for name in names:
+                library.add("varfield", title, "t", str(name))
+    substitutes = run(substitute_titles)
+    assert most_rows_from_a_join(substitutes) <= 3 * titles
+    assert values(substitutes, "candidates") == [2 * titles] * titles
