@@ -1,26 +1,41 @@
 """When each waiting patron can expect their hold to be filled.
 
-Every copy serves one hold per loan cycle, in queue order. A copy on the shelf starts once it has
-been sent to the pickup branch, any other active copy after half a cycle, and an ordered copy
-after the time that the library's orders have usually taken. The source tables hold no loans, so
-the length of the cycle is an assumption. Each queue is taken on its own, although a title and its
-volumes draw on the same copies, so estimates for such titles err on the early side.
+Every copy serves one hold per loan cycle, whichever titles, volumes and copy holds compete for it.
+
+1. The copies on the shelves go to the holds as the pull list gives them.
+2. Each queue deals its other holds in turn to its copies, in the order in which these come free,
+   and to its title's ordered copies once those would have arrived.
+3. Each copy, and each title's order, serves the holds dealt to it from all queues by placement.
+
+Expired holds take no turn. Holds that are not wanted yet wait behind the others.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdshelf.functions.arithmetic import divide_down, or_zero
-from holdshelf.functions.rules import first_that_applies, is_true, not_wanted_before
-from holdshelf.fulfilment.queues import line_up
+from holdshelf.fulfilment.pull_list import suitable_copies
+from holdshelf.functions.arithmetic import divide_down, divide_up, or_zero
+from holdshelf.functions.rules import (
+    first_that_applies,
+    is_still_delayed,
+    is_true,
+    not_wanted_before,
+    queue_order,
+)
 from holdshelf.operators.joins import lookup
-from holdshelf.plans.baseline import active_holds_on
-from holdshelf.plans.records import baseline_records
-from holdshelf.plans.supply import active_copies, copy_links, with_ordered_copies
+from holdshelf.operators.matching import serve_in_order
+from holdshelf.operators.ranking import rank_in_groups
+from holdshelf.plans.baseline import active_holds
+from holdshelf.plans.supply import active_copies, with_ordered_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
-from holdshelf.sources.tables import SourceTables
+from holdshelf.sources.schemas import COPY, HOLDABLE
+from holdshelf.sources.tables import Source, SourceTables
+from holdshelf.sources.workspace import materialize
+
+# More days than the calendar has left.
+_NEVER = 10**7
 
 
 @dataclass(frozen=True)
@@ -52,101 +67,176 @@ def usual_order_days(tables: SourceTables) -> int | None:
     return orders.where(days >= 0).agg(F.percentile_approx(days, 0.5)).first()[0]
 
 
-def schedule_turns(queued: DataFrame, times: LoanTimes, order_days: int) -> DataFrame:
-    """Add the ``days_to_turn`` of each ``queue_position`` and the kind of copy it is ``filled_by``.
+def _days_ahead(time: Column, policy: HoldsPolicy) -> Column:
+    return F.datediff(time.cast("date"), F.lit(policy.as_of.date()))
+
 
-    The record's copies are in the columns ``on_shelf``, ``in_circulation`` and ``on_order``.
+def _copy_states(tables: SourceTables, policy: HoldsPolicy, times: LoanTimes) -> DataFrame:
+    """Each active copy's ``basis``, and the ``free_day`` on which it can reach a pickup branch.
+
+    A lent copy comes back when it is due. One that is overdue, or away for another reason, is
+    expected after half a cycle. A source without a table of loans is taken to have none.
     """
-    cycles_until_order, order_day = divmod(order_days, times.cycle_days)
-    owned = F.col("on_shelf") + F.col("in_circulation")
-    has_arrived = F.col("queue_position") > owned * cycles_until_order
-    ordered = F.when(has_arrived, F.col("on_order")).otherwise(0)
-    first_cycle = F.when(has_arrived, cycles_until_order).otherwise(0)
-    ahead = F.col("queue_position") - 1 - first_cycle * owned
-    copies = F.nullif(owned + ordered, F.lit(0))
-    placed = queued.withColumns(
-        {"_cycle": first_cycle + divide_down(ahead, copies), "_place": ahead % copies}
+    copies = active_copies(tables, policy)
+    if tables.has("checkout"):
+        due_day = _days_ahead(F.col("due_date_gmt"), policy)
+        loans = tables.loans.select("item_record_id", F.greatest(due_day, F.lit(-1)).alias("due"))
+        copies = copies.join(loans, "item_record_id", "left")
+    else:
+        copies = copies.withColumn("due", F.lit(None).cast("int"))
+    is_shelved = F.isnull("due") & (F.col("item_status_code") == policy.on_shelf_status)
+    free_day = (
+        F.when(is_shelved, times.transfer_days)
+        .when(F.col("due") >= 0, F.col("due") + times.transfer_days)
+        .otherwise(times.cycle_days // 2)
     )
+    basis = first_that_applies(on_shelf=is_shelved, on_loan=F.isnotnull("due"), away=F.lit(True))
+    return copies.select("item_record_id", basis.alias("basis"), free_day.alias("free_day"))
+
+
+def _without_busier_copies(stock: DataFrame, queues: DataFrame) -> DataFrame:
+    """Take from each queue the copies that other queues keep busy for longer than it needs."""
+    sizes = stock.groupBy("record_id").count().join(queues, "record_id")
+    turns = sizes.select("record_id", divide_up(F.col("holds"), F.col("count")).alias("turns"))
+    wanted = materialize(lookup(stock, turns, "record_id"), "wanted-copies")
+    loads = wanted.groupBy("item_record_id").agg(F.sum("turns").alias("load"))
+    loaded = lookup(wanted, loads, "item_record_id")
+    least = loaded.groupBy("record_id").agg(F.min("load").alias("least_load"))
+    usable = F.col("load") <= F.col("least_load") + F.col("turns")
+    return lookup(loaded, least, "record_id").where(usable).select(stock.columns)
+
 
-    # The kinds of copies in the order in which they come free within a cycle.
-    kinds = sorted(
-        [
-            (times.transfer_days, "on_shelf", F.col("on_shelf")),
-            (times.cycle_days // 2, "in_circulation", F.col("in_circulation")),
-            (order_day, "on_order", ordered),
-        ],
-        key=lambda kind: kind[0],
+def deal_holds(holds: DataFrame, stock: DataFrame, times: LoanTimes, order_days: int) -> DataFrame:
+    """Give each hold that can have one a ``lender``: a copy, or the order of its title.
+
+    ``holds`` have their ``place`` in their queue, from 0, and their title's copies ``on_order``.
+    The lender's ``basis``, ``free_day`` and number of ``copies`` are added too.
+    """
+    queues = holds.groupBy("record_id").agg(F.count("*").alias("holds"))
+    stock = _without_busier_copies(stock, queues)
+    stock = rank_in_groups(stock, ["record_id"], ["free_day", "item_record_id"], "slot")
+    head_start = F.greatest(order_days - F.col("free_day"), F.lit(0))
+    sizes = stock.groupBy("record_id").agg(
+        F.count("*").alias("owned"), F.sum(divide_up(head_start, times.cycle_days)).alias("sooner")
     )
-    free, takes, days = F.lit(0), {}, []
-    for day, kind, count in kinds:
-        free += count
-        takes[kind] = F.col("_place") < free
-        days.append(F.when(takes[kind], day))
-    return placed.select(
-        *queued.columns,
-        (F.col("_cycle") * times.cycle_days + F.coalesce(*days)).alias("days_to_turn"),
-        first_that_applies(**takes, no_copy=F.lit(True)).alias("filled_by"),
+    place, owned, ordered, sooner = map(F.col, ("place", "owned", "on_order", "sooner"))
+    in_round = F.try_mod(place - sooner, owned + ordered)
+    own_turn = F.when(place < sooner, place).when(in_round >= ordered, sooner + in_round - ordered)
+    dealt = (
+        lookup(holds, sizes, "record_id", "left")
+        .withColumns({name: or_zero(name) for name in ("owned", "sooner")})
+        .where(owned + ordered > 0)
+        .withColumn("slot", F.try_mod(own_turn, owned) + 1)
+    )
+    return lookup(dealt, stock, ["record_id", "slot"], "left").select(
+        *holds.columns,
+        "item_record_id",
+        F.coalesce("item_record_id", "bib_record_id").alias("lender"),
+        F.coalesce("basis", F.lit("on_order")).alias("basis"),
+        F.coalesce("free_day", F.lit(order_days)).alias("free_day"),
+        F.nvl2("item_record_id", F.lit(1), ordered).alias("copies"),
     )
 
 
-def estimate_fill_dates(
-    tables: SourceTables, policy: HoldsPolicy, times: LoanTimes = DEFAULT_LOAN_TIMES
-) -> DataFrame:
-    """Each active hold's likely fill date, which is never before the patron wants it.
+def schedule_turns(dealt: DataFrame, times: LoanTimes) -> DataFrame:
+    """Add each hold's ``day``: the start of a cycle of its lender in which a copy is still free.
 
-    The date is null if the record has no copy and none on order, or if it would lie beyond the
-    calendar. ``expires_first`` marks the holds that will expire unfilled.
+    Holds wait in groups by the first cycle that they can use. A group starts in that cycle, or
+    where the groups before it end. The calendar bounds the groups of one lender.
     """
-    is_shelved = F.col("item_status_code") == policy.on_shelf_status
-    stock = (
-        lookup(copy_links(tables).distinct(), active_copies(tables, policy), "item_record_id")
-        .groupBy("record_id", "record_type_code")
-        .agg(
-            F.count_if(is_shelved).alias("on_shelf"),
-            F.count_if(~is_shelved).alias("in_circulation"),
-        )
+    lender, group = ["lender", "basis"], ["lender", "basis", "first_cycle"]
+    wait = F.greatest(F.col("wanted_day") - F.col("free_day"), F.lit(0))
+    dealt = materialize(dealt.withColumn("first_cycle", divide_up(wait, times.cycle_days)), "dealt")
+    in_order = Window.partitionBy(*lender).orderBy("first_cycle")
+    idle_turns = F.max(F.col("first_cycle") * F.col("copies") - F.col("ahead")).over(in_order)
+    starts = (
+        dealt.groupBy(*group, "copies")
+        .count()
+        .withColumn("ahead", F.sum("count").over(in_order) - F.col("count"))
+        .select(*group, (F.col("ahead") + idle_turns).alias("start"))
     )
-    records = (
-        baseline_records(tables)
-        .join(stock, ["record_id", "record_type_code"], "left")
-        .transform(with_ordered_copies, tables, policy)
+    cycle = divide_down(F.col("start") + F.col("turn") - 1, F.col("copies"))
+    turns = lookup(rank_in_groups(dealt, group, queue_order(), "turn"), starts, group)
+    return turns.withColumn("day", F.col("free_day") + cycle * times.cycle_days)
+
+
+def _fill_days(
+    queued: DataFrame, tables: SourceTables, policy: HoldsPolicy, times: LoanTimes
+) -> DataFrame:
+    """The ``item_record_id``, ``basis`` and ``day`` of each queued hold that a copy will fill."""
+    copies = materialize(_copy_states(tables, policy, times), "copy-states")
+    stock = materialize(suitable_copies(tables, copies), "stock")
+    shelved = stock.where(F.col("basis") == "on_shelf").select("record_id", "item_record_id")
+    ready = queued.where(F.col("wanted_day") == 0).select("id", "placed_gmt", "record_id")
+    pulled = serve_in_order(
+        ready.toDF("id", "placed_gmt", "queue"), shelved.toDF("queue", "item"), ["placed_gmt", "id"]
     )
-    queued = line_up(
-        active_holds_on(records, tables, policy),
-        "patron_record_id",
-        or_zero("on_shelf"),
-        or_zero("in_circulation"),
-        F.greatest("count_copies_on_order", F.lit(0)).alias("on_order"),
-        not_wanted_before().cast("date").alias("wanted_from"),
-        F.col("expires_gmt").cast("date").alias("wanted_until"),
+    pulled = materialize(pulled.toDF(*ready.columns, "item_record_id"), "pulled")
+
+    lent_now = pulled.select("item_record_id", F.lit(times.cycle_days).alias("lent_days"))
+    stock = lookup(stock, lent_now, "item_record_id", "left")
+    stock = stock.withColumn("free_day", F.col("free_day") + or_zero("lent_days")).drop("lent_days")
+    # The pull list serves each queue from its front.
+    place = F.col("queue_position") - 1 - or_zero("count")
+    on_order = F.when(F.col("record_type_code") != COPY, F.col("count_copies_on_order"))
+    others = (
+        lookup(queued, pulled.groupBy("record_id").count(), "record_id", "left")
+        .transform(with_ordered_copies, tables, policy)
+        .withColumns({"place": place, "on_order": F.greatest(on_order, F.lit(0))})
+        .where(F.col("place") >= 0)
+        .select("id", "record_id", "bib_record_id", "placed_gmt", "wanted_day", "place", "on_order")
     )
-
     order_days = usual_order_days(tables)
-    turns = schedule_turns(
-        queued, times, times.fallback_order_days if order_days is None else order_days
-    )
-    today = policy.as_of.date()
-    fill_date = F.when(
-        F.col("days_to_turn") <= (today.max - today).days,
-        F.greatest(F.date_add(F.lit(today), F.col("days_to_turn").cast("int")), "wanted_from"),
+    order_days = times.fallback_order_days if order_days is None else order_days
+    dealt = deal_holds(materialize(others, "unpulled"), stock, times, order_days)
+    first = pulled.select("id", "item_record_id", F.lit("pull_list"), F.lit(times.transfer_days))
+    return schedule_turns(dealt, times).select("id", "item_record_id", "basis", "day").union(first)
+
+
+def estimate_fill_dates(
+    tables: SourceTables, policy: HoldsPolicy, times: LoanTimes = DEFAULT_LOAN_TIMES
+) -> DataFrame:
+    """The likely fill date of each active hold on a title, volume or copy.
+
+    ``basis`` is ``pull_list`` for a hold that a shelved copy fills at once. Otherwise it says where
+    the copy (``item_record_id``) that will fill it is now: ``on_shelf``, ``on_loan``, ``away`` or
+    ``on_order``. There is no date for ``no_copy`` and ``expired``, nor beyond the calendar, and
+    none is before the patron wants it. ``expires_first`` marks the holds that expire unfilled.
+    """
+    wanted_day = F.coalesce(_days_ahead(not_wanted_before(), policy), F.lit(_NEVER))
+    holds = active_holds(tables, policy, HOLDABLE).select(
+        "id",
+        "patron_record_id",
+        "record_id",
+        "record_type_code",
+        "bib_record_id",
+        "placed_gmt",
+        F.when(is_still_delayed(policy), wanted_day).otherwise(0).alias("wanted_day"),
+        _days_ahead(F.col("expires_gmt"), policy).alias("last_day"),
     )
-    in_time = F.col("wanted_until").isNull() | is_true(fill_date <= F.col("wanted_until"))
-    return turns.select(
+    holds, has_expired = materialize(holds, "active-holds"), is_true(F.col("last_day") < 0)
+    order = ["wanted_day", *queue_order()]
+    queued = rank_in_groups(holds.where(~has_expired), ["record_id"], order, "queue_position")
+    estimates = queued.join(_fill_days(queued, tables, policy, times), "id", "left")
+
+    today, day = policy.as_of.date(), F.col("day")
+    fill_date = F.when(day <= (today.max - today).days, F.date_add(F.lit(today), day.cast("int")))
+    without_turn = F.when(has_expired, "expired").otherwise("no_copy")
+    return estimates.unionByName(holds.where(has_expired), allowMissingColumns=True).select(
         "id",
         "patron_record_id",
         "record_id",
+        "record_type_code",
         "queue_position",
-        "on_shelf",
-        "in_circulation",
-        "on_order",
-        "filled_by",
+        "item_record_id",
+        F.coalesce("basis", without_turn).alias("basis"),
         fill_date.alias("estimated_fill_date"),
-        (~in_time).alias("expires_first"),
+        (F.isnotnull("last_day") & ~is_true(day <= F.col("last_day"))).alias("expires_first"),
     )
 
 
 def hold_fill_date_estimate(
-    spark: SparkSession, source: str, policy: HoldsPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Tell each waiting patron the date on which their hold will probably be filled."""
-    return estimate_fill_dates(SourceTables.from_folder(spark, source), policy)
+    return estimate_fill_dates(SourceTables.of(spark, source), policy)

@@ -1,15 +1,16 @@
 """The pull list and the fill dates against simulations, and hand-made cases of the rest."""
 
 import heapq
-from datetime import timedelta
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 
-from holdshelf.fulfilment.fill_dates import LoanTimes, hold_fill_date_estimate, schedule_turns
-from holdshelf.fulfilment.pull_list import allocate_copies_to_holds
+from holdshelf.fulfilment.fill_dates import LoanTimes, hold_fill_date_estimate
+from holdshelf.fulfilment.pull_list import allocate_copies_to_holds, item_holds_on_inactive_copies
+from holdshelf.fulfilment.queues import ratio_breach_dates
+from holdshelf.fulfilment.recalls import overdue_loan_recalls
 from holdshelf.fulfilment.substitutes import substitute_titles
-from holdshelf.fulfilment.transfers import plan_transfers
+from holdshelf.fulfilment.transfers import branch_supply_gap, plan_transfers
 from tests.support.brute_force import serve_one_by_one
 from tests.support.compare import defined_rows, run_sql, values
 from tests.support.library import NOW, ago
@@ -38,48 +39,125 @@ def test_the_pull_list_is_that_of_serving_holds_one_by_one(spark, source):
     assert {level for _, level, _, _ in found} == {"b", "j", "i"}
 
 
-@pytest.mark.parametrize("order_days", [1, 19, 65])
-def test_turns_are_those_of_lending_each_copy_again_and_again(spark, order_days):
-    times, expected = LoanTimes(), []
-    starts = {"on_shelf": 2, "in_circulation": 14, "on_order": order_days}
-    for stock in product([0, 1, 3], repeat=3):
-        kinds = zip(starts.items(), stock, strict=True)
-        free = sorted((day, kind) for (kind, day), count in kinds for _ in range(count))
-        for position in range(1, 30):
-            day, kind = free[0] if free else (None, "no_copy")
-            expected.append((*stock, position, day, kind))
-            if free:
-                heapq.heapreplace(free, (day + times.cycle_days, kind))
-    queued = spark.createDataFrame([row[:4] for row in expected], [*starts, "queue_position"])
-    assert values(schedule_turns(queued, times, order_days), "*") == expected
+def days_ahead(estimates):
+    dates = values(estimates.sort("id"), "estimated_fill_date")
+    return [day and (day - NOW.date()).days for day in dates]
 
 
-def test_fill_dates_respect_orders_delays_and_expiry(library, run):
+@pytest.mark.parametrize("order_days", [19, 65])
+def test_turns_are_those_of_lending_each_copy_again_and_again(library, run, order_days):
+    library.receive(library.record("o", created=ago(days=order_days)), NOW)
+    expected = []
+    for shelved, away, ordered in product([0, 1, 3], repeat=3):
+        title = library.title(copies=shelved, holds=29)
+        for _ in range(away):
+            library.copy(title, status="!")
+        library.order(title, (ordered, "main"))
+        free = sorted([2] * shelved + [14] * away + [order_days] * ordered)
+        expected += [heapq.heapreplace(free, free[0] + 28) if free else None for _ in range(29)]
+    assert days_ahead(run(hold_fill_date_estimate)) == expected
+
+
+def test_fill_dates_respect_sharing_loans_orders_delays_and_expiry(library, run):
     library.receive(library.record("o", created=ago(days=50)), ago(days=40))
-    stocked, ordered = library.title(copies=1), library.title()
-    library.order(ordered, (1, "main"))
-    library.hold(stocked, ago(days=9))
-    library.hold(stocked, ago(days=8), expires_gmt=ago(days=-29))
-    library.hold(stocked, ago(days=7), delay_days=100)
-    library.hold(ordered)
-    library.hold(library.title(), expires_gmt=ago(days=-500))
+    expected = []
+
+    def hold(record, days, basis, expires_first=False, **columns):
+        library.hold(record, **columns)
+        expected.append((days, basis, expires_first))
+
+    # One copy that a copy hold, a volume hold and a title hold compete for.
+    volume = library.volume(title := library.title())
+    hold(library.copy(title, volume=volume), 2, "pull_list")
+    hold(volume, 30, "on_shelf")
+    hold(title, 58, "on_shelf")
+    # Expired holds take no turn, and a delayed one lets later holds pass.
+    title = library.title(copies=1)
+    for _ in range(3):
+        hold(title, None, "expired", True, placed=ago(days=99), expires_gmt=ago(days=30))
+    hold(title, 114, "on_shelf", placed=ago(days=7), delay_days=100)
+    hold(title, 142, "on_shelf", placed=ago(days=6), delay_days=100)
+    hold(title, 2, "pull_list")
+    hold(title, 30, "on_shelf", True, expires_gmt=ago(days=-29))
+    # Two volumes share their title's one ordered copy.
+    library.order(title := library.title(), (1, "main"))
+    hold(library.volume(title), 10, "on_order")
+    hold(library.volume(title), 38, "on_order")
+    # A lent copy comes back when it is due.
+    library.lend(library.copy(title := library.title()), due=ago(days=-5))
+    hold(title, 7, "on_loan")
+    # A title leaves alone the copy for which a volume has a long queue.
+    library.copy(title := library.title(copies=1), volume=(volume := library.volume(title)))
+    for record, turns in ((volume, 8), (title, 3)):
+        for turn in range(turns):
+            hold(record, 2 + 28 * turn, "on_shelf" if turn else "pull_list")
+    hold(library.title(), None, "no_copy", True, expires_gmt=ago(days=-500))
 
     estimates = run(hold_fill_date_estimate).sort("id")
-    dates = values(estimates, "estimated_fill_date")
-    assert dates == [NOW.date() + timedelta(days) for days in (2, 30, 93, 10)] + [None]
-    assert values(estimates, "filled_by") == ["on_shelf"] * 3 + ["on_order", "no_copy"]
-    assert values(estimates, "expires_first") == [False, True, False, False, True]
+    assert days_ahead(estimates) == [days for days, *_ in expected]
+    assert values(estimates, "basis", "expires_first") == [row[1:] for row in expected]
 
 
-def test_every_queued_hold_gets_an_estimate(spark, source):
-    estimates = {row.id: row for row in hold_fill_date_estimate(spark, source).collect()}
+def test_every_active_hold_gets_a_row_and_no_copy_two_holds_in_a_cycle(spark, source):
+    estimates = hold_fill_date_estimate(spark, source).collect()
+    active = {patron["patron_record_id"] for patron in defined_rows(source, "active_patrons")}
+    assert sorted(row.id for row in estimates) == sorted(
+        hold["id"]
+        for hold in defined_rows(source, "baseline_holds_all_levels")
+        if hold["patron_record_id"] in active and hold["record_type_code"] in ("b", "j", "i")
+    )
+    dated = {row.id for row in estimates if row.estimated_fill_date or row.basis == "expired"}
     places = defined_rows(source, "hold_queue_positions")
-    assert len(estimates) == len(places)
-    for place in places:
-        estimate = estimates[place["id"]]
-        assert estimate.queue_position == place["queue_position"]
-        has_copy = place["rounds_to_wait"] is not None or estimate.on_order > 0
-        assert (estimate.estimated_fill_date is not None) == has_copy
+    assert {place["id"] for place in places if place["rounds_to_wait"] is not None} <= dated
+    loans = sorted((r.item_record_id, r.estimated_fill_date) for r in estimates if r.item_record_id)
+    gaps = {(b[1] - a[1]).days for a, b in pairwise(loans) if a[0] == b[0]}
+    assert min(gaps) == LoanTimes().cycle_days
+
+
+def test_an_overdue_copy_is_recalled_for_holds_at_every_level(library, run):
+    title, borrower = library.title(), library.patron()
+    volume = library.volume(title)
+    overdue, due_today = library.copy(title, title, volume=volume), library.copy(title)
+    library.lend(overdue, ago(days=3), borrower)
+    library.lend(due_today, ago(hours=12))
+    library.lend(library.copy(title, status="m"), ago(days=3))
+    library.lend(library.copy(library.title()), ago(days=3))
+    library.hold(title, None)
+    library.hold(overdue, ago(days=1))
+    first = library.hold(volume, ago(days=2))
+    assert values(run(overdue_loan_recalls), "*") == [(overdue, borrower, "main", 3, 3, first)]
+
+
+def test_a_hold_on_a_lost_copy_is_offered_one_at_its_branch(library, run):
+    title = library.title()
+    lost, elsewhere, nearby = (library.copy(title, **c) for c in ({"status": "m"}, {"at": "x"}, {}))
+    first, second = library.hold(lost), library.hold(lost, pickup_location_code=None)
+    library.hold(nearby)
+    orphan = library.hold(stray := library.record("i"))
+    assert sorted(values(run(item_holds_on_inactive_copies), "*")) == [
+        (first, lost, title, "m", 2, nearby),
+        (second, lost, title, "m", 2, elsewhere),
+        (orphan, stray, None, None, 0, None),
+    ]
+
+
+def test_the_hold_after_the_allowed_ones_breaches_the_ratio(library, run):
+    title = library.title(copies=1)
+    library.hold(title, None)
+    breach = library.hold(title, ago(days=4, hours=23))
+    library.holds(title, 3, placed=ago(days=9))
+    library.title(copies=1, holds=3)
+    assert values(run(ratio_breach_dates), "*") == [(title, 3, breach, ago(days=4, hours=23), 4)]
+
+
+def test_gaps_set_each_branchs_holds_against_its_shelves(library, run):
+    title = library.title(copies=1, holds=3)
+    library.hold(title, pickup_location_code=None)
+    library.copy(title, title, at="east")
+    library.copy(title, status="!")
+    library.title(copies=1)
+    gaps = sorted(values(run(branch_supply_gap), "*"))
+    assert gaps == [(title, "east", 0, 1, -1), (title, "main", 3, 1, 2)]
 
 
 def test_transfers_run_from_the_largest_surplus_to_the_largest_gap(spark):
