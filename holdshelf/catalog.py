@@ -7,6 +7,7 @@ from holdshelf.fulfilment import (
     fill_dates,
     pull_list,
     queues,
+    recalls,
     related_titles,
     substitutes,
     transfers,
@@ -17,11 +18,14 @@ from holdshelf.jobs import (
     database,
     history,
     metadata_sync,
+    refresh,
     snapshots,
+    stored_baseline,
     system_wide,
     validation,
 )
 from holdshelf.models import anomalies, forecast, recommendations, segments, wait_risk
+from holdshelf.outcomes import changes, fills
 from holdshelf.plans import baseline, counts, diagnostics, reports, supply
 from holdshelf.purchasing import budget, scenarios
 from holdshelf.streaming import arrivals, demand, on_order, repeats, visits
@@ -81,6 +85,7 @@ REPORTS = _by_name(
     fill_dates.hold_fill_date_estimate,
     pull_list.allocate_copies_to_holds,
     pull_list.item_holds_on_inactive_copies,
+    recalls.overdue_loan_recalls,
     transfers.branch_supply_gap,
     transfers.copy_transfer_plan,
     substitutes.substitute_titles,
@@ -98,6 +103,10 @@ REPORTS = _by_name(
     sketches.approx_most_held_records,
     sketches.approx_branch_overlap,
     sampling.unfilled_holds_audit_sample,
+    changes.snapshot_changes,
+    fills.hold_outcome_rates,
+    fills.time_to_fill_curve,
+    fills.fill_estimate_backtest,
     wait_risk.long_wait_risk,
     forecast.title_demand_forecast,
     recommendations.title_recommendations,
@@ -109,6 +118,8 @@ REPORTS = _by_name(
 JOBS = _by_name(
     system_wide.system_wide_holds_job,
     system_wide.problem_holds_worklist,
+    stored_baseline.reports_from_stored_baseline,
+    refresh.refresh_counts_from_changes,
     snapshots.export_holds_snapshot,
     database.export_report_to_database,
     validation.validate_holds,
@@ -120,6 +131,9 @@ JOBS = _by_name(
 # Jobs that bring source data in, and so always need a target.
 IMPORTS = _by_name(database.extract_tables, metadata_sync.sync_metadata)
 
+# The steps of a job that can also be run one by one.
+STEPS = _by_name(stored_baseline.store_baseline, stored_baseline.report_from_baseline)
+
 # Streaming jobs on live feeds.
 STREAMS = _by_name(
     arrivals.track_baseline,

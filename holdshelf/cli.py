@@ -4,19 +4,22 @@ import argparse
 import inspect
 import logging
 import sys
+import tempfile
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdshelf.catalog import IMPORTS, JOBS, REPLAYS, REPORTS, STREAMS
+from holdshelf.catalog import IMPORTS, JOBS, REPLAYS, REPORTS, STEPS, STREAMS
+from holdshelf.jobs.stored_baseline import BASELINE_REPORTS
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
+from holdshelf.publishing import publish_reports
 from holdshelf.session import build_session
 from holdshelf.sources.jdbc import Database, DatabaseError
-from holdshelf.sources.schemas import SCHEMAS, SourceError
-from holdshelf.sources.tables import SourceTables
-from holdshelf.sources.workspace import remove_run_folders
+from holdshelf.sources.schemas import ALL_SCHEMAS, SCHEMAS, SourceError
+from holdshelf.sources.tables import Source, SourceTables
+from holdshelf.sources.workspace import remove_run_folders, use_on_one_machine
 from holdshelf.streaming.feeds import catch_up, read_feed
 
 
@@ -32,9 +35,17 @@ def _settings_file(read: Callable[[str], Any]) -> Callable[[str], Any]:
     return parse
 
 
+def _source(location: str) -> Source:
+    return _settings_file(Database.from_toml)(location) if location.endswith(".toml") else location
+
+
 # The options that a command has if its function has a parameter of the same name.
 _OPTIONS: dict[str, dict[str, Any]] = {
-    "source": {"required": True, "help": "folder of the source tables"},
+    "source": {
+        "type": _source,
+        "required": True,
+        "help": "folder of the source tables, catalog:SCHEMA, or a database's TOML file",
+    },
     "target": {"required": True, "help": "folder that holds what the job stores"},
     "policy": {
         "type": _settings_file(HoldsPolicy.from_toml),
@@ -47,7 +58,14 @@ _OPTIONS: dict[str, dict[str, Any]] = {
         "metavar": "FILE",
         "help": "connection settings, as TOML",
     },
-    "tables": {"nargs": "+", "choices": SCHEMAS, "metavar": "TABLE", "help": "default: all"},
+    "tables": {"nargs": "+", "choices": ALL_SCHEMAS, "metavar": "TABLE", "help": "tables to copy"},
+    "reports": {"nargs": "+", "required": True, "metavar": "REPORT", "help": "reports to run"},
+    "report": {"required": True, "choices": BASELINE_REPORTS},
+    "baseline": {"required": True, "help": "folder in which the baseline was stored"},
+    "schema": {"required": True, "help": "catalog schema for the results"},
+    "location": {"help": "folder for a new schema; default: in the warehouse"},
+    "later_day": {"type": date.fromisoformat, "help": "default: four weeks after the clock"},
+    "snapshots": {"help": "store of dated exports to compare instead of the source's holds"},
     "dates": {"nargs": "+", "type": date.fromisoformat, "help": "report dates to fill"},
     "again": {"action": "store_true", "help": "also redo dates that are stored already"},
     "day": {"type": date.fromisoformat, "help": "date of the snapshot; default: the clock's"},
@@ -65,7 +83,8 @@ _FEEDS = {"holds": "hold_request", "lines": "order_record_cmf", "receipts": "ord
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="holdshelf", description="Analyse a library's holds.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in {**REPORTS, **JOBS, **IMPORTS, **STREAMS, **REPLAYS}.items():
+    jobs = {**JOBS, **STEPS, "publish_reports": publish_reports, **IMPORTS}
+    for name, function in {**REPORTS, **jobs, **STREAMS, **REPLAYS}.items():
         description = inspect.getdoc(function).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -124,7 +143,7 @@ def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     for name in _FEEDS.keys() & parameters:
         given[name] = read_feed(spark, f"{arguments.inbox}/{_FEEDS[name]}", SCHEMAS[_FEEDS[name]])
     if "tables" in parameters:
-        given["tables"] = SourceTables.from_folder(spark, arguments.source)
+        given["tables"] = SourceTables.of(spark, arguments.source)
     job = arguments.function(**given)
     if arguments.every:
         job.trigger(processingTime=f"{arguments.every} seconds").start().awaitTermination()
@@ -139,9 +158,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("holdshelf").setLevel(logging.INFO)
     spark = build_session(arguments.master)
-    try:
-        arguments.run(spark, arguments)
-    except (SourceError, DatabaseError, FileExistsError) as error:
-        sys.exit(f"holdshelf: {error}")
-    finally:
-        remove_run_folders(spark)
+    with tempfile.TemporaryDirectory(prefix="holdshelf-") as folder:
+        use_on_one_machine(f"file:{folder}")
+        try:
+            arguments.run(spark, arguments)
+        except (SourceError, DatabaseError, FileExistsError) as error:
+            sys.exit(f"holdshelf: {error}")
+        finally:
+            remove_run_folders(spark)
+            use_on_one_machine(None)

@@ -15,6 +15,7 @@ DEFINITIONS = {
     **{name: name.removeprefix("stream_") for name in REPLAYS},
     "system_wide_holds_job": "ratio_reports",
     "problem_holds_worklist": "problem_holds",
+    "reports_from_stored_baseline": "staff_reports",
     "export_holds_snapshot": "holds_snapshot",
     "export_report_to_database": "bib_ratio_report",
     "validate_holds": "quarantined_holds",
