@@ -78,7 +78,7 @@ class ChainModel:
     def loss(
         self, features: np.ndarray, offsets: np.ndarray, labels: np.ndarray
     ) -> tuple[float, np.ndarray]:
-        """The negative log-likelihood of ``labels``, and its gradient in the order of the fields."""
+        """The negative log-likelihood of ``labels``, and its gradient by all parameters."""
         forward, evidence, backward = self._passes(features, offsets)
         is_last = np.isin(np.arange(len(labels)), offsets - 1)
         inner = np.flatnonzero(~is_last)
@@ -101,7 +101,7 @@ class ChainModel:
     def fit(
         cls, features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, penalty: float = 1.0
     ) -> Self:
-        """The likeliest model, with a squared ``penalty`` on the weights of standardised features."""
+        """The likeliest model, with a squared ``penalty`` on standardised weights."""
         centre, spread = features.mean(axis=0), features.std(axis=0) + 0.01
         standardised = (features - centre) / spread
 

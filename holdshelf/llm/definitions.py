@@ -37,7 +37,8 @@ WITH texts AS (
 ), places AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
-    SELECT doc_id, place, word, lead(word) OVER in_order AS next, lead(word, 2) OVER in_order AS third
+    SELECT doc_id, place, word,
+           lead(word) OVER in_order AS next, lead(word, 2) OVER in_order AS third
     FROM places
     WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
 ), repeats AS (

@@ -2,7 +2,7 @@
 
 Each language has a codeword, and one linear classifier over character n-grams predicts each bit.
 Codewords differ in about half their bits, so several classifiers can err without changing the
-answer. Decoding weights each bit's loss by how well it does on the language (Escalera et al., 2010).
+answer. Decoding weights each bit's loss by its accuracy on the language (Escalera et al., 2010).
 """
 
 import unicodedata
@@ -210,7 +210,7 @@ def _identify(model: LanguageModel, min_score: float, texts: pa.Array) -> pa.Arr
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous`` if that is below ``min_score``.
+    """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous`` if below ``min_score``.
 
     Texts that mix languages evenly or fit none are ambiguous; on a tie the first language by name
     is given. A text that is null or has no letter is ``und`` with score 0. Only the text decides,

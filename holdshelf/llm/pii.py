@@ -97,10 +97,10 @@ def _accepted_spans(model: SpanModel, min_probability: float) -> Column:
         return F.struct(order.alias("order"), span.alias("span"))
 
     def drop_enclosed(spans: Column) -> Column:
-        return let(
-            reach_before(spans, "end"),
-            lambda to: F.filter(spans, lambda span, at: span["is_certain"] | (span["end"] > to[at])),
-        )
+        def beyond(reach: Column) -> Column:
+            return F.filter(spans, lambda span, at: span["is_certain"] | (span["end"] > reach[at]))
+
+        return let(reach_before(spans, "end"), beyond)
 
     accepted = F.filter(
         _map_candidates(classify),

@@ -30,7 +30,8 @@ def test_the_automaton_tracks_the_longest_match(sequences, stream):
 
 
 def test_the_sample_is_as_defined(spark, sample):
-    assert_same_rows(benchmark_overlap(spark, sample), run_corpus_sql(sample, BENCHMARK_OVERLAP_SQL))
+    expected = run_corpus_sql(sample, BENCHMARK_OVERLAP_SQL)
+    assert_same_rows(benchmark_overlap(spark, sample), expected)
 
 
 @pytest.fixture(scope="module")
@@ -65,8 +66,8 @@ def test_a_benchmark_in_parts_gives_the_same_result(tangle):
 def test_covered_documents_go_and_others_lose_the_passage(table):
     item = " ".join(f"item{n}" for n in range(15))
     near_miss = " ".join(item.split()[:12])
-    rows = [(1, f"{prose(1, 285)} {item}"), (2, f"{prose(1, 286)} ({item.upper()})"), (3, near_miss)]
-    docs, benchmark = table([*rows, (None, None)]), table([(1, item)], ITEMS)
+    rows = [(1, f"{prose(1, 285)} {item}"), (2, f"{prose(1, 286)} ({item.upper()})")]
+    docs, benchmark = table([*rows, (3, near_miss), (None, None)]), table([(1, item)], ITEMS)
     kept = dict(values(decontaminate(docs, benchmark), "*"))
     assert kept == {2: f"{prose(1, 286)} ()", 3: near_miss, None: None}
     found = find_benchmark_passages(docs, benchmark).sort("doc_id")

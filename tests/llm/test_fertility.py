@@ -1,4 +1,4 @@
-"""Counts against SQL, fertility against the tokenizers themselves, and the bands on planted junk."""
+"""Counts against SQL, fertility against the tokenizers themselves, and bands on planted junk."""
 
 import math
 from collections import Counter

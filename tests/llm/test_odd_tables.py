@@ -62,7 +62,8 @@ def operators(spark, sample, piece_model, vocabularies):
 def odd(table):
     rows = [(n, text, "en", "web", 1) for n, text in enumerate([*ODD_TEXTS, prose(1, 200_000)])]
     rows += [(None, None, None, None, None), (None, prose(2, 80), None, None, None)] * 2
-    rows += [(2**63 - 1, prose(3, 80), "fr", "web", None)] * 3 + [(-(2**63), prose(3, 80), "", "", 0)]
+    rows += [(2**63 - 1, prose(3, 80), "fr", "web", None)] * 3
+    rows += [(-(2**63), prose(3, 80), "", "", 0)]
     extras = [F.lit(-1).alias(name) for name in (*WORKING_NAMES, *map(str.upper, RESULTS.values()))]
     tags = F.create_map(F.lit("source"), "source").alias("tags")
     return materialize(table(rows, DOCUMENTS).select("*", *extras, tags), "odd")

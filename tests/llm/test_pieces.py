@@ -95,7 +95,8 @@ def test_segmentations_are_drawn_by_their_probability(table, piece_model, spell)
 
 def test_a_draw_depends_on_seed_and_id_but_not_on_other_rows(table, piece_model):
     def encode(rows, seed=0):
-        return dict(values(encode_pieces(table(rows), piece_model, seed=seed), "doc_id", "piece_ids"))
+        encoded = encode_pieces(table(rows), piece_model, seed=seed)
+        return dict(values(encoded, "doc_id", "piece_ids"))
 
     text = prose(1, 300)
     alone = encode([(1, text), (None, text)])

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from holdshelf.llm.label_model import estimate_reliabilities, fit_logistic
-from holdshelf.llm.pii import find_personal_data, fit_span_model, redact_personal_data
+from holdshelf.llm.pii import fit_span_model, redact_personal_data
 from holdshelf.llm.pii_labelers import FINDERS, LABELERS
 from holdshelf.llm.queries import personal_data_spans, read_table
 from tests.llm.texts import ODD_TEXTS, prose
@@ -74,7 +74,8 @@ def test_reliabilities_are_recovered_from_votes_alone():
     rng, reliabilities = np.random.default_rng(0), np.array([0.95, 0.6, 0.8, 0.7])
     truth = rng.choice([-1, 1], size=(60_000, 1))
     votes = np.where(rng.random((60_000, 4)) < reliabilities, truth, -truth)
-    patterns, counts = np.unique(votes * (rng.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    votes *= rng.random(votes.shape) < 0.7
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     assert estimate_reliabilities(patterns, counts) == pytest.approx(reliabilities, abs=0.02)
 
 

@@ -64,7 +64,8 @@ def test_links_connect_what_all_close_pairs_would(table, max_distance, bucket_li
         for k in [1, 2, 3, 4, 5] * 70
     }
     prints = signed(sorted(prints)).tolist()
-    close = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance]
+    pairs = combinations(prints, 2)
+    close = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_distance]
     rows = table(zip(prints), "fingerprint long")
     links = values(link_fingerprints(rows, max_distance, bucket_limit), "a", "b")
     assert components(prints, links) == components(prints, close)
@@ -88,6 +89,7 @@ def test_one_row_of_each_group_stays_whatever_the_ids(table):
     rows = [(None, first), (5, first.upper()), (5, first.upper()), (6, first), (5, second)]
     docs = table([*rows, (None, third), (None, third), (8, None), (9, "")])
     kept = values(drop_near_copies(docs), "*")
-    assert len(kept) == 4 and set(kept) == {(5, first.upper()), (5, second), (None, third), (8, None)}
+    assert len(kept) == 4
+    assert set(kept) == {(5, first.upper()), (5, second), (None, third), (8, None)}
     groups = values(group_near_copies(docs).sort("component_id"), "component_id")
     assert groups == [None] * 2 + [5] * 5 + [8] * 2
