@@ -5,7 +5,8 @@ import inspect
 import logging
 import sys
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from typing import Any
 
@@ -151,19 +152,30 @@ def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
         catch_up(job)
 
 
+@contextmanager
+def command_session(master: str | None) -> Iterator[SparkSession]:
+    """A session for one command, whose intermediate tables are removed when the command ends.
+
+    A local session without ``spark.checkpoint.dir`` keeps them in a temporary folder.
+    """
+    spark = build_session(master)
+    with tempfile.TemporaryDirectory(prefix="holdshelf-") as folder:
+        use_on_one_machine(f"file:{folder}")
+        try:
+            yield spark
+        finally:
+            remove_run_folders(spark)
+            use_on_one_machine(None)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and remove its intermediate tables afterwards."""
+    """Run one command."""
     arguments = _parser().parse_args(argv)
     arguments.policy = arguments.policy.at(arguments.as_of or datetime.now(UTC))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("holdshelf").setLevel(logging.INFO)
-    spark = build_session(arguments.master)
-    with tempfile.TemporaryDirectory(prefix="holdshelf-") as folder:
-        use_on_one_machine(f"file:{folder}")
+    with command_session(arguments.master) as spark:
         try:
             arguments.run(spark, arguments)
         except (SourceError, DatabaseError, FileExistsError) as error:
             sys.exit(f"holdshelf: {error}")
-        finally:
-            remove_run_folders(spark)
-            use_on_one_machine(None)
