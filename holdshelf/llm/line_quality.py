@@ -24,7 +24,7 @@ from holdshelf.llm.words import Words
 _SMALL, _CAPITAL, _DIGIT, _STOP, _PUNCTUATION, _SYMBOL, _SPACE = range(7)
 _STOPS = ".!?。！？।؟"
 _PROSE_SIGNS = ",;:'\"()-‘’“”„«»–—¿¡、，；：「」"
-_LINE_FEATURES = 14
+_LINE_FEATURES = 15
 # A training chain is this many lines, spliced from runs of a few lines of different documents.
 _CHAIN_LINES, _RUN_LINES = 32, 8
 
@@ -40,7 +40,11 @@ def _character_class(character: str) -> int:
 
 
 class _Lines:
-    """The lines that have words: ``numbers`` in their text, ``lengths`` and ``features``."""
+    """The lines that have words: their ``numbers`` in their text, ``lengths`` and ``features``.
+
+    The features need no word list, so they hold for any language: the mix of characters, the
+    shares of short, final and repeated words, and the sizes of the words, the line and the text.
+    """
 
     def __init__(self, texts: pa.Array):
         words = Words(texts)
@@ -62,9 +66,10 @@ class _Lines:
             row_sums(row_sums(classes == kind, limits)[codes], by_line) / self.lengths
             for kind in (_CAPITAL, _DIGIT, _STOP, _PUNCTUATION, _SYMBOL)
         ]
+        novelty, is_echo = 1 / np.bincount(uses)[uses], np.diff(uses, prepend=-1) == 0
         word_shares = [
             row_sums(marks, by_line) / counts
-            for marks in (ends_sentence, is_short, words.repeated(3), 1 / np.bincount(uses)[uses])
+            for marks in (ends_sentence, is_short, words.repeated(3), novelty, is_echo)
         ]
         sizes = [
             np.log(counts),

@@ -3,10 +3,11 @@
 from pyspark.sql import functions as F
 
 from corpus_pipeline import run
+from holdshelf.llm.cli import main
 from holdshelf.llm.pieces import decode_pieces
-from holdshelf.llm.queries import read_table
+from holdshelf.llm.queries import read_table, token_counts
 from tests.llm.texts import prose
-from tests.support.compare import values
+from tests.support.compare import assert_same_rows, values
 
 
 def test_each_stage_catches_its_case_and_clean_documents_pass(
@@ -37,3 +38,9 @@ def test_each_stage_catches_its_case_and_clean_documents_pass(
     assert {n: texts.get(n) for n in planted} == {n: after for n, (_, after) in planted.items()}
     assert decoded.where("NOT lossless OR n_chars != length(text)").isEmpty()
     assert len(texts) > 0.7 * read_table(spark, sample, "documents").count()
+
+
+def test_a_job_is_chosen_and_stored_from_the_command_line(spark, sample, tmp_path):
+    output = f"{tmp_path}/counts"
+    main(run, token_counts, argv=["token_counts", "--source", sample, "--output", output])
+    assert_same_rows(spark.read.parquet(output), token_counts(spark, sample))
