@@ -4,11 +4,14 @@ Each stage takes a session, the documents that the stage before it kept, and the
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were
 given. Every result is stored before the next stage reads it, so a lost executor repeats one stage
 at most. Null ids, repeated rows and empty tables are treated as each operator describes.
+
+Run it as ``spark-submit corpus_pipeline.py --source FOLDER --output FOLDER``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdshelf.llm.cli import main
 from holdshelf.llm.decontamination import decontaminate
 from holdshelf.llm.line_quality import drop_low_quality
 from holdshelf.llm.pii import fit_span_model, redact_personal_data
@@ -64,3 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main(run)
