@@ -28,7 +28,7 @@ class RuleSettings:
     """The size of the model. The defaults were chosen with :func:`validation_hits`."""
 
     # Holds of one patron are paired if they are at most this far apart in the order of their ids.
-    window: int = 8
+    window: int = 3
     # The strongest rules that are kept for each title.
     rules_per_title: int = 10
     # Confidence is estimated as if this many more patrons held A alone, and one fewer held both.
