@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from holdshelf.operators.joins import lookup
 from holdshelf.operators.kernels import star_edges
-from holdshelf.sources.workspace import materialize, materialize_measured
+from holdshelf.sources.workspace import materialize, materialize_measured, release
 
 _JUMPS_PER_PASS = 3
 
@@ -27,15 +27,19 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, block_batches: int = 100) -> DataFrame:
     """Label each ``node`` of the edges (``a``, ``b``) with its ``component``'s smallest node.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass, tasks find the
-    components of their own edges, ``block_batches`` Arrow batches at a time. Every node then
-    merges into the first of its roots in a random order, and only the edges between different
-    merged nodes go on. A node's edges never have to meet in one task, so hubs do no harm.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass, the edges are
+    counted and dealt into blocks of ``block_batches`` Arrow batches, and tasks find the components
+    of a block each. Every node then merges into the first of its roots in a random order, and only
+    the edges between different merged nodes go on. The blocks stay full as the edges dwindle, which
+    keeps the passes few. A node's edges never have to meet in one task, so hubs do no harm.
     """
-    passes = []
+    batch_rows = int(edges.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    kernel = partial(star_edges, block_batches=block_batches)
+    passes, spent = [], []
     for seed in count():
-        ordered = edges.select("a", "b", _shuffled("a", seed), _shuffled("b", seed))
-        kernel = partial(star_edges, block_batches=block_batches)
+        edges, size = materialize_measured(edges.select("a", "b"), "edges", F.count("*"))
+        blocks = edges.coalesce(size // (block_batches * max(batch_rows, 1)) + 1)
+        ordered = blocks.select("a", "b", _shuffled("a", seed), _shuffled("b", seed))
         stars = materialize(ordered.mapInArrow(kernel, "node long, root long"), "stars")
         leaders, disputed = materialize_measured(
             stars.groupBy("node").agg(
@@ -46,6 +50,8 @@ def connected_components(edges: DataFrame, block_batches: int = 100) -> DataFram
             F.count_if("is_disputed"),
         )
         passes.append(leaders)
+        release(edges, *spent)
+        spent = [stars]
         if not disputed:
             break
         merged = _relabel(_relabel(stars, "node", leaders), "root", leaders)
@@ -55,9 +61,11 @@ def connected_components(edges: DataFrame, block_batches: int = 100) -> DataFram
             .distinct()
         )
 
+    release(*spent)
     labels = passes.pop()
-    while passes:
-        labels = materialize(_relabel(passes.pop(), "leader", labels), "labels")
+    for leaders in reversed(passes):
+        merged, labels = labels, materialize(_relabel(leaders, "leader", labels), "labels")
+        release(leaders, merged)
     smallest = labels.groupBy("leader").agg(F.min("node").alias("component"))
     return lookup(labels, smallest, "leader").select("node", "component")
 
