@@ -82,9 +82,8 @@ def link_fingerprints(
     def keys(values: pa.Array) -> pa.Array:
         return golay.keys(values)
 
-    keyed = fingerprints.select(
-        "fingerprint", F.explode(F.array_distinct(keys("fingerprint"))).alias("key")
-    )
+    hashed = fingerprints.select("fingerprint", F.array_distinct(keys("fingerprint")).alias("keys"))
+    keyed = materialize(hashed, "golay-keys").select("fingerprint", F.explode("keys").alias("key"))
     sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     shared = materialize(lookup(keyed, sizes, "key"), "golay-buckets")
 
