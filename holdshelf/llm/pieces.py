@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdshelf.llm.arrays import binary_array, flat_bytes, mix, offsets_of
-from holdshelf.llm.columns import MEGABYTE, in_slices, with_fields
+from holdshelf.llm.arrays import binary_array, flat_bytes, mix, offsets_of, struct_array
+from holdshelf.llm.columns import in_slices, with_fields
 from holdshelf.llm.lattice import ROOT, Lattice, PieceModel
 from holdshelf.llm.words import SPACE
 
@@ -79,6 +79,15 @@ def _decode(model: PieceModel, sequences: pa.Array) -> pa.Array:
     return pc.if_else(sequences.is_valid(), texts.view(pa.large_string()).cast(pa.string()), None)
 
 
+def _encode(model: PieceModel, alpha: float, texts: pa.Array, keys: pa.Array) -> pa.Array:
+    ids = _sample(model, alpha, texts, keys)
+    return struct_array(
+        piece_ids=ids,
+        n_pieces=ids.value_lengths().fill_null(0).cast(pa.int64()),
+        lossless=pc.equal(_decode(model, ids), texts).fill_null(True),
+    )
+
+
 def encode_pieces(
     docs: DataFrame, model: PieceModel, alpha: float = 0.5, seed: int = 0
 ) -> DataFrame:
@@ -90,14 +99,15 @@ def encode_pieces(
     retries do not change it, repeated rows agree, and a null id is a key like any other. Use one
     seed per epoch.
 
-    Texts are not normalised, and characters without a piece become byte pieces, so ``decode_pieces``
-    restores any text of any length. An empty text has no ids, a null text has null, and no rows
-    give no rows.
+    Texts are not normalised, and characters without a piece become byte pieces, so that
+    ``decode_pieces`` restores any text of any length. Every row is decoded at once, and
+    ``lossless`` records the check. ``n_pieces`` counts the ids. An empty text has none, a null text
+    has null instead of a list, and no rows give no rows.
     """
     key = F.xxhash64(F.lit(seed).cast("long"), F.col("doc_id").cast("long"))
-    kernel, text = partial(_sample, model, alpha), F.col("text").cast("string")
-    ids = in_slices(kernel, "array<int>", text, key, size=2 * MEGABYTE)
-    return with_fields(docs, F.struct(ids.alias("piece_ids")))
+    kernel, text = partial(_encode, model, alpha), F.col("text").cast("string")
+    returns = "piece_ids array<int>, n_pieces long, lossless boolean"
+    return with_fields(docs, in_slices(kernel, returns, text, key))
 
 
 def decode_pieces(piece_ids: Column, model: PieceModel) -> Column:

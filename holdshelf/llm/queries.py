@@ -13,7 +13,7 @@ from holdshelf.llm.fertility import judge_fertility
 from holdshelf.llm.language_id import fit_language_model, identify_languages
 from holdshelf.llm.lattice import PieceModel
 from holdshelf.llm.line_quality import fit_line_model, score_lines
-from holdshelf.llm.pieces import decode_pieces, encode_pieces
+from holdshelf.llm.pieces import encode_pieces
 from holdshelf.llm.pii import find_personal_data, fit_span_model
 from holdshelf.llm.sharding import assign_shards
 from holdshelf.llm.simhash import group_near_copies
@@ -130,12 +130,7 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_verify(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Replace ``text`` by sampled ``piece_ids``, their number, and whether they decode to it."""
-    model = PieceModel(tokenizer_file(PIECE_MODEL, tokenizers))
-    checks = {
-        "n_pieces": F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long"),
-        "lossless": decode_pieces(F.col("piece_ids"), model).eqNullSafe(F.col("text")),
-    }
-    return encode_pieces(docs, model).withColumns(checks).drop("text")
+    return encode_pieces(docs, PieceModel(tokenizer_file(PIECE_MODEL, tokenizers))).drop("text")
 
 
 def sampled_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
