@@ -30,8 +30,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def row_identity() -> Column:
-    """A key that sorts by ``doc_id``, is never null and tells different rows with one id apart."""
-    return F.struct("doc_id", F.xxhash64(F.struct("*").cast("string")).alias("content"))
+    """A key that sorts by ``doc_id``, is never null and tells different rows with one id apart.
+
+    It has the type that it will have once stored, so that a join on it needs no cast and the next
+    step can reuse the join's partitioning.
+    """
+    content = F.xxhash64(F.struct("*").cast("string"))
+    return F.struct("doc_id", content).cast("struct<doc_id: long, content: long>")
 
 
 def readable_text() -> Column:
