@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from holdshelf.functions.arithmetic import divide_up
 from holdshelf.operators.joins import lookup, spread
 from holdshelf.operators.ranking import top_in_groups
-from holdshelf.sources.workspace import materialize, materialize_measured
+from holdshelf.sources.workspace import materialize, materialize_measured, release
 
 _SLICE_CLASSES = 128
 
@@ -203,11 +203,18 @@ def frequent_sets(
 
     present = baskets.members.select("basket", F.array("item"), "item")
     present = present.toDF("basket", "items", "last")
-    frequent, levels = extend(present, present), []
+    frequent, levels, spent = extend(present, present), [], []
     while True:
-        present, found = materialize_measured(extend(frequent, present), "sets", F.count("*"))
+        present = materialize(extend(frequent, present), "occurrences")
         counts = present.groupBy("last", "items").agg(F.count("*").alias("baskets"))
-        levels.append(counts.where(F.col("baskets") >= min_baskets))
-        if found < min_baskets:
+        level, found = materialize_measured(
+            counts.where(F.col("baskets") >= min_baskets), "sets", F.count("*")
+        )
+        levels.append(level)
+        release(*spent)
+        spent = [present]
+        # A frequent set of the next size needs more frequent subsets than these have items.
+        if found <= len(levels) + 2:
+            release(*spent)
             return reduce(DataFrame.unionByName, levels).drop("last")
-        frequent = lookup(present, levels[-1], ["last", "items"], "left_semi")
+        frequent = lookup(present, level, ["last", "items"], "left_semi")
