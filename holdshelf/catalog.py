@@ -25,7 +25,7 @@ from holdshelf.jobs import (
     validation,
 )
 from holdshelf.models import anomalies, forecast, recommendations, segments, wait_risk
-from holdshelf.outcomes import changes, fills
+from holdshelf.outcomes import changes, fills, reviews
 from holdshelf.plans import baseline, counts, diagnostics, reports, supply
 from holdshelf.purchasing import budget, scenarios
 from holdshelf.streaming import arrivals, demand, on_order, repeats, visits
@@ -107,6 +107,7 @@ REPORTS = _by_name(
     fills.hold_outcome_rates,
     fills.time_to_fill_curve,
     fills.fill_estimate_backtest,
+    reviews.unusual_activity_backtest,
     wait_risk.long_wait_risk,
     forecast.title_demand_forecast,
     recommendations.title_recommendations,

@@ -84,8 +84,8 @@ SCHEMAS = {
     "bib_record_order_record_link": _table(bib_record_id=_ID, order_record_id=_ID),
 }
 
-# Tables that only a few jobs read: current loans, a later export of the holds, and the log of
-# the holds that were closed in between.
+# Tables that only a few jobs read: current loans, a later export of the holds, the log of the
+# holds that were closed in between, and the accounts that staff examined afterwards.
 FURTHER_SCHEMAS = {
     "checkout": _table(
         item_record_id=_ID,
@@ -96,6 +96,7 @@ FURTHER_SCHEMAS = {
     ),
     "hold_request_later": SCHEMAS["hold_request"],
     "hold_closure": _table(id=_ID, hold_id=_ID, outcome_code=_TEXT, closed_date_gmt=_UTC_TIME),
+    "patron_review": _table(patron_record_id=_ID, review_date_gmt=_UTC_TIME, verdict_code=_TEXT),
 }
 
 ALL_SCHEMAS = SCHEMAS | FURTHER_SCHEMAS

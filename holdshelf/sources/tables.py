@@ -62,6 +62,7 @@ class SourceTables:
     loans = _source_table("checkout")
     later_holds = _source_table("hold_request_later")
     closures = _source_table("hold_closure")
+    reviews = _source_table("patron_review")
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = open_table

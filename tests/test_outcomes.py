@@ -6,8 +6,10 @@ import pytest
 
 from holdshelf import SourceTables
 from holdshelf.jobs.snapshots import SnapshotStore
+from holdshelf.models.anomalies import UNUSUAL_SCORE
 from holdshelf.outcomes.changes import snapshot_changes
 from holdshelf.outcomes.fills import fill_estimate_backtest, hold_outcome_rates, time_to_fill_curve
+from holdshelf.outcomes.reviews import rate_thresholds, unusual_activity_backtest
 from tests.support.compare import assert_as_defined, values
 from tests.support.library import NOW, ago
 
@@ -81,3 +83,17 @@ def test_estimates_are_set_against_real_fills(library, run):
         ("on_shelf", 4, 1, 0, 0, 1, 0, 0, None, None),
         ("pull_list", 0, 4, 2, 1, 1, 1, 1, 3, 5),
     ]
+
+
+def test_a_higher_threshold_trades_recall_for_precision(spark):
+    cases = [(0.5, "cleared"), (0.9, "abusive"), (1.0, "cleared"), (2.7, "automated")]
+    cases += [(9.0, "pending"), (9.0, None)]
+    rows = [(patron, *case) for patron, case in enumerate(cases)]
+    both = spark.createDataFrame(rows, ["patron_record_id", "score", "verdict_code"])
+    rates = rate_thresholds(both.drop("verdict_code"), both.drop("score"))
+    assert sorted(values(rates, "*")) == [(0, 4, 2, 0.5, 1), (1, 2, 1, 0.5, 0.5), (2, 1, 1, 1, 0.5)]
+
+
+def test_unusual_accounts_are_confirmed_far_more_often_than_others(spark, sample):
+    precision = dict(values(unusual_activity_backtest(spark, sample), "threshold", "precision"))
+    assert precision[UNUSUAL_SCORE] > 2 * precision[0]
