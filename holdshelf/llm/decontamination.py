@@ -120,9 +120,10 @@ def find_benchmark_passages(
     ``item_ids`` (as sorted strings), ``hit_spans`` (word numbers from 0, end exclusive),
     ``clean_text`` (without these spans) and ``contaminated`` (at least ``coverage_percent`` hit).
 
-    Each row is judged alone and in whole, so ids may be null or repeated. Null and empty texts
-    have no words, and such items match nothing. An item without an id hits but is not listed, and
-    a repeated id is listed once. No items hit nothing, and no documents give no rows.
+    Each row is judged alone and in whole, so ids may be null or repeated. Null and empty texts have
+    no words, and such items match nothing. An item without an id hits but is not listed, and a
+    repeated id is listed once. No items hit nothing, and no documents give no rows. Other columns
+    stay, unless they are named like an added one.
 
     Tasks receive an automaton of about ``index_bytes`` of items, which takes some 100 times that
     in memory. A larger benchmark is dealt into parts of that size and takes a pass over the

@@ -206,11 +206,12 @@ def judge_fertility(
 ) -> DataFrame:
     """Measure ``docs``, fit bands to them and apply these. The result has no ``text``.
 
-    ``language`` names a column. Where that is null or too rare, the bands of the script hold, and
-    a document whose script is too rare as well is judged by the base rules alone. Of scripts with
+    ``language`` names a column. Where that is null or too rare, the bands of the script hold, and a
+    document whose script is too rare as well is judged by the base rules alone. Of scripts with
     equally many letters, the first by name counts. Null and empty texts have zero counts and null
-    fertility, and fail the base rules; long ones are measured in whole. Every row counts and gets
-    a result, whether its id is null or repeated. No rows give no rows.
+    fertility, and fail the base rules; long ones are measured in whole. Every row counts and gets a
+    result, whether its id is null or repeated. No rows give no rows. Other columns stay, unless
+    they are named like an added one.
     """
     measured = materialize(measure_fertility(docs, vocabularies, rules).drop("text"), "fertility")
     bands = materialize(fit_bands(measured, language, rules), "bands")

@@ -214,7 +214,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
 
     Texts that mix languages evenly or fit none are ambiguous; on a tie the first language by name
     is given. A text that is null or has no letter is ``und`` with score 0. Only the text decides,
-    all of it however long, so ids may be null or repeated. No rows give no rows.
+    all of it however long, so ids may be null or repeated. No rows give no rows. Other columns
+    stay, unless they are named like an added one.
     """
     kernel = partial(_identify, model, min_score)
     returns = "lang_pred string, score double, ambiguous boolean"

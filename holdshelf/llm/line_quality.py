@@ -147,7 +147,7 @@ def score_lines(docs: DataFrame, model: ChainModel) -> DataFrame:
     ``bad_lines`` numbers, from 0, the lines that are more likely bad than good. Only the text
     decides, so ids may be null or repeated and equal texts score alike. Blank lines are skipped,
     all other lines of a text of any length count, and a null or empty text scores 0. No rows give
-    no rows.
+    no rows. Other columns stay, unless they are named like an added one.
     """
     return with_fields(docs, _scores(model))
 

@@ -102,7 +102,8 @@ def encode_pieces(
     Texts are not normalised, and characters without a piece become byte pieces, so that
     ``decode_pieces`` restores any text of any length. Every row is decoded at once, and
     ``lossless`` records the check. ``n_pieces`` counts the ids. An empty text has none, a null text
-    has null instead of a list, and no rows give no rows.
+    has null instead of a list, and no rows give no rows. Other columns stay, unless they are named
+    like an added one.
     """
     key = F.xxhash64(F.lit(seed).cast("long"), F.col("doc_id").cast("long"))
     kernel, text = partial(_encode, model, alpha), F.col("text").cast("string")

@@ -121,7 +121,7 @@ def find_personal_data(
     ``spans.find_spans``.
 
     Each row is judged alone and in whole, so ids may be null or repeated. Null and empty texts have
-    no spans, and no rows give no rows.
+    no spans, and no rows give no rows. Other columns stay, unless they are named like an added one.
     """
     return with_fields(docs, F.struct(_accepted_spans(model, min_probability).alias("pii_spans")))
 

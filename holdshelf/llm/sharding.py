@@ -60,11 +60,11 @@ class ShardLayout:
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add ``shard`` and ``slot``: a shuffled place for every row, with no gap and none used twice.
 
-    Row counts of shards are at most one apart. Rows are numbered in the order of their ids, so
-    the places depend on the rows and the seed, and not on files or partitions. Texts play no part:
+    Row counts of shards are at most one apart. Rows are numbered in the order of their ids, so the
+    places depend on the rows and the seed, and not on files or partitions. Texts play no part:
     null, empty, long and equal ones are placed like any other. Null ids come first, rows with one
-    id are ordered by a hash of the row, and each repeated row gets a place of its own. No rows
-    give no rows.
+    id are ordered by a hash of the row, and each repeated row gets a place of its own. No rows give
+    no rows. Other columns stay, unless they are named like an added one.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}")

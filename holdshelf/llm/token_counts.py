@@ -43,7 +43,7 @@ def count_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     Of equally likely segmentations, the shortest counts. Null and empty texts have no tokens and
     long ones are counted in whole. Ids play no part, so they may be null or repeated, and no rows
-    give no rows.
+    give no rows. Other columns stay, unless they are named like an added one.
     """
     returns = "n_pretokens long, n_tokens long, log_probability double"
     text = F.col("text").cast("string")
