@@ -3,7 +3,10 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder that holds
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were
 given. Every result is stored before the next stage reads it, so a lost executor repeats one stage
-at most. Null ids, repeated rows and empty tables are treated as each operator describes.
+at most.
+
+Every stage takes texts of any length in whole, lets null ids and further columns of any name pass,
+and gives no rows for none. Only the second stage removes repeated rows.
 
 Run it as ``spark-submit corpus_pipeline.py --source FOLDER --output FOLDER``.
 """
