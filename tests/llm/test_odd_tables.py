@@ -1,6 +1,8 @@
 """Every operator and stage on nulls, repeats, clashing columns and empty tables."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,30 +71,47 @@ def odd(table):
     return materialize(table(rows, DOCUMENTS).select("*", *extras, tags), "odd")
 
 
+@pytest.fixture(scope="module")
+def results(spark, sample, table, operators, odd):
+    """The future types and rows of each case. Small jobs mostly wait, so four run at once."""
+
+    def compute(step, docs):
+        result = step(docs)
+        return result.dtypes, result.collect()
+
+    stages = {f"{name} stage": partial(stage, spark, sf_dir=sample) for name, stage in STAGES}
+    inputs, pool = {"odd": odd, "empty": table([], DOCUMENTS)}, ThreadPoolExecutor(4)
+    yield {
+        (name, kind): pool.submit(compute, step, docs)
+        for name, step in (operators | stages).items()
+        for kind, docs in inputs.items()
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 def assert_working_names_untouched(rows):
     assert {row[name] for row in rows for name in WORKING_NAMES} == {-1}
 
 
 @pytest.mark.parametrize("name", RESULTS)
-def test_an_operator_answers_for_every_row_and_keeps_other_columns(operators, odd, name):
-    result = operators[name](odd)
-    rows = result.collect()
+def test_an_operator_answers_for_every_row_and_keeps_other_columns(results, odd, name):
+    types, rows = results[name, "odd"].result()
     assert Counter(row.doc_id for row in rows) == Counter(values(odd, "doc_id"))
-    assert len({column.lower() for column in result.columns}) == len(result.columns)
+    assert len({column.lower() for column, _ in types}) == len(types)
     assert all(row[RESULTS[name]] != -1 for row in rows)
     if name != "simhash":
         assert_working_names_untouched(rows)
 
 
 @pytest.mark.parametrize("name", RESULTS)
-def test_an_operator_gives_no_rows_for_none(operators, table, name):
-    result = operators[name](table([], DOCUMENTS))
-    assert RESULTS[name] in result.columns and result.collect() == []
+def test_an_operator_gives_no_rows_for_none(results, name):
+    types, rows = results[name, "empty"].result()
+    assert RESULTS[name] in dict(types) and rows == []
 
 
-@pytest.mark.parametrize(("name", "stage"), STAGES)
-def test_a_stage_takes_odd_and_empty_tables(spark, sample, table, odd, name, stage):
-    result = stage(spark, odd, sample)
-    assert_working_names_untouched(result.collect())
-    assert name == STAGES[-1][0] or result.dtypes == odd.dtypes
-    assert stage(spark, table([], DOCUMENTS), sample).collect() == []
+@pytest.mark.parametrize("name", dict(STAGES))
+def test_a_stage_takes_odd_and_empty_tables(results, odd, name):
+    types, rows = results[f"{name} stage", "odd"].result()
+    assert_working_names_untouched(rows)
+    assert name == STAGES[-1][0] or types == odd.dtypes
+    assert results[f"{name} stage", "empty"].result()[1] == []
