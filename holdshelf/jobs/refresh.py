@@ -1,5 +1,8 @@
 """The stored baseline and counts, kept up to date from the holds that changed."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from holdshelf.plans.baseline import build_baseline
 from holdshelf.plans.counts import COUNT_COLUMNS, count_baseline_demand, with_supply
 from holdshelf.plans.records import MAIN_LEVELS
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
+from holdshelf.sources.schemas import TITLE, VOLUME
 from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.workspace import materialize, new_folder, release
 from holdshelf.streaming.keyed_table import KeyedTable
@@ -31,12 +35,15 @@ class RefreshedTables:
     def __init__(self, spark: SparkSession, path: str, tables: SourceTables, policy: HoldsPolicy):
         self._tables, self._policy = tables, policy
         baseline_schema = build_baseline(tables).schema
-        self._baseline = KeyedTable(spark, f"{path}/baseline", baseline_schema, ["id"])
-        self._counts = KeyedTable(spark, f"{path}/counts", _COUNTS_SCHEMA, ["record_id"])
+        self._baseline = KeyedTable(spark, f"{path}/baseline_holds", baseline_schema, ["id"])
+        self._counts = {
+            level: KeyedTable(spark, f"{path}/{name}", _COUNTS_SCHEMA, ["record_id"])
+            for level, name in ((VOLUME, "volume_hold_counts"), (TITLE, "bib_hold_counts"))
+        }
 
     def deliveries(self) -> int:
         """How many deliveries are complete."""
-        return self._counts.next_batch()
+        return self._counts[TITLE].next_batch()
 
     def baseline(self) -> DataFrame:
         """The baseline after the last complete delivery."""
@@ -44,7 +51,11 @@ class RefreshedTables:
 
     def counts(self, *levels: str) -> DataFrame:
         """The counts of titles, of volumes or by default of both, after that delivery."""
-        return self._counts.read().where(at_level(*levels or MAIN_LEVELS)).select(*COUNT_COLUMNS)
+        return self._stored_counts(levels or MAIN_LEVELS).select(*COUNT_COLUMNS)
+
+    def _stored_counts(self, levels: Sequence[str], near: DataFrame | None = None) -> DataFrame:
+        parts = [self._counts[level].read_before(self.deliveries(), near) for level in levels]
+        return reduce(DataFrame.unionByName, parts)
 
     def deliver(self, changes: DataFrame) -> None:
         """Apply ``changes``: the ``id`` of each hold and its row ``after``, or null if it is gone.
@@ -63,13 +74,14 @@ class RefreshedTables:
         added, taken = (count_baseline_demand(r, self._tables, self._policy) for r in (new, old))
         moves = added.unionByName(taken.withColumns({name: -F.col(name) for name in _HOLD_COUNTS}))
         demand = (
-            moves.unionByName(self._counts.read_before(number, moves).select(moves.columns))
+            moves.unionByName(self._stored_counts(MAIN_LEVELS, moves).select(moves.columns))
             .groupBy("record_id", "record_type_code", "bib_record_id", "bcode2")
             .agg(*[F.sum(name).alias(name) for name in _HOLD_COUNTS])
         )
-        counts = with_supply(demand, self._tables, self._policy)
-        self._counts.update(counts, number, removed=F.col("count_holds") == 0)
-        release(new, old)
+        counts = materialize(with_supply(demand, self._tables, self._policy), "counts")
+        for level, table in self._counts.items():
+            table.update(counts.where(at_level(level)), number, removed=F.col("count_holds") == 0)
+        release(new, old, counts)
 
 
 def compare_counts(before: DataFrame, after: DataFrame, policy: HoldsPolicy) -> DataFrame:

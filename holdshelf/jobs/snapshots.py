@@ -111,9 +111,9 @@ class SnapshotStore:
         by_file = holds.groupBy(_file_of(holds)).agg(F.min("id"), F.max("id"), _content(holds))
         source = sorted(map(list, by_file.collect()))
         if exports := self._exports(day, _PLAN):
-            plan = json.loads(files.read_text(self.spark, f"{exports[-1]}/{_PLAN}"))
+            plan = json.loads(files.read_text(self.spark, f"{exports[-1]}/{_PLAN}") or "{}")
             is_spoilt = files.matching(self.spark, f"{exports[-1]}/{_SPOILT}")
-            if plan["source"] == source and not is_spoilt:
+            if plan.get("source") == source and not is_spoilt:
                 return exports[-1], plan
 
         content = _combined([content for *_, content in source])
