@@ -1,8 +1,8 @@
 """Removal of passages that occurred before, behind a count-min prefilter.
 
-Most windows of a corpus occur once. A count-min sketch finds those at four bytes each, and only
-the others are grouped exactly. The sketch grows with the corpus, so it is never in one place: it
-is cut into shards by hash, and each shard is merged and read by one task.
+Most windows of a corpus occur once. A count-min sketch finds those at about three bytes each, and
+only the others are grouped exactly. The sketch grows with the corpus, so it is never in one place:
+it is cut into shards by hash, and each shard is merged and read by one task.
 
 1. The documents are dealt into blocks. This is the only time that texts are shuffled.
 2. Each block makes its own sketch, in sparse form, and sends every shard its part.
@@ -13,6 +13,7 @@ is cut into shards by hash, and each shard is merged and read by one task.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,22 +22,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdshelf.llm.arrays import list_array, mix, offsets_of, row_sums
-from holdshelf.llm.columns import MEGABYTE
+from holdshelf.llm.arrays import mix, offsets_of, row_sums
+from holdshelf.llm.columns import MEGABYTE, row_identity
 from holdshelf.llm.words import WORD_SPANS, Words
 
 # Three rows of four counters per entry overestimate about one single window in a hundred.
 _SKETCH_DEPTH, _COUNTERS_PER_ENTRY = 3, 4
 _KEY_BITS = 31
+# A window's place is its block's number, followed by that of its first word in so many bits.
+_START_BITS = 32
+# What a row weighs besides its text, so that blocks of empty texts are bounded too.
 _ROW_BYTES = 64
 _RESULT = f"text string, n_words long, n_removed long, removed_spans {WORD_SPANS}"
 
 
+def _pack(ascending: np.ndarray) -> bytes:
+    """The gaps between 32-bit numbers, in planes of bytes that a shuffle compresses well."""
+    return np.diff(ascending, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    gaps = np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4")
+    return np.cumsum(gaps, dtype=np.uint32)
+
+
 class _Block:
     """The windows of a block's documents, in an order that is the same in every pass."""
 
     def __init__(self, rows: pa.Table, window: int, shards: int):
-        self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.rows = rows.sort_by([("content", "ascending"), ("text", "ascending")])
         self.words = Words(self.rows["text"].combine_chunks())
         self.window, self.starts = window, self.words.windows(window)
         hashes = self._window_hashes()
@@ -47,23 +61,22 @@ class _Block:
         self._shards, self._sizes = np.unique(self._addresses >> _KEY_BITS, return_counts=True)
 
     def _window_hashes(self) -> np.ndarray:
-        codes, vocabulary = self.words.coded
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_pylist()), np.uint64)
-        hashes = hashes[codes]
-        rolling = np.zeros(max(len(hashes) - self.window + 1, 0), np.uint64)
-        for step in range(self.window):
-            rolling *= 0x9E3779B97F4A7C15
-            rolling += hashes[step : step + len(rolling)]
-        return mix(rolling[self.starts])
+        """Each step joins the hashes of two stretches, which may overlap, into a longer one."""
+        hashes, length = self.words.rough_hashes(), 1
+        while step := min(length, self.window - length):
+            hashes = hashes[:-step] * (0x9E3779B97F4A7C15 + 8 * length) ^ hashes[step:]
+            length += step
+        return mix(hashes[self.starts])
 
     def sketch(self) -> pa.Table:
         """The entries for each shard. An entry is a key, then a bit that is set for "twice"."""
         entries = (self._addresses << 1).astype(np.uint32) | (self._counts > 1)
+        parts = [_pack(entries[start:end]) for start, end in pairwise(offsets_of(self._sizes))]
         return pa.table(
             {
-                "block": pa.repeat(self.rows["block"][0], len(self._shards)),
+                "block": pa.repeat(self.rows["block"][0], len(parts)),
                 "shard": self._shards.astype(np.int64),
-                "entries": list_array(entries.view(np.int32), offsets_of(self._sizes)),
+                "entries": pa.array(parts, pa.binary()),
             }
         )
 
@@ -87,10 +100,10 @@ def estimate_counts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _merge_shard(parts: pa.Table) -> pa.Table:
-    lists = parts["entries"].combine_chunks()
-    entries = lists.flatten().to_numpy().view(np.uint32)
+    lists = list(map(_unpack, parts["entries"].to_pylist()))
+    entries = np.concatenate(lists)
     repeated = estimate_counts(entries >> 1, (entries & 1) + 1) > 1
-    answers = np.split(repeated, np.cumsum(lists.value_lengths())[:-1])
+    answers = np.split(repeated, np.cumsum(list(map(len, lists)))[:-1])
     packed = pa.array([np.packbits(answer).tobytes() for answer in answers])
     return parts.select(["block", "shard"]).append_column("repeated", packed)
 
@@ -100,12 +113,13 @@ def _digest_suspects(block: _Block, estimates: pa.Table) -> pa.Table:
     phrases = block.words.phrases(starts, starts + block.window)
     digests = np.fromiter(map(xxhash.xxh3_128_digest, phrases), "S16", len(starts)).view("<i8")
     ids = block.rows["doc_id"].take(block.words.text_of[starts])
-    return pa.table({"high": digests[::2], "low": digests[1::2], "doc_id": ids, "start": starts})
+    places = block.rows["block"][0].as_py() << _START_BITS | starts
+    return pa.table({"high": digests[::2], "low": digests[1::2], "doc_id": ids, "place": places})
 
 
 def _cut_block(block: _Block, findings: pa.Table) -> pa.Table:
     suspects = block.suspects(findings.filter(findings["shard"].is_valid()))
-    firsts = findings["firsts"].combine_chunks().flatten().to_numpy()
+    firsts = findings["firsts"].combine_chunks().flatten().to_numpy() % (1 << _START_BITS)
     repeats = suspects[~np.isin(suspects, firsts)]
     removed = block.words.covered(repeats, repeats + block.window)
     texts, spans = block.words.without(removed)
@@ -132,9 +146,10 @@ def remove_repeated_passages(
     judged on the input, and words are compared as written. Adds ``n_words`` (before the cut),
     ``n_removed`` and ``removed_spans`` (word numbers from 0, end exclusive).
 
-    Null, empty and short texts stay as they are, and a long one is never split. A null id counts
-    as the smallest. Rows with one id are taken in the order of their texts, so a repeated row
-    loses its words to its twin. No rows give no rows.
+    Null, empty and short texts stay as they are, and a long one is never split. A null id counts as
+    the smallest. Rows with one id are ordered by a hash of the row, and a repeated row loses its
+    words to its twin. No rows give no rows. Other columns stay, unless they are named like an added
+    one.
 
     There is a block per ``block_bytes`` and a shard per ``shard_bytes`` of text; neither changes
     the result. A task needs about 30 times the first or 10 times the second in memory. Every
@@ -143,16 +158,20 @@ def remove_repeated_passages(
     text = F.col("text").cast("string")
     size = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
     shards = size // shard_bytes + 1
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(size // block_bytes + 1)).alias("block")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    # Blocks are ranges of the row's hash, so that places are in its order for any number of them.
+    scaled = (F.shiftright("content", 33) + (1 << 30)) * (size // block_bytes + 1)
+    block = F.shiftright(scaled, 31).alias("block")
     # The other columns travel in one struct, under names that cannot clash.
-    numbered = docs.select(F.col("doc_id").cast("long"), text, "*").toDF(
-        "doc_id", "text", *(places := [f"column_{n}" for n in range(len(docs.columns))])
+    aliases = {f"column_{number}": name for number, name in enumerate(docs.columns)}
+    others = [alias for alias, name in aliases.items() if name.lower() != "text"]
+    blocks = (
+        docs.select(F.col("doc_id").cast("long"), row_identity()["content"], text, "*")
+        .toDF("doc_id", "content", "text", *aliases)
+        .select(block, "doc_id", "content", "text", F.struct(*others).alias("others"))
+        .repartition(tasks, "block")
     )
-    others = {place: name for place, name in zip(places, docs.columns) if name.lower() != "text"}
-    blocks = numbered.select(block, "doc_id", "text", F.struct(*others).alias("others"))
-    blocks = blocks.repartition(tasks, "block")
 
     def sketch_block(rows: pa.Table) -> pa.Table:
         return _Block(rows, window, shards).sketch()
@@ -163,26 +182,25 @@ def remove_repeated_passages(
 
     estimates = (
         blocks.groupBy("block")
-        .applyInArrow(sketch_block, "block long, shard long, entries array<int>")
+        .applyInArrow(sketch_block, "block long, shard long, entries binary")
         .groupBy("shard")
         .applyInArrow(_merge_shard, "block long, shard long, repeated binary")
         .repartition(tasks, "block")
     )
     firsts = (
-        with_blocks(estimates, _digest_suspects, "high long, low long, doc_id long, start long")
+        with_blocks(estimates, _digest_suspects, "high long, low long, doc_id long, place long")
         .groupBy("high", "low")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"))
-        .select("first.*")
-        .groupBy(block)
-        .agg(F.collect_list("start").alias("firsts"))
+        .agg(F.min(F.struct("doc_id", "place"))["place"].alias("place"))
+        .groupBy(F.shiftright("place", _START_BITS).alias("block"))
+        .agg(F.collect_list("place").alias("firsts"))
     )
     result = StructType.fromDDL(_RESULT)
     findings = estimates.unionByName(firsts, allowMissingColumns=True)
     cut = with_blocks(findings, _cut_block, StructType([blocks.schema["others"], *result]))
 
     restored = [
-        F.col(f"others.{place}").alias(name) if place in others else F.col("text")
-        for place, name in zip(places, docs.columns)
+        F.col("others")[alias].alias(name) if alias in others else F.col("text")
+        for alias, name in aliases.items()
         if name.lower() not in result.names[1:]
     ]
     return cut.select(*restored, *result.names[1:])

@@ -13,6 +13,7 @@ from holdshelf.llm.arrays import (
     distinct,
     flat_bytes,
     list_array,
+    mix,
     offsets_of,
     owners,
     ranges,
@@ -68,6 +69,16 @@ class Words:
         """Each word's number among the distinct words, and how those are ``spelled``."""
         return distinct(self.spelled)
 
+    def rough_hashes(self) -> np.ndarray:
+        """A hash of each word's length and of its first and last eight bytes."""
+        padded = np.append(self._spaced, np.zeros(8, np.uint8))
+        eight_bytes_from = np.ndarray(len(self._spaced), "<u8", padded, strides=1)
+        starts, lengths = self._bounds[:-1], np.diff(self._bounds) - 1
+        surplus_bits = (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
+        head = eight_bytes_from[starts] << surplus_bits
+        tail = eight_bytes_from[starts + np.maximum(lengths - 8, 0)] << surplus_bits
+        return mix(mix(head + lengths.view(np.uint64)) + tail)
+
     def line_numbers(self) -> np.ndarray:
         """The line of its text that each word is in, counted from 0."""
         breaks = np.flatnonzero(self._data == ord("\n"))

@@ -15,7 +15,8 @@ from tests.support.compare import assert_same_rows, values
 
 
 def test_the_sample_is_as_defined(spark, sample):
-    assert_same_rows(repeated_passages(spark, sample), run_corpus_sql(sample, REPEATED_PASSAGES_SQL))
+    expected = run_corpus_sql(sample, REPEATED_PASSAGES_SQL)
+    assert_same_rows(repeated_passages(spark, sample), expected)
 
 
 def test_the_sketch_never_underestimates_and_rarely_overestimates():
@@ -65,3 +66,10 @@ def test_null_ids_come_first_twins_lose_their_words_and_layout_stays(table):
         ("p q r", []),
         ("z ", [(1, 5)]),
     ]
+
+
+def test_rows_with_one_id_are_spread_over_blocks_in_a_fixed_order(table):
+    docs = table((None, f"{number} a b c") for number in range(200))
+    assert_same_rows(
+        *(remove_repeated_passages(docs, 3, size).select("text") for size in (500, 10**9))
+    )
