@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdshelf.llm.arrays import row_sums, struct_array
+from holdshelf.llm.arrays import mix, row_sums, struct_array
 from holdshelf.llm.columns import MEGABYTE, in_slices, row_identity, unused_name, with_fields
 from holdshelf.llm.suffix_automaton import SuffixAutomaton
 from holdshelf.llm.words import UNPUNCTUATED, WORD_SPANS, Words
@@ -19,6 +19,7 @@ from holdshelf.sources.workspace import materialize
 
 _MATCHES = f"longest_match: long, item_ids: array<string>, hit_spans: {WORD_SPANS}"
 _RESULT = f"struct<n_words: long, n_hit: long, {_MATCHES}, clean_text: string>"
+_SIEVE_PROBES, _LARGEST_SIEVE = 8, 128 * MEGABYTE
 
 
 class _ItemIndex:
@@ -69,6 +70,36 @@ class _ItemIndex:
                         yield position, window_state, length, passage
 
 
+class _Sieve:
+    """A Bloom filter of the windows of all items: it passes every text that contains one."""
+
+    def __init__(self, size: int, window: int):
+        self._bytes, self._window, self._lengths = np.zeros(size, np.uint8), window, set()
+
+    def _bit_of(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (hashes >> 3) % len(self._bytes), (1 << (hashes & 7)).astype(np.uint8)
+
+    def add(self, items: pa.Table) -> None:
+        words = Words(items["text"].combine_chunks(), UNPUNCTUATED)
+        lengths = np.minimum(words.counts, self._window)[words.text_of]
+        for length in np.unique(lengths).tolist():
+            self._lengths.add(length)
+            hashes = words.window_hashes(length)[lengths[words.windows(length)] == length]
+            for _ in range(_SIEVE_PROBES):
+                np.bitwise_or.at(self._bytes, *self._bit_of(hashes := mix(hashes)))
+
+    def passes(self, texts: pa.Array) -> pa.Array:
+        words, passed = Words(texts, UNPUNCTUATED), np.zeros(len(texts), bool)
+        for length in self._lengths:
+            starts, hashes = words.windows(length), words.window_hashes(length)
+            for _ in range(_SIEVE_PROBES):
+                byte, bit = self._bit_of(hashes := mix(hashes))
+                is_set = self._bytes[byte] & bit > 0
+                starts, hashes = starts[is_set], hashes[is_set]
+            passed[words.text_of[starts]] = True
+        return pa.array(passed)
+
+
 def _scan(index: _ItemIndex, texts: pa.Array, earlier: pa.Array) -> pa.Array:
     """The matches of ``index`` in ``texts`` together with ``earlier`` ones, which may be null."""
     words = Words(texts, UNPUNCTUATED)
@@ -126,23 +157,30 @@ def find_benchmark_passages(
     stay, unless they are named like an added one.
 
     Tasks receive an automaton of about ``index_bytes`` of items, which takes some 100 times that
-    in memory. A larger benchmark is dealt into parts of that size and takes a pass over the
-    documents per part, with the same result.
+    in memory. A larger benchmark is dealt into parts of that size, with the same result. The corpus
+    is then read twice, however many parts there are: a Bloom filter of bounded size first picks the
+    documents that may have a passage, and only these stream through every part.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    items = items.where(F.col("text") != "").distinct()
-    parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // index_bytes + 1
-    nothing = F.lit(None).cast(f"struct<{_MATCHES}>")
+    text = F.col("text").cast("string")
+    items = benchmark.select(F.col("item_id").cast("string"), text).where(text != "").distinct()
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts, nothing = size // index_bytes + 1, F.lit(None).cast(f"struct<{_MATCHES}>")
+
+    def items_of(part: int) -> pa.Table:
+        return items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
 
     def scan(rows: DataFrame, part: int, earlier: Column = nothing) -> DataFrame:
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        kernel = partial(_scan, _ItemIndex(share.toArrow(), window))
-        return with_fields(rows, in_slices(kernel, _RESULT, F.col("text").cast("string"), earlier))
+        kernel = partial(_scan, _ItemIndex(items_of(part), window))
+        return with_fields(rows, in_slices(kernel, _RESULT, text, earlier))
 
     if parts == 1:
         found = scan(docs, 0)
     else:
-        texts = docs.select(row_identity().alias("key"), "text")
+        sieve = _Sieve(min(size, _LARGEST_SIEVE), window)
+        for part in range(1, parts):
+            sieve.add(items_of(part))
+        suspects = docs.where(in_slices(sieve.passes, "boolean", text))
+        texts = materialize(suspects.select(row_identity().alias("key"), "text"), "suspects")
         hits = (scan(texts, part).where(F.col("n_hit") > 0) for part in range(1, parts))
         passes = [materialize(rows.drop("text", "clean_text"), "passages") for rows in hits]
         keyed = docs.withColumn(key := unused_name(docs), row_identity())

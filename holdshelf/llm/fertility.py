@@ -124,7 +124,7 @@ def measure_fertility(
     that equal an earlier line) and ``n_repeat_words`` (words in a 3-word window that the text has
     twice). ``base_failed`` marks too few or too many repeated words. ``fertility`` has, for each
     vocabulary, ``chars_per_token``, ``fallback_share`` and ``token_entropy`` in bits. Words are
-    tokenised one by one, and each distinct word once per slice of texts.
+    tokenised one by one, very long ones in parts, and each distinct word once per slice of texts.
     """
     measures = ", ".join(f"{measure}: double" for measure in _MEASURES)
     fertility = ", ".join(f"`{v.name}`: struct<{measures}>" for v in vocabularies)

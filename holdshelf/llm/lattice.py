@@ -12,7 +12,7 @@ from holdshelf.llm.arrays import binary_array, distinct, flat_bytes, offsets_of
 from holdshelf.llm.words import SPACE
 
 # No piece spans the cuts that are made about this often in a run without a natural boundary.
-LONGEST_PRETOKEN = 256
+LONGEST_PRETOKEN = 1024
 ROOT = 0
 
 

@@ -97,7 +97,7 @@ def encode_pieces(
     draws its own path backwards. A small ``alpha`` gives more variety and a large one the likeliest
     segmentation. The draw depends only on ``seed``, ``doc_id`` and the text, so partitions and
     retries do not change it, repeated rows agree, and a null id is a key like any other. Use one
-    seed per epoch.
+    seed per epoch. A run of over 1,024 bytes without any natural boundary is cut that often.
 
     Texts are not normalised, and characters without a piece become byte pieces, so that
     ``decode_pieces`` restores any text of any length. Every row is decoded at once, and

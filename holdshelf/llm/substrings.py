@@ -53,21 +53,13 @@ class _Block:
         self.rows = rows.sort_by([("content", "ascending"), ("text", "ascending")])
         self.words = Words(self.rows["text"].combine_chunks())
         self.window, self.starts = window, self.words.windows(window)
-        hashes = self._window_hashes()
+        hashes = self.words.window_hashes(window)
         addresses = (hashes >> _KEY_BITS) % shards << _KEY_BITS | hashes & (1 << _KEY_BITS) - 1
         self._addresses, self._entry_of, self._counts = np.unique(
             addresses, return_inverse=True, return_counts=True
         )
         self._shards, self._sizes = np.unique(self._addresses >> _KEY_BITS, return_counts=True)
 
-    def _window_hashes(self) -> np.ndarray:
-        """Each step joins the hashes of two stretches, which may overlap, into a longer one."""
-        hashes, length = self.words.rough_hashes(), 1
-        while step := min(length, self.window - length):
-            hashes = hashes[:-step] * (0x9E3779B97F4A7C15 + 8 * length) ^ hashes[step:]
-            length += step
-        return mix(hashes[self.starts])
-
     def sketch(self) -> pa.Table:
         """The entries for each shard. An entry is a key, then a bit that is set for "twice"."""
         entries = (self._addresses << 1).astype(np.uint32) | (self._counts > 1)

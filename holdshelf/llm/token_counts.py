@@ -40,6 +40,7 @@ def count_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
     Each task puts the distinct pre-tokens of a few megabytes of text into a trie. The forward
     score and token count of a prefix are computed once, however many pre-tokens share it, and a
     document adds up what is stored at the terminals of its ``n_pretokens``. Nothing is shuffled.
+    A run of over 1,024 bytes without any natural boundary is cut into pre-tokens of that length.
 
     Of equally likely segmentations, the shortest counts. Null and empty texts have no tokens and
     long ones are counted in whole. Ids play no part, so they may be null or repeated, and no rows

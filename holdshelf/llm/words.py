@@ -69,16 +69,6 @@ class Words:
         """Each word's number among the distinct words, and how those are ``spelled``."""
         return distinct(self.spelled)
 
-    def rough_hashes(self) -> np.ndarray:
-        """A hash of each word's length and of its first and last eight bytes."""
-        padded = np.append(self._spaced, np.zeros(8, np.uint8))
-        eight_bytes_from = np.ndarray(len(self._spaced), "<u8", padded, strides=1)
-        starts, lengths = self._bounds[:-1], np.diff(self._bounds) - 1
-        surplus_bits = (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
-        head = eight_bytes_from[starts] << surplus_bits
-        tail = eight_bytes_from[starts + np.maximum(lengths - 8, 0)] << surplus_bits
-        return mix(mix(head + lengths.view(np.uint64)) + tail)
-
     def line_numbers(self) -> np.ndarray:
         """The line of its text that each word is in, counted from 0."""
         breaks = np.flatnonzero(self._data == ord("\n"))
@@ -89,6 +79,24 @@ class Words:
         """The first word of every stretch of ``length`` words within one text."""
         return ranges(self.offsets[:-1], np.maximum(self.counts - length + 1, 0))
 
+    def window_hashes(self, length: int) -> np.ndarray:
+        """A quick hash of each of the ``windows``: equal for equal ones, and seldom for others.
+
+        A word counts with its length and its first and last eight bytes. Each step then joins the
+        hashes of two stretches, which may overlap, into that of a longer one.
+        """
+        padded = np.append(self._spaced, np.zeros(8, np.uint8))
+        eight_bytes_from = np.ndarray(len(self._spaced), "<u8", padded, strides=1)
+        starts, sizes = self._bounds[:-1], np.diff(self._bounds) - 1
+        surplus_bits = (8 * np.maximum(8 - sizes, 0)).view(np.uint64)
+        head = eight_bytes_from[starts] << surplus_bits
+        tail = eight_bytes_from[starts + np.maximum(sizes - 8, 0)] << surplus_bits
+        hashes, reached = mix(mix(head + sizes.view(np.uint64)) + tail), 1
+        while step := min(reached, length - reached):
+            hashes = hashes[:-step] * (0x9E3779B97F4A7C15 + 8 * reached) ^ hashes[step:]
+            reached += step
+        return mix(hashes[self.windows(length)])
+
     def phrases(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         """For each start, the words up to but not including its end, joined by single spaces."""
         spaced = self._spaced.tobytes()

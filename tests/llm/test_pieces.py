@@ -58,7 +58,7 @@ def test_counts_are_those_of_the_best_path_through_each_whole_text(table, piece_
             )
         return best[-1]
 
-    docs = table(enumerate([*ODD_TEXTS[:-1], prose(1, 400), "reinterpretations, reinterpreted"]))
+    docs = table(enumerate([*ODD_TEXTS, prose(1, 400), "reinterpretations, reinterpreted"]))
     counted = count_tokens(docs, piece_model).collect()
     for row in counted:
         score, fewer = best_path(f" {row.text}" if row.text else "")
@@ -107,7 +107,7 @@ def test_a_draw_depends_on_seed_and_id_but_not_on_other_rows(table, piece_model)
 
 def test_any_text_is_restored(table, piece_model, processor):
     characters = "".join(map(chr, [*range(0xD800)[::7], *range(0xE000, 0x110000)[::4001]]))
-    docs = table(enumerate([*ODD_TEXTS, characters, prose(3, 450_000)]))
+    docs = table(enumerate([*ODD_TEXTS, characters, "éré" * 90_000, prose(3, 450_000)]))
     encoded = encode_pieces(docs, piece_model, alpha=0.1)
     for row in encoded.withColumn("back", decode_pieces(F.col("piece_ids"), piece_model)).collect():
         assert row.back == row.text
