@@ -20,7 +20,7 @@ from holdshelf.llm.line_quality import drop_low_quality
 from holdshelf.llm.pii import fit_span_model, redact_personal_data
 from holdshelf.llm.queries import MIN_QUALITY, encode_and_verify, fit_quality_model, read_table
 from holdshelf.llm.simhash import drop_near_copies
-from holdshelf.sources.workspace import materialize
+from holdshelf.sources.workspace import materialize, release
 
 
 def _with_current_length(docs: DataFrame) -> DataFrame:
@@ -66,9 +66,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir`` and return the encoded corpus."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, spent = read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
+        release(*spent)
+        spent = [docs]
     return docs
 
 
