@@ -1,5 +1,6 @@
 """Dated copies of the holds table, exported in batches so that a long export can be resumed."""
 
+import hashlib
 import json
 import logging
 import math
@@ -11,6 +12,7 @@ from functools import reduce
 from itertools import pairwise
 from operator import xor
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources import files
 from holdshelf.sources.schemas import SCHEMAS, SourceError
-from holdshelf.sources.tables import Source, SourceTables
+from holdshelf.sources.tables import CATALOG_PREFIX, Source, SourceTables
 from holdshelf.sources.workspace import new_folder
 
 _log = logging.getLogger(__name__)
@@ -47,6 +49,13 @@ def _file_of(holds: DataFrame) -> Column:
         return F.lit("")
 
 
+def _files_stamp(table: DataFrame) -> str:
+    """A digest of the names, times and lengths of a stored table's files."""
+    paths = sorted(map(unquote, table.inputFiles()))
+    stamps = [(path, files.file_stamp(table.sparkSession, path)) for path in paths]
+    return hashlib.sha256(repr(stamps).encode()).hexdigest()
+
+
 def _content(holds: DataFrame) -> Column:
     """Aggregate: the number of holds and a checksum of their values and of where these are null."""
     columns = [F.col(f"`{name}`") for name in holds.columns]
@@ -105,21 +114,23 @@ class SnapshotStore:
         return batches
 
     def _resume_or_start(
-        self, holds: DataFrame, day: date, batch_size: int | None
+        self, holds: DataFrame, day: date, batch_size: int | None, stamp: str | None
     ) -> tuple[str, dict]:
         """The folder and plan of the day's last export if that is of these holds, or new ones."""
+        exports, last = self._exports(day, _PLAN), {}
+        if exports and not files.matching(self.spark, f"{exports[-1]}/{_SPOILT}"):
+            last = json.loads(files.read_text(self.spark, f"{exports[-1]}/{_PLAN}") or "{}")
+        if stamp and last.get("stamp") == stamp:
+            return exports[-1], last
         by_file = holds.groupBy(_file_of(holds)).agg(F.min("id"), F.max("id"), _content(holds))
-        source = sorted(map(list, by_file.collect()))
-        if exports := self._exports(day, _PLAN):
-            plan = json.loads(files.read_text(self.spark, f"{exports[-1]}/{_PLAN}") or "{}")
-            is_spoilt = files.matching(self.spark, f"{exports[-1]}/{_SPOILT}")
-            if plan.get("source") == source and not is_spoilt:
-                return exports[-1], plan
+        if (source := sorted(map(list, by_file.collect()))) == last.get("source"):
+            return exports[-1], last
 
         content = _combined([content for *_, content in source])
         size = batch_size or min(math.ceil(content[0] / _FEWEST_BATCHES), _LARGEST_BATCH)
         extents = [_Extent(file, file, low, high, rows) for file, low, high, (rows, _) in source]
-        plan = {"source": source, "content": content, "batches": list(_batches(extents, size))}
+        batches = list(_batches(extents, size))
+        plan = {"stamp": stamp, "source": source, "content": content, "batches": batches}
         number = int(exports[-1].rpartition("=")[2].partition("-")[0]) + 1 if exports else 1
         export = f"{self.path}/snapshot_date={day}/export={number:06}-{uuid.uuid4().hex[:8]}"
         files.write_text(self.spark, f"{export}/{_PLAN}", json.dumps(plan))
@@ -140,16 +151,20 @@ class SnapshotStore:
         day: date,
         batch_size: int | None = None,
         max_batches: int | None = None,
+        stamp: str | None = None,
     ) -> bool:
         """Make the snapshot of ``day`` exactly ``holds``; say whether it is complete now.
 
         An export of the same holds is resumed by its own plan, or left alone if it is complete.
         Any other holds start a new export. ``max_batches`` ends the sitting early, for instance
         to fit a maintenance window. A source that changes while it is copied is an error.
+
+        Recognising the holds takes a scan, unless they come with the same ``stamp`` as before: any
+        text that changes whenever they do.
         """
         if batch_size is not None and batch_size < 1:
             raise ValueError(f"The batch size must be at least 1: {batch_size}")
-        export, plan = self._resume_or_start(holds, day, batch_size)
+        export, plan = self._resume_or_start(holds, day, batch_size, stamp)
         missing = sorted(set(range(len(plan["batches"]))) - self._committed(export).keys())
         for number in missing[:max_batches]:
             self._copy(holds, export, number, _Extent(*plan["batches"][number]))
@@ -198,7 +213,9 @@ def export_holds_snapshot(
     last checks that the source is still what was copied, and exports it anew if not.
     """
     store = SnapshotStore(spark, target or new_folder(spark, "snapshots"))
+    is_folder = isinstance(source, str) and not source.startswith(CATALOG_PREFIX)
     for max_batches in (1, None, None):
         holds = SourceTables.of(spark, source).holds
-        store.export(holds, day or policy.as_of.date(), batch_size, max_batches)
+        stamp = _files_stamp(holds) if is_folder else None
+        store.export(holds, day or policy.as_of.date(), batch_size, max_batches, stamp)
     return store.read()

@@ -83,6 +83,14 @@ def test_an_export_of_a_changed_source_is_exactly_that_source(spark, target, fir
     assert_same_rows(store.read().drop("snapshot_date"), second)
 
 
+def test_a_rewritten_source_file_is_exported_anew(spark, library, tmp_path, target):
+    hold = library.hold(1)
+    for is_frozen in (False, True):
+        library.rows["hold_request"][0]["is_frozen"] = is_frozen
+        stored = export_holds_snapshot(spark, library.write(tmp_path), target)
+        assert values(stored, "id", "is_frozen") == [(hold, is_frozen)]
+
+
 def test_a_source_that_changes_during_an_export_is_an_error(spark, target):
     restless = spark.range(3).withColumn("read_at", F.current_timestamp())
     with pytest.raises(SourceError, match="changed during the export"):
