@@ -14,6 +14,8 @@ WITH watched AS (
     FROM (SELECT *, unnest(generate_series(first_age, last_age)) AS age FROM watched)
     GROUP BY ALL
 )
-SELECT *,
-       product(1 - filled / at_risk) OVER (PARTITION BY bcode2 ORDER BY age_days) AS share_unfilled
+-- The factors are multiplied strictly in order, so that the last digits agree too.
+SELECT *, list_reduce(
+    list(1 - filled / at_risk) OVER (PARTITION BY bcode2 ORDER BY age_days), lambda a, b: a * b
+) AS share_unfilled
 FROM ages WHERE filled > 0
