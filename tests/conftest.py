@@ -7,6 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from holdshelf.session import build_session
 from tests.support.awkward import awkward_library
 from tests.support.library import Library
+from tests.support.processes import modules_of, run_in_processes
+
+
+def pytest_runtestloop(session: pytest.Session) -> bool | None:
+    """Use several processes for several modules, unless TEST_PROCESSES is 1."""
+    wanted = int(os.environ.get("TEST_PROCESSES", min(os.cpu_count() // 2, 4)))
+    processes = min(wanted, len(modules_of(session)))
+    if processes < 2 or session.testsfailed or session.config.option.collectonly:
+        return None
+    session.config._tmp_path_factory.getbasetemp()
+    run_in_processes(session, processes)
+    return True
 
 
 @pytest.fixture(scope="session")
