@@ -49,6 +49,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The probabilities that belong to these log-odds, without overflow."""
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of ``texts`` and their offsets; null counts as empty."""
     filled = texts.cast(pa.large_binary()).fill_null(b"")

@@ -7,6 +7,8 @@ from typing import Self
 
 import numpy as np
 
+from holdshelf.llm.arrays import sigmoid
+
 _MAX_STEPS, _REMEMBERED_STEPS, _TOLERANCE = 100, 10, 1e-6
 
 
@@ -49,10 +51,6 @@ def _messages(
     return received
 
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
-
-
 @dataclass(frozen=True)
 class ChainModel:
     """Label 1 scores ``features @ weights + bias``, and neighbours ``transitions[before, after]``.
@@ -73,7 +71,7 @@ class ChainModel:
 
     def marginals(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The probability of label 1 at each position, by the forward-backward algorithm."""
-        return _sigmoid(sum(self._passes(features, offsets)))
+        return sigmoid(sum(self._passes(features, offsets)))
 
     def loss(
         self, features: np.ndarray, offsets: np.ndarray, labels: np.ndarray
@@ -93,7 +91,7 @@ class ChainModel:
         expected = (pairs / pairs.sum(axis=1, keepdims=True)).sum(axis=0)
         observed = np.bincount(2 * labels[inner] + labels[inner + 1], minlength=4)
 
-        errors = _sigmoid(belief + backward) - labels
+        errors = sigmoid(belief + backward) - labels
         value = log_partition - evidence @ labels - observed @ self.transitions.ravel()
         return value, np.concatenate([errors @ features, [errors.sum()], expected - observed])
 

@@ -36,6 +36,8 @@ class _ItemIndex:
         self._window = window
         self._shortest = int(words.counts[words.counts > 0].min(initial=window))
 
+        # A state inherits the windows of its suffixes, and adds one if a short item or a stretch
+        # of the full length belongs to it.
         paths = [[state for state, _ in automaton.stream(sequence)] for sequence in sequences]
         short_items = {path[-1] for path in paths if 0 < len(path) < window}
         self._windows: list[tuple] = [()] * len(automaton.length)

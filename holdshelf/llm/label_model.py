@@ -6,15 +6,13 @@ depend on the size of the corpus. A vote is 1 for, -1 against and 0 for no opini
 
 import numpy as np
 
+from holdshelf.llm.arrays import sigmoid
+
 # Before any evidence, a labeler counts as right in 8 of 10 imagined votes.
 _PRIOR_RIGHT, _PRIOR_VOTES = 8, 10
 _MAX_STEPS, _TOLERANCE = 500, 1e-9
 
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
-
-
 def vote_weights(reliabilities: np.ndarray) -> np.ndarray:
     """The log-odds that a vote of each labeler is worth."""
     return np.log(reliabilities / (1 - reliabilities))
@@ -22,7 +20,7 @@ def vote_weights(reliabilities: np.ndarray) -> np.ndarray:
 
 def posteriors(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
     """The probability that each pattern is a true case, if labelers err independently."""
-    return _sigmoid(votes @ vote_weights(reliabilities))
+    return sigmoid(votes @ vote_weights(reliabilities))
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -56,7 +54,7 @@ def fit_logistic(
 
     weights = prior
     for _ in range(_MAX_STEPS):
-        predicted = _sigmoid(features @ weights)
+        predicted = sigmoid(features @ weights)
         gradient = counts * (predicted - targets) @ features + weights - prior
         curvature = features.T * counts * predicted * (1 - predicted) @ features
         step = np.linalg.solve(curvature + np.eye(len(weights)), gradient)

@@ -117,6 +117,8 @@ class Lattice:
         node_after = np.zeros(len(data), np.int64)
         self._levels, states, places = [ROOT, ROOT + 1], [np.array([ROOT])], [offsets[:0]]
 
+        # All distinct pre-tokens descend together, one byte per step. Each new node notes the
+        # automaton's state, and the place of its last byte in any one pre-token that passes it.
         place, end = offsets[:-1], offsets[1:]
         while len(place):
             children, branches = distinct(node_before[place] << 8 | data[place])

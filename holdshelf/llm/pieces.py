@@ -22,6 +22,7 @@ def _filter_forward(lattice: Lattice, weights: np.ndarray) -> np.ndarray:
         forward[nodes] = np.logaddexp.reduceat(through, starts[:-1])
         chances[edges] = np.exp(through - np.repeat(forward[nodes], np.diff(starts)))
 
+    # Running totals node by node: one over all edges would round by what else is in the slice.
     edge, end = lattice.edges[1:-1] + 1, lattice.edges[2:]
     while (remains := edge < end).any():
         edge, end = edge[remains], end[remains]

@@ -44,6 +44,7 @@ class Words:
     def __init__(self, texts: pa.Array, spelling: bytes = AS_WRITTEN):
         self._texts = texts
         self._data, self._text_offsets = flat_bytes(texts)
+        # A space after each text keeps its last word apart from the next text's first.
         padded = np.insert(self._data, self._text_offsets[1:], SPACE)
         padded = np.frombuffer(padded.tobytes().translate(spelling), np.uint8)
         inside = padded != SPACE
@@ -53,6 +54,7 @@ class Words:
         self.counts = np.diff(self.offsets)
         self.text_of = owners(self.offsets)
         self._starts = starts - self.text_of
+        # With one space after each word, any phrase is a slice of this buffer.
         inside[ends] = True
         self._spaced, self._bounds = padded[inside], offsets_of(ends - starts + 1)
 
