@@ -2,18 +2,17 @@
 
 Most windows of a corpus occur once. A count-min sketch finds those at about three bytes each, and
 only the others are grouped exactly. The sketch grows with the corpus, so it is never in one place:
-it is cut into shards by hash, and each shard is merged and read by one task.
+``count_min`` cuts it into shards by hash, and each shard is merged and read by one task.
 
 1. The documents are dealt into blocks. This is the only time that texts are shuffled.
-2. Each block makes its own sketch, in sparse form, and sends every shard its part.
-3. Each shard adds up the parts and returns one bit per entry: is the estimate above one?
+2. Each block makes its own sketch, in sparse form.
+3. The shards add up these sketches and return one bit per entry: is the estimate above one?
 4. Spark groups the windows with such a bit by a 128-bit digest of their words, and finds the first
    of each group. Partial aggregation keeps a passage that fills the corpus from meeting in a task.
 5. Each block cuts the suspected windows that are not the first of their group.
 """
 
 from collections.abc import Callable
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdshelf.llm.arrays import mix, offsets_of, row_sums
+from holdshelf.llm.arrays import row_sums
 from holdshelf.llm.columns import MEGABYTE, row_identity
+from holdshelf.llm.count_min import PARTS, SketchLayout, SparseSketch, merge_sketches
 from holdshelf.llm.words import WORD_SPANS, Words
+from holdshelf.operators.joins import spread
 
-# Three rows of four counters per entry overestimate about one single window in a hundred.
-_SKETCH_DEPTH, _COUNTERS_PER_ENTRY = 3, 4
-_KEY_BITS = 31
 # A window's place is its block's number, followed by that of its first word in so many bits.
 _START_BITS = 32
 # What a row weighs besides its text, so that blocks of empty texts are bounded too.
@@ -36,68 +34,19 @@ _ROW_BYTES = 64
 _RESULT = f"text string, n_words long, n_removed long, removed_spans {WORD_SPANS}"
 
 
-def _pack(ascending: np.ndarray) -> bytes:
-    """The gaps between 32-bit numbers, in planes of bytes that a shuffle compresses well."""
-    return np.diff(ascending, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    gaps = np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4")
-    return np.cumsum(gaps, dtype=np.uint32)
-
-
 class _Block:
     """The windows of a block's documents, in an order that is the same in every pass."""
 
-    def __init__(self, rows: pa.Table, window: int, shards: int):
+    def __init__(self, rows: pa.Table, window: int, layout: SketchLayout):
+        self.number = rows["block"][0].as_py()
         self.rows = rows.sort_by([("content", "ascending"), ("text", "ascending")])
         self.words = Words(self.rows["text"].combine_chunks())
-        self.window, self.starts = window, self.words.windows(window)
-        hashes = self.words.window_hashes(window)
-        addresses = (hashes >> _KEY_BITS) % shards << _KEY_BITS | hashes & (1 << _KEY_BITS) - 1
-        self._addresses, self._entry_of, self._counts = np.unique(
-            addresses, return_inverse=True, return_counts=True
-        )
-        self._shards, self._sizes = np.unique(self._addresses >> _KEY_BITS, return_counts=True)
-
-    def sketch(self) -> pa.Table:
-        """The entries for each shard. An entry is a key, then a bit that is set for "twice"."""
-        entries = (self._addresses << 1).astype(np.uint32) | (self._counts > 1)
-        parts = [_pack(entries[start:end]) for start, end in pairwise(offsets_of(self._sizes))]
-        return pa.table(
-            {
-                "block": pa.repeat(self.rows["block"][0], len(parts)),
-                "shard": self._shards.astype(np.int64),
-                "entries": pa.array(parts, pa.binary()),
-            }
-        )
+        self.window = window
+        self.sketch = SparseSketch(layout, layout.keys(self.words.window_hashes(window)))
 
     def suspects(self, estimates: pa.Table) -> np.ndarray:
         """The first words of the windows that the merged sketch takes for repeated."""
-        answers = zip(estimates.sort_by("shard")["repeated"].to_pylist(), self._sizes, strict=True)
-        bits = [np.unpackbits(np.frombuffer(data, np.uint8), count=size) for data, size in answers]
-        return self.starts[np.concatenate(bits or [[]])[self._entry_of] == 1]
-
-
-def estimate_counts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Add ``counts`` to a count-min sketch and read it at ``keys``: never less than their total."""
-    width = _COUNTERS_PER_ENTRY * len(keys)
-    estimates = np.full(len(keys), np.iinfo(np.uint32).max, np.uint32)
-    for row in range(_SKETCH_DEPTH):
-        cells = (mix(keys.astype(np.uint64) | row << 32) % width).view(np.int64)
-        counters = np.zeros(width, np.uint32)
-        np.add.at(counters, cells, counts)
-        np.minimum(estimates, counters[cells], out=estimates)
-    return estimates
-
-
-def _merge_shard(parts: pa.Table) -> pa.Table:
-    lists = list(map(_unpack, parts["entries"].to_pylist()))
-    entries = np.concatenate(lists)
-    repeated = estimate_counts(entries >> 1, (entries & 1) + 1) > 1
-    answers = np.split(repeated, np.cumsum(list(map(len, lists)))[:-1])
-    packed = pa.array([np.packbits(answer).tobytes() for answer in answers])
-    return parts.select(["block", "shard"]).append_column("repeated", packed)
+        return self.words.windows(self.window)[self.sketch.repeated(estimates)]
 
 
 def _digest_suspects(block: _Block, estimates: pa.Table) -> pa.Table:
@@ -105,12 +54,12 @@ def _digest_suspects(block: _Block, estimates: pa.Table) -> pa.Table:
     phrases = block.words.phrases(starts, starts + block.window)
     digests = np.fromiter(map(xxhash.xxh3_128_digest, phrases), "S16", len(starts)).view("<i8")
     ids = block.rows["doc_id"].take(block.words.text_of[starts])
-    places = block.rows["block"][0].as_py() << _START_BITS | starts
+    places = block.number << _START_BITS | starts
     return pa.table({"high": digests[::2], "low": digests[1::2], "doc_id": ids, "place": places})
 
 
 def _cut_block(block: _Block, findings: pa.Table) -> pa.Table:
-    suspects = block.suspects(findings.filter(findings["shard"].is_valid()))
+    suspects = block.suspects(findings.filter(findings["part"].is_valid()))
     firsts = findings["firsts"].combine_chunks().flatten().to_numpy() % (1 << _START_BITS)
     repeats = suspects[~np.isin(suspects, firsts)]
     removed = block.words.covered(repeats, repeats + block.window)
@@ -131,6 +80,7 @@ def remove_repeated_passages(
     window: int = 20,
     block_bytes: int = 4 * MEGABYTE,
     shard_bytes: int = 16 * MEGABYTE,
+    max_fan_out: int = 4096,
 ) -> DataFrame:
     """Cut from ``text`` every stretch of ``window`` words that also starts earlier in the corpus.
 
@@ -143,14 +93,14 @@ def remove_repeated_passages(
     words to its twin. No rows give no rows. Other columns stay, unless they are named like an added
     one.
 
-    There is a block per ``block_bytes`` and a shard per ``shard_bytes`` of text; neither changes
-    the result. A task needs about 30 times the first or 10 times the second in memory. Every
-    block sends a row to every shard, so raise both as far as memory allows for a large corpus.
+    There is a block per ``block_bytes`` and a shard per ``shard_bytes`` of text, and a task needs
+    about 30 times the first or 10 times the second in memory. A block's sketch travels in at most
+    ``max_fan_out`` rows: by default straight to the shards up to 64 GB of text, and through one
+    level of relays up to 256 TB. None of the three changes the result.
     """
     text = F.col("text").cast("string")
     size = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-    shards = size // shard_bytes + 1
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    layout = SketchLayout.with_shards(size // shard_bytes + 1, max_fan_out)
 
     # Blocks are ranges of the row's hash, so that places are in its order for any number of them.
     scaled = (F.shiftright("content", 33) + (1 << 30)) * (size // block_bytes + 1)
@@ -162,23 +112,20 @@ def remove_repeated_passages(
         docs.select(F.col("doc_id").cast("long"), row_identity()["content"], text, "*")
         .toDF("doc_id", "content", "text", *aliases)
         .select(block, "doc_id", "content", "text", F.struct(*others).alias("others"))
-        .repartition(tasks, "block")
+        .transform(spread, "block")
     )
 
     def sketch_block(rows: pa.Table) -> pa.Table:
-        return _Block(rows, window, shards).sketch()
+        own = _Block(rows, window, layout)
+        return own.sketch.parts(own.number)
 
     def with_blocks(findings: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
         both = blocks.toDF(*blocks.columns).groupBy("block").cogroup(findings.groupBy("block"))
-        return both.applyInArrow(lambda rows, own: step(_Block(rows, window, shards), own), schema)
-
-    estimates = (
-        blocks.groupBy("block")
-        .applyInArrow(sketch_block, "block long, shard long, entries binary")
-        .groupBy("shard")
-        .applyInArrow(_merge_shard, "block long, shard long, repeated binary")
-        .repartition(tasks, "block")
-    )
+        return both.applyInArrow(lambda rows, own: step(_Block(rows, window, layout), own), schema)
+
+    sketches = blocks.groupBy("block").applyInArrow(sketch_block, PARTS)
+    answers = merge_sketches(sketches, layout).withColumnRenamed("source", "block")
+    estimates = spread(answers, "block")
     firsts = (
         with_blocks(estimates, _digest_suspects, "high long, low long, doc_id long, place long")
         .groupBy("high", "low")

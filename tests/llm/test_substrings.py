@@ -2,13 +2,12 @@
 
 import random
 
-import numpy as np
 import pytest
 
-from holdshelf.llm import substrings
+from holdshelf.llm import count_min
 from holdshelf.llm.definitions import REPEATED_PASSAGES_SQL
 from holdshelf.llm.queries import repeated_passages
-from holdshelf.llm.substrings import estimate_counts, remove_repeated_passages
+from holdshelf.llm.substrings import remove_repeated_passages
 from tests.llm.sql import run_corpus_sql
 from tests.llm.texts import ODD_TEXTS, prose, words_of
 from tests.support.compare import assert_same_rows, values
@@ -19,14 +18,6 @@ def test_the_sample_is_as_defined(spark, sample):
     assert_same_rows(repeated_passages(spark, sample), expected)
 
 
-def test_the_sketch_never_underestimates_and_rarely_overestimates():
-    keys = np.random.default_rng(0).integers(2**31, size=50_000).astype(np.uint32)
-    keys = np.concatenate([keys, keys[:5_000]])
-    _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    excess = estimate_counts(keys, np.ones(len(keys), np.uint32)) - counts[inverse]
-    assert excess.min() == 0 and (excess > 0).mean() < 0.02
-
-
 def kept_words(texts, window):
     seen = set()
     for words in map(words_of, texts):
@@ -38,17 +29,20 @@ def kept_words(texts, window):
         yield [word for place, word in enumerate(words) if place not in removed]
 
 
-@pytest.mark.parametrize(("block_bytes", "counters"), [(900, 4), (10**9, 1)])
-def test_blocks_shards_and_a_crowded_sketch_change_nothing(
-    table, monkeypatch, block_bytes, counters
+@pytest.mark.parametrize(
+    ("block_bytes", "counters", "fan_out"), [(900, 4, 4096), (10**9, 1, 4096), (900, 4, 5)]
+)
+def test_blocks_shards_relays_and_a_crowded_sketch_change_nothing(
+    table, monkeypatch, block_bytes, counters, fan_out
 ):
-    monkeypatch.setattr(substrings, "_COUNTERS_PER_ENTRY", counters)
+    monkeypatch.setattr(count_min, "_COUNTERS_PER_ENTRY", counters)
     rng = random.Random(5)
     texts = [" ".join(rng.choices("abcdeAé", k=rng.randrange(60))) for _ in range(90)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, *[prose(1, 30)] * 60]
     rng.shuffle(texts)
     docs = table(enumerate(texts, -50))
-    cut = remove_repeated_passages(docs, 4, block_bytes, 3 * block_bytes).sort("doc_id").collect()
+    cut = remove_repeated_passages(docs, 4, block_bytes, 3 * block_bytes, fan_out)
+    cut = cut.sort("doc_id").collect()
     assert [words_of(row.text) for row in cut] == list(kept_words(texts, 4))
     for row, text in zip(cut, texts, strict=True):
         assert row.n_words == len(words_of(text)) == len(words_of(row.text)) + row.n_removed
