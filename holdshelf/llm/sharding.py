@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from holdshelf.llm.arrays import mix, struct_array
 from holdshelf.llm.columns import row_identity, unused_name, with_fields
+from holdshelf.llm.twins import tell_twins_apart
 from holdshelf.operators.ranking import rank_in_groups
 from holdshelf.sources.workspace import materialize_measured
 
@@ -68,6 +69,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}")
+    docs = tell_twins_apart(docs, twin := unused_name(docs))
     keys, rows = materialize_measured(
         docs.select(row_identity().alias("key")), "shard-keys", F.count("*")
     )
@@ -82,9 +84,10 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     before = unused_name(keyed)
     ranks = rank_in_groups(keys, [], ["key"], "rank").groupBy(F.col("key").alias(key))
     numbered = keyed.join(ranks.agg((F.min("rank") - 1).alias(before)), key)
-    twins_before = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
-    numbered = numbered.withColumn(before, F.col(before) + twins_before)
-    return with_fields(numbered, place(before)).drop(key, before)
+    # Different rows with one id may still have the same hash, and then take consecutive numbers.
+    ties_before = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
+    numbered = numbered.withColumn(before, F.col(before) + ties_before)
+    return with_fields(numbered, place(before)).drop(twin, key, before)
 
 
 def write_shards(

@@ -4,7 +4,7 @@ Most windows of a corpus occur once. A count-min sketch finds those at about thr
 only the others are grouped exactly. The sketch grows with the corpus, so it is never in one place:
 ``count_min`` cuts it into shards by hash, and each shard is merged and read by one task.
 
-1. The documents are dealt into blocks. This is the only time that texts are shuffled.
+1. The documents are dealt evenly into blocks, identical rows too. Their texts then stay there.
 2. Each block makes its own sketch, in sparse form.
 3. The shards add up these sketches and return one bit per entry: is the estimate above one?
 4. Spark groups the windows with such a bit by a 128-bit digest of their words, and finds the first
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdshelf.llm.arrays import row_sums
-from holdshelf.llm.columns import MEGABYTE, row_identity
+from holdshelf.llm.columns import MEGABYTE, row_identity, unused_name
 from holdshelf.llm.count_min import PARTS, SketchLayout, SparseSketch, merge_sketches
+from holdshelf.llm.twins import tell_twins_apart
 from holdshelf.llm.words import WORD_SPANS, Words
 from holdshelf.operators.joins import spread
 
@@ -98,6 +99,7 @@ def remove_repeated_passages(
     ``max_fan_out`` rows: by default straight to the shards up to 64 GB of text, and through one
     level of relays up to 256 TB. None of the three changes the result.
     """
+    docs = tell_twins_apart(docs, twin := unused_name(docs))
     text = F.col("text").cast("string")
     size = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
     layout = SketchLayout.with_shards(size // shard_bytes + 1, max_fan_out)
@@ -142,4 +144,4 @@ def remove_repeated_passages(
         for alias, name in aliases.items()
         if name.lower() not in result.names[1:]
     ]
-    return cut.select(*restored, *result.names[1:])
+    return cut.select(*restored, *result.names[1:]).drop(twin)

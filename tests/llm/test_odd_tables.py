@@ -26,8 +26,8 @@ from tests.support.compare import values
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use while they work, and one result column of each.
 WORKING_NAMES = (
-    "_struct0 _work0 _WORK1 a.b a`b bands before block column_0 component count draw group "
-    "key language line name others quality rank row size start _slice _place _whole"
+    "_struct0 _work0 _WORK1 a.b a`b bands before block column_0 component count digest draw group "
+    "id key language line name others part quality rank row size start _slice _place _whole"
 ).split()
 RESULTS = {
     "fertility": "kept",
