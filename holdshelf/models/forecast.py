@@ -1,5 +1,6 @@
 """Each title's new holds in the coming week, from its holds in the weeks before."""
 
+from collections.abc import Sequence
 from datetime import datetime, time, timedelta
 
 from pyspark.ml.regression import LinearRegression
@@ -16,10 +17,12 @@ from holdshelf.sources.workspace import materialize
 _WEEK = timedelta(days=7)
 
 # The spans whose holds are the features, by their start and end in weeks after a cutoff.
-_PAST_SPANS = ((-1, 0), (-2, -1), (-4, -2), (None, -4))
+Spans = Sequence[tuple[int | None, int]]
+# Chosen by validation_error.
+PAST_SPANS = ((-1, 0), (-2, -1), (-4, -2), (-8, -4), (None, -8))
 
 
-def _holds_around(cutoff: datetime) -> Column:
+def _holds_around(cutoff: datetime, spans: Spans) -> Column:
     """Aggregate: the holds placed in each ``past`` span, ``so_far``, and in the ``coming`` week."""
 
     def placed_in(start: int | None, end: int) -> Column:
@@ -28,13 +31,13 @@ def _holds_around(cutoff: datetime) -> Column:
         return F.count_if((placed >= moment(since)) & (placed < moment(cutoff + end * _WEEK)))
 
     return F.struct(
-        F.array([placed_in(*span) for span in _PAST_SPANS]).alias("past"),
+        F.array([placed_in(*span) for span in spans]).alias("past"),
         placed_in(None, 0).alias("so_far"),
         placed_in(0, 1).alias("coming"),
     )
 
 
-def forecast_week(holds: DataFrame, cutoff: datetime) -> DataFrame:
+def forecast_week(holds: DataFrame, cutoff: datetime, spans: Spans = PAST_SPANS) -> DataFrame:
     """For each title held before ``cutoff``, the forecast and actual holds of the next week.
 
     A linear model learns how the last week before the cutoff followed from the time before it,
@@ -44,19 +47,22 @@ def forecast_week(holds: DataFrame, cutoff: datetime) -> DataFrame:
     titles = materialize(
         holds.where(F.col("bib_record_id").isNotNull())
         .groupBy("bib_record_id")
-        .agg(_holds_around(cutoff - _WEEK).alias("earlier"), _holds_around(cutoff).alias("now")),
+        .agg(
+            _holds_around(cutoff - _WEEK, spans).alias("earlier"),
+            _holds_around(cutoff, spans).alias("now"),
+        ),
         "weekly-holds",
     )
 
     def seen_from(viewpoint: str) -> DataFrame:
         known = titles.select("bib_record_id", f"{viewpoint}.*").where(F.col("so_far") > 0)
-        return known.select("*", feature_vector(F.col("past")[i] for i in range(len(_PAST_SPANS))))
+        return known.select("*", feature_vector(F.col("past")[i] for i in range(len(spans))))
 
     examples = seen_from("earlier").withColumns(
         {"label": F.col("coming"), "weight": 1 / (F.col("so_far") + 1)}
     )
     learner = LinearRegression(weightCol="weight", solver="normal", regParam=1e-6)
-    model = learner.fit(with_prior(examples, len(_PAST_SPANS)))
+    model = learner.fit(with_prior(examples, len(spans)))
     median = F.greatest(F.floor(F.col("prediction") + 1 / 3), F.lit(0))
     return model.transform(seen_from("now")).select(
         "bib_record_id",
@@ -66,6 +72,15 @@ def forecast_week(holds: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
+def validation_error(holds: DataFrame, cutoff: datetime, spans: Spans) -> float | None:
+    """The mean absolute error that ``spans`` give for the week before ``cutoff``, if it has titles.
+
+    Holds from the cutoff on play no part, so spans can be chosen by this figure.
+    """
+    forecasts = forecast_week(holds, cutoff - _WEEK, spans)
+    return forecasts.agg(F.avg(F.abs(F.col("forecast_holds") - F.col("actual_holds")))).first()[0]
+
+
 def title_demand_forecast(
     spark: SparkSession, source: Source, policy: HoldsPolicy = DEFAULT_POLICY
 ) -> DataFrame:

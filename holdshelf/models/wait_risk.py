@@ -1,6 +1,9 @@
 """The risk that a hold stays unfilled for too long, from its record's demand and supply."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,22 +28,28 @@ from holdshelf.sources.workspace import materialize, new_folder
 
 # Beyond this many holds per copy, more of them say nothing further about the wait.
 _SATURATED_RATIO = 20
+# Titles fall into five folds by id. One measures the final model, and another compares features.
+_FOLDS, _TEST_FOLD, _VALIDATION_FOLD = 5, 0, 1
+# Chosen by validation_area.
+FEATURES = ("pressure", "holds", "supply", "level", "title_age", "material")
 
 
-def _features(policy: HoldsPolicy) -> list[Column]:
+def _features(names: Sequence[str], policy: HoldsPolicy) -> list[Column]:
     holds, copies = F.col("holds"), F.col("count_active_copies")
     title_days = F.datediff(F.lit(policy.as_of.date()), F.col("cataloging_date_gmt").cast("date"))
-    return [
-        F.log1p(F.least(holds / (copies + 1), F.lit(_SATURATED_RATIO))),
-        F.log(holds),
-        copies == 0,
-        F.log1p(F.greatest("count_copies_on_order", F.lit(0))),
-        at_level(VOLUME),
-        F.log1p(F.greatest(title_days, F.lit(0))),
-        title_days.isNull(),
-        F.log(ratio_threshold(policy)),
-        is_reportable_material(policy),
-    ]
+    groups = {
+        "pressure": [F.log1p(F.least(holds / (copies + 1), F.lit(_SATURATED_RATIO)))],
+        "holds": [F.log(holds)],
+        "supply": [copies == 0, F.log1p(F.greatest("count_copies_on_order", F.lit(0)))],
+        "level": [at_level(VOLUME)],
+        "title_age": [F.log1p(F.greatest(title_days, F.lit(0))), title_days.isNull()],
+        "material": [F.log(ratio_threshold(policy)), is_reportable_material(policy)],
+    }
+    return [feature for name in names for feature in groups[name]]
+
+
+def _in_fold(fold: int) -> Column:
+    return F.pmod("bib_record_id", F.lit(_FOLDS)) == fold
 
 
 def describe_held_records(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:
@@ -64,29 +73,48 @@ def describe_held_records(tables: SourceTables, policy: HoldsPolicy) -> DataFram
     )
 
 
-def train_risk_model(records: DataFrame, path: str, policy: HoldsPolicy) -> None:
-    """Fit a logistic regression to described ``records`` and store it at ``path``.
+def _examples(records: DataFrame, features: Sequence[Column]) -> DataFrame:
+    """A record's holds share all features, so they make two weighted examples.
 
-    A record's holds share all features, so they make two weighted examples. Their weight grows
-    with the square root of their number, lest one bestseller decide the whole model.
+    Their weight grows with the square root of their number, lest one bestseller decide everything.
     """
     unfilled, dated = F.col("unfilled_holds"), F.col("dated_holds")
-    features = _features(policy)
     by_label = F.posexplode(F.array(dated - unfilled, unfilled)).alias("label", "alike")
-    examples = (
+    return (
         records.select("*", by_label)
         .where(F.col("alike") > 0)
         .select(feature_vector(features), "label", (F.col("alike") / F.sqrt(dated)).alias("weight"))
     )
+
+
+def _fit(records: DataFrame, features: Sequence[Column]) -> LogisticRegressionModel:
     learner = LogisticRegression(weightCol="weight", regParam=0.005, tol=1e-4)
-    learner.fit(with_prior(examples, len(features))).save(path)
+    return learner.fit(with_prior(_examples(records, features), len(features)))
+
+
+def validation_area(records: DataFrame, names: Sequence[str], policy: HoldsPolicy) -> float:
+    """The weighted area under the ROC curve that the feature groups ``names`` reach.
+
+    Three folds of the described ``records`` train and a fourth measures. The titles that will
+    measure the final model play no part, so features can be chosen by this figure.
+    """
+    known, features = records.where(~_in_fold(_TEST_FOLD)), _features(names, policy)
+    model = _fit(known.where(~_in_fold(_VALIDATION_FOLD)), features)
+    scored = model.transform(_examples(known.where(_in_fold(_VALIDATION_FOLD)), features))
+    return BinaryClassificationEvaluator(weightCol="weight").evaluate(scored)
+
+
+def train_risk_model(records: DataFrame, path: str, policy: HoldsPolicy) -> None:
+    """Fit a logistic regression to described ``records`` and store it at ``path``."""
+    _fit(records, _features(FEATURES, policy)).save(path)
 
 
 def score_holds(holds: DataFrame, records: DataFrame, path: str, policy: HoldsPolicy) -> DataFrame:
     """The dated baseline holds on ``records`` with the ``risk`` that the stored model gives."""
+    features = feature_vector(_features(FEATURES, policy))
     risks = (
         LogisticRegressionModel.load(path)
-        .transform(records.select("record_id", "bib_record_id", feature_vector(_features(policy))))
+        .transform(records.select("record_id", "bib_record_id", features))
         .select("record_id", "bib_record_id", vector_to_array("probability")[1].alias("risk"))
     )
     dated = holds_on(risks, holds).where(F.isnotnull("placed_gmt"))
@@ -103,7 +131,7 @@ def long_wait_risk(
     tables = SourceTables.of(spark, source)
     models = VersionedFolder(spark, target or new_folder(spark, "wait-risk"))
     records = materialize(describe_held_records(tables, policy), "held-records")
-    is_unseen = F.col("bib_record_id") % 5 == 0
+    is_unseen = _in_fold(_TEST_FOLD)
     with models.replacement() as draft:
         path = f"{draft.path}/model"
         train_risk_model(records.where(~is_unseen), path, policy)

@@ -11,11 +11,22 @@ from pyspark.sql import functions as F
 from holdshelf import DEFAULT_POLICY, SourceTables
 from holdshelf.functions.dates import moment
 from holdshelf.models.anomalies import unusual_patron_activity
-from holdshelf.models.forecast import forecast_week, title_demand_forecast
+from holdshelf.models.forecast import (
+    PAST_SPANS,
+    forecast_week,
+    title_demand_forecast,
+    validation_error,
+)
 from holdshelf.models.recommendations import split_interests, title_recommendations
 from holdshelf.models.segments import patron_segments
-from holdshelf.models.wait_risk import long_wait_risk
+from holdshelf.models.wait_risk import (
+    FEATURES,
+    describe_held_records,
+    long_wait_risk,
+    validation_area,
+)
 from holdshelf.plans.baseline import active_holds, waiting_holds
+from holdshelf.sources.workspace import materialize
 from tests.support.brute_force import grouped
 from tests.support.compare import assert_same_rows, defined_rows, values
 from tests.support.library import ago
@@ -50,6 +61,15 @@ def test_wait_risk_ignores_the_labels_of_unseen_titles(library, run):
     assert_same_rows(run(long_wait_risk).select("id", "risk"), before)
 
 
+def test_risk_features_are_compared_without_the_unseen_titles(spark, sample):
+    tables = SourceTables.from_folder(spark, sample)
+    records = materialize(describe_held_records(tables, DEFAULT_POLICY), "records")
+    area = validation_area(records, FEATURES, DEFAULT_POLICY)
+    seen = records.where("bib_record_id % 5 != 0")
+    assert validation_area(seen, FEATURES, DEFAULT_POLICY) == pytest.approx(area, abs=1e-4)
+    assert area > validation_area(records, ["level"], DEFAULT_POLICY) + 0.1
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, source, sample):
     weeks = defaultdict(Counter)
     for hold in defined_rows(source, "baseline_holds"):
@@ -71,6 +91,13 @@ def test_later_holds_do_not_influence_the_forecast(spark, sample):
     assert_same_rows(*forecasts)
 
 
+def test_forecast_spans_are_compared_without_later_holds(spark, sample):
+    holds = waiting_holds(SourceTables.from_folder(spark, sample))
+    earlier = holds.where(F.col("placed_gmt") < moment(CUTOFF))
+    error = validation_error(holds, CUTOFF, PAST_SPANS)
+    assert error > 0 and validation_error(earlier, CUTOFF, PAST_SPANS) == pytest.approx(error)
+
+
 def training_and_hidden_pairs(source):
     first_ids = {}
     for hold in sorted(defined_rows(source, "active_holds"), key=lambda hold: hold["id"]):
