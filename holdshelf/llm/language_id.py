@@ -140,15 +140,29 @@ class LanguageModel:
         return np.argmin(losses, axis=0), clarity
 
 
+def _draw_sample(labelled: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` different texts per language.
+
+    Ids are drawn first, which needs no text. As one id may stand for any number of texts, these are
+    then drawn in turn.
+    """
+    draws = labelled.select("language", "draw").distinct()
+    chosen = top_in_groups(draws, ["language"], ["draw"], size, "rank")
+    texts = labelled.join(F.broadcast(chosen), ["language", "draw"], "left_semi").drop("draw")
+    texts = texts.where(F.col("text").rlike(r"\p{L}")).distinct()
+    sample = top_in_groups(texts, ["language"], [F.xxhash64("text"), "text"], size, "rank")
+    return materialize(sample.drop("rank"), "languages")
+
+
 def fit_language_model(
     docs: DataFrame, language: str = "lang", documents_per_language: int = 1_000
 ) -> LanguageModel:
     """Learn the languages in the column ``language`` from the whole texts of a bounded sample.
 
-    The sample has up to ``documents_per_language`` ids of each language, drawn by hash, and equal
-    texts in it count once. Rows with a null language or without a letter teach nothing; if no
-    others are left, the model calls every text undetermined. More than ``MAX_LANGUAGES`` languages
-    are an error, which bounds the model's size.
+    The sample has up to ``documents_per_language`` different texts of each language, drawn by hash,
+    also where ids are null or repeated. Rows with a null language or without a letter teach
+    nothing; if no others are left, the model calls every text undetermined. More than
+    ``MAX_LANGUAGES`` languages are an error, which bounds the model's size.
     """
     labelled = docs.select(
         F.xxhash64("doc_id").alias("draw"),
@@ -157,10 +171,7 @@ def fit_language_model(
     ).where(F.col("language").isNotNull())
     if labelled.select("language").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"The column {language} has more than {MAX_LANGUAGES} different values")
-    draws = labelled.select("language", "draw")
-    chosen = top_in_groups(draws, ["language"], ["draw"], documents_per_language, "rank")
-    sample = labelled.join(F.broadcast(chosen), ["language", "draw"], "left_semi").drop("draw")
-    sample = materialize(sample.where(F.col("text").rlike(r"\p{L}")).distinct(), "languages")
+    sample = _draw_sample(labelled, documents_per_language)
 
     ngrams = in_slices(_profile, "array<struct<bucket: long, share: double>>", F.col("text"))
     totals = (

@@ -81,3 +81,15 @@ def test_held_out_languages_are_predicted_and_never_used(spark, sample, tmp_path
     hidden = docs.withColumn("lang", F.when(F.col("held_out"), "xx").otherwise(F.col("lang")))
     hidden.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(predicted_languages(spark, str(tmp_path)), predicted)
+
+
+def test_repeated_ids_neither_crowd_out_others_nor_swell_the_sample(table):
+    def weights(rows, size):
+        labelled = [(0, "zzz qqq", "xx"), *[(doc_id, text, "en") for doc_id, text in rows]]
+        docs = table(labelled, LABELLED)
+        return fit_language_model(docs, documents_per_language=size).weights
+
+    rows = [(1, "aaa"), (2, "bbb")]
+    assert (weights(rows * 5, 2) == weights(rows, 2)).all()
+    under_one_id = weights([(None, text) for _, text in rows], 1)
+    assert any((under_one_id == weights([row], 1)).all() for row in rows)
