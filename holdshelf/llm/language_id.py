@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshelf.llm.arrays import (
@@ -27,7 +27,7 @@ from holdshelf.llm.arrays import (
 )
 from holdshelf.llm.columns import MEGABYTE, in_slices, readable_text, with_fields
 from holdshelf.llm.words import SPACE, UNPUNCTUATED, Words
-from holdshelf.operators.ranking import top_in_groups
+from holdshelf.operators.ranking import rank_in_groups
 from holdshelf.sources.workspace import materialize
 
 UNDETERMINED = "und"
@@ -144,14 +144,17 @@ def _draw_sample(labelled: DataFrame, size: int) -> DataFrame:
     """Up to ``size`` different texts per language.
 
     Ids are drawn first, which needs no text. As one id may stand for any number of texts, these are
-    then drawn in turn.
+    then drawn in turn. Both draws rank a language over many tasks, since one may fill the corpus.
     """
-    draws = labelled.select("language", "draw").distinct()
-    chosen = top_in_groups(draws, ["language"], ["draw"], size, "rank")
+
+    def first_by(rows: DataFrame, draw: Column) -> DataFrame:
+        ranked = rank_in_groups(rows.distinct(), ["language"], [draw], "rank")
+        return ranked.where(F.col("rank") <= size).drop("rank")
+
+    chosen = first_by(labelled.select("language", "draw"), F.col("draw"))
     texts = labelled.join(F.broadcast(chosen), ["language", "draw"], "left_semi").drop("draw")
-    texts = texts.where(F.col("text").rlike(r"\p{L}")).distinct()
-    sample = top_in_groups(texts, ["language"], [F.xxhash64("text"), "text"], size, "rank")
-    return materialize(sample.drop("rank"), "languages")
+    texts = texts.where(F.col("text").rlike(r"\p{L}"))
+    return materialize(first_by(texts, F.xxhash64("text")), "languages")
 
 
 def fit_language_model(
