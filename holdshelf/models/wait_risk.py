@@ -100,7 +100,11 @@ def validation_area(records: DataFrame, names: Sequence[str], policy: HoldsPolic
     """
     known, features = records.where(~_in_fold(_TEST_FOLD)), _features(names, policy)
     model = _fit(known.where(~_in_fold(_VALIDATION_FOLD)), features)
-    scored = model.transform(_examples(known.where(_in_fold(_VALIDATION_FOLD)), features))
+    # A model that was never stored refers to its session, so tasks get only its coefficients.
+    values, weights = vector_to_array(F.col("features")), model.coefficients.toArray().tolist()
+    margin = sum(values[at] * weight for at, weight in enumerate(weights))
+    examples = _examples(known.where(_in_fold(_VALIDATION_FOLD)), features)
+    scored = examples.withColumn("rawPrediction", margin)
     return BinaryClassificationEvaluator(weightCol="weight").evaluate(scored)
 
 

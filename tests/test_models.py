@@ -26,7 +26,7 @@ from holdshelf.models.wait_risk import (
     validation_area,
 )
 from holdshelf.plans.baseline import active_holds, waiting_holds
-from holdshelf.sources.workspace import materialize
+from holdshelf.sources.workspace import materialize_measured
 from tests.support.brute_force import grouped
 from tests.support.compare import assert_same_rows, defined_rows, values
 from tests.support.library import ago
@@ -63,7 +63,9 @@ def test_wait_risk_ignores_the_labels_of_unseen_titles(library, run):
 
 def test_risk_features_are_compared_without_the_unseen_titles(spark, sample):
     tables = SourceTables.from_folder(spark, sample)
-    records = materialize(describe_held_records(tables, DEFAULT_POLICY), "records")
+    # Once a session has measured a table, it can no longer be serialised along with a model.
+    described = describe_held_records(tables, DEFAULT_POLICY)
+    records, _ = materialize_measured(described, "records", F.count("*"))
     area = validation_area(records, FEATURES, DEFAULT_POLICY)
     seen = records.where("bib_record_id % 5 != 0")
     assert validation_area(seen, FEATURES, DEFAULT_POLICY) == pytest.approx(area, abs=1e-4)
