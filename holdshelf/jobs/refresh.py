@@ -1,7 +1,7 @@
 """The stored baseline and counts, kept up to date from the holds that changed."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +10,15 @@ from holdshelf.functions.rules import at_level, is_over_threshold, is_true
 from holdshelf.outcomes.changes import changed_holds
 from holdshelf.plans.baseline import build_baseline
 from holdshelf.plans.counts import COUNT_COLUMNS, count_baseline_demand, with_supply
-from holdshelf.plans.records import MAIN_LEVELS
+from holdshelf.plans.records import MAIN_LEVELS, drop_uncatalogued, resolve_records
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import TITLE, VOLUME
 from holdshelf.sources.tables import Source, SourceTables
 from holdshelf.sources.workspace import materialize, new_folder, release
 from holdshelf.streaming.keyed_table import KeyedTable
 
+_RECORD = ["record_id", "record_type_code", "bib_record_id", "bcode2"]
+_COUNTED = ("id", "record_id", "bib_record_id", "record_type_code", "patron_ptype_code")
 _HOLD_COUNTS = ("count_holds", "count_active_holds")
 _COUNTS_SCHEMA = (
     "bib_record_id bigint, record_id bigint, record_type_code string, bcode2 string,"
@@ -57,6 +59,16 @@ class RefreshedTables:
         parts = [self._counts[level].read_before(self.deliveries(), near) for level in levels]
         return reduce(DataFrame.unionByName, parts)
 
+    @cached_property
+    def _records(self) -> DataFrame:
+        return materialize(resolve_records(self._tables), "records")
+
+    @cached_property
+    def _supply(self) -> DataFrame:
+        """Only the holds change, so all deliveries share the copies and orders of each record."""
+        records = drop_uncatalogued(self._records).select(_RECORD).distinct()
+        return materialize(with_supply(records, self._tables, self._policy), "supply")
+
     def deliver(self, changes: DataFrame) -> None:
         """Apply ``changes``: the ``id`` of each hold and its row ``after``, or null if it is gone.
 
@@ -65,23 +77,21 @@ class RefreshedTables:
         """
         number = self.deliveries()
         holds = changes.where(F.isnotnull("after")).select("after.*")
-        new = materialize(build_baseline(self._tables.replacing(hold_request=holds)), "new-rows")
-        old = materialize(self._baseline.read_before(number, changes), "old-rows")
-        left = old.join(new, "id", "left_anti").withColumn("has_left", F.lit(True))
-        rows = new.unionByName(left, allowMissingColumns=True)
-        self._baseline.update(rows, number, removed=F.isnotnull("has_left"))
+        new = build_baseline(self._tables.replacing(hold_request=holds), records=self._records)
+        old = materialize(self._baseline.read_before(number, changes).select(*_COUNTED), "old-rows")
+        new = self._baseline.replace(old, new, number)
 
         added, taken = (count_baseline_demand(r, self._tables, self._policy) for r in (new, old))
         moves = added.unionByName(taken.withColumns({name: -F.col(name) for name in _HOLD_COUNTS}))
         demand = (
             moves.unionByName(self._stored_counts(MAIN_LEVELS, moves).select(moves.columns))
-            .groupBy("record_id", "record_type_code", "bib_record_id", "bcode2")
+            .groupBy(_RECORD)
             .agg(*[F.sum(name).alias(name) for name in _HOLD_COUNTS])
         )
-        counts = materialize(with_supply(demand, self._tables, self._policy), "counts")
+        counts = materialize(demand.join(self._supply, _RECORD), "counts")
         for level, table in self._counts.items():
             table.update(counts.where(at_level(level)), number, removed=F.col("count_holds") == 0)
-        release(new, old, counts)
+        release(old, counts)
 
 
 def compare_counts(before: DataFrame, after: DataFrame, policy: HoldsPolicy) -> DataFrame:

@@ -39,10 +39,17 @@ def changed_holds(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
     All columns that both exports have are compared exactly, and null equals only null.
     """
-    row = F.struct(*[f"`{name}`" for name in earlier.columns if name in later.columns])
-    before = earlier.select("id", row.alias("before"))
-    after = later.select("id", row.alias("after"))
-    return before.join(after, "id", "full").where(~F.col("before").eqNullSafe(F.col("after")))
+    names = [name for name in earlier.columns if name in later.columns]
+    # Plain columns take less room in the shuffle than a struct that repeats the id.
+    flat, rows = [], []
+    for side, export in (("before", earlier), ("after", later)):
+        renamed = {name: "id" if name == "id" else f"{side}_{i}" for i, name in enumerate(names)}
+        columns = [F.col(f"`{name}`").alias(renamed[name]) for name in names]
+        flat.append(export.select(F.lit(True).alias(f"has_{side}"), *columns))
+        row = F.struct(*[F.col(renamed[name]).alias(name) for name in names])
+        rows.append(F.when(F.col(f"has_{side}"), row).alias(side))
+    both = flat[0].join(flat[1], "id", "full").select("id", *rows)
+    return both.where(~F.col("before").eqNullSafe(F.col("after")))
 
 
 def _last_closures(closures: DataFrame, period: Period) -> DataFrame:

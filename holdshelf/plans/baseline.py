@@ -77,9 +77,14 @@ def with_patron_data(qualifying: DataFrame, patrons: DataFrame) -> DataFrame:
     return rows.select(*leading, *_RECORD_COLUMNS)
 
 
-def build_baseline(tables: SourceTables, levels: Levels = MAIN_LEVELS) -> DataFrame:
-    """One row per baseline hold, with its patron's data, its record's type and its title."""
-    records = resolve_records(tables, levels)
+def build_baseline(
+    tables: SourceTables, levels: Levels = MAIN_LEVELS, records: DataFrame | None = None
+) -> DataFrame:
+    """One row per baseline hold, with its patron's data, its record's type and its title.
+
+    Pass the resolved ``records`` of these levels if they are already stored.
+    """
+    records = resolve_records(tables, levels) if records is None else records
     holds = qualifying_holds(tables.holds, records, keep_unknown=levels is ALL_LEVELS)
     return with_patron_data(holds, tables.patrons)
 

@@ -48,6 +48,12 @@ class PartedTable:
         release(counted)
         return table
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to a table of one part, tightly compressed and without a shuffle or sort."""
+        if self.parts != 1:
+            raise ValueError(f"Cannot append to {self.path}, which has {self.parts} parts")
+        rows.write.parquet(f"{self.path}/part=0", mode="append", compression="zstd")
+
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """All rows, or those of the parts in which the keys of the rows ``near`` would lie."""
         folders = [self.path]

@@ -15,7 +15,7 @@ from holdshelf.operators.ranking import top_in_groups
 from holdshelf.sources import files
 from holdshelf.sources.parted import PartedTable
 from holdshelf.sources.versioned import VersionedFolder
-from holdshelf.sources.workspace import materialize_measured, release
+from holdshelf.sources.workspace import materialize, materialize_measured, release
 
 _LAYERS = "_layers.json"
 
@@ -38,6 +38,8 @@ class KeyedTable:
 
     # Absorbed layers are kept for this many batches, for readers who are still at them.
     grace_batches = 16
+    # ``replace`` lets this many layers gather before it merges any.
+    loose_layers = 8
 
     def __init__(
         self,
@@ -74,7 +76,10 @@ class KeyedTable:
     def _newest(self, layers: list[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
         numbered = [rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(layers)]
         rows = reduce(DataFrame.unionByName, numbered)
-        if wanted is not None:
+        if wanted is not None and self._located_by == self._keys:
+            # A layer has one row per key, so none is hot and the ranking can share this shuffle.
+            rows = rows.join(wanted, list(self._keys)).select([f"`{c}`" for c in rows.columns])
+        elif wanted is not None:
             rows = lookup(rows, wanted, self._located_by, "left_semi")
         if self._keys and len(layers) > 1:
             rows = top_in_groups(rows, self._keys, [F.desc("_layer")], 1, "_recency")
@@ -92,14 +97,24 @@ class KeyedTable:
         rows = self._newest([self._open(layer, wanted) for layer in layers], wanted)
         return rows.where(~F.col("is_removed")).drop("is_removed")
 
-    def update(self, changes: DataFrame, batch: int, removed: Column | bool = False) -> None:
-        """Insert or replace one row per key, or delete it if ``removed``."""
+    def _layers_under(self, batch: int) -> list[_Layer]:
         if batch < self.next_batch() - 1:
             raise RuntimeError(f"{self.path} is ahead of its stream; was the checkpoint lost?")
+        return self._layers_before(batch)
+
+    def _marked(self, changes: DataFrame, removed: Column | bool) -> DataFrame:
         columns = [F.col(f"`{column.name}`").cast(column.dataType) for column in self._schema]
-        marked = changes.withColumn("is_removed", F.lit(removed)).select(columns)
+        return changes.withColumn("is_removed", F.lit(removed)).select(columns)
+
+    def _removals(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        left = old.select(*self._keys).join(new, list(self._keys), "left_anti")
+        return self._marked(left.unionByName(new.limit(0), allowMissingColumns=True), True)
+
+    def update(self, changes: DataFrame, batch: int, removed: Column | bool = False) -> None:
+        """Insert or replace one row per key, or delete it if ``removed``."""
+        layers, marked = self._layers_under(batch), self._marked(changes, removed)
         changed, size = materialize_measured(marked, "changes", F.count("*"))
-        layers, absorbed = self._layers_before(batch), [changed]
+        absorbed = [changed]
         while layers and layers[-1].rows <= 2 * size:
             size += layers[-1].rows
             absorbed.insert(0, self._open(layers.pop()))
@@ -111,10 +126,33 @@ class KeyedTable:
         stored = PartedTable.write(rows, self._located_by, folder, size)
         if len(absorbed) > 1:
             size = stored.read().count()
-        layers.append(_Layer(folder.rpartition("/")[2], stored.parts, size))
-        files.write_text(self._spark, f"{folder}/{_LAYERS}", json.dumps(layers))
-        self._versions.commit(folder)
+        self._commit(layers, stored, size, batch)
         release(changed)
+
+    def replace(self, old: DataFrame, new: DataFrame, batch: int) -> DataFrame:
+        """Store ``new`` in place of the rows with the non-null keys of ``old``, and return it.
+
+        This suits batches so large that they would touch every part. The rows are written once, as
+        they lie, and earlier layers are left alone until ``loose_layers`` have gathered.
+        """
+        if len(layers := self._layers_under(batch)) >= self.loose_layers:
+            new = materialize(new, "new-rows")
+            changes = self._marked(new, False).unionByName(self._removals(old, new))
+            self.update(changes, batch, removed=F.col("is_removed"))
+            return new
+        folder = self._versions.new_version(batch)
+        stored = PartedTable(self._spark, self._schema, self._located_by, folder, parts=1)
+        stored.append(self._marked(new, False))
+        new = stored.read().where(~F.col("is_removed")).drop("is_removed")
+        if layers:
+            stored.append(self._removals(old, new))
+        self._commit(layers, stored, stored.read().count(), batch)
+        return new
+
+    def _commit(self, earlier: list[_Layer], stored: PartedTable, size: int, batch: int) -> None:
+        layers = [*earlier, _Layer(stored.path.rpartition("/")[2], stored.parts, size)]
+        files.write_text(self._spark, f"{stored.path}/{_LAYERS}", json.dumps(layers))
+        self._versions.commit(stored.path)
         self._remove_unused(layers, batch)
 
     def _remove_unused(self, layers: list[_Layer], batch: int) -> None:

@@ -14,6 +14,7 @@ from holdshelf.publishing import publish_reports
 from holdshelf.sources.catalog_tables import create_schema, replace_table
 from holdshelf.sources.schemas import SCHEMAS, SourceError
 from holdshelf.sources.versioned import VersionedFolder
+from holdshelf.streaming.keyed_table import KeyedTable
 from tests.support.awkward import awkward_library
 from tests.support.compare import assert_as_defined, values
 from tests.support.stops import stopped_at_commit
@@ -101,3 +102,26 @@ def test_a_refresh_shows_the_records_that_enter_and_leave_the_reports(library, r
         (abandoned, "b", abandoned, 1, None, False, False),
         (discovered, "j", crowded, None, 1, False, False),
     ]
+
+
+def test_a_large_delivery_leaves_the_unchanged_holds_where_they_are(spark, library, run, tmp_path):
+    holds = library.holds(library.title(copies=1), 10)
+    later = library.export_again(*holds[:3])
+    for hold in holds[3:7]:
+        later[hold]["delay_days"] = 5
+    refreshed = run(refresh_counts_from_changes, str(tmp_path))
+    assert values(refreshed, "active_holds_before", "active_holds_after") == [(10, 7)]
+    newest = max((tmp_path / "baseline_holds" / "rows").glob("version-*"))
+    assert sorted(values(spark.read.parquet(str(newest)), "id")) == holds[:7]
+
+
+def test_replaced_rows_stay_right_when_their_layers_are_merged(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), "id bigint, batch int", ["id"]), {}
+    table.loose_layers = 2
+    for batch in range(4):
+        old = table.read_before(batch, spark.range(batch, batch + 4))
+        new = spark.range(batch + 1, batch + 4).withColumn("batch", F.lit(batch))
+        added = dict(values(new, "*"))
+        assert dict(values(table.replace(old, new, batch), "*")) == added
+        expected = {key: value for key, value in expected.items() if key != batch} | added
+        assert sorted(values(table.read(), "*")) == sorted(expected.items())
