@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdshelf.operators.grouping import per_group, spread_by_size
 from holdshelf.operators.joins import lookup
 from holdshelf.operators.ranking import count_up_to, rank_in_groups, top_in_groups
 from holdshelf.plans.baseline import active_holds
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.tables import Source, SourceTables
-from holdshelf.sources.workspace import materialize
+from holdshelf.sources.workspace import materialize, release
 
 # A title that more than this share of the patrons wait for needs no recommending.
 _UBIQUITOUS_SHARE = 0.25
@@ -51,8 +52,13 @@ def split_interests(holds: DataFrame) -> DataFrame:
 
     Each has the ``first_id`` of its holds. Some are hidden, to measure the model by.
     """
-    pairs = holds.dropna(subset=_PAIR).groupBy(*_PAIR).agg(F.min("id").alias("first_id"))
-    pairs = materialize(pairs, "interests")
+
+    def first_holds(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_PAIR).agg(F.min("id").alias("first_id"))
+
+    holds = materialize(holds.dropna(subset=_PAIR).select(*_PAIR, "id"), "title-holds")
+    pairs = materialize(per_group(holds, ["patron_record_id"], first_holds), "interests")
+    release(holds)
     patrons = pairs.select("patron_record_id").distinct().count()
     audiences = pairs.groupBy("bib_record_id").count()
     ubiquitous = audiences.where(F.col("count") > patrons * _UBIQUITOUS_SHARE)
@@ -68,8 +74,12 @@ def learn_rules(pairs: DataFrame, settings: RuleSettings) -> DataFrame:
         (F.col("place") + F.col("distance")).alias("place"),
         F.col("bib_record_id").alias("suggested"),
     )
+    size, spot = pairs.count() * len(distances), ["patron_record_id", "place"]
+    nearby = spread_by_size(nearby.where(F.col("place") > 0), size, *spot)
     shared = (
-        placed.join(nearby.where(F.col("place") > 0), ["patron_record_id", "place"])
+        spread_by_size(placed, size, *spot)
+        .join(nearby, spot)
+        .transform(spread_by_size, size, "bib_record_id", "suggested")
         .groupBy("bib_record_id", "suggested")
         .agg(F.count("*").alias("shared"))
     )
@@ -92,25 +102,33 @@ def recommend(
     """
     first_id = F.col("first_id" if "first_id" in pairs.columns else "bib_record_id")
     pairs = materialize(pairs.select(*_PAIR, first_id.alias("first_id")), "training-pairs")
-    by_rule = lookup(pairs, learn_rules(pairs, settings), "bib_record_id").select(
+    rules = materialize(learn_rules(pairs, settings), "rules")
+    by_rule = lookup(pairs, rules.hint("shuffle_hash"), "bib_record_id").select(
         "patron_record_id", F.col("suggested").alias("bib_record_id"), "confidence"
     )
     audiences = pairs.groupBy("bib_record_id").count()
     popular = rank_in_groups(audiences, [], [F.desc("count"), "bib_record_id"], "popularity")
     depths = pairs.groupBy("patron_record_id").agg((F.count("*") + titles).alias("depth"))
-    by_popularity = lookup(count_up_to(depths, "depth", "popularity"), popular, "popularity")
-
-    score = F.coalesce(F.round(F.sum("confidence"), 9), 1 / F.min("popularity") - 1)
-    candidates = (
-        by_rule.unionByName(by_popularity.select(*_PAIR, "popularity"), allowMissingColumns=True)
-        .unionByName(pairs.withColumn("is_own", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(score.alias("score"), F.count("is_own").alias("own"))
-        .where(F.col("own") == 0)
-    )
-    best_first, rank = [F.desc("score"), "bib_record_id"], "recommendation_rank"
-    best = top_in_groups(candidates, ["patron_record_id"], best_first, titles, rank)
-    return best.select("patron_record_id", rank, "bib_record_id", "score")
+    # Every patron asks for the first few places; a hash join lets those rows pass unsorted.
+    places = count_up_to(depths, "depth", "popularity")
+    by_popularity = lookup(places, popular.hint("shuffle_hash"), "popularity")
+    candidates = by_rule.unionByName(
+        by_popularity.select(*_PAIR, "popularity"), allowMissingColumns=True
+    ).unionByName(pairs.withColumn("is_own", F.lit(True)), allowMissingColumns=True)
+
+    def choose_best(rows: DataFrame) -> DataFrame:
+        score = F.coalesce(F.round(F.sum("confidence"), 9), 1 / F.min("popularity") - 1)
+        scored = (
+            rows.groupBy(*_PAIR)
+            .agg(score.alias("score"), F.count("is_own").alias("own"))
+            .where(F.col("own") == 0)
+        )
+        best_first, rank = [F.desc("score"), "bib_record_id"], "recommendation_rank"
+        best = top_in_groups(scored, ["patron_record_id"], best_first, titles, rank)
+        return best.select("patron_record_id", rank, "bib_record_id", "score")
+
+    growth = max(settings.rules_per_title, titles)
+    return per_group(candidates, ["patron_record_id"], choose_best, origin=pairs, growth=growth)
 
 
 def validation_hits(training: DataFrame, settings: RuleSettings) -> int:
