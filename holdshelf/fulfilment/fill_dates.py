@@ -19,15 +19,18 @@ from holdshelf.fulfilment.pull_list import suitable_copies
 from holdshelf.functions.arithmetic import divide_down, divide_up, or_zero
 from holdshelf.functions.rules import (
     first_that_applies,
+    is_local_unfrozen,
     is_still_delayed,
     is_true,
     not_wanted_before,
     queue_order,
 )
+from holdshelf.operators.grouping import per_group
 from holdshelf.operators.joins import lookup
 from holdshelf.operators.matching import serve_in_order
-from holdshelf.operators.ranking import rank_in_groups
-from holdshelf.plans.baseline import active_holds
+from holdshelf.operators.ranking import count_up_to, rank_in_groups, rank_stored
+from holdshelf.plans.baseline import of_active_patrons
+from holdshelf.plans.records import baseline_records
 from holdshelf.plans.supply import active_copies, with_ordered_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import COPY, HOLDABLE
@@ -37,6 +40,9 @@ from holdshelf.sources.workspace import materialize
 # More days than the calendar has left.
 _NEVER = 10**7
 
+_PLACE = ["record_id", "queue_position"]
+_LENDER = ["lender", "basis"]
+
 
 @dataclass(frozen=True)
 class LoanTimes:
@@ -63,7 +69,9 @@ def usual_order_days(tables: SourceTables) -> int | None:
         F.min("received_date_gmt").cast("date").alias("received")
     )
     days = F.datediff("received", F.col("creation_date_gmt").cast("date"))
-    orders = received.join(tables.metadata.select("id", "creation_date_gmt"), "id")
+    first, last = tables.receipts.agg(F.min("order_record_id"), F.max("order_record_id")).first()
+    records = tables.metadata.where(F.col("id").between(F.lit(first), F.lit(last)))
+    orders = received.join(records.select("id", "creation_date_gmt"), "id")
     return orders.where(days >= 0).agg(F.percentile_approx(days, 0.5)).first()[0]
 
 
@@ -106,48 +114,55 @@ def _without_busier_copies(stock: DataFrame, queues: DataFrame) -> DataFrame:
     return lookup(loaded, least, "record_id").where(usable).select(stock.columns)
 
 
-def deal_holds(holds: DataFrame, stock: DataFrame, times: LoanTimes, order_days: int) -> DataFrame:
-    """Give each hold that can have one a ``lender``: a copy, or the order of its title.
+def deal_holds(queues: DataFrame, stock: DataFrame, times: LoanTimes, order_days: int) -> DataFrame:
+    """Give each ``queue_position`` behind the pull list a ``lender``: a copy, or its title's order.
 
-    ``holds`` have their ``place`` in their queue, from 0, and their title's copies ``on_order``.
-    The lender's ``basis``, ``free_day`` and number of ``copies`` are added too.
+    ``queues`` have the number of holds ``pulled`` from their front, that of their other ``holds``,
+    and their title's copies ``on_order``. The lender's ``basis``, ``free_day`` and number of
+    ``copies`` are added too. A queue with ``no_copy`` is its own lender, which is never free.
     """
-    queues = holds.groupBy("record_id").agg(F.count("*").alias("holds"))
-    stock = _without_busier_copies(stock, queues)
-    stock = rank_in_groups(stock, ["record_id"], ["free_day", "item_record_id"], "slot")
+    waiting = queues.where(F.col("holds") > 0).select("record_id", "holds")
+    usable = _without_busier_copies(stock, waiting)
+    stock = rank_stored(usable, ["record_id"], ["free_day", "item_record_id"], "slot", stock)
     head_start = F.greatest(order_days - F.col("free_day"), F.lit(0))
     sizes = stock.groupBy("record_id").agg(
         F.count("*").alias("owned"), F.sum(divide_up(head_start, times.cycle_days)).alias("sooner")
     )
-    place, owned, ordered, sooner = map(F.col, ("place", "owned", "on_order", "sooner"))
+    place, (owned, ordered, sooner) = F.col("nth") - 1, map(F.col, ("owned", "on_order", "sooner"))
     in_round = F.try_mod(place - sooner, owned + ordered)
     own_turn = F.when(place < sooner, place).when(in_round >= ordered, sooner + in_round - ordered)
     dealt = (
-        lookup(holds, sizes, "record_id", "left")
+        queues.join(sizes, "record_id", "left")
         .withColumns({name: or_zero(name) for name in ("owned", "sooner")})
-        .where(owned + ordered > 0)
+        .transform(count_up_to, "holds", "nth")
+        .withColumn("queue_position", F.col("pulled") + F.col("nth"))
         .withColumn("slot", F.try_mod(own_turn, owned) + 1)
     )
+    is_ordered = ordered > 0
+    order = F.when(is_ordered, F.col("bib_record_id"))
     return lookup(dealt, stock, ["record_id", "slot"], "left").select(
-        *holds.columns,
-        "item_record_id",
-        F.coalesce("item_record_id", "bib_record_id").alias("lender"),
-        F.coalesce("basis", F.lit("on_order")).alias("basis"),
-        F.coalesce("free_day", F.lit(order_days)).alias("free_day"),
-        F.nvl2("item_record_id", F.lit(1), ordered).alias("copies"),
+        *_PLACE,
+        "record_type_code",
+        F.coalesce("item_record_id", order, "record_id").alias("lender"),
+        F.coalesce("basis", F.when(is_ordered, "on_order"), F.lit("no_copy")).alias("basis"),
+        F.coalesce("free_day", F.when(is_ordered, order_days)).alias("free_day"),
+        F.nvl2("item_record_id", F.lit(1), F.greatest(ordered, F.lit(1))).alias("copies"),
     )
 
 
-def schedule_turns(dealt: DataFrame, times: LoanTimes) -> DataFrame:
-    """Add each hold's ``day``: the start of a cycle of its lender in which a copy is still free.
+def _turns_by_hold(dealt: DataFrame) -> DataFrame:
+    """Each hold's ``turn`` at its lender, from 0 and counting the turns that nobody can use."""
+    in_order = Window.partitionBy(*_LENDER).orderBy("first_cycle", *queue_order())
+    in_order = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    idle_turns = F.max(F.col("first_cycle") * F.col("copies") - F.col("ahead")).over(in_order)
+    counted = dealt.withColumn("ahead", F.row_number().over(in_order) - 1)
+    return counted.select(*dealt.columns, (F.col("ahead") + idle_turns).alias("turn"))
 
-    Holds wait in groups by the first cycle that they can use. A group starts in that cycle, or
-    where the groups before it end. The calendar bounds the groups of one lender.
-    """
-    lender, group = ["lender", "basis"], ["lender", "basis", "first_cycle"]
-    wait = F.greatest(F.col("wanted_day") - F.col("free_day"), F.lit(0))
-    dealt = materialize(dealt.withColumn("first_cycle", divide_up(wait, times.cycle_days)), "dealt")
-    in_order = Window.partitionBy(*lender).orderBy("first_cycle")
+
+def _turns_by_group(dealt: DataFrame) -> DataFrame:
+    """The same for lenders with any number of holds. The calendar bounds the groups of each."""
+    dealt, group = materialize(dealt, "busy-lenders"), [*_LENDER, "first_cycle"]
+    in_order = Window.partitionBy(*_LENDER).orderBy("first_cycle")
     idle_turns = F.max(F.col("first_cycle") * F.col("copies") - F.col("ahead")).over(in_order)
     starts = (
         dealt.groupBy(*group, "copies")
@@ -155,42 +170,68 @@ def schedule_turns(dealt: DataFrame, times: LoanTimes) -> DataFrame:
         .withColumn("ahead", F.sum("count").over(in_order) - F.col("count"))
         .select(*group, (F.col("ahead") + idle_turns).alias("start"))
     )
-    cycle = divide_down(F.col("start") + F.col("turn") - 1, F.col("copies"))
-    turns = lookup(rank_in_groups(dealt, group, queue_order(), "turn"), starts, group)
+    placed = lookup(rank_in_groups(dealt, group, queue_order(), "place"), starts, group)
+    return placed.select(*dealt.columns, (F.col("start") + F.col("place") - 1).alias("turn"))
+
+
+def schedule_turns(holds: DataFrame, places: DataFrame, times: LoanTimes) -> DataFrame:
+    """Add each hold's ``day``: the start of a cycle of its lender in which a copy is still free.
+
+    ``places`` has the lender of each position in a queue. Holds wait in groups by the first cycle
+    that they can use. A group starts in that cycle, or where the groups before it end.
+    """
+    wait = F.greatest(F.col("wanted_day") - F.col("free_day"), F.lit(0))
+    places = materialize(places, "dealt")
+    dealt = holds.join(places, _PLACE).withColumn("first_cycle", divide_up(wait, times.cycle_days))
+    turns = per_group(dealt, _LENDER, _turns_by_hold, _turns_by_group, origin=places)
+    cycle = divide_down(F.col("turn"), F.col("copies"))
     return turns.withColumn("day", F.col("free_day") + cycle * times.cycle_days)
 
 
 def _fill_days(
-    queued: DataFrame, tables: SourceTables, policy: HoldsPolicy, times: LoanTimes
+    queued: DataFrame,
+    queues: DataFrame,
+    tables: SourceTables,
+    policy: HoldsPolicy,
+    times: LoanTimes,
 ) -> DataFrame:
-    """The ``item_record_id``, ``basis`` and ``day`` of each queued hold that a copy will fill."""
-    copies = materialize(_copy_states(tables, policy, times), "copy-states")
-    stock = materialize(suitable_copies(tables, copies), "stock")
+    """The holds of the ``queues``, each with its ``item_record_id``, ``basis`` and ``day``.
+
+    Copies are dealt to positions in a queue, so the holds themselves join in only at the end.
+    """
+    copies = _copy_states(tables, policy, times)
+    stock = materialize(suitable_copies(tables, copies, queues), "stock")
     shelved = stock.where(F.col("basis") == "on_shelf").select("record_id", "item_record_id")
-    ready = queued.where(F.col("wanted_day") == 0).select("id", "placed_gmt", "record_id")
-    pulled = serve_in_order(
-        ready.toDF("id", "placed_gmt", "queue"), shelved.toDF("queue", "item"), ["placed_gmt", "id"]
+    # The holds that are wanted now lead their queue, so their position is their turn.
+    ready = queued.where(F.col("wanted_day") == 0).select(
+        "id", "placed_gmt", F.col("record_id").alias("queue"), F.col("queue_position").alias("turn")
     )
-    pulled = materialize(pulled.toDF(*ready.columns, "item_record_id"), "pulled")
+    options, order = shelved.toDF("queue", "item"), ["placed_gmt", "id"]
+    served = serve_in_order(ready, options, order, numbered=True).select("queue", "turn", "item")
+    pulled = materialize(served.toDF("record_id", "queue_position", "item_record_id"), "pulled")
 
     lent_now = pulled.select("item_record_id", F.lit(times.cycle_days).alias("lent_days"))
     stock = lookup(stock, lent_now, "item_record_id", "left")
     stock = stock.withColumn("free_day", F.col("free_day") + or_zero("lent_days")).drop("lent_days")
-    # The pull list serves each queue from its front.
-    place = F.col("queue_position") - 1 - or_zero("count")
     on_order = F.when(F.col("record_type_code") != COPY, F.col("count_copies_on_order"))
-    others = (
-        lookup(queued, pulled.groupBy("record_id").count(), "record_id", "left")
-        .transform(with_ordered_copies, tables, policy)
-        .withColumns({"place": place, "on_order": F.greatest(on_order, F.lit(0))})
-        .where(F.col("place") >= 0)
-        .select("id", "record_id", "bib_record_id", "placed_gmt", "wanted_day", "place", "on_order")
+    fronts = pulled.groupBy("record_id").agg(F.count("*").alias("pulled"))
+    queues = with_ordered_copies(queues.join(fronts, "record_id", "left"), tables, policy).select(
+        "record_id",
+        "record_type_code",
+        "bib_record_id",
+        or_zero("pulled"),
+        (F.col("count") - or_zero("pulled")).alias("holds"),
+        F.greatest(on_order, F.lit(0)).alias("on_order"),
     )
     order_days = usual_order_days(tables)
     order_days = times.fallback_order_days if order_days is None else order_days
-    dealt = deal_holds(materialize(others, "unpulled"), stock, times, order_days)
-    first = pulled.select("id", "item_record_id", F.lit("pull_list"), F.lit(times.transfer_days))
-    return schedule_turns(dealt, times).select("id", "item_record_id", "basis", "day").union(first)
+    queues = materialize(queues, "unpulled")
+    dealt = deal_holds(queues, materialize(stock, "later-stock"), times, order_days)
+    at_once = map(F.lit, ("pull_list", times.transfer_days, 1))
+    first = lookup(pulled, queues, "record_id")
+    first = first.select(*_PLACE, "record_type_code", "item_record_id", *at_once)
+    copy = F.when(~F.col("basis").isin("on_order", "no_copy"), F.col("lender"))
+    return schedule_turns(queued, dealt.union(first), times).withColumn("item_record_id", copy)
 
 
 def estimate_fill_dates(
@@ -204,32 +245,34 @@ def estimate_fill_dates(
     none is before the patron wants it. ``expires_first`` marks the holds that expire unfilled.
     """
     wanted_day = F.coalesce(_days_ahead(not_wanted_before(), policy), F.lit(_NEVER))
-    holds = active_holds(tables, policy, HOLDABLE).select(
+    local = tables.holds.where(is_local_unfrozen() & F.isnotnull("record_id"))
+    holds = of_active_patrons(local, tables, policy).select(
         "id",
         "patron_record_id",
         "record_id",
-        "record_type_code",
-        "bib_record_id",
         "placed_gmt",
         F.when(is_still_delayed(policy), wanted_day).otherwise(0).alias("wanted_day"),
         _days_ahead(F.col("expires_gmt"), policy).alias("last_day"),
     )
-    holds, has_expired = materialize(holds, "active-holds"), is_true(F.col("last_day") < 0)
-    order = ["wanted_day", *queue_order()]
-    queued = rank_in_groups(holds.where(~has_expired), ["record_id"], order, "queue_position")
-    estimates = queued.join(_fill_days(queued, tables, policy, times), "id", "left")
+    has_expired = is_true(F.col("last_day") < 0)
+    order = [has_expired, "wanted_day", *queue_order()]
+    holds = rank_stored(holds, ["record_id"], order, "queue_position", local)
+    # Records are resolved per queue, which saves a shuffle of the holds.
+    queues = holds.groupBy("record_id").agg(F.count_if(~has_expired).alias("count"))
+    queues = materialize(queues.join(baseline_records(tables, HOLDABLE), "record_id"), "queues")
+    estimates = _fill_days(holds.where(~has_expired), queues, tables, policy, times)
+    expired = lookup(holds.where(has_expired).drop("queue_position"), queues, "record_id")
 
     today, day = policy.as_of.date(), F.col("day")
     fill_date = F.when(day <= (today.max - today).days, F.date_add(F.lit(today), day.cast("int")))
-    without_turn = F.when(has_expired, "expired").otherwise("no_copy")
-    return estimates.unionByName(holds.where(has_expired), allowMissingColumns=True).select(
+    return estimates.unionByName(expired, allowMissingColumns=True).select(
         "id",
         "patron_record_id",
         "record_id",
         "record_type_code",
         "queue_position",
         "item_record_id",
-        F.coalesce("basis", without_turn).alias("basis"),
+        F.coalesce("basis", F.lit("expired")).alias("basis"),
         fill_date.alias("estimated_fill_date"),
         (F.isnotnull("last_day") & ~is_true(day <= F.col("last_day"))).alias("expires_first"),
     )

@@ -14,17 +14,26 @@ from holdshelf.sources.schemas import COPY, HOLDABLE
 from holdshelf.sources.tables import Source, SourceTables
 
 
-def suitable_copies(tables: SourceTables, copies: DataFrame) -> DataFrame:
-    """Each row of ``copies`` once for every title, volume or copy (``record_id``) that it fills."""
+def suitable_copies(
+    tables: SourceTables, copies: DataFrame, records: DataFrame | None = None
+) -> DataFrame:
+    """Each row of ``copies`` once for every title, volume or copy (``record_id``) that it fills.
+
+    If ``records`` are given, each once and with its type, all other links are dropped first.
+    """
+    record = ["record_id", "record_type_code"]
     themselves = tables.copies.select(
         "record_id",
         F.lit(COPY).alias("record_type_code"),
         F.col("record_id").alias("item_record_id"),
     )
     links = copy_links(tables).distinct().unionByName(themselves)
+    if records is not None:
+        links = lookup(links, records.select(record), record).drop("record_type_code")
+        return lookup(links, copies, "item_record_id")
     records = tables.metadata.select(F.col("id").alias("record_id"), "record_type_code")
     linked = lookup(links, copies, "item_record_id")
-    return lookup(linked, records, ["record_id", "record_type_code"]).drop("record_type_code")
+    return lookup(linked, records, record).drop("record_type_code")
 
 
 def build_pull_list(tables: SourceTables, policy: HoldsPolicy) -> DataFrame:

@@ -27,19 +27,25 @@ _EARLY_ATTEMPTS = 4
 
 
 def serve_in_order(
-    requests: DataFrame, options: DataFrame, order: Sequence[str], block_size: int = 100_000
+    requests: DataFrame,
+    options: DataFrame,
+    order: Sequence[str],
+    block_size: int = 100_000,
+    numbered: bool = False,
 ) -> DataFrame:
     """The requests that get an ``item`` when each in turn takes the smallest one still free.
 
     ``requests`` has a ``queue`` and the ``order`` columns, which sort ascending with nulls last
     and leave no ties. ``options`` holds the distinct pairs of ``queue`` and suitable ``item``.
+    Requests that are ``numbered`` already have their ``turn`` in their queue, from 1 in that order.
 
     A queue that has its items to itself gives the nth item to the nth request, by a join. Queues
     that share items, however indirectly, form a pool. Pools do not affect each other and are served
     in parallel; one with more than ``block_size`` options is cut into blocks. A task gets no more
     of a queue's requests than it has items for them, however long the queue is.
     """
-    queued = rank_in_groups(requests, ["queue"], [F.asc_nulls_last(name) for name in order], "turn")
+    first_come = [F.asc_nulls_last(name) for name in order]
+    queued = requests if numbered else rank_in_groups(requests, ["queue"], first_come, "turn")
     waiting = queued.select("queue").distinct()
     options = materialize(lookup(options, waiting, "queue", "left_semi"), "options")
     pooled, pooled_options, largest_pool = materialize_measured(

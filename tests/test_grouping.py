@@ -81,3 +81,13 @@ def test_recommendations_take_more_tasks_for_more_candidates(in_small_tasks, ser
     tables = in_small_tasks("title_recommendations", series, 40)
     assert tasks_by(tables, "bib_record_id", "suggested") > 109 * 6 // 40
     assert tasks_by(tables[-1:], "patron_record_id") > 109 * 10 // 40
+
+
+def test_fill_dates_store_the_holds_only_once(spark, awkward, stored):
+    REPORTS["hold_fill_date_estimate"](spark, awkward)
+    assert sum("id" in table.columns for table in stored) == 1
+
+
+def test_fill_dates_are_the_same_when_queues_and_lenders_are_sliced(in_small_tasks, awkward):
+    tables = in_small_tasks("hold_fill_date_estimate", awkward, 20)
+    assert any({"lender", "_slice"} <= set(table.columns) for table in tables)
