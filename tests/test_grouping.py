@@ -91,3 +91,9 @@ def test_fill_dates_store_the_holds_only_once(spark, awkward, stored):
 def test_fill_dates_are_the_same_when_queues_and_lenders_are_sliced(in_small_tasks, awkward):
     tables = in_small_tasks("hold_fill_date_estimate", awkward, 20)
     assert any({"lender", "_slice"} <= set(table.columns) for table in tables)
+
+
+def test_the_backtest_carries_no_patrons_past_the_queues(spark, awkward, stored):
+    backtest = REPORTS["fill_estimate_backtest"](spark, awkward)
+    assert sum("patron_record_id" in table.columns for table in stored) == 1
+    assert "patron_record_id" not in backtest._jdf.queryExecution().executedPlan().toString()
