@@ -1,15 +1,32 @@
 """Running any reports by name, and keeping their results as tables of a catalog schema."""
 
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdshelf.catalog import REPORTS
+from holdshelf.functions.rules import at_level
+from holdshelf.plans.counts import build_counts
+from holdshelf.plans.reports import report_no_active_copies, report_titles, report_volumes
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
+from holdshelf.purchasing.budget import count_needed_copies
 from holdshelf.sources.catalog_tables import create_schema, replace_table
-from holdshelf.sources.schemas import SourceError
+from holdshelf.sources.schemas import TITLE, VOLUME, SourceError
 from holdshelf.sources.tables import Source, SourceTables
+from holdshelf.sources.workspace import materialize, release
+
+# The reports that start from the counts of the held titles and volumes.
+_FROM_COUNTS: dict[str, Callable[[DataFrame, SourceTables, HoldsPolicy], DataFrame]] = {
+    "bib_ratio_report": lambda counts, tables, policy: report_titles(
+        counts.where(at_level(TITLE)), policy
+    ),
+    "volume_ratio_report": lambda counts, tables, policy: report_volumes(
+        counts.where(at_level(VOLUME)), tables, policy
+    ),
+    "holds_without_active_copies": lambda counts, tables, policy: report_no_active_copies(counts),
+    "copies_to_buy": lambda counts, tables, policy: count_needed_copies(counts, policy),
+}
 
 
 def run_report(
@@ -33,8 +50,18 @@ def publish_reports(
     """Replace one table of a catalog schema per named report, creating the schema if it is absent.
 
     All reports are planned first, so that a wrong name, table or column changes no table.
+    Reports on the same counts of holds and copies share one computation of them.
     """
     tables = SourceTables.of(spark, source)
-    planned = {name: run_report(spark, name, tables, policy) for name in reports}
+    names = list(dict.fromkeys(reports))
+    shared = _FROM_COUNTS.keys() & names
+    shared = shared if len(shared) > 1 else set()
+    plans = {name: run_report(spark, name, tables, policy) for name in names if name not in shared}
+    if shared:
+        counts = materialize(build_counts(tables, policy), "counts")
+        plans |= {name: _FROM_COUNTS[name](counts, tables, policy) for name in shared}
     create_schema(spark, schema, location)
-    return {name: replace_table(rows, schema, name) for name, rows in planned.items()}
+    published = {name: replace_table(plans[name], schema, name) for name in names}
+    if shared:
+        release(counts)
+    return published

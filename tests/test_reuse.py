@@ -2,6 +2,7 @@
 
 import uuid
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from holdshelf import DEFAULT_POLICY, SourceTables
 from holdshelf.jobs.refresh import RefreshedTables, refresh_counts_from_changes
 from holdshelf.jobs.stored_baseline import BASELINE_REPORTS, report_from_baseline, store_baseline
 from holdshelf.outcomes.changes import changed_holds
+from holdshelf.plans import counts
 from holdshelf.publishing import publish_reports
 from holdshelf.sources.catalog_tables import create_schema, replace_table
 from holdshelf.sources.schemas import SCHEMAS, SourceError
@@ -55,6 +57,17 @@ def test_published_tables_are_replaced_from_any_source(spark, sample, awkward, s
         assert_as_defined(spark.table(f"{schema}.{name}"), awkward, name)
 
 
+def test_reports_published_together_count_the_holds_once(spark, awkward, schema, monkeypatch):
+    monkeypatch.setattr(counts, "count_demand", counting := Mock(wraps=counts.count_demand))
+    ratios = ["bib_ratio_report", "volume_ratio_report"]
+    reports = [*ratios, "holds_without_active_copies", "copies_to_buy"]
+    published = publish_reports(spark, reports, awkward, schema)
+    assert counting.call_count == 1
+    assert list(published) == reports
+    for name, table in published.items():
+        assert_as_defined(table, awkward, name)
+
+
 def test_an_unknown_report_or_table_changes_nothing(spark, awkward, schema):
     with pytest.raises(SourceError, match="no report called ratios"):
         publish_reports(spark, ["unfilled_holds", "ratios"], awkward, schema)
