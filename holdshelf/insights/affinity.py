@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from holdshelf.functions.keys import id_list
 from holdshelf.operators.baskets import frequent_sets, nearest_items
+from holdshelf.operators.grouping import per_group
 from holdshelf.plans.baseline import active_holds
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.tables import Source, SourceTables
+from holdshelf.sources.workspace import materialize
 
 
 def _baskets(holds: DataFrame) -> DataFrame:
-    interests = holds.select("patron_record_id", "bib_record_id").dropna().distinct()
-    return interests.toDF("basket", "item")
+    interests = holds.select("patron_record_id", "bib_record_id").dropna().toDF("basket", "item")
+    return per_group(materialize(interests, "interests"), ["basket"], lambda rows: rows.distinct())
 
 
 def find_similar_titles(holds: DataFrame, neighbours: int = 5, min_patrons: int = 3) -> DataFrame:

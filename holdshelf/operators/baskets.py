@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshelf.functions.arithmetic import divide_up
+from holdshelf.operators.grouping import spread_by_size
 from holdshelf.operators.joins import lookup, spread
 from holdshelf.operators.ranking import top_in_groups
 from holdshelf.sources.workspace import materialize, materialize_measured, release
@@ -36,7 +37,8 @@ def _balanced_size(sizes: DataFrame) -> int:
 class _Baskets:
     """The ``members`` whose item is frequent, those in ``small`` baskets, and the ``items``.
 
-    An item has its ``support`` and its ``large`` baskets, from the largest down.
+    An item has its ``support`` and its ``large`` baskets, from the largest down. ``pairs``
+    estimates the pairs to count: all those in small baskets, and one per member of a large one.
     """
 
     def __init__(self, members: DataFrame, min_baskets: int, small_basket: int | None):
@@ -46,7 +48,10 @@ class _Baskets:
         support = members.groupBy("item").agg(F.count("*").alias("support"))
         frequent = lookup(members, support.where(F.col("support") >= min_baskets), "item")
         sized = lookup(frequent, sizes.where(F.col("size") > 1), "basket")
-        self.members = materialize(sized, "frequent-members")
+        pairs = F.sum(F.when(is_large, 1).otherwise(divide_up(F.col("size") - 1, 2)))
+        self.members, self.pairs = materialize_measured(
+            sized, "frequent-members", F.coalesce(pairs, F.lit(0))
+        )
         self.small = self.members.where(~is_large)
 
         large = F.collect_list(F.when(is_large, F.struct("size", "basket")))
@@ -55,17 +60,15 @@ class _Baskets:
         self.items = materialize(items, "items")
 
 
-def _count_in_small_baskets(members: DataFrame) -> DataFrame:
-    """The baskets ``shared`` by each ``item`` and each larger ``other`` that it occurs with."""
+def _pairs_in_small_baskets(baskets: _Baskets) -> DataFrame:
+    """Each ``item`` with each larger ``other``, once for every small basket that they share."""
     later_items = F.slice("items", F.col("place") + 2, F.size("items"))
     return (
-        spread(members, "basket")
+        spread_by_size(baskets.small, baskets.pairs, "basket")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .select("items", F.posexplode("items").alias("place", "item"))
         .select("item", F.explode(later_items).alias("other"))
-        .groupBy("item", "other")
-        .agg(F.count("*").alias("shared"))
     )
 
 
@@ -134,13 +137,17 @@ def _best_large_pairs(items: DataFrame, min_shared: int, neighbours: int) -> Dat
 def _count_pairs(baskets: _Baskets, large_pairs: DataFrame, min_shared: int) -> DataFrame:
     """Count all baskets of the pairs in small baskets and of ``large_pairs``, both ways round."""
     ordered = large_pairs.select(F.least("item", "other"), F.greatest("item", "other"), F.lit(0))
+    # Items are far fewer than pairs, which a hash join lets pass without sorting them.
+    items = baskets.items.hint("shuffle_hash")
     pairs = (
-        _count_in_small_baskets(baskets.small)
+        _pairs_in_small_baskets(baskets)
+        .withColumn("shared", F.lit(1))
         .union(ordered)
+        .transform(spread_by_size, baskets.pairs, "item", "other")
         .groupBy("item", "other")
         .agg(F.sum("shared").alias("shared"))
-        .transform(lookup, baskets.items, "item")
-        .transform(lookup, baskets.items.toDF("other", "other_support", "other_large"), "other")
+        .transform(lookup, items, "item")
+        .transform(lookup, items.toDF("other", "other_support", "other_large"), "other")
         .withColumn("shared", F.col("shared") + _common("large", "other_large"))
         .where(F.col("shared") >= min_shared)
     )

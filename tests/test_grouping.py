@@ -97,3 +97,8 @@ def test_the_backtest_carries_no_patrons_past_the_queues(spark, awkward, stored)
     backtest = REPORTS["fill_estimate_backtest"](spark, awkward)
     assert sum("patron_record_id" in table.columns for table in stored) == 1
     assert "patron_record_id" not in backtest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_similar_titles_take_more_tasks_for_more_pairs(in_small_tasks, series):
+    tables = in_small_tasks("co_held_titles", series, 10)
+    assert tasks_by(tables, "item", "other") > 30 * 6 // 10
