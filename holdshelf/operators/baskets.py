@@ -201,18 +201,21 @@ def frequent_sets(
         "followers",
     )
 
-    def extend(occurrences: DataFrame, present: DataFrame) -> DataFrame:
+    def extend(occurrences: DataFrame, present: DataFrame, tries: int) -> DataFrame:
         """Add to each set those followers that some set ``present`` in its basket ends with."""
-        tried = lookup(occurrences, followers, "last").select(
+        tried = lookup(occurrences, followers.hint("shuffle_hash"), "last").select(
             "basket", F.array_append("items", F.col("item")), "item"
         )
-        return lookup(tried.toDF(*occurrences.columns), present, ["last", "basket"], "left_semi")
+        # The tried sets follow the other side of the join into its tasks.
+        ends = spread_by_size(present, tries, "last", "basket")
+        found = tried.toDF(*occurrences.columns).join(ends, ["last", "basket"], "left_semi")
+        return found.select(occurrences.columns)
 
     present = baskets.members.select("basket", F.array("item"), "item")
-    present = present.toDF("basket", "items", "last")
-    frequent, levels, spent = extend(present, present), [], []
+    present, tries = present.toDF("basket", "items", "last"), baskets.pairs
+    frequent, levels, spent = extend(present, present, tries), [], []
     while True:
-        present = materialize(extend(frequent, present), "occurrences")
+        present = materialize(extend(frequent, present, tries), "occurrences")
         counts = present.groupBy("last", "items").agg(F.count("*").alias("baskets"))
         level, found = materialize_measured(
             counts.where(F.col("baskets") >= min_baskets), "sets", F.count("*")
@@ -225,3 +228,4 @@ def frequent_sets(
             release(*spent)
             return reduce(DataFrame.unionByName, levels).drop("last")
         frequent = lookup(present, level, ["last", "items"], "left_semi")
+        tries = lookup(level, followers, "last").agg(F.sum("baskets")).first()[0] or 0

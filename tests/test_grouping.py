@@ -102,3 +102,8 @@ def test_the_backtest_carries_no_patrons_past_the_queues(spark, awkward, stored)
 def test_similar_titles_take_more_tasks_for_more_pairs(in_small_tasks, series):
     tables = in_small_tasks("co_held_titles", series, 10)
     assert tasks_by(tables, "item", "other") > 30 * 6 // 10
+
+
+def test_title_sets_take_more_tasks_for_more_tries(in_small_tasks, series):
+    tables = in_small_tasks("frequent_title_sets", series, 10)
+    assert tasks_by(tables, "last", "basket") > 30 * 6 // 10
