@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from holdshelf.functions.dates import days_between, moment
 from holdshelf.functions.rules import first_that_applies
+from holdshelf.operators.grouping import per_group
 from holdshelf.operators.ranking import top_in_groups
 from holdshelf.plans.baseline import active_holds, waiting_holds
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.tables import Source, SourceTables
-from holdshelf.sources.workspace import materialize
+from holdshelf.sources.workspace import materialize, release
 
 AGE_BAND_DAYS = (30, 90, 365)
 WAIT_PERCENTILES = (50, 90, 99)
@@ -97,12 +98,15 @@ def accumulate_by_day(holds: DataFrame, policy: HoldsPolicy) -> DataFrame:
 
 def rank_titles_by_branch(holds: DataFrame, titles: int = 10) -> DataFrame:
     """The ``titles`` most wanted at each pickup branch: by patrons, then holds, then id."""
-    per_title = materialize(
-        holds.dropna(subset=["pickup_location_code", "bib_record_id"])
-        .groupBy("pickup_location_code", "bib_record_id")
-        .agg(F.count_distinct("patron_record_id").alias("patrons"), F.count("*").alias("holds")),
-        "branch-titles",
-    )
+    group = ["pickup_location_code", "bib_record_id"]
+
+    def count_demand(rows: DataFrame) -> DataFrame:
+        patrons = F.count_distinct("patron_record_id").alias("patrons")
+        return rows.groupBy(group).agg(patrons, F.count("*").alias("holds"))
+
+    holds = materialize(holds.dropna(subset=group).select(*group, "patron_record_id"), "wanted")
+    per_title = materialize(per_group(holds, group, count_demand), "branch-titles")
+    release(holds)
     per_branch = per_title.groupBy("pickup_location_code").agg(F.sum("holds").alias("all_holds"))
     most_wanted = [F.desc("patrons"), F.desc("holds"), "bib_record_id"]
     return (

@@ -107,3 +107,8 @@ def test_similar_titles_take_more_tasks_for_more_pairs(in_small_tasks, series):
 def test_title_sets_take_more_tasks_for_more_tries(in_small_tasks, series):
     tables = in_small_tasks("frequent_title_sets", series, 10)
     assert tasks_by(tables, "last", "basket") > 30 * 6 // 10
+
+
+def test_branch_rankings_take_more_tasks_for_more_holds(in_small_tasks, series):
+    tables = in_small_tasks("top_titles_per_branch", series, 10)
+    assert tasks_by(tables, "pickup_location_code", "bib_record_id") > 140 // 10
