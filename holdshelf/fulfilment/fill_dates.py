@@ -25,10 +25,11 @@ from holdshelf.functions.rules import (
     not_wanted_before,
     queue_order,
 )
-from holdshelf.operators.grouping import per_group
+from holdshelf.operators.grouping import per_group, tasks_for, with_aggregate
 from holdshelf.operators.joins import lookup
 from holdshelf.operators.matching import serve_in_order
-from holdshelf.operators.ranking import count_up_to, rank_in_groups, rank_stored
+from holdshelf.operators.ranking import rank_in_groups, rank_stored
+from holdshelf.operators.stretches import Stretches
 from holdshelf.plans.baseline import of_active_patrons
 from holdshelf.plans.records import baseline_records
 from holdshelf.plans.supply import active_copies, with_ordered_copies
@@ -39,8 +40,11 @@ from holdshelf.sources.workspace import materialize
 
 # More days than the calendar has left.
 _NEVER = 10**7
+# The most copies that one row lists for a queue. Holds find any further ones by a join.
+LISTED_COPIES = 1_000
 
-_PLACE = ["record_id", "queue_position"]
+_SLOT = ["record_id", "slot"]
+_COPY = ["item_record_id", "basis", "free_day"]
 _LENDER = ["lender", "basis"]
 
 
@@ -102,52 +106,89 @@ def _copy_states(tables: SourceTables, policy: HoldsPolicy, times: LoanTimes) ->
     return copies.select("item_record_id", basis.alias("basis"), free_day.alias("free_day"))
 
 
-def _without_busier_copies(stock: DataFrame, queues: DataFrame) -> DataFrame:
-    """Take from each queue the copies that other queues keep busy for longer than it needs."""
-    sizes = stock.groupBy("record_id").count().join(queues, "record_id")
-    turns = sizes.select("record_id", divide_up(F.col("holds"), F.col("count")).alias("turns"))
-    wanted = materialize(lookup(stock, turns, "record_id"), "wanted-copies")
-    loads = wanted.groupBy("item_record_id").agg(F.sum("turns").alias("load"))
-    loaded = lookup(wanted, loads, "item_record_id")
-    least = loaded.groupBy("record_id").agg(F.min("load").alias("least_load"))
-    usable = F.col("load") <= F.col("least_load") + F.col("turns")
-    return lookup(loaded, least, "record_id").where(usable).select(stock.columns)
+def _usable_copies(
+    stock: DataFrame, queues: DataFrame, pulled: DataFrame, times: LoanTimes
+) -> DataFrame:
+    """Each queue's copies, with a ``slot`` in the order in which they come free after the pull.
 
+    A queue loses the copies that other queues keep busy for longer than it needs.
+    """
+    turns = divide_up(F.col("holds"), F.col("suitable")).alias("turns")
+    waiting = queues.where(F.col("holds") > 0).select("record_id", "holds", turns)
+    lent_now = pulled.select("item_record_id", F.lit(times.cycle_days).alias("lent_days"))
+    usable = (
+        lookup(stock, waiting, "record_id")
+        .transform(with_aggregate, "item_record_id", "load", F.sum("turns"), stock)
+        .join(lent_now, "item_record_id", "left")
+        .withColumn("free_day", F.col("free_day") + or_zero("lent_days"))
+        .transform(with_aggregate, "record_id", "least_load", F.min("load"), stock)
+        .where(F.col("load") <= F.col("least_load") + F.col("turns"))
+        .select("record_id", "holds", *_COPY)
+    )
+    return rank_stored(usable, ["record_id"], ["free_day", "item_record_id"], "slot", stock)
 
-def deal_holds(queues: DataFrame, stock: DataFrame, times: LoanTimes, order_days: int) -> DataFrame:
-    """Give each ``queue_position`` behind the pull list a ``lender``: a copy, or its title's order.
 
-    ``queues`` have the number of holds ``pulled`` from their front, that of their other ``holds``,
-    and their title's copies ``on_order``. The lender's ``basis``, ``free_day`` and number of
-    ``copies`` are added too. A queue with ``no_copy`` is its own lender, which is never free.
+def _plan_deals(
+    queues: DataFrame, slots: DataFrame, layout: Stretches, times: LoanTimes, order_days: int
+) -> DataFrame:
+    """What each stretch of a queue must know to deal its holds, with its ``listed`` copies.
+
+    A queue has ``owned`` copies, which serve ``sooner`` holds before its ordered copies arrive.
     """
-    waiting = queues.where(F.col("holds") > 0).select("record_id", "holds")
-    usable = _without_busier_copies(stock, waiting)
-    stock = rank_stored(usable, ["record_id"], ["free_day", "item_record_id"], "slot", stock)
     head_start = F.greatest(order_days - F.col("free_day"), F.lit(0))
-    sizes = stock.groupBy("record_id").agg(
+    sizes = slots.groupBy("record_id").agg(
         F.count("*").alias("owned"), F.sum(divide_up(head_start, times.cycle_days)).alias("sooner")
     )
-    place, (owned, ordered, sooner) = F.col("nth") - 1, map(F.col, ("owned", "on_order", "sooner"))
+    lists = (
+        layout.spread(slots.where(F.col("slot") <= F.least("holds", F.lit(LISTED_COPIES))))
+        .groupBy("record_id")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", *_COPY))).alias("listed"))
+    )
+    stretches = layout.repeat(queues, "count").drop("count", "holds", "suitable")
+    deals = (
+        layout.spread(stretches.join(sizes, "record_id", "left"))
+        .join(lists, "record_id", "left")
+        .withColumns({name: or_zero(name) for name in ("owned", "sooner")})
+    )
+    return layout.materialize(deals, "deals")
+
+
+def deal_holds(
+    holds: DataFrame, slots: DataFrame, pulled: DataFrame, times: LoanTimes, order_days: int
+) -> DataFrame:
+    """Give each hold a ``lender``: its ``pulled`` copy, one of its ``slots``, or its title's order.
+
+    ``holds`` have their queue's deal: the number of holds ``pulled`` from its front, its copies,
+    and its title's copies ``on_order``. The lender's ``basis``, ``free_day`` and number of
+    ``copies`` take their place. A queue with ``no_copy`` is its own lender, which is never free.
+    """
+    position, owned, ordered, sooner = map(F.col, ("queue_position", "owned", "on_order", "sooner"))
+    place = position - F.col("pulled") - 1
     in_round = F.try_mod(place - sooner, owned + ordered)
     own_turn = F.when(place < sooner, place).when(in_round >= ordered, sooner + in_round - ordered)
-    dealt = (
-        queues.join(sizes, "record_id", "left")
-        .withColumns({name: or_zero(name) for name in ("owned", "sooner")})
-        .transform(count_up_to, "holds", "nth")
-        .withColumn("queue_position", F.col("pulled") + F.col("nth"))
-        .withColumn("slot", F.try_mod(own_turn, owned) + 1)
+    # The pull list has the negative slots.
+    slot = F.when(place < 0, -position).otherwise(F.try_mod(own_turn, owned) + 1)
+    at_once = map(F.lit, ("pull_list", times.transfer_days))
+    unlisted = slots.where(F.col("slot").between(LISTED_COPIES + 1, F.col("holds")))
+    unlisted = unlisted.select(*_SLOT, *_COPY).union(
+        pulled.select("record_id", -position, "item_record_id", *at_once)
     )
+    holds = holds.withColumn("slot", slot)
+    is_unlisted = is_true(~F.col("slot").between(1, LISTED_COPIES))
+    copy = F.try_element_at("listed", F.col("slot").try_cast("int"))
+    by_list = holds.where(~is_unlisted).withColumns({name: copy[name] for name in _COPY})
+    by_join = lookup(holds.where(is_unlisted).drop("listed"), unlisted, _SLOT)
+
     is_ordered = ordered > 0
     order = F.when(is_ordered, F.col("bib_record_id"))
-    return lookup(dealt, stock, ["record_id", "slot"], "left").select(
-        *_PLACE,
-        "record_type_code",
-        F.coalesce("item_record_id", order, "record_id").alias("lender"),
-        F.coalesce("basis", F.when(is_ordered, "on_order"), F.lit("no_copy")).alias("basis"),
-        F.coalesce("free_day", F.when(is_ordered, order_days)).alias("free_day"),
-        F.nvl2("item_record_id", F.lit(1), F.greatest(ordered, F.lit(1))).alias("copies"),
-    )
+    lender = {
+        "lender": F.coalesce("item_record_id", order, "record_id"),
+        "basis": F.coalesce("basis", F.when(is_ordered, "on_order"), F.lit("no_copy")),
+        "free_day": F.coalesce("free_day", F.when(is_ordered, order_days)),
+        "copies": F.nvl2("item_record_id", F.lit(1), F.greatest(ordered, F.lit(1))),
+    }
+    spent = ["bib_record_id", "pulled", "on_order", "owned", "sooner", "slot", "item_record_id"]
+    return by_list.drop("listed").unionByName(by_join).withColumns(lender).drop(*spent)
 
 
 def _turns_by_hold(dealt: DataFrame) -> DataFrame:
@@ -174,51 +215,66 @@ def _turns_by_group(dealt: DataFrame) -> DataFrame:
     return placed.select(*dealt.columns, (F.col("start") + F.col("place") - 1).alias("turn"))
 
 
-def schedule_turns(holds: DataFrame, places: DataFrame, times: LoanTimes) -> DataFrame:
+def schedule_turns(dealt: DataFrame, times: LoanTimes) -> DataFrame:
     """Add each hold's ``day``: the start of a cycle of its lender in which a copy is still free.
 
-    ``places`` has the lender of each position in a queue. Holds wait in groups by the first cycle
-    that they can use. A group starts in that cycle, or where the groups before it end.
+    Holds wait in groups by the first cycle that they can use. A group starts in that cycle, or
+    where the groups before it end.
     """
     wait = F.greatest(F.col("wanted_day") - F.col("free_day"), F.lit(0))
-    places = materialize(places, "dealt")
-    dealt = holds.join(places, _PLACE).withColumn("first_cycle", divide_up(wait, times.cycle_days))
-    turns = per_group(dealt, _LENDER, _turns_by_hold, _turns_by_group, origin=places)
+    dealt = dealt.withColumn("first_cycle", divide_up(wait, times.cycle_days))
+    turns = per_group(dealt, _LENDER, _turns_by_hold, _turns_by_group)
     cycle = divide_down(F.col("turn"), F.col("copies"))
     return turns.withColumn("day", F.col("free_day") + cycle * times.cycle_days)
 
 
+def _pull(queued: DataFrame, stock: DataFrame, sizes: DataFrame, layout: Stretches) -> DataFrame:
+    """The copy of each ``queue_position`` on the pull list.
+
+    A queue is served from its front, so no more of its holds compete than it has copies shelved.
+    """
+    reach = layout.repeat(sizes.select("record_id", "shelved"), "shelved")
+    fronts = layout.join(queued, layout.materialize(reach, "reach"))
+    # The holds that are wanted now lead their queue, so their position is their turn.
+    turn = F.col("queue_position")
+    ready = fronts.where((F.col("wanted_day") == 0) & (turn <= F.col("shelved"))).select(
+        "id", "placed_gmt", F.col("record_id").alias("queue"), turn.alias("turn")
+    )
+    shelved = stock.where(F.col("basis") == "on_shelf").select("record_id", "item_record_id")
+    options, order = shelved.toDF("queue", "item"), ["placed_gmt", "id"]
+    served = serve_in_order(ready, options, order, numbered=True).select("queue", "turn", "item")
+    return materialize(served.toDF("record_id", "queue_position", "item_record_id"), "pulled")
+
+
 def _fill_days(
     queued: DataFrame,
     queues: DataFrame,
+    layout: Stretches,
     tables: SourceTables,
     policy: HoldsPolicy,
     times: LoanTimes,
 ) -> DataFrame:
     """The holds of the ``queues``, each with its ``item_record_id``, ``basis`` and ``day``.
 
-    Copies are dealt to positions in a queue, so the holds themselves join in only at the end.
+    The copies come to the buckets of the ``queued`` holds, which move only to meet their lender.
     """
     copies = _copy_states(tables, policy, times)
     stock = materialize(suitable_copies(tables, copies, queues), "stock")
-    shelved = stock.where(F.col("basis") == "on_shelf").select("record_id", "item_record_id")
-    # The holds that are wanted now lead their queue, so their position is their turn.
-    ready = queued.where(F.col("wanted_day") == 0).select(
-        "id", "placed_gmt", F.col("record_id").alias("queue"), F.col("queue_position").alias("turn")
+    sizes = stock.groupBy("record_id").agg(
+        F.count("*").alias("suitable"), F.count_if(F.col("basis") == "on_shelf").alias("shelved")
     )
-    options, order = shelved.toDF("queue", "item"), ["placed_gmt", "id"]
-    served = serve_in_order(ready, options, order, numbered=True).select("queue", "turn", "item")
-    pulled = materialize(served.toDF("record_id", "queue_position", "item_record_id"), "pulled")
+    sizes = materialize(sizes, "stock-sizes")
+    pulled = _pull(queued, stock, sizes, layout)
 
-    lent_now = pulled.select("item_record_id", F.lit(times.cycle_days).alias("lent_days"))
-    stock = lookup(stock, lent_now, "item_record_id", "left")
-    stock = stock.withColumn("free_day", F.col("free_day") + or_zero("lent_days")).drop("lent_days")
     on_order = F.when(F.col("record_type_code") != COPY, F.col("count_copies_on_order"))
     fronts = pulled.groupBy("record_id").agg(F.count("*").alias("pulled"))
-    queues = with_ordered_copies(queues.join(fronts, "record_id", "left"), tables, policy).select(
+    queues = with_ordered_copies(queues, tables, policy).join(fronts, "record_id", "left")
+    queues = queues.join(sizes, "record_id", "left").select(
         "record_id",
         "record_type_code",
-        "bib_record_id",
+        F.when(on_order > 0, F.col("bib_record_id")).alias("bib_record_id"),
+        "count",
+        "suitable",
         or_zero("pulled"),
         (F.col("count") - or_zero("pulled")).alias("holds"),
         F.greatest(on_order, F.lit(0)).alias("on_order"),
@@ -226,12 +282,11 @@ def _fill_days(
     order_days = usual_order_days(tables)
     order_days = times.fallback_order_days if order_days is None else order_days
     queues = materialize(queues, "unpulled")
-    dealt = deal_holds(queues, materialize(stock, "later-stock"), times, order_days)
-    at_once = map(F.lit, ("pull_list", times.transfer_days, 1))
-    first = lookup(pulled, queues, "record_id")
-    first = first.select(*_PLACE, "record_type_code", "item_record_id", *at_once)
+    slots = _usable_copies(stock, queues, pulled, times)
+    deals = _plan_deals(queues, slots, layout, times, order_days)
+    dealt = deal_holds(layout.join(queued, deals), slots, pulled, times, order_days)
     copy = F.when(~F.col("basis").isin("on_order", "no_copy"), F.col("lender"))
-    return schedule_turns(queued, dealt.union(first), times).withColumn("item_record_id", copy)
+    return schedule_turns(dealt, times).withColumn("item_record_id", copy)
 
 
 def estimate_fill_dates(
@@ -256,11 +311,12 @@ def estimate_fill_dates(
     )
     has_expired = is_true(F.col("last_day") < 0)
     order = [has_expired, "wanted_day", *queue_order()]
-    holds = rank_stored(holds, ["record_id"], order, "queue_position", local)
+    layout = Stretches("record_id", "queue_position", tasks_for(local.sparkSession, local.count()))
+    holds = rank_stored(holds, ["record_id"], order, "queue_position", local, layout.cut)
     # Records are resolved per queue, which saves a shuffle of the holds.
     queues = holds.groupBy("record_id").agg(F.count_if(~has_expired).alias("count"))
-    queues = materialize(queues.join(baseline_records(tables, HOLDABLE), "record_id"), "queues")
-    estimates = _fill_days(holds.where(~has_expired), queues, tables, policy, times)
+    queues = materialize(baseline_records(tables, HOLDABLE, among=queues), "queues")
+    estimates = _fill_days(holds.where(~has_expired), queues, layout, tables, policy, times)
     expired = lookup(holds.where(has_expired).drop("queue_position"), queues, "record_id")
 
     today, day = policy.as_of.date(), F.col("day")

@@ -6,21 +6,29 @@ in a hash table, so aggregates with nearly as many groups as rows are sized by t
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdshelf.operators.joins import lookup
+
 ROWS_PER_TASK = 500_000
 _BUCKETS_PER_TASK = 16
 
 Work = Callable[[DataFrame], DataFrame]
 
 
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """How many tasks about ``size`` rows need: one, or enough to keep every core busy."""
+    if size <= ROWS_PER_TASK:
+        return 1
+    return max(spark.sparkContext.defaultParallelism, size // ROWS_PER_TASK + 1)
+
+
 def spread_by_size(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     """Partition by ``keys`` into as many tasks as about ``size`` rows need, if more than one."""
     if size <= ROWS_PER_TASK:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, size // ROWS_PER_TASK + 1), *keys)
+    return rows.repartition(tasks_for(rows.sparkSession, size), *keys)
 
 
 def per_group(
@@ -49,3 +57,20 @@ def per_group(
         return work(spread_by_size(rows, size, *keys))
     even = work(spread_by_size(rows.where(~bucket.isin(crowded)), size, *keys))
     return even.unionByName((crowded_work or work)(rows.where(bucket.isin(crowded))))
+
+
+def with_aggregate(
+    rows: DataFrame, key: str, name: str, aggregate: Column, origin: DataFrame
+) -> DataFrame:
+    """Give each row the ``aggregate`` of its group. The ``key`` is a whole number, never null.
+
+    That takes one shuffle, which later steps on the same key share. Only groups that are too
+    large for a task, judged as in :func:`per_group`, are aggregated apart and joined back.
+    """
+    return per_group(
+        rows,
+        [key],
+        lambda small: small.withColumn(name, aggregate.over(Window.partitionBy(key))),
+        lambda large: lookup(large, large.groupBy(key).agg(aggregate.alias(name)), key),
+        origin,
+    )

@@ -82,11 +82,14 @@ def with_title_columns(records: DataFrame, titles: DataFrame, levels: Levels) ->
     return records.join(titles.withColumnRenamed("bib_record_id", "record_id"), "record_id", "left")
 
 
-def resolve_records(tables: SourceTables, levels: Levels = MAIN_LEVELS) -> DataFrame:
+def resolve_records(
+    tables: SourceTables, levels: Levels = MAIN_LEVELS, among: DataFrame | None = None
+) -> DataFrame:
     """One row per record of the given levels. Only the link tables that they need are read.
 
     ``bib_record_id`` is the record's title, or null if it has none. ``bcode2`` and
     ``is_catalogued`` describe that title, and are null if it has no row of its own.
+    With ``among``, only its records (``record_id``) are resolved, and its other columns pass.
     """
     records = tables.metadata.select(
         F.col("id").alias("record_id"),
@@ -96,6 +99,8 @@ def resolve_records(tables: SourceTables, levels: Levels = MAIN_LEVELS) -> DataF
     )
     if levels is not ALL_LEVELS:
         records = records.where(at_level(*levels))
+    if among is not None:
+        records = records.join(among, "record_id")
     for level in _TITLE_LINKS:
         if levels is ALL_LEVELS or level in levels:
             parents = parent_titles(tables, level).toDF("record_id", "parent")
@@ -110,9 +115,11 @@ def drop_uncatalogued(rows: DataFrame) -> DataFrame:
     return rows.where(~is_true(~F.col("is_catalogued"))).drop("is_catalogued")
 
 
-def baseline_records(tables: SourceTables, levels: Sequence[str] = MAIN_LEVELS) -> DataFrame:
+def baseline_records(
+    tables: SourceTables, levels: Sequence[str] = MAIN_LEVELS, among: DataFrame | None = None
+) -> DataFrame:
     """The records whose holds can be in the baseline, with their type, title and material."""
-    return drop_uncatalogued(resolve_records(tables, levels)).drop("record_num")
+    return drop_uncatalogued(resolve_records(tables, levels, among)).drop("record_num")
 
 
 def with_volume_labels(volumes: DataFrame, tables: SourceTables) -> DataFrame:

@@ -11,6 +11,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system, which a catalog does not look for in a warehouse."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
     """The modification time and length of a file; None for a folder or if there is nothing."""
     file_system, location = _locate(spark, path)

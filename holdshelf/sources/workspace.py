@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from holdshelf.sources import files
 
 _RUN = f"holdshelf-{uuid.uuid4().hex}"
+_BUCKETS = "holdshelf.buckets"
 _made_run_folders: set[str] = set()
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _local_folder: str | None = None
@@ -45,8 +46,28 @@ def remove_run_folders(spark: SparkSession) -> None:
         files.remove(spark, _made_run_folders.pop())
 
 
+def in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Mark ``rows`` to be stored in buckets. Tables stored alike join on ``key`` as they lie."""
+    return rows.withMetadata(key, {_BUCKETS: buckets})
+
+
+def _store_in_buckets(rows: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Buckets need a name in the catalog, but only until the table is open; its files stay."""
+    spark, name = rows.sparkSession, f"spark_catalog.default.holdshelf_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(buckets, key)
+    writer.saveAsTable(name, format="parquet", path=path, compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table at ``path`` and return that table."""
+    for column in rows.schema:
+        if buckets := column.metadata.get(_BUCKETS):
+            location = files.qualified(rows.sparkSession, path)
+            return _store_in_buckets(rows, location, column.name, buckets)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

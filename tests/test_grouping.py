@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdshelf.catalog import REPORTS
+from holdshelf.fulfilment import fill_dates
 from holdshelf.operators import grouping
 from holdshelf.sources import workspace
 from tests.support.compare import assert_same_rows, values
@@ -22,6 +23,23 @@ def tasks_by(tables, *keys):
     return max(map(int, found), default=0)
 
 
+def rows_shuffled(rows):
+    """Compute the rows, and count those that all the shuffles of their plan have written."""
+    rows.collect()
+    pending, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if (name := node.nodeName()) == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif "QueryStage" in name:
+            pending.append(node.plan())
+        else:
+            pending += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
 @pytest.fixture
 def stored(monkeypatch):
     """The rows that were stored as intermediate tables."""
@@ -77,6 +95,13 @@ def test_only_groups_too_large_for_a_task_are_set_apart(spark, monkeypatch):
     assert max(sizes.values()) <= 500
 
 
+def test_groups_of_any_size_get_their_aggregate(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 50)
+    rows = spark.range(300).withColumn("key", F.least("id", F.lit(200)))
+    sized = grouping.with_aggregate(rows, "key", "size", F.count("*"), rows)
+    assert values(sized.sort("id"), "size") == [1] * 200 + [100] * 100
+
+
 def test_recommendations_take_more_tasks_for_more_candidates(in_small_tasks, series):
     tables = in_small_tasks("title_recommendations", series, 40)
     assert tasks_by(tables, "bib_record_id", "suggested") > 109 * 6 // 40
@@ -93,6 +118,28 @@ def test_fill_dates_are_the_same_when_queues_and_lenders_are_sliced(in_small_tas
     assert any({"lender", "_slice"} <= set(table.columns) for table in tables)
 
 
+def test_fill_dates_are_the_same_in_short_stretches_and_lists(spark, awkward, monkeypatch):
+    expected = REPORTS["hold_fill_date_estimate"](spark, awkward).toArrow()
+    monkeypatch.setattr("holdshelf.operators.stretches.STRETCH_ROWS", 2)
+    monkeypatch.setattr(fill_dates, "LISTED_COPIES", 1)
+    assert_same_rows(REPORTS["hold_fill_date_estimate"](spark, awkward), expected)
+
+
+def test_the_backtest_moves_holds_only_by_patron_queue_lender_and_id(
+    library, run, stored, configure, monkeypatch
+):
+    # Every stored table is computed again to count its shuffles, so its inputs have to stay.
+    monkeypatch.setattr(workspace.files, "remove", lambda spark, folder: None)
+    configure({f"spark.sql.{kind}autoBroadcastJoinThreshold": "-1" for kind in ("", "adaptive.")})
+    holds, patron = 3_000, library.patron()
+    titles = [library.title(copies=2) for _ in range(3)]
+    for number in range(holds):
+        library.hold(titles[number % 3], patron_record_id=patron)
+    backtest = run(REPORTS["fill_estimate_backtest"])
+    assert sum(map(rows_shuffled, [*stored, backtest])) < 4.5 * holds
+    assert sum(row.holds for row in backtest.collect()) == holds
+
+
 def test_the_backtest_carries_no_patrons_past_the_queues(spark, awkward, stored):
     backtest = REPORTS["fill_estimate_backtest"](spark, awkward)
     assert sum("patron_record_id" in table.columns for table in stored) == 1
