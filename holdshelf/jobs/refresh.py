Count each delivery once in refresh_counts_from_changes

Symptom: refresh_counts_from_changes read 59.6 million rows for 3 million holds.
Evidence: Each delivery counted its old and new rows twice, copied both counts tables to size them, and read its new layers back only to count them.
Fix: Net old and new rows in one aggregate and store just the records that move; count layers while writing them, skip empty ones, and find the touched parts of all layers in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1812 -> 1447 s, shuffle 11.53 -> 10.48 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 4.75 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 8548 -> 6646 s, shuffle 77.66 -> 66.94 GB, spill 0.02 -> 0.02 GB, read 35.43 -> 28.63 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 1007 -> 940 MB; with hot keys, at 1 GB of input CPU 1899 -> 1983 s, shuffle 12.53 -> 11.41 GB, spill 0.38 -> 0.29 GB, read 6.29 -> 5.31 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 941 -> 872 MB.

@@ -14,7 +14,7 @@ from holdshelf.plans.records import MAIN_LEVELS, drop_uncatalogued, resolve_reco
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import TITLE, VOLUME
 from holdshelf.sources.tables import Source, SourceTables
-from holdshelf.sources.workspace import materialize, new_folder, release
+from holdshelf.sources.workspace import materialize, materialize_measured, new_folder, release
 from holdshelf.streaming.keyed_table import KeyedTable
 
 _RECORD = ["record_id", "record_type_code", "bib_record_id", "bcode2"]
@@ -69,6 +69,13 @@ class RefreshedTables:
         records = drop_uncatalogued(self._records).select(_RECORD).distinct()
         return materialize(with_supply(records, self._tables, self._policy), "supply")
 
+    def _moves(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """By how much the counts of a record change, for the records where they do."""
+        added = new.select(*_COUNTED, F.lit(1).alias("sign"))
+        signed = added.unionByName(old.withColumn("sign", F.lit(-1)))
+        moves = count_baseline_demand(signed, self._tables, self._policy, F.col("sign"))
+        return moves.where((F.col("count_holds") != 0) | (F.col("count_active_holds") != 0))
+
     def deliver(self, changes: DataFrame) -> None:
         """Apply ``changes``: the ``id`` of each hold and its row ``after``, or null if it is gone.
 
@@ -81,17 +88,21 @@ class RefreshedTables:
         old = materialize(self._baseline.read_before(number, changes).select(*_COUNTED), "old-rows")
         new = self._baseline.replace(old, new, number)
 
-        added, taken = (count_baseline_demand(r, self._tables, self._policy) for r in (new, old))
-        moves = added.unionByName(taken.withColumns({name: -F.col(name) for name in _HOLD_COUNTS}))
+        moves = materialize(self._moves(old, new), "moves")
         demand = (
             moves.unionByName(self._stored_counts(MAIN_LEVELS, moves).select(moves.columns))
             .groupBy(_RECORD)
             .agg(*[F.sum(name).alias(name) for name in _HOLD_COUNTS])
         )
-        counts = materialize(demand.join(self._supply, _RECORD), "counts")
-        for level, table in self._counts.items():
-            table.update(counts.where(at_level(level)), number, removed=F.col("count_holds") == 0)
-        release(old, counts)
+        counts, *sizes = materialize_measured(
+            demand.join(self._supply, _RECORD),
+            "counts",
+            *[F.count_if(at_level(level)) for level in self._counts],
+        )
+        is_unheld = F.col("count_holds") == 0
+        for (level, table), size in zip(self._counts.items(), sizes, strict=True):
+            table.update(counts.where(at_level(level)), number, removed=is_unheld, size=size)
+        release(old, moves, counts)
 
 
 def compare_counts(before: DataFrame, after: DataFrame, policy: HoldsPolicy) -> DataFrame:

@@ -5,7 +5,7 @@ Holds, copies and orders are each reduced to one row per record before they meet
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshelf.functions.rules import (
@@ -56,12 +56,16 @@ def count_demand(
 
 
 def count_baseline_demand(
-    baseline: DataFrame, tables: SourceTables, policy: HoldsPolicy
+    baseline: DataFrame, tables: SourceTables, policy: HoldsPolicy, weight: Column | int = 1
 ) -> DataFrame:
-    """The result of :func:`count_demand`, taken from a baseline that is already stored."""
+    """The result of :func:`count_demand`, taken from a baseline that is already stored.
+
+    Each hold counts ``weight`` times.
+    """
     is_active = is_active_patron(F.col("patron_ptype_code"), policy)
     per_record = baseline.groupBy("record_id", "record_type_code", "bib_record_id").agg(
-        F.count("*").alias("count_holds"), F.count_if(is_active).alias("count_active_holds")
+        F.sum(F.lit(weight)).alias("count_holds"),
+        F.sum(F.when(is_active, weight).otherwise(0)).alias("count_active_holds"),
     )
     materials = title_details(tables).drop("is_catalogued")
     return lookup(per_record, materials, "bib_record_id", "left")

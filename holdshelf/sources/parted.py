@@ -1,10 +1,10 @@
 """Stored tables from which the rows of a few keys can be read without reading the rest."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,12 @@ def _part(located_by: Sequence[str], parts: int) -> Column:
     return F.pmod(F.xxhash64(*located_by), F.lit(parts)).alias("part")
 
 
+def _write_counted(rows: DataFrame, path: str, **options: str) -> int:
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(path, **options)
+    return written.get["rows"]
+
+
 @dataclass(frozen=True)
 class PartedTable:
     """A Parquet table in ``parts`` subfolders, by a hash of the columns ``located_by``.
@@ -30,36 +36,56 @@ class PartedTable:
     located_by: Sequence[str]
     path: str
     parts: int
+    # The only parts to be read, if the table has been narrowed.
+    wanted: Sequence[int] | None = None
 
     @classmethod
-    def write(cls, rows: DataFrame, located_by: Sequence[str], path: str, size: int) -> Self:
-        """Store ``rows``, of which there are at most ``size``, in the new folder ``path``."""
+    def write(
+        cls, rows: DataFrame, located_by: Sequence[str], path: str, size: int
+    ) -> tuple[Self, int]:
+        """Store and count ``rows``, of which there are at most ``size``, in the new ``path``."""
         parts = size // ROWS_PER_PART + 1
         dealt = rows.select("*", _part(located_by, parts))
         dealt = dealt.hint("rebalance", "part") if parts > 1 else dealt
-        dealt.write.partitionBy("part").parquet(path)
-        return cls(rows.sparkSession, rows.schema, located_by, path, parts)
+        written = _write_counted(dealt, path, partitionBy="part")
+        return cls(rows.sparkSession, rows.schema, located_by, path, parts), written
 
     @classmethod
     def of(cls, rows: DataFrame, *located_by: str) -> Self:
         """``rows`` as an intermediate table of this run."""
         counted, size = materialize_measured(rows, "unparted", F.count("*"))
-        table = cls.write(counted, located_by, new_folder(rows.sparkSession, "parted"), size)
+        table, _ = cls.write(counted, located_by, new_folder(rows.sparkSession, "parted"), size)
         release(counted)
         return table
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to a table of one part, tightly compressed and without a shuffle or sort."""
+    def append(self, rows: DataFrame) -> int:
+        """Add ``rows`` to a table of one part, tightly compressed and without a shuffle or sort.
+
+        Returns their number.
+        """
         if self.parts != 1:
             raise ValueError(f"Cannot append to {self.path}, which has {self.parts} parts")
-        rows.write.parquet(f"{self.path}/part=0", mode="append", compression="zstd")
+        return _write_counted(rows, f"{self.path}/part=0", mode="append", compression="zstd")
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """All rows, or those of the parts in which the keys of the rows ``near`` would lie."""
         folders = [self.path]
-        if near is not None and self.parts > 1:
-            touched = near.select(_part(self.located_by, self.parts)).distinct().collect()
-            wanted = [f"{self.path}/part={row.part}" for row in touched]
+        (table,) = narrow([self], near)
+        if table.wanted is not None:
+            wanted = [f"{self.path}/part={part}" for part in table.wanted]
             folders = [folder for folder in wanted if files.matching(self.spark, folder)]
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return rows.drop("part")
+
+
+def narrow(tables: Sequence[PartedTable], near: DataFrame | None) -> Sequence[PartedTable]:
+    """Limit tables that are located alike to the parts of the rows ``near``, in one pass."""
+    part_counts = sorted({table.parts for table in tables})
+    if near is None or part_counts == [1]:
+        return tables
+    places = [F.struct(F.lit(n).alias("of"), _part(tables[0].located_by, n)) for n in part_counts]
+    touched = near.select(F.inline(F.array(*places))).distinct().collect()
+    return [
+        replace(table, wanted=[row.part for row in touched if row.of == table.parts])
+        for table in tables
+    ]

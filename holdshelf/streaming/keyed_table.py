@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from holdshelf.operators.joins import lookup
 from holdshelf.operators.ranking import top_in_groups
 from holdshelf.sources import files
-from holdshelf.sources.parted import PartedTable
+from holdshelf.sources.parted import PartedTable, narrow
 from holdshelf.sources.versioned import VersionedFolder
 from holdshelf.sources.workspace import materialize, materialize_measured, release
 
@@ -66,12 +66,11 @@ class KeyedTable:
         if batch == 0:
             return []
         listed = files.read_text(self._spark, f"{self._versions.committed()[batch - 1]}/{_LAYERS}")
-        return [_Layer(*layer) for layer in json.loads(listed)]
+        return [layer for layer in map(_Layer._make, json.loads(listed)) if layer.rows]
 
-    def _open(self, layer: _Layer, near: DataFrame | None = None) -> DataFrame:
+    def _open(self, layer: _Layer) -> PartedTable:
         path = f"{self._versions.path}/{layer.name}"
-        stored = PartedTable(self._spark, self._schema, self._located_by, path, layer.parts)
-        return stored.read(near)
+        return PartedTable(self._spark, self._schema, self._located_by, path, layer.parts)
 
     def _newest(self, layers: list[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
         numbered = [rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(layers)]
@@ -94,7 +93,8 @@ class KeyedTable:
         if not (layers := self._layers_before(batch)):
             return self._spark.createDataFrame([], self._schema).limit(0).drop("is_removed")
         wanted = None if near is None else near.select(*self._located_by).distinct()
-        rows = self._newest([self._open(layer, wanted) for layer in layers], wanted)
+        touched = narrow([self._open(layer) for layer in layers], wanted)
+        rows = self._newest([layer.read() for layer in touched], wanted)
         return rows.where(~F.col("is_removed")).drop("is_removed")
 
     def _layers_under(self, batch: int) -> list[_Layer]:
@@ -110,24 +110,33 @@ class KeyedTable:
         left = old.select(*self._keys).join(new, list(self._keys), "left_anti")
         return self._marked(left.unionByName(new.limit(0), allowMissingColumns=True), True)
 
-    def update(self, changes: DataFrame, batch: int, removed: Column | bool = False) -> None:
-        """Insert or replace one row per key, or delete it if ``removed``."""
-        layers, marked = self._layers_under(batch), self._marked(changes, removed)
-        changed, size = materialize_measured(marked, "changes", F.count("*"))
+    def update(
+        self,
+        changes: DataFrame,
+        batch: int,
+        removed: Column | bool = False,
+        size: int | None = None,
+    ) -> None:
+        """Insert or replace one row per key, or delete it if ``removed``.
+
+        Give the ``size`` of changes that are stored already; others are copied to be counted.
+        """
+        layers, changed, copies = self._layers_under(batch), self._marked(changes, removed), []
+        if size is None:
+            changed, size = materialize_measured(changed, "changes", F.count("*"))
+            copies.append(changed)
         absorbed = [changed]
         while layers and layers[-1].rows <= 2 * size:
             size += layers[-1].rows
-            absorbed.insert(0, self._open(layers.pop()))
+            absorbed.insert(0, self._open(layers.pop()).read())
         rows = self._newest(absorbed)
         if not layers:
             rows = rows.where(~F.col("is_removed"))
 
         folder = self._versions.new_version(batch)
-        stored = PartedTable.write(rows, self._located_by, folder, size)
-        if len(absorbed) > 1:
-            size = stored.read().count()
+        stored, size = PartedTable.write(rows, self._located_by, folder, size)
         self._commit(layers, stored, size, batch)
-        release(changed)
+        release(*copies)
 
     def replace(self, old: DataFrame, new: DataFrame, batch: int) -> DataFrame:
         """Store ``new`` in place of the rows with the non-null keys of ``old``, and return it.
@@ -142,11 +151,11 @@ class KeyedTable:
             return new
         folder = self._versions.new_version(batch)
         stored = PartedTable(self._spark, self._schema, self._located_by, folder, parts=1)
-        stored.append(self._marked(new, False))
+        size = stored.append(self._marked(new, False))
         new = stored.read().where(~F.col("is_removed")).drop("is_removed")
         if layers:
-            stored.append(self._removals(old, new))
-        self._commit(layers, stored, stored.read().count(), batch)
+            size += stored.append(self._removals(old, new))
+        self._commit(layers, stored, size, batch)
         return new
 
     def _commit(self, earlier: list[_Layer], stored: PartedTable, size: int, batch: int) -> None:

@@ -13,12 +13,14 @@ from holdshelf.jobs.stored_baseline import BASELINE_REPORTS, report_from_baselin
 from holdshelf.outcomes.changes import changed_holds
 from holdshelf.plans import counts
 from holdshelf.publishing import publish_reports
+from holdshelf.sources import parted
 from holdshelf.sources.catalog_tables import create_schema, replace_table
 from holdshelf.sources.schemas import SCHEMAS, SourceError
 from holdshelf.sources.versioned import VersionedFolder
 from holdshelf.streaming.keyed_table import KeyedTable
 from tests.support.awkward import awkward_library
 from tests.support.compare import assert_as_defined, values
+from tests.support.costs import rows_read
 from tests.support.stops import stopped_at_commit
 
 
@@ -138,3 +140,43 @@ def test_replaced_rows_stay_right_when_their_layers_are_merged(spark, tmp_path):
         assert dict(values(table.replace(old, new, batch), "*")) == added
         expected = {key: value for key, value in expected.items() if key != batch} | added
         assert sorted(values(table.read(), "*")) == sorted(expected.items())
+
+
+def test_a_delivery_counts_its_old_and_new_rows_once(spark, library, written, tmp_path):
+    holds = library.holds(library.title(copies=1), 500, patron_record_id=library.patron())
+    tables = SourceTables.of(spark, written())
+    stored = RefreshedTables(spark, str(tmp_path), tables, DEFAULT_POLICY)
+    changes = tables.holds.select("id", F.struct("*").alias("after"))
+    assert 0 < rows_read(spark, lambda: stored.deliver(changes)) < 2.5 * len(holds)
+    assert rows_read(spark, lambda: stored.deliver(changes)) < 7.5 * len(holds)
+    assert values(stored.counts(), "count_active_holds") == [len(holds)]
+    newest = max((tmp_path / "bib_hold_counts" / "rows").glob("version-*"))
+    assert not list(newest.rglob("*.parquet"))
+
+
+def test_a_refresh_takes_null_keys_repeated_ids_and_changes_that_cancel(library, run):
+    swapped, orphaned, doubled = (library.title(copies=1) for _ in range(3))
+    leaving, coming, orphan = library.hold(swapped), library.hold(None), library.hold(orphaned)
+    twin = library.hold(doubled)
+    library.hold(doubled, id=twin)
+    later = library.export_again(twin)
+    later[leaving]["record_id"], later[coming]["record_id"] = None, swapped
+    later[orphan]["patron_record_id"] = None
+    columns = ("record_id", "active_holds_before", "active_holds_after")
+    assert sorted(values(run(refresh_counts_from_changes), *columns)) == [
+        (swapped, 1, 1),
+        (orphaned, 1, 0),
+        (doubled, 2, None),
+    ]
+
+
+def test_one_pass_over_the_keys_finds_their_parts_in_all_layers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parted, "ROWS_PER_PART", 4)
+    table = KeyedTable(spark, f"{tmp_path}/table", "id bigint, batch int", ["id"])
+    for batch, size in enumerate([30, 10, 4, 0]):
+        table.update(spark.range(size).withColumn("batch", F.lit(batch)), batch)
+    spark.range(3_000).select((F.col("id") % 3 * 7).alias("id")).write.parquet(f"{tmp_path}/keys")
+    keys, found = spark.read.parquet(f"{tmp_path}/keys"), []
+    read = rows_read(spark, lambda: found.extend(values(table.read_before(4, keys), "*")))
+    assert sorted(found) == [(0, 2), (7, 1), (14, 0)]
+    assert read < 2.5 * 3_000
