@@ -38,7 +38,7 @@ class KeyedTable:
 
     # Absorbed layers are kept for this many batches, for readers who are still at them.
     grace_batches = 16
-    # ``replace`` lets this many layers gather before it merges any.
+    # ``replace`` and ``append`` let this many layers gather before they merge any.
     loose_layers = 8
 
     def __init__(
@@ -88,11 +88,18 @@ class KeyedTable:
         """The table as of its last complete batch."""
         return self.read_before(self.next_batch())
 
-    def read_before(self, batch: int, near: DataFrame | None = None) -> DataFrame:
-        """The table before a batch: all of it, or the rows located like any in ``near``."""
+    def read_before(
+        self, batch: int, near: DataFrame | None = None, thinned: bool = False
+    ) -> DataFrame:
+        """The table before a batch: all of it, or the rows located like any in ``near``.
+
+        A table without keys saves a shuffle if ``near`` is ``thinned`` to a few rows per place.
+        """
         if not (layers := self._layers_before(batch)):
             return self._spark.createDataFrame([], self._schema).limit(0).drop("is_removed")
-        wanted = None if near is None else near.select(*self._located_by).distinct()
+        wanted = None if near is None else near.select(*self._located_by)
+        if wanted is not None and (self._keys or not thinned):
+            wanted = wanted.distinct()
         touched = narrow([self._open(layer) for layer in layers], wanted)
         rows = self._newest([layer.read() for layer in touched], wanted)
         return rows.where(~F.col("is_removed")).drop("is_removed")
@@ -138,6 +145,15 @@ class KeyedTable:
         self._commit(layers, stored, size, batch)
         release(*copies)
 
+    def append(self, rows: DataFrame, batch: int, size: int) -> None:
+        """Add ``size`` rows in one pass. No layers merge until ``loose_layers`` have gathered."""
+        if len(layers := self._layers_under(batch)) >= self.loose_layers:
+            self.update(rows, batch, size=size)
+            return
+        folder = self._versions.new_version(batch)
+        stored, size = PartedTable.write(self._marked(rows, False), self._located_by, folder, size)
+        self._commit(layers, stored, size, batch)
+
     def replace(self, old: DataFrame, new: DataFrame, batch: int) -> DataFrame:
         """Store ``new`` in place of the rows with the non-null keys of ``old``, and return it.
 

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -34,21 +34,23 @@ def find_repeats(holds: DataFrame, within_seconds: int = REPEAT_SECONDS) -> Data
         F.lag("id").over(block.orderBy("id")).alias("previous_id"),
         F.max("id").over(block).alias("last_id"),
     )
-    slot = time_slot(F.col("placed_gmt"), within_seconds)
-    nearby = Window.partitionBy(*_REQUEST, "slot").orderBy("placed_gmt", "id")
-    between_blocks = (
-        chained.where(F.isnull("previous_id"))
-        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    slot, is_chained = time_slot(F.col("placed_gmt"), within_seconds), F.isnotnull("previous_id")
+    slots = F.when(is_chained, F.array(slot)).otherwise(F.array(slot, slot + 1))
+    # Chained holds only pass through; their predecessor keeps them apart from all others.
+    nearby = Window.partitionBy(*_REQUEST, "slot", "previous_id").orderBy("placed_gmt", "id")
+    follows_block = (F.col("slot") == slot) & (F.col("pause") <= seconds(within_seconds))
+    return (
+        chained.withColumn("slot", F.explode(slots))
         .withColumns(
             {
-                "previous_id": F.lag("last_id").over(nearby),
+                "block_before": F.lag("last_id").over(nearby),
                 "pause": F.col("placed_gmt") - F.lag("placed_gmt").over(nearby),
             }
         )
-        .where((F.col("slot") == slot) & (F.col("pause") <= seconds(within_seconds)))
-        .drop("slot", "pause")
+        .where(is_chained | follows_block)
+        .withColumn("previous_id", F.coalesce("previous_id", "block_before"))
+        .drop("slot", "pause", "last_id", "block_before")
     )
-    return chained.where(F.isnotnull("previous_id")).unionByName(between_blocks).drop("last_id")
 
 
 def repeats_table(spark: SparkSession, target: str) -> KeyedTable:
@@ -69,11 +71,15 @@ def track_repeats(
     seen = KeyedTable(spark, f"{target}/seen", seen_schema, keys=[], located_by=place)
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
-        slot = time_slot(F.col("placed_gmt"), within_seconds)
-        around = arrived.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
-        nearby = seen.read_before(batch, around).drop("slot")
-        repeats.update(find_repeats(arrived.unionByName(nearby), within_seconds), batch)
-        seen.update(arrived.withColumn("slot", slot), batch)
+        placed = arrived.withColumn("slot", time_slot(F.col("placed_gmt"), within_seconds))
+        neighbours = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
+        around = placed.select(place).distinct().withColumn("slot", neighbours)
+        nearby = seen.read_before(batch, around, thinned=True).drop("slot")
+        arrivals = Observation()
+        counted = arrived.observe(arrivals, F.count("*").alias("rows"))
+        repeats.update(find_repeats(counted.unionByName(nearby), within_seconds), batch)
+        # Spark drops an empty stage from the plan, along with what was observed in it.
+        seen.append(placed, batch, arrivals.get["rows"] if arrived.take(1) else 0)
 
     return repeats.fed_by(holds.select("id", *_REQUEST, "placed_gmt").dropna(), apply_batch)
 

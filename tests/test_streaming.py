@@ -19,6 +19,7 @@ from holdshelf.sources.schemas import SCHEMAS
 from holdshelf.streaming import arrivals, demand, on_order, repeats, visits
 from holdshelf.streaming.feeds import catch_up, read_feed
 from holdshelf.streaming.keyed_table import KeyedTable
+from tests.support import costs
 from tests.support.compare import assert_as_defined, run_sql, values
 from tests.support.library import ago
 from tests.support.stops import stopped_at_commit
@@ -211,6 +212,45 @@ def test_repeats_with_equal_times_are_chained_across_blocks_of_ids(spark):
     assert sorted(values(found, "previous_id", "id")) == list(zip(ids, ids[1:], strict=False))
 
 
+def test_repeats_are_found_in_one_pass_even_with_null_keys_and_repeated_ids(spark):
+    undated, anonymous = {"placed_gmt": None}, {"patron_record_id": None}
+    rows = [request(1, 0), request(1, 0), request(2, 10), request(3, 21)]
+    rows += [request(hold, 0) | undated for hold in (4, 5)]
+    rows += [request(hold, hold) | anonymous for hold in (6, 7)]
+    schema = "id long, patron_record_id long, record_id long, placed_gmt timestamp_ntz"
+    found = repeats.find_repeats(spark.createDataFrame(rows, schema))
+    assert sorted(values(found, "id", "previous_id")) == [(1, 1), (2, 1), (5, 4), (7, 6)]
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
+def test_batches_without_a_usable_hold_leave_the_repeats_alone(spark, holds, target):
+    job = repeats.track_repeats(holds.stream, target)
+    unusable = [request(2, 1) | {name: None} for name in request(2, 1)]
+    for arriving in ([], [request(1, 0)], unusable, [request(3, 5)]):
+        holds.send(*arriving)
+        catch_up(job)
+    assert values(repeats.repeats_table(spark, target).read(), "id", "previous_id") == [(3, 1)]
+
+
+def test_a_batch_of_requests_reads_the_earlier_ones_once(spark, holds, target):
+    job, size = repeats.track_repeats(holds.stream, target), 10_000
+    holds.send(*[request(hold, 60 * hold) for hold in range(size)])
+    assert 0 < costs.rows_read(spark, lambda: catch_up(job)) < 2.5 * size
+    holds.send(*[request(size + hold, 60 * hold + 30) for hold in range(size)])
+    assert costs.rows_read(spark, lambda: catch_up(job)) < 4.5 * size
+
+
+def test_appended_rows_stay_whole_when_their_layers_are_merged(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", keys=[], located_by=["id"])
+    table.loose_layers = 2
+    for batch in range(4):
+        table.append(spark.range(batch, batch + 2, numPartitions=1), batch, size=2)
+    assert sorted(values(table.read(), "id")) == [0, 1, 1, 2, 2, 3, 3, 4]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    near = spark.range(2).union(spark.range(2))
+    assert sorted(values(table.read_before(4, near, thinned=True), "id")) == [0, 1, 1]
+
+
 def test_a_receipt_closes_its_order_whenever_it_arrives(spark, library, written, tmp_path, target):
     title = library.title()
     first, second, third = (library.order(title) for _ in range(3))
