@@ -25,7 +25,7 @@ from holdshelf.functions.rules import (
     not_wanted_before,
     queue_order,
 )
-from holdshelf.operators.grouping import per_group, tasks_for, with_aggregate
+from holdshelf.operators.grouping import Census, per_group, take_census, tasks_for, with_aggregate
 from holdshelf.operators.joins import lookup
 from holdshelf.operators.matching import serve_in_order
 from holdshelf.operators.ranking import rank_in_groups, rank_stored
@@ -36,7 +36,7 @@ from holdshelf.plans.supply import active_copies, with_ordered_copies
 from holdshelf.policy import DEFAULT_POLICY, HoldsPolicy
 from holdshelf.sources.schemas import COPY, HOLDABLE
 from holdshelf.sources.tables import Source, SourceTables
-from holdshelf.sources.workspace import materialize
+from holdshelf.sources.workspace import materialize, materialize_measured
 
 # More days than the calendar has left.
 _NEVER = 10**7
@@ -107,7 +107,7 @@ def _copy_states(tables: SourceTables, policy: HoldsPolicy, times: LoanTimes) ->
 
 
 def _usable_copies(
-    stock: DataFrame, queues: DataFrame, pulled: DataFrame, times: LoanTimes
+    stock: DataFrame, by_queue: Census, queues: DataFrame, pulled: DataFrame, times: LoanTimes
 ) -> DataFrame:
     """Each queue's copies, with a ``slot`` in the order in which they come free after the pull.
 
@@ -121,11 +121,11 @@ def _usable_copies(
         .transform(with_aggregate, "item_record_id", "load", F.sum("turns"), stock)
         .join(lent_now, "item_record_id", "left")
         .withColumn("free_day", F.col("free_day") + or_zero("lent_days"))
-        .transform(with_aggregate, "record_id", "least_load", F.min("load"), stock)
+        .transform(with_aggregate, "record_id", "least_load", F.min("load"), by_queue)
         .where(F.col("load") <= F.col("least_load") + F.col("turns"))
         .select("record_id", "holds", *_COPY)
     )
-    return rank_stored(usable, ["record_id"], ["free_day", "item_record_id"], "slot", stock)
+    return rank_stored(usable, ["record_id"], ["free_day", "item_record_id"], "slot", by_queue)
 
 
 def _plan_deals(
@@ -191,6 +191,19 @@ def deal_holds(
     return by_list.drop("listed").unionByName(by_join).withColumns(lender).drop(*spent)
 
 
+def _may_crowd_a_lender(queues: DataFrame, slots: DataFrame) -> bool:
+    """Whether a lender could be dealt too many holds for a task, judged without dealing them.
+
+    A queue deals to its copies in turn, so the nth gets at most an nth of its holds. An order, or a
+    queue without copies, may get them all.
+    """
+    holds, slot = F.col("holds"), F.col("slot")
+    copies = slots.where(slot <= holds).select("item_record_id", divide_up(holds, slot))
+    others = queues.where((F.col("on_order") > 0) | F.isnull("suitable"))
+    shares = copies.union(others.select(F.coalesce("bib_record_id", "record_id"), holds))
+    return take_census(shares.toDF("lender", "holds"), ["lender"], holds).is_crowded is not None
+
+
 def _turns_by_hold(dealt: DataFrame) -> DataFrame:
     """Each hold's ``turn`` at its lender, from 0 and counting the turns that nobody can use."""
     in_order = Window.partitionBy(*_LENDER).orderBy("first_cycle", *queue_order())
@@ -215,15 +228,17 @@ def _turns_by_group(dealt: DataFrame) -> DataFrame:
     return placed.select(*dealt.columns, (F.col("start") + F.col("place") - 1).alias("turn"))
 
 
-def schedule_turns(dealt: DataFrame, times: LoanTimes) -> DataFrame:
+def schedule_turns(
+    dealt: DataFrame, times: LoanTimes, by_lender: Census | None = None
+) -> DataFrame:
     """Add each hold's ``day``: the start of a cycle of its lender in which a copy is still free.
 
     Holds wait in groups by the first cycle that they can use. A group starts in that cycle, or
-    where the groups before it end.
+    where the groups before it end. Without a census ``by_lender``, the holds are counted first.
     """
     wait = F.greatest(F.col("wanted_day") - F.col("free_day"), F.lit(0))
     dealt = dealt.withColumn("first_cycle", divide_up(wait, times.cycle_days))
-    turns = per_group(dealt, _LENDER, _turns_by_hold, _turns_by_group)
+    turns = per_group(dealt, _LENDER, _turns_by_hold, _turns_by_group, by_lender)
     cycle = divide_down(F.col("turn"), F.col("copies"))
     return turns.withColumn("day", F.col("free_day") + cycle * times.cycle_days)
 
@@ -231,18 +246,18 @@ def schedule_turns(dealt: DataFrame, times: LoanTimes) -> DataFrame:
 def _pull(queued: DataFrame, stock: DataFrame, sizes: DataFrame, layout: Stretches) -> DataFrame:
     """The copy of each ``queue_position`` on the pull list.
 
-    A queue is served from its front, so no more of its holds compete than it has copies shelved.
+    Only a queue's ``front`` competes: holds wanted now, and no more than it has copies shelved.
     """
-    reach = layout.repeat(sizes.select("record_id", "shelved"), "shelved")
-    fronts = layout.join(queued, layout.materialize(reach, "reach"))
+    lengths = sizes.select("record_id", "front")
+    fronts = layout.join(queued, layout.materialize(layout.repeat(lengths, "front"), "reach"))
     # The holds that are wanted now lead their queue, so their position is their turn.
     turn = F.col("queue_position")
-    ready = fronts.where((F.col("wanted_day") == 0) & (turn <= F.col("shelved"))).select(
+    ready = fronts.where(turn <= F.col("front")).select(
         "id", "placed_gmt", F.col("record_id").alias("queue"), turn.alias("turn")
     )
     shelved = stock.where(F.col("basis") == "on_shelf").select("record_id", "item_record_id")
     options, order = shelved.toDF("queue", "item"), ["placed_gmt", "id"]
-    served = serve_in_order(ready, options, order, numbered=True).select("queue", "turn", "item")
+    served = serve_in_order(ready, options, order, lengths=lengths.toDF("queue", "length"))
     return materialize(served.toDF("record_id", "queue_position", "item_record_id"), "pulled")
 
 
@@ -260,8 +275,12 @@ def _fill_days(
     """
     copies = _copy_states(tables, policy, times)
     stock = materialize(suitable_copies(tables, copies, queues), "stock")
-    sizes = stock.groupBy("record_id").agg(
-        F.count("*").alias("suitable"), F.count_if(F.col("basis") == "on_shelf").alias("shelved")
+    front = F.least(F.count_if(F.col("basis") == "on_shelf"), F.max("wanted_now"))
+    sizes = (
+        stock.unionByName(queues.select("record_id", "wanted_now"), allowMissingColumns=True)
+        .groupBy("record_id")
+        .agg(F.count("item_record_id").alias("suitable"), front.alias("front"))
+        .where(F.col("suitable") > 0)
     )
     sizes = materialize(sizes, "stock-sizes")
     pulled = _pull(queued, stock, sizes, layout)
@@ -281,12 +300,14 @@ def _fill_days(
     )
     order_days = usual_order_days(tables)
     order_days = times.fallback_order_days if order_days is None else order_days
-    queues = materialize(queues, "unpulled")
-    slots = _usable_copies(stock, queues, pulled, times)
+    queues, size = materialize_measured(queues, "unpulled", F.sum("count"))
+    by_queue = take_census(sizes, ["record_id"], F.col("suitable"))
+    slots = _usable_copies(stock, by_queue, queues, pulled, times)
     deals = _plan_deals(queues, slots, layout, times, order_days)
     dealt = deal_holds(layout.join(queued, deals), slots, pulled, times, order_days)
     copy = F.when(~F.col("basis").isin("on_order", "no_copy"), F.col("lender"))
-    return schedule_turns(dealt, times).withColumn("item_record_id", copy)
+    by_lender = None if _may_crowd_a_lender(queues, slots) else Census(size or 0)
+    return schedule_turns(dealt, times, by_lender).withColumn("item_record_id", copy)
 
 
 def estimate_fill_dates(
@@ -311,10 +332,14 @@ def estimate_fill_dates(
     )
     has_expired = is_true(F.col("last_day") < 0)
     order = [has_expired, "wanted_day", *queue_order()]
-    layout = Stretches("record_id", "queue_position", tasks_for(local.sparkSession, local.count()))
-    holds = rank_stored(holds, ["record_id"], order, "queue_position", local, layout.cut)
+    by_queue = take_census(local, ["record_id"])
+    layout = Stretches("record_id", "queue_position", tasks_for(local.sparkSession, by_queue.size))
+    holds = rank_stored(holds, ["record_id"], order, "queue_position", by_queue, layout.cut)
     # Records are resolved per queue, which saves a shuffle of the holds.
-    queues = holds.groupBy("record_id").agg(F.count_if(~has_expired).alias("count"))
+    queues = holds.groupBy("record_id").agg(
+        F.count_if(~has_expired).alias("count"),
+        F.count_if(~has_expired & (F.col("wanted_day") == 0)).alias("wanted_now"),
+    )
     queues = materialize(baseline_records(tables, HOLDABLE, among=queues), "queues")
     estimates = _fill_days(holds.where(~has_expired), queues, layout, tables, policy, times)
     expired = lookup(holds.where(has_expired).drop("queue_position"), queues, "record_id")

@@ -5,6 +5,7 @@ in a hash table, so aggregates with nearly as many groups as rows are sized by t
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,10 +14,18 @@ from holdshelf.operators.joins import lookup
 
 ROWS_PER_TASK = 500_000
 _BUCKETS_PER_TASK = 16
+_FIRST_BUCKETS = 4_096
 
 Work = Callable[[DataFrame], DataFrame]
 
 
+class Census(NamedTuple):
+    """A number of rows, and a test for those of groups too large for a task, if there are any."""
+
+    size: int
+    is_crowded: Column | None = None
+
+
 def tasks_for(spark: SparkSession, size: int) -> int:
     """How many tasks about ``size`` rows need: one, or enough to keep every core busy."""
     if size <= ROWS_PER_TASK:
@@ -31,12 +40,29 @@ def spread_by_size(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return rows.repartition(tasks_for(rows.sparkSession, size), *keys)
 
 
+def take_census(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> Census:
+    """Count ``rows``, each ``weight`` times, in buckets of their ``keys``.
+
+    One pass gives both the size and the crowded buckets. Only if some are crowded, in a table so
+    large that they hold many other groups too, is it counted again in more buckets.
+    """
+    hashed, total = F.xxhash64(*keys), F.sum(F.lit(weight)).alias("total")
+    bucket = F.pmod(hashed, F.lit(_FIRST_BUCKETS))
+    totals = rows.groupBy(bucket).agg(total).collect()
+    size = sum(row.total for row in totals)
+    crowded = [row for row in totals if row.total > ROWS_PER_TASK]
+    if crowded and (buckets := size * _BUCKETS_PER_TASK // ROWS_PER_TASK) > _FIRST_BUCKETS:
+        bucket = F.pmod(hashed, F.lit(buckets))
+        crowded = rows.groupBy(bucket).agg(total).where(F.col("total") > ROWS_PER_TASK).collect()
+    return Census(size, bucket.isin([number for number, _ in crowded]) if crowded else None)
+
+
 def per_group(
     rows: DataFrame,
     keys: Sequence[str],
     work: Work,
     crowded_work: Work | None = None,
-    origin: DataFrame | None = None,
+    origin: DataFrame | Census | None = None,
     growth: int = 1,
 ) -> DataFrame:
     """Apply ``work``, which treats each group of ``keys`` on its own, after one even shuffle.
@@ -45,22 +71,19 @@ def per_group(
     alike. They go to ``crowded_work`` as they lie, or to ``work`` if that can split a group itself.
 
     The groups are counted first, so ``rows`` should be a stored table. Otherwise name a stored
-    ``origin`` with the same keys, each of whose rows leads to about ``growth`` of them.
+    ``origin`` with the same keys, each of whose rows leads to about ``growth`` of them, or give
+    a census that has been taken already.
     """
     origin = rows if origin is None else origin
-    size = origin.count() * growth
-    if size <= ROWS_PER_TASK:
-        return work(rows)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(size * _BUCKETS_PER_TASK // ROWS_PER_TASK))
-    too_large = origin.groupBy(bucket).count().where(F.col("count") * growth > ROWS_PER_TASK)
-    if not (crowded := [number for number, _ in too_large.collect()]):
+    size, is_crowded = origin if isinstance(origin, Census) else take_census(origin, keys, growth)
+    if is_crowded is None:
         return work(spread_by_size(rows, size, *keys))
-    even = work(spread_by_size(rows.where(~bucket.isin(crowded)), size, *keys))
-    return even.unionByName((crowded_work or work)(rows.where(bucket.isin(crowded))))
+    even = work(spread_by_size(rows.where(~is_crowded), size, *keys))
+    return even.unionByName((crowded_work or work)(rows.where(is_crowded)))
 
 
 def with_aggregate(
-    rows: DataFrame, key: str, name: str, aggregate: Column, origin: DataFrame
+    rows: DataFrame, key: str, name: str, aggregate: Column, origin: DataFrame | Census
 ) -> DataFrame:
     """Give each row the ``aggregate`` of its group. The ``key`` is a whole number, never null.
 

@@ -31,13 +31,16 @@ def serve_in_order(
     options: DataFrame,
     order: Sequence[str],
     block_size: int = 100_000,
-    numbered: bool = False,
+    lengths: DataFrame | None = None,
 ) -> DataFrame:
     """The requests that get an ``item`` when each in turn takes the smallest one still free.
 
     ``requests`` has a ``queue`` and the ``order`` columns, which sort ascending with nulls last
     and leave no ties. ``options`` holds the distinct pairs of ``queue`` and suitable ``item``.
-    Requests that are ``numbered`` already have their ``turn`` in their queue, from 1 in that order.
+
+    Requests that already have their ``turn``, from 1 in that order, come with the ``lengths``
+    (``queue``, ``length``) of their queues. They are then read only where queues compete, and the
+    result has just ``queue``, ``turn`` and ``item``.
 
     A queue that has its items to itself gives the nth item to the nth request, by a join. Queues
     that share items, however indirectly, form a pool. Pools do not affect each other and are served
@@ -45,8 +48,12 @@ def serve_in_order(
     of a queue's requests than it has items for them, however long the queue is.
     """
     first_come = [F.asc_nulls_last(name) for name in order]
-    queued = requests if numbered else rank_in_groups(requests, ["queue"], first_come, "turn")
-    waiting = queued.select("queue").distinct()
+    if lengths is None:
+        queued, columns = rank_in_groups(requests, ["queue"], first_come, "turn"), requests.columns
+        waiting = queued.select("queue").distinct()
+    else:
+        queued, columns = requests, ["queue", "turn"]
+        waiting = lengths.where(F.col("length") > 0)
     options = materialize(lookup(options, waiting, "queue", "left_semi"), "options")
     pooled, pooled_options, largest_pool = materialize_measured(
         _with_pools(options), "pools", F.count("pool"), F.max("pool_size")
@@ -54,7 +61,11 @@ def serve_in_order(
     release(options)
 
     alone = pooled.where(F.isnull("pool")).select("queue", "item")
-    parts = [queued.join(rank_in_groups(alone, ["queue"], ["item"], "turn"), ["queue", "turn"])]
+    alone = rank_in_groups(alone, ["queue"], ["item"], "turn")
+    if lengths is None:
+        parts = [queued.join(alone, ["queue", "turn"])]
+    else:
+        parts = [lookup(alone, waiting, "queue").where(F.col("turn") <= F.col("length"))]
     if pooled_options:
         tasks = requests.sparkSession.sparkContext.defaultParallelism
         bundle = F.pmod(F.xxhash64("pool"), F.lit(max(tasks, pooled_options // block_size)))
@@ -65,7 +76,7 @@ def serve_in_order(
     if (largest_pool or 0) > block_size:
         blocks = _cut_into_blocks(pooled.where(F.col("pool_size") > block_size), block_size)
         parts.append(_serve_blocks(blocks, queued, order))
-    return reduce(DataFrame.union, [part.select(*requests.columns, "item") for part in parts])
+    return reduce(DataFrame.union, [part.select(*columns, "item") for part in parts])
 
 
 def _with_pools(options: DataFrame) -> DataFrame:

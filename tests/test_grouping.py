@@ -10,6 +10,8 @@ from holdshelf.fulfilment import fill_dates
 from holdshelf.operators import grouping
 from holdshelf.sources import workspace
 from tests.support.compare import assert_same_rows, values
+from tests.support.costs import rows_read
+from tests.support.library import ago
 
 
 def plan_of(rows):
@@ -95,6 +97,16 @@ def test_only_groups_too_large_for_a_task_are_set_apart(spark, monkeypatch):
     assert max(sizes.values()) <= 500
 
 
+def test_a_census_takes_more_buckets_for_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(grouping, "_FIRST_BUCKETS", 4)
+    rows = spark.range(3_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    size, is_crowded = grouping.take_census(rows, ["key"], weight=3)
+    assert size == 9_000
+    assert 1_000 <= rows.where(is_crowded).count() < 1_030
+    assert grouping.take_census(rows.limit(0), ["key"]) == (0, None)
+
+
 def test_groups_of_any_size_get_their_aggregate(spark, monkeypatch):
     monkeypatch.setattr(grouping, "ROWS_PER_TASK", 50)
     rows = spark.range(300).withColumn("key", F.least("id", F.lit(200)))
@@ -140,6 +152,44 @@ def test_the_backtest_moves_holds_only_by_patron_queue_lender_and_id(
     assert sum(row.holds for row in backtest.collect()) == holds
 
 
+def test_the_backtest_reads_the_holds_twice_and_their_ranks_three_times(spark, library, run):
+    holds, patron = 3_000, library.patron()
+    for _ in range(3):
+        library.holds(library.title(copies=2), holds // 3, patron_record_id=patron)
+    read = rows_read(spark, lambda: run(REPORTS["fill_estimate_backtest"]).collect())
+    assert holds <= read < 5.5 * holds
+
+
+def test_only_holds_wanted_now_are_pulled_despite_null_keys_and_repeated_ids(library, run):
+    title, dormant = library.title(copies=5), library.title(copies=1)
+    twin, undated = library.hold(title, ago(days=3)), library.hold(title, None)
+    library.hold(title, ago(days=2), id=twin)
+    library.hold(title, patron_record_id=None)
+    library.hold(None)
+    expired = library.hold(title, ago(days=9), expires_gmt=ago(days=2))
+    delayed = [library.hold(record, ago(days=8), delay_days=30) for record in (title, dormant)]
+    assert sorted(values(run(REPORTS["hold_fill_date_estimate"]), "id", "basis")) == [
+        *[(hold, "pull_list") for hold in (twin, twin, undated)],
+        (expired, "expired"),
+        *[(hold, "on_shelf") for hold in delayed],
+    ]
+
+
+@pytest.mark.parametrize(
+    ("copies", "title", "is_crowded"), [((7, 7), None, True), ((), 9, True), ((7, 8), None, False)]
+)
+def test_short_queues_can_crowd_a_lender_together(spark, monkeypatch, copies, title, is_crowded):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 10)
+    queues = spark.createDataFrame(
+        [(queue, title, 1 if title else 0, 1 if copies else None, 6) for queue in range(2)],
+        "record_id long, bib_record_id long, on_order long, suitable long, holds long",
+    )
+    slots = spark.createDataFrame(
+        [(copy, 1, 6) for copy in copies], "item_record_id long, slot long, holds long"
+    )
+    assert fill_dates._may_crowd_a_lender(queues, slots) == is_crowded
+
+
 def test_the_backtest_carries_no_patrons_past_the_queues(spark, awkward, stored):
     backtest = REPORTS["fill_estimate_backtest"](spark, awkward)
     assert sum("patron_record_id" in table.columns for table in stored) == 1
